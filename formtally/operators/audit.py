@@ -113,10 +113,11 @@ def legacy_column_violations(legacy: Ledger) -> DataFrame:
 def _legacy_table_violations(name: str, rows: DataFrame) -> DataFrame:
     target, renames = RENAMES[name]
     fields = {field.name: field for table in ("user", "address", target) for field in LEDGER_TABLES[table].fields}
+    # A null integer flag converts to true, so it breaks no rule.
     conditions = {
         f"{column}:{rule}": condition
         for column in rows.columns
-        if (field := fields.get(renames.get(column, column)))
+        if (field := fields.get(renames.get(column, column))) and field.type != "boolean"
         for rule, condition in _broken_rules(field, column).items()
     }
     if "contact_links" in rows.columns:
