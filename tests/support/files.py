@@ -9,6 +9,7 @@ from xml.sax.saxutils import escape
 SHEET_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK_NAMESPACE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE_NAMESPACE = "http://schemas.openxmlformats.org/package/2006/relationships"
+CONTROL_CHARACTERS = {"\r": "&#13;", "\v": "_x000B_", "\f": "_x000C_"}
 
 
 def page_objects(pages: int) -> dict[int, bytes]:
@@ -96,7 +97,7 @@ def workbook(rows: list[list]) -> bytes:
     def cell(row_no: int, index: int, value) -> str:
         reference = f"{chr(64 + index // 26) if index >= 26 else ''}{chr(65 + index % 26)}{row_no}"
         if isinstance(value, str):
-            return f'<c r="{reference}" t="inlineStr"><is><t>{escape(value, {"\r": "&#13;"})}</t></is></c>'
+            return f'<c r="{reference}" t="inlineStr"><is><t>{escape(value, CONTROL_CHARACTERS)}</t></is></c>'
         return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
 
     return workbook_from_xml("".join(
