@@ -4,14 +4,17 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from formtally.plans import (
     billing,
     daily,
+    database,
     forecasts,
     geography,
+    imports,
     intake,
     migration,
     projects,
@@ -21,8 +24,10 @@ from formtally.plans import (
     snapshots,
 )
 from formtally.runtime import build_session
+from formtally.sources.database import Database
 from formtally.streaming import files, records
 from formtally.streaming.runner import Pace
+from formtally.workspace import Workspace
 
 _JOB_MODULES = (
     intake, returns, geography, quality, billing, daily, projects, migration, snapshots, registrants, forecasts,
@@ -60,25 +65,55 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "workbook_folder" in takes:
         command.add_argument("--workbook-folder", help="read the returned workbooks from this folder tree")
     if "pace" in takes:
-        command.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
+        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="micro-batch limit")
         command.add_argument("--interval", help="keep running and look for new input this often, such as '1 minute'")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    parser = argparse.ArgumentParser(prog="formtally")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.set_defaults(job=job)
-        _add_options(command, job)
-
-    options = vars(parser.parse_args(arguments))
-    job, result_folder = options.pop("job"), options.pop("result")
+def _run_job(job: Callable[..., DataFrame], spark: SparkSession, result: str | None, **options) -> None:
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    result = job(build_session(f"formtally {job.__name__}"), **options)
-    if result_folder:
-        result.write.parquet(result_folder)
+    rows = job(spark, **options)
+    if result:
+        rows.write.parquet(result)
     else:
-        result.show(truncate=40)
+        rows.show(truncate=40)
+
+
+def _import_ledger(spark: SparkSession, url: str, data_dir: str, column: list[list[str]]) -> None:
+    """Write the legacy input tables from the legacy database."""
+    imports.import_ledger(Database(spark, url), data_dir, dict(column))
+
+
+def _sync_database(spark: SparkSession, url: str, data_dir: str, output_root: str) -> None:
+    """Write the stored ledger's new batches and changed returns to the live database."""
+    batches = Workspace(spark, data_dir, output_root).ledger().batches
+    database.sync_batches(Database(spark, url), batches).groupBy("action").count().show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="formtally")
+    commands = parser.add_subparsers(metavar="JOB", dest="name", required=True)
+
+    def add(name: str, run: Callable, description: str, *arguments: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument)
+        return command
+
+    for name, job in jobs().items():
+        _add_options(add(name, partial(_run_job, job), job.__doc__), job)
+    geography_arguments = ("county_file", "crosswalk_folder", "data_dir")
+    add("import_geography", imports.import_geography, imports.import_geography.__doc__, *geography_arguments)
+    add("import_ledger", _import_ledger, _import_ledger.__doc__, "url", "data_dir").add_argument(
+        "--column", nargs=2, action="append", default=[], metavar=("NAME", "NAME_IN_DATABASE")
+    )
+    add("sync_database", _sync_database, _sync_database.__doc__, "url", "data_dir", "output_root")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job."""
+    options = vars(_parser().parse_args(arguments))
+    run, name = options.pop("run"), options.pop("name")
+    run(build_session(f"formtally {name}"), **options)

@@ -7,6 +7,8 @@ from formtally.functions.values import as_column, or_empty
 
 BATCH_HEADER = "Batch_ID"
 
+_NEEDS_QUOTES = '[",\r\n]'
+
 
 def header_index(headers: Column | str, header: Column) -> Column:
     """The position of a header, from 0; of equal headers the rightmost. Null if there is none."""
@@ -24,18 +26,17 @@ def batch_header(headers: Column | str) -> Column:
     return F.when(F.array_contains(headers, BATCH_HEADER), BATCH_HEADER).otherwise(F.get(named_alike, 0))
 
 
-def flag_text(flag: Column | str) -> Column:
-    """A quality flag as deliveries spell it: True, False, or '' where it was not checked."""
-    return F.when(as_column(flag), "True").when(~as_column(flag), "False").otherwise("")
-
-
 def csv_line(cells: Column | str) -> Column:
     """A row as a CSV line that ends in CRLF, with quotes only where they are needed."""
 
     def quoted(cell: Column) -> Column:
         escaped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), escaped).otherwise(cell)
-
-    line = F.array_join(F.transform(cells, quoted), ",", "")
-    # A lone empty cell needs its quotes, or readers would skip it as a blank line.
-    return F.concat(F.coalesce(F.nullif(line, F.lit("")), F.lit('""')), F.lit("\r\n"))
+        return F.when(cell.rlike(_NEEDS_QUOTES), escaped).otherwise(cell)
+
+    safe_cells = (
+        F.when(F.array_join(cells, "").rlike(_NEEDS_QUOTES), F.transform(cells, quoted))
+        # A lone empty cell needs its quotes, or readers would skip it as a blank line.
+        .when(as_column(cells) == F.lit([""]), F.lit(['""']))
+        .otherwise(as_column(cells))
+    )
+    return F.concat(F.array_join(safe_cells, ",", ""), F.lit("\r\n"))

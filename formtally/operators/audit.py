@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from formtally.ledger import Ledger
 from formtally.ledger_schema import LEDGER_TABLES, Field, Table
-from formtally.operators.joins import lookup
 from formtally.operators.migration import RENAMES
 
 
@@ -44,23 +43,46 @@ def column_violations(table: Table) -> Column:
     })
 
 
-def with_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``violations``: every constraint of ``table`` that keeps a row out of the ledger, or null.
+def find_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``id`` of each row that must stay out of the ledger, with all its ``violations``.
 
     Of the rows that share a unique key, the one with the lowest id passes; rows that share an id all fail.
-    References are checked against ``parents``, and a null reference passes.
+    References are checked against the ids of ``parents``, and a null reference passes. Each check reads only its own
+    columns, so whole rows are never shuffled.
     """
-    checked, broken = rows, {}
-    for key in (("id",), *table.unique):
-        name = "_".join(key)
-        shared = rows.groupBy(*key).agg(F.min("id").alias(f"_first_{name}"), F.count("*").alias("_rows"))
-        checked = lookup(checked, shared.where("_rows > 1").drop("_rows"), list(key))
-        broken[f"{name}:unique"] = "_first_id IS NOT NULL" if name == "id" else f"_first_{name} != id"
+
+    def failing(ids: DataFrame, label: str) -> DataFrame:
+        return ids.select("id", F.lit(label))
+
+    found = [
+        rows.select("id", F.explode(F.split(column_violations(table), " ")).alias("violation")),
+        failing(rows.groupBy("id").count().where("count > 1"), "id:unique"),
+    ]
+    for key in table.unique:
+        keyed = rows.select("id", *key).dropna(subset=key)
+        firsts = keyed.groupBy(*key).agg(F.min("id").alias("id"))
+        found.append(failing(keyed.join(firsts, "id", "left_anti"), f"{'+'.join(key)}:unique"))
     for column, parent in table.foreign_keys.items():
-        checked = checked.join(parents[parent].selectExpr(f"id AS {column}", f"true AS _has_{column}"), column, "left")
-        broken[f"{column}:reference"] = f"{column} IS NOT NULL AND _has_{column} IS NULL"
-    violations = F.concat_ws(" ", column_violations(table), _those_that_hold(broken))
-    return checked.select(*rows.columns, F.nullif(violations, F.lit("")).alias("violations"))
+        referring = rows.select("id", column).dropna(subset=column)
+        orphans = referring.join(parents[parent].select(F.col("id").alias(column)), column, "left_anti")
+        found.append(failing(orphans, f"{column}:reference"))
+    labels = F.array_join(F.sort_array(F.collect_set("violation")), " ")
+    return _stack(found).groupBy("id").agg(labels.alias("violations"))
+
+
+def quarantine_entries(name: str, rows: DataFrame, violations: DataFrame) -> DataFrame:
+    """The refused rows of a table, as JSON with their violations.
+
+    A row that passes but stands for several ``copies`` gets one entry for all of them but the one that is published.
+    """
+    refused = rows.withColumn("copies", copies_of(rows)).join(violations, "id")
+    if "copies" in rows.columns:
+        surplus = rows.where("copies > 1").join(violations, "id", "left_anti")
+        refused = refused.unionByName(
+            surplus.withColumns({"copies": F.col("copies") - 1, "violations": F.lit("id:unique")})
+        )
+    content = f"to_json(struct({', '.join(LEDGER_TABLES[name].columns)})) AS content"
+    return refused.selectExpr(f"'{name}' AS table_name", "id AS row_id", "violations", "copies", content)
 
 
 def repeated_values(checks: Mapping[tuple[str, str], tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -132,9 +154,9 @@ def _legacy_table_violations(name: str, rows: DataFrame) -> DataFrame:
 
 
 def table_census(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each table, even an empty one, its ``row_count`` and the distinct, lowest and highest ids in column one."""
+    """For each table, even an empty one, its ``row_count`` and the distinct, lowest and highest ``id``."""
     ids = _stack(
-        rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("id"), copies_of(rows).alias("rows"))
+        rows.select(F.lit(name).alias("table_name"), "id", copies_of(rows).alias("rows"))
         for name, rows in tables.items()
     )
     names = ids.sparkSession.range(1).select(F.explode(F.lit(list(tables))), F.lit(None), F.lit(0))

@@ -65,8 +65,13 @@ def invoice_totals(part_records: DataFrame, parts: DataFrame) -> DataFrame:
     lines = part_records.join(parts, "part_id").groupBy("client", "type_name", "order_date", "rate").agg(
         F.min("order_id").alias("order_id"), F.sum("records").alias("records"), F.min("cost").alias("cost")
     )
-    report = lines.select("client", "type_name", "order_id", "order_date", *_priced_columns())
-    return report.orderBy("order_date", "client", "type_name", "rate")
+    priced = lines.select("client", "type_name", "order_id", "order_date", *_priced_columns())
+    return priced.orderBy("order_date", "client", "type_name", "rate")
+
+
+def report(ledger: Ledger) -> DataFrame:
+    """The invoice totals of a whole ledger."""
+    return invoice_totals(records_by_part(ledger.batches), billable_parts(ledger))
 
 
 def order_adjustments(ledger: Ledger, bookings: DataFrame) -> DataFrame:
@@ -158,9 +163,9 @@ def open_balances(ledger: Ledger, as_of: date) -> DataFrame:
     )
 
 
-def part_activity(batches: DataFrame) -> DataFrame:
-    """Each part's returned ``records`` and its batch counts. ``batches`` tells which ``is_new`` and ``is_booked``."""
-    return batches_by_part(batches).groupBy("part_id").agg(
+def part_activity(batches: DataFrame, *by: str) -> DataFrame:
+    """Returned ``records`` and batch counts by part. ``batches`` tells which of them ``is_new`` and ``is_booked``."""
+    return batches_by_part(batches).groupBy("part_id", *by).agg(
         F.count("*").alias("batches"),
         F.count_if("is_new").alias("new_batches"),
         F.count_if("is_booked").alias("booked_batches"),

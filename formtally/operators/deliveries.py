@@ -1,11 +1,11 @@
-"""CSV deliveries for clients, built from the blocks of returned workbooks and records files."""
+"""CSV deliveries for clients, built from keyed records and from the blocks of workbooks and records files."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.functions.cells import cell_at, flag_text, header_index
+from formtally.functions.cells import cell_at, header_index
 from formtally.functions.values import first_that_holds
 from formtally.layouts import (
     ADDRESS_COLUMNS,
@@ -19,12 +19,13 @@ from formtally.layouts import (
 )
 from formtally.operators.geography import Geography
 from formtally.operators.quality import with_full_fields, with_quality_flags
+from formtally.operators.returns import with_batch_name
 from formtally.sources.sheets import one_per_file
 
 DELIVERY_FOLDER = "deliveries"
 
 _REQUIRED_COLUMNS = {
-    *(column for line1, line2, _, state, zip_code in ADDRESS_COLUMNS.values() for column in (line1, line2, state, zip_code)),
+    *(column for columns in ADDRESS_COLUMNS.values() for column in columns if not column.endswith("city")),
     *(column for pieces in DATE_COLUMNS.values() for column in pieces),
 }
 
@@ -44,12 +45,12 @@ def _missing_headers() -> Column:
 def uncheckable_files(blocks: DataFrame) -> DataFrame:
     """The files that cannot go through the quality checks, with the ``reason`` and any ``missing_headers``."""
     reason = first_that_holds({"unreadable": F.isnull("headers"), "missing_columns": F.size(_missing_headers()) > 0})
-    files = one_per_file(blocks).select("file_path", reason.alias("reason"), _missing_headers().alias("missing_headers"))
-    return files.where("reason IS NOT NULL")
+    files = one_per_file(blocks).withColumns({"reason": reason, "missing_headers": _missing_headers()})
+    return files.where("reason IS NOT NULL").drop("headers")
 
 
 def checkable_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks of all other files, noting where each keeps the vendor's columns and which ``extra_headers`` it has."""
+    """The blocks of all other files, noting where each keeps the vendor's columns and its ``extra_headers``."""
     extras = F.array_except("headers", header_list(RETURNS_LAYOUT))
     return blocks.where(F.array_size(_missing_headers()) == 0).withColumns({
         "form_positions": F.transform(header_list(VENDOR_HEADERS), lambda header: header_index("headers", header)),
@@ -84,15 +85,33 @@ def check_rows(rows: DataFrame, geography: Geography) -> DataFrame:
     })
 
 
-def layout_cells(layout: Sequence[str], available: Sequence[str]) -> Column:
-    """A checked registration's cells in the order of ``layout``; '' where a value or its whole column is missing."""
+def layout_columns(layout: Sequence[str], available: Sequence[str]) -> list[str]:
+    """SQL for each cell of a checked registration, under its header. A blank cell is null; flags are True or False."""
 
-    def cell(column: str) -> Column:
+    def cell(column: str) -> str:
         if column not in available:
-            return F.lit("")
-        return flag_text(column) if column in QUALITY_FLAGS else F.expr(f"coalesce({column}, '')")
+            return "string(NULL)"
+        if column in QUALITY_FLAGS:
+            return f"CASE {column} WHEN true THEN 'True' WHEN false THEN 'False' END"
+        return f"nullif({column}, '')"
+
+    return [f"{cell(column_of(header))} AS `{header}`" for header in layout]
+
+
+def layout_cells(layout: Sequence[str], available: Sequence[str]) -> Column:
+    """The same cells as one array."""
+    return F.array(*map(F.expr, layout_columns(layout, available)))
+
 
-    return F.array(*map(cell, map(column_of, layout)))
+def keyed_registrations(records: DataFrame, batches: DataFrame, geography: Geography) -> DataFrame:
+    """Each distinct keyed record of a known batch, checked and in the returns layout.
+
+    Names are looked up on two columns and joined back by record, so whole records are shuffled only once.
+    """
+    names = with_batch_name(records.select("record_id", "batch_id").distinct(), batches).where("status = 'named'")
+    named = records.dropDuplicates(["record_id"]).join(names.select("record_id", "batch_name"), "record_id")
+    checked = with_full_fields(with_quality_flags(named, geography))
+    return checked.selectExpr(*layout_columns(RETURNS_LAYOUT, checked.columns))
 
 
 def delivery_path(file_path: str = "file_path") -> Column:

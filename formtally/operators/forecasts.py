@@ -97,14 +97,17 @@ def forecast_turnaround(ledger: Ledger, cutoff: date) -> DataFrame:
 
 def score_bad_images(records: DataFrame, cutoff: date) -> DataFrame:
     """Score how likely a form's scan was unreadable, by Bernoulli naive Bayes on which of its fields are blank."""
-    gaps = ", ".join(f"double(coalesce(trim({column}), '') = '')" for column in VENDOR_COLUMNS if column != "badimage")
+    fields = [column for column in VENDOR_COLUMNS if column != "badimage"]
+    # Forms are shuffled with one bit for each field, and unpacked only for the model.
+    gaps = " + ".join(f"if(trim({field}) != '', 0L, {1 << bit}L)" for bit, field in enumerate(fields))
+    bits = ", ".join(f"double(getbit(gaps, {bit}))" for bit in range(len(fields)))
     forms = records.select(
         "record_id",
         (utc_day("sent_at") < cutoff).alias("is_past"),
         is_yes("badimage").alias("is_bad"),
-        F.expr(f"array({gaps})").alias("gaps"),
+        F.expr(gaps).alias("gaps"),
     ).distinct()
-    features = array_to_vector("gaps").alias("features")
+    features = array_to_vector(F.expr(f"array({bits})")).alias("features")
     patterns = materialize(forms.where("is_past").groupBy("is_bad", "gaps").agg(F.count("*").alias("weight")))
     scored = forms.where("NOT is_past")
     outcomes = [row.is_bad for row in patterns.select("is_bad").distinct().collect()]

@@ -53,19 +53,22 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
         links = lookup(links, ahead, ["parent"]).select("id", F.coalesce("ahead", "parent").alias("parent"))
 
 
-def trace_to_origins(links: DataFrame) -> DataFrame:
-    """For a forest with one ``parent`` for each ``id``, give each id's ``origin`` and the number of ``steps`` to it.
+def trace_to_origins(links: DataFrame, tree_key: str) -> DataFrame:
+    """For a forest with one lower ``parent`` for each ``id``, add each id's ``origin`` and the ``steps`` to it.
 
-    Every pass doubles the distance covered. Ids that have reached their origin are set aside and not written again.
+    All links of a tree have the same ``tree_key``. Sorting by it puts most trees inside one Arrow batch, where they
+    are resolved on the spot; a large tree is simply cut. Each later pass doubles the distance covered across the
+    cuts, and ids that have reached their origin are set aside and not written again.
     """
-    paths = links.select(
-        "id", F.col("parent").alias("origin"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("arrived")
-    )
+    side_by_side = links.orderBy(tree_key, "id").select("id", "parent")
+    followed = side_by_side.mapInArrow(_follow_in_batches, "id bigint, parent bigint, origin bigint, steps bigint")
+    paths = materialize(followed.withColumn("arrived", F.lit(False)))
     finished = paths.limit(0)
     while not paths.isEmpty():
-        onward = paths.union(finished).toDF("origin", "next_origin", "next_steps", "next_arrived")
+        onward = paths.union(finished).drop("parent").toDF("origin", "next_origin", "next_steps", "next_arrived")
         extended = materialize(lookup(paths, onward, ["origin"]).select(
             "id",
+            "parent",
             F.coalesce("next_origin", "origin").alias("origin"),
             (F.col("steps") + or_zero("next_steps")).alias("steps"),
             F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
@@ -74,6 +77,22 @@ def trace_to_origins(links: DataFrame) -> DataFrame:
     return finished.drop("arrived")
 
 
+def _follow_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each link as far as the links of its own batch lead."""
+    for batch in batches:
+        links = batch.sort_by("id")
+        ids, origin = links["id"].to_numpy(), links["parent"].to_numpy().copy()
+        steps = np.ones(len(ids), np.int64)
+        while True:
+            onward = np.minimum(np.searchsorted(ids, origin), len(ids) - 1)
+            goes_on = ids[onward] == origin
+            if not goes_on.any():
+                break
+            steps[goes_on] += steps[onward[goes_on]]
+            origin[goes_on] = origin[onward[goes_on]]
+        yield links.append_column("origin", pa.array(origin)).append_column("steps", pa.array(steps))
+
+
 def _only_stars(links: DataFrame) -> bool:
     """Whether no id has two parents, and no parent has one itself."""
     roles = links.select("id").union(links.select("parent").distinct())

@@ -7,7 +7,7 @@ from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.functions.batches import padded_id, path_in_folder, relative_path, scan_vendor_name
@@ -104,10 +104,11 @@ def as_ledger_parts(opened_parts: DataFrame) -> DataFrame:
     )
 
 
-def as_ledger_batches(items: DataFrame, run_date: date) -> DataFrame:
-    """The items that are not held, as rows of the working ledger that wait for the vendor's return."""
-    return items.where("held_reason IS NULL").withColumn("today", F.lit(run_date)).selectExpr(
-        "batch_id AS idbatches", "part_id AS parts_idparts", "batch_name AS client_filename", "vendor_filename",
+def as_ledger_batches(items: DataFrame, opened_parts: DataFrame, run_date: date) -> DataFrame:
+    """The items that are not held, as batches of their request's part that wait for the vendor's return."""
+    stored = lookup(items.where("held_reason IS NULL"), opened_parts.select("request_id", "id"), ["request_id"])
+    return stored.withColumn("today", F.lit(run_date)).selectExpr(
+        "batch_id AS idbatches", "id AS parts_idparts", "batch_name AS client_filename", "vendor_filename",
         "batch_name AS original_filename", "pages AS initial_item_count", "bigint(NULL) AS final_item_count",
         "today AS submission_date", "today AS processed_date", "date(NULL) AS return_date",
     )
@@ -138,29 +139,38 @@ def manifest_items(manifests: DataFrame) -> DataFrame:
     )
 
 
-def unusable_manifests(manifests: DataFrame) -> DataFrame:
-    """The manifests from which no batch can be taken, with the reason."""
+def unusable_manifests(manifests: DataFrame, requests: DataFrame) -> DataFrame:
+    """The manifests of paper ``requests`` from which no batch can be taken, with the reason."""
     reason = first_that_holds({
         "unreadable": F.isnull("headers"), "no_name_column": ~F.array_contains("headers", NAME_HEADER),
     })
-    return one_per_file(manifests).select("file_path", "request_id", reason.alias("reason")).where("reason IS NOT NULL")
+    files = one_per_file(manifests).select("request_id", "file_path", reason.alias("reason"))
+    return files.where("reason IS NOT NULL").join(sent_by(requests, PHYSICAL), "request_id", "left_semi")
+
+
+def sent_by(requests: DataFrame, *methods: str) -> DataFrame:
+    """The requests with one of the given send methods."""
+    return requests.where(F.upper("send_method").isin(*methods))
 
 
 def number_items(items: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give the items of ``requests`` consecutive ids within each project, by request, file and row.
+    """Give items consecutive ids within each project, by request, file and row, from the requests' ``next_id``.
 
-    Requests bring their project's ``next_id``, their ``part_id`` and their ``input_path``. Each request also yields a
-    row without a file, which takes no id but shows the one that its first item gets, or would get.
+    Only the scans of digital requests and the manifest rows of paper ones count. Each request also yields a row
+    without a file, which takes no id but shows the one that its first item gets, or would get.
     """
-    requests = requests.select("request_id", "project_id", "part_id", "next_id", "input_path")
-    rows = lookup(items, requests, ["request_id"], "inner").unionByName(requests, allowMissingColumns=True)
     is_scan = F.col("row_no") == WHOLE_FILE
+    requests = requests.select(
+        "request_id", (F.upper("send_method") == DIGITAL).alias("digital"), "project_id", "next_id", "input_path"
+    )
+    requested = lookup(items.withColumn("digital", is_scan), requests, ["request_id", "digital"], "inner")
     name = F.when(is_scan, relative_path("file_path", "input_path")).otherwise(F.col("batch_name"))
+    rows = requested.withColumn("batch_name", name).unionByName(requests, allowMissingColumns=True)
     counted = accumulate(
-        rows.withColumn("batch_name", name).drop("input_path"),
+        rows.drop("digital", "input_path"),
         group=["project_id"],
         order=["request_id", *ITEM_KEY],
-        before={"earlier_items": total(F.col("file_path").isNotNull().cast("bigint"))},
+        before={"earlier_items": total(F.isnotnull("file_path").cast("bigint"))},
     )
     vendor_name = F.when(is_scan, scan_vendor_name("batch_id", "file_path")).otherwise(F.col("batch_id").cast("string"))
     return (
@@ -170,23 +180,26 @@ def number_items(items: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def starting_ids(numbered: DataFrame) -> DataFrame:
-    """The id at which each request's numbering started."""
-    return numbered.where("file_path IS NULL").selectExpr("request_id", "batch_id AS starting_id")
-
-
 def with_held_reason(numbered: DataFrame, batches: DataFrame) -> DataFrame:
-    """The numbered items with a ``held_reason`` where the ledger cannot take them; the others keep their ids."""
-    items = numbered.where("file_path IS NOT NULL")
-    given_twice = items.groupBy("batch_id").agg(F.count("*").alias("uses")).where("uses > 1")
+    """Add a ``held_reason`` to the numbered items that the ledger cannot take. The others keep their ids."""
+    item_id = F.when(F.isnotnull("file_path"), F.col("batch_id"))
+    # Rows that take no id are scattered, so that they do not all meet in one task.
+    slotted = numbered.withColumn("slot", F.coalesce(item_id, F.xxhash64("request_id", *ITEM_KEY)))
     reason = first_that_holds({
         "id_overflow": F.isnull("batch_id"),
         "id_taken": F.col("taken"),
-        "id_given_twice": F.isnotnull("uses"),
+        "id_given_twice": F.count(item_id).over(Window.partitionBy("slot")) > 1,
         "name_too_long": F.length("batch_name") > ledger_field("batch", "client_filename").width,
     })
-    checked = with_taken(lookup(items, given_twice, ["batch_id"]), "batch_id", batches)
-    return checked.select(*items.columns, reason.alias("held_reason"))
+    return with_taken(slotted, "slot", batches).select(
+        *numbered.columns, F.when(F.isnotnull("file_path"), reason).alias("held_reason")
+    )
+
+
+def split_starts(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``starting_id`` of each request, and the numbered items themselves."""
+    starts = numbered.where("file_path IS NULL").selectExpr("request_id", "batch_id AS starting_id")
+    return starts, numbered.where("file_path IS NOT NULL")
 
 
 def summarize_requests(requests: DataFrame, starts: DataFrame, items: DataFrame) -> DataFrame:

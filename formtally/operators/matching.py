@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.forms import birth_key, email_key
-from formtally.functions.values import folded, is_yes
+from formtally.functions.values import folded, is_yes, or_empty
 from formtally.layouts import VENDOR_COLUMNS
 from formtally.operators.graphs import group_by_shared_keys
 from formtally.operators.joins import lookup
@@ -38,8 +38,8 @@ RULES = (
 _MERIT = "struct<legible: boolean, filled_cells: int, record_id: bigint>"
 
 
-def _squeezed(column: str, noise: str) -> Column:
-    return F.nullif(F.regexp_replace(F.lower(column), noise, ""), F.lit(""))
+def _only(kept: str, column: str) -> Column:
+    return F.regexp_replace(F.lower(column), f"[^{kept}]", "")
 
 
 def match_fields(records: DataFrame) -> DataFrame:
@@ -47,29 +47,27 @@ def match_fields(records: DataFrame) -> DataFrame:
 
     A form can hold two values of a field, such as a name and a previous name, and a match may use either.
     """
-    not_letters, not_digits, punctuation = r"[^\p{L}]", "[^0-9]", r"[^\p{L}0-9]"
-    first = _squeezed("firstname", not_letters)
-    values = {
+    letters, digits = r"\p{L}", "0-9"
+    first = _only(letters, "firstname")
+    options = {
         "first": [first],
         "initial": [F.left(first, F.lit(1))],
-        "last": [_squeezed(column, not_letters) for column in ("lastname", "previousname")],
+        "last": [_only(letters, column) for column in ("lastname", "previousname")],
         "birth": [birth_key()],
-        "street": [_squeezed(column, punctuation) for column in ("currentstreetaddress1", "previousstreetaddress1")],
-        "zip": [F.left(_squeezed(column, not_digits), F.lit(5)) for column in ("currentzip", "previouszip")],
-        "phone": [_squeezed(column, not_digits) for column in ("homephone", "mobilephone")],
+        "street": [_only(letters + digits, column) for column in ("currentstreetaddress1", "previousstreetaddress1")],
+        "zip": [F.left(F.trim(column), F.lit(5)) for column in ("currentzip", "previouszip")],
+        "phone": [_only(digits, column) for column in ("homephone", "mobilephone")],
         "email": [email_key()],
     }
-    filled_cells = F.expr(" + ".join(f"int(coalesce({column}, '') != '')" for column in VENDOR_COLUMNS))
-
-    def hashed(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.xxhash64(value))
-
-    return records.select(
+    values = {f"{field}_{n}": value for field in options for n, value in enumerate(options[field])}
+    values["licence"] = folded("license")
+    filled_cells = F.size(F.filter(F.array(*VENDOR_COLUMNS), lambda cell: cell != ""))
+    hashed = records.select(
         F.col("record_id").alias("id"),
         F.struct(~is_yes("badimage"), filled_cells, "record_id").cast(_MERIT).alias("merit"),
-        hashed(folded("license")).alias("licence"),
-        *(hashed(value).alias(f"{field}_{n}") for field, options in values.items() for n, value in enumerate(options)),
-    ).distinct()
+        *(F.xxhash64(or_empty(value)).alias(name) for name, value in values.items()),
+    )
+    return hashed.distinct().withColumns({name: F.nullif(name, F.xxhash64(F.lit(""))) for name in values})
 
 
 def rule_keys(fields: DataFrame, rules: Iterable[int]) -> DataFrame:
@@ -79,9 +77,9 @@ def rule_keys(fields: DataFrame, rules: Iterable[int]) -> DataFrame:
         options = [[column for column in fields.columns if column.startswith(f"{field}_")] for field in RULES[rule]]
         for columns in product(*options):
             complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-            keys.append(f"{rule}, if({complete}, xxhash64({rule}, {', '.join(columns)}), NULL)")
-    stacked = f"stack({len(keys)}, {', '.join(keys)})" if keys else "stack(1, 0, bigint(NULL))"
-    return fields.selectExpr("id", "licence", f"{stacked} AS (rule, key)").where("key IS NOT NULL")
+            keys.append(f"if({complete}, ({rule}, xxhash64({rule}, {', '.join(columns)})), NULL)")
+    listed = F.expr(f"array({', '.join(keys)})").cast("array<struct<rule: int, key: bigint>>")
+    return fields.select("id", "licence", F.inline(F.array_compact(listed)))
 
 
 def key_evidence(fields: DataFrame) -> DataFrame:

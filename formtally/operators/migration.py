@@ -6,6 +6,7 @@ shared matches several partners. Those matches grow with the square of the numbe
 conversions therefore keep each row once, with its natural partner and the number of matches as ``copies``.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -181,10 +182,26 @@ def convert(legacy: Ledger) -> dict[str, DataFrame]:
     }
 
 
+def as_working_ledger(open_table: Callable[[str], DataFrame]) -> Ledger:
+    """Normalised tables under their legacy column names, so that billing can run on either schema.
+
+    A normalised client points at a single project, so the projects of this view are those that a client points at.
+    """
+
+    def legacy_view(name: str) -> DataFrame:
+        if name == "projects":
+            return open_table("client").selectExpr("project_id AS idprojects", "id AS clients_idclients")
+        table, renames = RENAMES[name]
+        return open_table(table).withColumnsRenamed({new: old for old, new in renames.items()})
+
+    return Ledger(legacy_view)
+
+
 def dropped_rows(legacy: Ledger) -> DataFrame:
     """The legacy rows that no conversion takes over, each with the first reason that applies."""
     known_contacts = contacts(legacy).selectExpr("id AS contact_id", "true AS has_contact")
     kept_names = _kept_billables(legacy).select("org_name").distinct().withColumn("has_namesake", F.lit(True))
+    named_projects = _projects_with_payer_name(legacy, "left").select("id", "org_name", "has_billable")
     no_address = _any_null(ADDRESS)
     examined = {
         "contact": (_renamed(legacy, "contacts"), {"no_identity": _any_null(IDENTITY)}),
@@ -193,13 +210,13 @@ def dropped_rows(legacy: Ledger) -> DataFrame:
             {"no_contact": F.isnull("has_contact"), "no_address": no_address},
         ),
         "project": (
-            lookup(_projects_with_payer_name(legacy, "left").select("id", "org_name", "has_billable"), kept_names, ["org_name"]),
+            lookup(named_projects, kept_names, ["org_name"]),
             {"no_billable": F.isnull("has_billable"), "no_named_billable": F.isnull("has_namesake")},
         ),
         "client": (_clients_with_project(legacy), {"no_address": no_address, "no_project": F.isnull("project_id")}),
     }
     losses = (
-        rows.select(F.lit(table).alias("table_name"), F.col("id").alias("legacy_id"), first_that_holds(reasons).alias("reason"))
+        rows.select(F.lit(table), "id", first_that_holds(reasons))
         for table, (rows, reasons) in examined.items()
     )
-    return reduce(DataFrame.union, losses).where("reason IS NOT NULL")
+    return reduce(DataFrame.union, losses).toDF("table_name", "legacy_id", "reason").where("reason IS NOT NULL")

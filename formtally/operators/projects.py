@@ -9,6 +9,7 @@ from formtally.ledger import Ledger
 from formtally.operators.graphs import group_by_shared_keys
 from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, highest
+from formtally.runtime import materialize
 
 TURNAROUND_PERCENTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
@@ -16,12 +17,15 @@ TURNAROUND_PERCENTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 PERCENTILE_ACCURACY = 2_000
 
 
+def _highest_projects(ledger: Ledger) -> DataFrame:
+    by_client = ledger.projects.groupBy(F.col("clients_idclients").alias("client_id"))
+    return by_client.agg(F.max("idprojects").alias("project_id"))
+
+
 def current_projects(ledger: Ledger) -> DataFrame:
     """Every client with its current project, which is its highest; ``project_id`` is null if it has none."""
-    latest = ledger.projects.groupBy(F.col("clients_idclients").alias("client_id")).agg(
-        F.max("idprojects").alias("project_id")
-    )
-    return ledger.clients.selectExpr("idclients AS client_id", "org_name").join(latest, "client_id", "left")
+    clients = ledger.clients.selectExpr("idclients AS client_id", "org_name")
+    return clients.join(_highest_projects(ledger), "client_id", "left")
 
 
 def part_projects(ledger: Ledger) -> DataFrame:
@@ -63,7 +67,9 @@ def next_batch_ids(ledger: Ledger) -> DataFrame:
         F.max("highest").alias("highest")
     )
     fresh = F.col("highest").isNull()
-    return current_projects(ledger).join(by_project, "project_id", "left").select(
+    # Clients join last, so that those without a project do not all meet on a null project id.
+    by_client = _highest_projects(ledger).join(by_project, "project_id", "left")
+    return ledger.clients.selectExpr("idclients AS client_id").join(by_client, "client_id", "left").select(
         "client_id",
         "project_id",
         F.when(fresh, first_id_of_client("client_id")).otherwise(F.try_add("highest", F.lit(1))).alias("next_id"),
@@ -149,7 +155,7 @@ def page_mismatches(ledger: Ledger) -> DataFrame:
     # Both sides are multiplied by the form's pages, so that the bounds are tested on whole numbers.
     actual, expected = F.col("records") * F.col("form_pages"), F.col("pages") * F.col("form_records")
     verdict = F.when(actual * 2 < expected, "short").when(actual > expected * 2, "excess")
-    return lookup(batches, totals, ["form"], "inner").where(verdict.isNotNull()).select(
+    return lookup(batches, materialize(totals), ["form"], "inner").where(verdict.isNotNull()).select(
         "batch_id", "form", "pages", "records",
         (expected.cast("double") / F.col("form_pages").cast("double")).alias("expected"),
         verdict.alias("verdict"),

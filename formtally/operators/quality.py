@@ -98,7 +98,9 @@ def with_state_checks(records: DataFrame, geography: Geography) -> DataFrame:
 
 def client_scores(records: DataFrame, geography: Geography, ledger: Ledger) -> DataFrame:
     """Each client's volume, bad images and ZIP pass rate. Records are summed by batch before they meet the ledger."""
-    counters = {"bad_images": is_yes("badimage"), "no_state": ~F.col("has_state"), "zip_in_state": F.col("zip_in_state")}
+    counters = {
+        "bad_images": is_yes("badimage"), "no_state": ~F.col("has_state"), "zip_in_state": F.col("zip_in_state"),
+    }
     verdicts = with_state_checks(records, geography).select(
         "record_id", batch_number("batch_id").alias("idbatches"), *(test.alias(name) for name, test in counters.items())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.batches import batch_number
-from formtally.functions.forms import address_key, compound_key, email_key, person_key
+from formtally.functions.forms import address_key, email_key, person_key
 from formtally.functions.values import folded, is_present, or_empty, or_false
 from formtally.layouts import ADDRESS_COLUMNS
 from formtally.ledger_schema import LEDGER_TABLES
@@ -16,7 +16,7 @@ from formtally.operators.audit import column_violations
 from formtally.operators.graphs import group_by_shared_keys, trace_to_origins
 from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, highest, lowest, number_rows, total
-from formtally.operators.returns import with_batch_name
+from formtally.operators.returns import with_batch_fault
 from formtally.runtime import materialize
 
 ADDRESS_FIELDS = ["street1", "street2", "city", "state", "zipcode"]
@@ -28,19 +28,20 @@ _VENDOR_SPELLINGS = {"volunteer": "voulnteer", "mobile_area_code": "mobilephonea
 SKETCH_BITS = 14
 
 
-def registrant_rows(records: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each distinct record as a row of the registrant table, with the ``reason`` why it cannot be loaded, or null."""
+def registrant_rows(records: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct records as rows of the registrant table: those that fit it, and the others with a ``reason``."""
     table = LEDGER_TABLES["registrant"]
     texts = (
         f"{_VENDOR_SPELLINGS.get(field.name, field.name.replace('_', ''))} AS {field.name}"
         for field in table.fields
         if field.type == "string"
     )
-    named = with_batch_name(records.selectExpr("record_id AS id", "batch_id", *texts).distinct(), batches)
-    rows = named.withColumns({"batch_id": F.col("batch_number"), "error_code": F.lit(None).cast("bigint")})
-    no_batch = F.when(F.col("status") != "named", F.concat(F.lit("batch_id:"), "status"))
-    reason = F.coalesce(no_batch, column_violations(table))
-    return rows.select(*table.columns, reason.alias("reason"))
+    rows = with_batch_fault(records.selectExpr("record_id AS id", "batch_id", *texts), batches).withColumns({
+        "batch_id": batch_number("batch_id"), "error_code": F.lit(None).cast("bigint"),
+    })
+    reason = F.coalesce(F.concat(F.lit("batch_id:"), "reason"), column_violations(table))
+    judged = rows.select(*table.columns, reason.alias("reason"))
+    return judged.where("reason IS NULL").drop("reason").distinct(), judged.where("reason IS NOT NULL").distinct()
 
 
 def form_addresses(records: DataFrame) -> DataFrame:
@@ -110,22 +111,18 @@ def predecessors(records: DataFrame) -> DataFrame:
         for role, columns in ADDRESS_COLUMNS.items()
         if role != "mailing"
     )
-    visits = (
-        records.select("record_id", person_key().alias("person"), F.inline(F.array(*events)))
-        .select("record_id", "lives_there", compound_key(F.col("person"), F.col("address")).alias("place"))
-        .where("place IS NOT NULL")
-        .distinct()
-    )
+    forms = records.select("record_id", person_key().alias("person"), F.array(*events).alias("events"))
+    visits = forms.select("record_id", "person", F.inline("events")).where("address IS NOT NULL").distinct().dropna()
     resident = F.when(F.col("lives_there"), F.col("record_id"))
-    answered = accumulate(visits, ["place"], ["record_id", "lives_there"], before={"parent": highest(resident)})
-    return answered.where("NOT lives_there AND parent IS NOT NULL").selectExpr("record_id AS id", "parent")
+    answered = accumulate(visits, ["person", "address"], ["record_id", "lives_there"], {"parent": highest(resident)})
+    return answered.where("NOT lives_there AND parent IS NOT NULL").selectExpr("record_id AS id", "parent", "person")
 
 
 def move_chains(records: DataFrame) -> DataFrame:
     """Each record with a predecessor, traced back to the first form of its chain of moves."""
-    links = materialize(predecessors(records))
+    chains = trace_to_origins(predecessors(records), tree_key="person")
     zips = records.selectExpr("record_id AS origin", "currentzip").distinct()
-    return lookup(trace_to_origins(links), zips, ["origin"]).join(links, "id").selectExpr(
+    return lookup(chains, zips, ["origin"]).selectExpr(
         "id AS record_id", "parent AS predecessor_id", "origin AS origin_id", "steps AS moves",
         "currentzip AS origin_zip",
     )

@@ -16,6 +16,7 @@ from formtally.runtime import materialize
 from formtally.sources.sheets import data_rows, one_per_file
 
 ACCEPTED = "accepted"
+RETURN_COLUMNS = ("final_item_count", "return_date")
 
 
 def with_batch_name(records: DataFrame, batches: DataFrame) -> DataFrame:
@@ -29,16 +30,26 @@ def with_batch_name(records: DataFrame, batches: DataFrame) -> DataFrame:
     return named.select(*records.columns, "batch_number", "batch_name", status.alias("status"))
 
 
-def records_without_batch(records: DataFrame, batches: DataFrame) -> DataFrame:
-    """The whole records whose batch is 'malformed' or 'unknown', with that ``reason``.
+def with_batch_fault(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a record has no batch, 'malformed' or 'unknown'; null if it has one.
 
-    The offending cell values are found first, from one column. They are usually few, and then the wide records are
-    filtered where they are read and never shuffled.
+    The offending cell values are found first, from one column. They are usually few, and then wide records are marked
+    where they are read and never shuffled.
     """
-    cell = F.struct("batch_id").alias("cell")
-    offending = with_batch_name(records.select("batch_id").distinct(), batches).where("status != 'named'")
+    cell = or_empty("batch_id").alias("cell")
+    offending = with_batch_name(records.select(cell.alias("batch_id")).distinct(), batches).where("status != 'named'")
     reasons = materialize(offending.select(cell, F.col("status").alias("reason")))
-    return lookup(records.select("*", cell), reasons, ["cell"], "inner").drop("cell")
+    return lookup(records.select("*", cell), reasons, ["cell"]).drop("cell")
+
+
+def records_without_batch(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """The whole records that name no batch of the ledger, with the ``reason``."""
+    return with_batch_fault(records, batches).where("reason IS NOT NULL")
+
+
+def batches_named_by(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of the batch table that some record names."""
+    return batches.join(records.select(batch_number("batch_id").alias("idbatches")).distinct(), "idbatches")
 
 
 def delivery_counts(records: DataFrame) -> DataFrame:
@@ -91,23 +102,22 @@ def with_previous_count(bookings: DataFrame, batches: DataFrame, earlier_booking
 
 def apply_bookings(batches: DataFrame, bookings: DataFrame) -> DataFrame:
     """The batch table with the counts and return dates of dated ``bookings``, and ``updated`` where there is one."""
-    booked_columns = ("final_item_count", "return_date")
-    changes = bookings.select(F.col("batch_id").alias("idbatches"), F.struct(*booked_columns).alias("booked"))
+    changes = bookings.select(F.col("batch_id").alias("idbatches"), F.struct(*RETURN_COLUMNS).alias("booked"))
     updated = F.isnotnull("booked")
-    merged = {name: F.when(updated, F.col("booked")[name]).otherwise(F.col(name)) for name in booked_columns}
+    merged = {name: F.when(updated, F.col("booked")[name]).otherwise(F.col(name)) for name in RETURN_COLUMNS}
     return batches.join(changes, "idbatches", "left").withColumns(merged | {"updated": updated}).drop("booked")
 
 
 def booked_batches(batches: DataFrame, bookings: DataFrame) -> DataFrame:
     """Only the rows of the batch table that dated ``bookings`` change, as they are afterwards."""
-    changes = bookings.selectExpr("batch_id AS idbatches", "final_item_count", "return_date")
-    return batches.drop("final_item_count", "return_date").join(changes, "idbatches").select(*batches.columns)
+    changes = bookings.selectExpr("batch_id AS idbatches", *RETURN_COLUMNS)
+    return batches.drop(*RETURN_COLUMNS).join(changes, "idbatches").select(*batches.columns)
 
 
 def changed_returns(before: DataFrame, after: DataFrame) -> DataFrame:
     """The batches whose count or return date differs between two states of the batch table."""
     old, new = (
-        batches.selectExpr("idbatches AS batch_id", f"final_item_count AS {age}_count", f"return_date AS {age}_return_date")
+        batches.select("idbatches", *RETURN_COLUMNS).toDF("batch_id", f"{age}_count", f"{age}_return_date")
         for age, batches in (("old", before), ("new", after))
     )
     return (
@@ -117,21 +127,14 @@ def changed_returns(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def filled_cells(workbooks: DataFrame) -> DataFrame:
-    """One row for each non-empty cell below the headers in the blocks of ``workbooks``."""
-    cells = data_rows(workbooks).select("file_path", "row_no", "headers", F.posexplode("cells").alias("at", "text"))
-    return cells.where("text != ''").selectExpr(
-        "file_path", "row_no", "at + 1L AS col_no", "headers[at] AS header", "text AS cell_text"
-    )
-
-
 def batch_rows(workbooks: DataFrame) -> DataFrame:
     """The data rows of the workbooks that have a batch column, with the number in that column as ``batch_id``."""
     indexed = workbooks.withColumn("batch_column", batch_header("headers")).withColumn(
         "batch_index", header_index("headers", F.col("batch_column"))
     )
     rows = data_rows(indexed.where("batch_column IS NOT NULL"))
-    return rows.withColumn("batch_id", batch_number(cell_at("cells", "batch_index"))).drop("batch_column", "batch_index")
+    batch_id = batch_number(cell_at("cells", "batch_index"))
+    return rows.withColumn("batch_id", batch_id).drop("batch_column", "batch_index")
 
 
 def workbook_tallies(workbooks: DataFrame, *carried: str) -> DataFrame:
@@ -195,6 +198,6 @@ def accepted_counts(workbooks: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def named_rows(workbooks: DataFrame, batches: DataFrame) -> DataFrame:
-    """The data rows of accepted workbooks with the original name of their batch as ``batch_name``; '' if it has none."""
+    """The data rows of accepted workbooks with their batch's original name as ``batch_name``; '' if it has none."""
     names = batches.select(F.col("idbatches").alias("batch_id"), or_empty("original_filename").alias("batch_name"))
     return lookup(batch_rows(workbooks), names, ["batch_id"], "inner")

@@ -51,16 +51,18 @@ def near_names(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFram
     deletions = _deletion_signatures(names.where(crowded & (length <= MAX_DELETION_LENGTH)))
     # The two kinds overlap by two characters, so that both names of a pair always have one kind in common.
     by_thirds = names.where(~crowded | (length > MAX_DELETION_LENGTH - MAX_EDITS))
-    offered = _third_signatures(by_thirds, moved=False).union(deletions)
-    sought = _third_signatures(by_thirds, moved=True).union(deletions).withColumnRenamed("name", "other")
+    thirds, moved_thirds = (_third_signatures(by_thirds, moved) for moved in (False, True))
+    return _verified_pairs(deletions, deletions).union(_verified_pairs(thirds, moved_thirds)).distinct()
 
+
+def _verified_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    """Compare the names that share a signature. It leads the join key, since a crowded group tells no rows apart."""
     edits = F.levenshtein("name", "other", MAX_EDITS).cast("bigint")
+    in_order = F.expr("length(name) < length(other) OR length(name) = length(other) AND name < other")
     return (
-        offered.join(sought, ["group", "signature"])
-        .where("(length(name), name) < (length(other), other)")
+        shorter.join(longer.withColumnRenamed("name", "other"), ["signature", "group"])
+        .where((F.col("name") != F.col("other")) & in_order & (edits > 0))
         .select("group", "name", "other", edits.alias("edits"))
-        .where("edits > 0")
-        .distinct()
     )
 
 

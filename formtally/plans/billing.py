@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally.ledger import read_ledger
-from formtally.operators import billing
+from formtally.operators import billing, migration
+from formtally.plans.migration import LEDGER_AREA
 from formtally.plans.returns import book_keyed_records
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace
 
@@ -17,14 +18,26 @@ def billing_report(spark: SparkSession, data_dir: str, output_root: str | None =
 
     With an ``output_root``, the ledger stored there is billed and the report is also written there as CSV.
     """
-    workspace = Workspace(spark, data_dir, output_root) if output_root else None
-    ledger = workspace.ledger() if workspace else read_ledger(spark, data_dir)
-    report = billing.invoice_totals(billing.records_by_part(ledger.batches), billing.billable_parts(ledger))
-    if workspace:
-        workspace.tables.replace(BILLING_REPORT, report, "csv")
+    if output_root is None:
+        return billing.report(read_ledger(spark, data_dir))
+    workspace = Workspace(spark, data_dir, output_root)
+    report = billing.report(workspace.ledger())
+    workspace.tables.replace(BILLING_REPORT, report, "csv")
     return report
 
 
+def migrated_billing_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Give the billing report of the normalised ledger, in which each client has only its latest project.
+
+    With an ``output_root``, the ledger published there is billed; without one, the converted but unaudited tables.
+    """
+    if output_root is None:
+        open_table = migration.convert(read_ledger(spark, data_dir)).get
+    else:
+        open_table = Workspace(spark, data_dir, output_root).area(LEDGER_AREA).read
+    return billing.report(migration.as_working_ledger(open_table))
+
+
 def billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the invoice detail behind the billing report: one priced line for each batch."""
     ledger = read_ledger(spark, data_dir)

@@ -9,14 +9,23 @@ INVOICE_LINES = f"""WITH {PRICED_BATCHES}
 SELECT batch_id, part_id, order_id, project_id, client_id, client, type_name, order_date, {_AMOUNTS}
 FROM priced_batches"""
 
-INVOICE_TOTALS = f"""WITH {PRICED_BATCHES}
+
+def _invoice_totals(condition: str) -> str:
+    return f"""WITH {PRICED_BATCHES}
 SELECT client, type_name, order_id, order_date, {_AMOUNTS}
 FROM (
     SELECT client, type_name, order_date, rate, min(order_id) AS order_id, sum(records)::BIGINT AS records,
         min(cost) AS cost
-    FROM priced_batches GROUP BY ALL)
+    FROM priced_batches WHERE {condition} GROUP BY ALL)
 ORDER BY order_date NULLS FIRST"""
 
+
+INVOICE_TOTALS = _invoice_totals("true")
+
+MIGRATED_INVOICE_TOTALS = _invoice_totals("""project_id IN (
+    SELECT max(idprojects) FROM legacy_projects JOIN legacy_clients ON idclients = clients_idclients
+    WHERE (shipping_address || city || state || zip) IS NOT NULL GROUP BY idclients)""")
+
 ORDER_ADJUSTMENTS = f"""WITH {PRICED_BATCHES}, {LAST_COUNTS}
 SELECT order_id, client_id, count(new_count) AS booked_batches,
     sum(coalesce(records, 0))::BIGINT AS records_before,

@@ -30,7 +30,7 @@ def daily_close(
     workspace = Workspace(spark, data_dir, output_root)
     store = workspace.tables
     with ActionPool(spark) as pool:
-        workbooks = pool.submit(decode_workbooks, workspace.files("workbook", workbook_folder))
+        workbooks = pool.submit(decode_workbooks, workspace.inbox(workbook_folder).files("workbook"))
         run_intake(workspace, [DIGITAL], run_date, folder)
         parts = pool.submit(materialize, _billable_parts(workspace))
         bookings = book_workbooks(workspace, workbooks.result(), run_date)
@@ -42,7 +42,8 @@ def daily_close(
         .join(bookings.selectExpr("batch_id AS idbatches", "true AS is_booked"), "idbatches", "left")
         .withColumn("is_new", F.col("from_intake") & (F.col("submission_date") == run_date))
     )
-    activity = materialize(billing.part_activity(_without_strays(batches, "parts_idparts", store.read(OPENED_PARTS))))
+    by_part = billing.part_activity(batches, "from_intake")
+    activity = materialize(_without_strays(by_part, "part_id", store.read(OPENED_PARTS)))
     store.replace(BILLING_REPORT, billing.invoice_totals(activity, parts.result()), "csv")
     return billing.client_positions(activity, parts.result())
 

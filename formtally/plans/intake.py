@@ -16,8 +16,8 @@ from formtally.operators import intake
 from formtally.operators.intake import DIGITAL, ITEM_KEY, PHYSICAL, WHOLE_FILE
 from formtally.operators.joins import lookup
 from formtally.operators.projects import next_batch_ids
-from formtally.runtime import ActionPool, fits_broadcast, materialize
-from formtally.sources.inbox import across_cores, read_files
+from formtally.runtime import ActionPool, materialize
+from formtally.sources.inbox import Inbox, open_inbox
 from formtally.sources.sheets import read_csv_files
 from formtally.sources.store import Transaction
 from formtally.sources.tables import read_table
@@ -64,13 +64,14 @@ def create_parts(
 
 def scan_page_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List all uploaded scans with their relative path, extension, size and pages, and mark unreadable PDFs."""
-    scans = across_cores(read_files(spark, data_dir, "scan", folder))
+    scans = open_inbox(spark, data_dir, folder).files("scan")
     return intake.scan_inventory(scans, read_table(spark, data_dir, "intake_requests"))
 
 
 def scans_sent_twice(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Find scans whose bytes were uploaded before, so that they are not keyed and billed twice."""
-    return intake.repeated_scans(materialize(intake.scan_digests(read_files(spark, data_dir, "scan", folder))))
+    scans = open_inbox(spark, data_dir, folder).files("scan")
+    return intake.repeated_scans(materialize(intake.scan_digests(scans)))
 
 
 def intake_digital_scans(
@@ -132,7 +133,7 @@ def publish_scan_files(
     """
     workspace = Workspace(spark, data_dir, output_root)
     run_intake(workspace, [DIGITAL], run_date, folder)
-    sources = read_files(spark, data_dir, "scan", folder).selectExpr("file_path", "sha2(file_bytes, 256) AS expected")
+    sources = workspace.inbox(folder).files("scan").selectExpr("file_path", "sha2(file_bytes, 256) AS expected")
     copies = workspace.outbox.read_back(_scan_targets(workspace).drop("size_bytes").join(sources, "file_path"))
     mismatch = F.raise_error(F.concat("target_path", F.lit(" differs from its source")))
     verified = F.when(F.col("sha256") == F.col("expected"), F.col("sha256")).otherwise(mismatch)
@@ -147,25 +148,39 @@ def run_intake(workspace: Workspace, methods: list[str], run_date: date, folder:
     Orders, parts and batches are committed together. Files go out only afterwards, so the vendor never holds a file
     that the ledger does not know.
     """
+    store, inbox = workspace.tables, workspace.inbox(folder)
+    _register(workspace, inbox, methods, run_date)
+    summary = intake.summarize_requests(*map(store.read, (ACCEPTED_REQUESTS, STARTING_IDS, ITEMS)))
+    with store.transaction() as change:
+        change.replace(INTAKE_REPORT, summary)
+        if DIGITAL in methods:
+            _send_scans(workspace, inbox)
+        if PHYSICAL in methods:
+            _send_manifests(workspace)
+
+
+def _register(workspace: Workspace, inbox: Inbox, methods: list[str], run_date: date) -> None:
+    """Number the new items and commit them with their parts and orders. Independent steps run side by side."""
     store = workspace.tables
     with ActionPool(workspace.spark) as pool:
         next_ids = pool.submit(materialize, next_batch_ids(workspace.ledger()).select("client_id", "next_id"))
-        requests = _admit_requests(workspace).where(F.upper("send_method").isin(methods))
+        received = {method: pool.submit(_read_received, inbox, method) for method in methods}
+        requests = intake.sent_by(_admit_requests(workspace), *methods)
+
         with store.transaction() as change:
-            new_items = [pool.submit(_FINDERS[method], workspace, change, requests, folder) for method in methods]
-            parts = _open_parts(workspace, change, requests, run_date).selectExpr("request_id", "id AS part_id")
-            _register_items(
-                workspace,
-                change,
-                reduce(DataFrame.unionByName, (found.result() for found in new_items)),
-                lookup(requests, next_ids.result(), ["client_id"]).join(parts, "request_id"),
-                run_date,
-            )
-        report = intake.summarize_requests(store.read(ACCEPTED_REQUESTS), store.read(STARTING_IDS), store.read(ITEMS))
-        sending = [pool.submit(_SENDERS[method], workspace, folder) for method in methods]
-        store.replace(INTAKE_REPORT, report)
-        for sent in sending:
-            sent.result()
+            parts = pool.submit(_open_parts, workspace, change, requests, run_date)
+            found = {method: reading.result() for method, reading in received.items()}
+            if PHYSICAL in found:
+                unusable = intake.unusable_manifests(found[PHYSICAL], requests)
+                change.append_new(UNUSABLE_MANIFESTS, unusable, ["file_path"])
+                found[PHYSICAL] = intake.manifest_items(found[PHYSICAL])
+            new_items = store.not_yet_in(ITEMS, reduce(DataFrame.unionByName, found.values()), ITEM_KEY)
+            numbered = intake.number_items(new_items, lookup(requests, next_ids.result(), ["client_id"]))
+            starts, items = intake.split_starts(materialize(intake.with_held_reason(numbered, store.read("batches"))))
+            change.append_new(STARTING_IDS, starts, ["request_id"])
+            change.append(ITEMS, items)
+            change.append(HELD_ITEMS, items.where("held_reason IS NOT NULL"))
+            change.append("batches", intake.as_ledger_batches(items, parts.result(), run_date))
 
 
 def _admit_requests(workspace: Workspace) -> DataFrame:
@@ -206,53 +221,22 @@ def _open_parts(workspace: Workspace, change: Transaction, requests: DataFrame,
     return change.read(OPENED_PARTS)
 
 
-def _sent_by(method: str, requests: DataFrame) -> DataFrame:
-    return requests.where(F.upper("send_method") == method).select("request_id")
-
-
-def _find_scans(workspace: Workspace, change: Transaction, requests: DataFrame, folder: str | None) -> DataFrame:
-    """Pages are counted before any join, so that the bytes of the scans are not shuffled."""
-    items = intake.scan_items(across_cores(workspace.files("scan", folder)))
-    new_items = materialize(workspace.tables.not_yet_in(ITEMS, items, ITEM_KEY))
-    return lookup(new_items, _sent_by(DIGITAL, requests), ["request_id"], "left_semi")
-
-
-def _find_manifest_rows(workspace: Workspace, change: Transaction, requests: DataFrame, folder: str | None) -> DataFrame:
-    store = workspace.tables
-    files = workspace.files("manifest", folder).select("request_id", "file_path", "file_bytes")
-    manifests = lookup(materialize(read_csv_files(files)), _sent_by(PHYSICAL, requests), ["request_id"], "left_semi")
-    unusable = intake.unusable_manifests(manifests)
-    change.append(UNUSABLE_MANIFESTS, store.not_yet_in(UNUSABLE_MANIFESTS, unusable, ["file_path"]))
-    return store.not_yet_in(ITEMS, intake.manifest_items(manifests), ITEM_KEY)
-
-
-def _register_items(
-    workspace: Workspace, change: Transaction, new_items: DataFrame, requests: DataFrame, run_date: date
-) -> None:
-    numbered = materialize(intake.number_items(new_items, requests))
-    starts = workspace.tables.not_yet_in(STARTING_IDS, intake.starting_ids(numbered), ["request_id"])
-    change.append(STARTING_IDS, starts)
-    items = materialize(intake.with_held_reason(numbered, workspace.tables.read("batches")))
-    change.append("batches", intake.as_ledger_batches(items, run_date))
-    change.append(ITEMS, items)
-    change.append(HELD_ITEMS, items.where("held_reason IS NOT NULL"))
+def _read_received(inbox: Inbox, method: str) -> DataFrame:
+    """Reduce a method's files where they are read: scans to items with a page count, manifests to blocks of rows."""
+    if method == DIGITAL:
+        return materialize(intake.scan_items(inbox.files("scan")))
+    return materialize(read_csv_files(inbox.files("manifest").select("request_id", "file_path", "file_bytes")))
 
 
 def _scan_targets(workspace: Workspace) -> DataFrame:
     return intake.scan_targets(workspace.tables.read(ITEMS), workspace.tables.read(ACCEPTED_REQUESTS))
 
 
-def _send_scans(workspace: Workspace, folder: str | None) -> None:
-    """Copy the registered scans that are not in place yet. If the list is large it is hashed, so bytes go unsorted."""
+def _send_scans(workspace: Workspace, inbox: Inbox) -> None:
     waiting = materialize(workspace.outbox.unwritten(_scan_targets(workspace)))
-    scans = across_cores(workspace.files("scan", folder))
-    workspace.outbox.write_files(scans.join(waiting if fits_broadcast(waiting) else waiting.hint("shuffle_hash"), "file_path"))
+    workspace.outbox.write_files(inbox.files("scan", only=waiting))
 
 
-def _send_manifests(workspace: Workspace, folder: str | None) -> None:
-    targets = intake.manifest_targets(workspace.tables.read(ACCEPTED_REQUESTS))
+def _send_manifests(workspace: Workspace) -> None:
+    targets = materialize(intake.manifest_targets(workspace.tables.read(ACCEPTED_REQUESTS)))
     workspace.outbox.write_csv_files(intake.numbered_manifest_rows(workspace.tables.read(ITEMS), targets))
-
-
-_FINDERS = {DIGITAL: _find_scans, PHYSICAL: _find_manifest_rows}
-_SENDERS = {DIGITAL: _send_scans, PHYSICAL: _send_manifests}

@@ -4,11 +4,12 @@
 write it, unaudited, to the ``converted`` area for inspection; the ``audit_*`` jobs show beforehand what would fail.
 """
 
+from collections.abc import Iterator
+from concurrent.futures import Future
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formtally.ledger import WORKING_TABLES, Ledger, read_ledger
 from formtally.ledger_schema import LEDGER_TABLES
@@ -33,7 +34,8 @@ _CHANGE_DATES = ("added_date", "modified_date")
 def stage_legacy_tables(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Copy the nine legacy tables into a typed staging area that each run replaces, and account for their rows."""
     staging = _stage(Workspace(spark, data_dir, output_root))
-    return audit.table_census({name: staging.read(name) for name in (*WORKING_TABLES, CONTACT_LINKS)})
+    staged = {name: staging.read(name) for name in (*WORKING_TABLES, CONTACT_LINKS)}
+    return audit.table_census({name: rows.withColumnRenamed(rows.columns[0], "id") for name, rows in staged.items()})
 
 
 def ledger_migration(
@@ -47,25 +49,16 @@ def ledger_migration(
     workspace = Workspace(spark, data_dir, output_root)
     legacy = Ledger(_stage(workspace).read)
     published = workspace.area(LEDGER_AREA)
-    with published.transaction() as change, ActionPool(spark) as pool:
+    with published.transaction() as change:
         change.replace(DROPPED_ROWS, migration.dropped_rows(legacy))
         loaded = _load(spark, legacy)
-
-        def audit_table(name: str) -> DataFrame:
-            table = LEDGER_TABLES[name]
-            parents = {parent: _sound(audits[parent].result()) for parent in table.foreign_keys.values()}
-            rows = materialize(audit.with_violations(loaded[name], table, parents))
-            change.replace(name, table.conform(_sound(rows)))
-            return rows
-
-        # Parents are submitted before their children, so no audit waits for one that has yet to start.
-        audits = {}
-        for name in LEDGER_TABLES:
-            audits[name] = pool.submit(audit_table, name)
-        audited = {name: pending.result() for name, pending in audits.items()}
-        change.replace(VIOLATING_ROWS, reduce(DataFrame.union, (_violating(*item) for item in audited.items())))
-        census = audit.table_census(audited).selectExpr("table_name", "row_count AS rows_loaded", "distinct_ids")
+        census = audit.table_census(loaded).selectExpr("table_name", "row_count AS rows_loaded", "distinct_ids")
         change.replace(LOAD_REPORT, census)
+        refused = []
+        for name, violations in _audit(spark, loaded):
+            change.replace(name, LEDGER_TABLES[name].conform(loaded[name].join(violations, "id", "left_anti")))
+            refused.append(audit.quarantine_entries(name, loaded[name], violations))
+        change.replace(VIOLATING_ROWS, reduce(DataFrame.union, refused))
     write_snapshot(workspace, LEDGER_AREA, run_date, {name: published.read(name) for name in LEDGER_TABLES})
     return published.read(LOAD_REPORT)
 
@@ -83,43 +76,50 @@ def _stage(workspace: Workspace) -> TableStore:
 
 
 def _load(spark: SparkSession, legacy: Ledger) -> dict[str, DataFrame]:
-    """All 15 tables with their own columns, and with ``copies``: how many matches each row stands for."""
-    tables = migration.convert(legacy)
+    """The rows of all 15 tables. Those that take joins to make are computed once; the others are read from staging."""
     with ActionPool(spark) as pool:
-        fresh_ids = {
-            "user": pool.submit(migration.users, legacy),
-            "address": pool.submit(migration.addresses, legacy),
+        users, addresses = pool.submit(migration.users, legacy), pool.submit(migration.addresses, legacy)
+        tables = migration.convert(legacy)
+        computed = {
+            "user": users,
+            "address": addresses,
             "clientcontact": pool.submit(_number_links, tables["clientcontact"]),
+            "project": pool.submit(materialize, tables["project"]),
+            "contact": pool.submit(materialize, migration.with_user_id(tables["contact"], users.result())),
+            "billable": pool.submit(materialize, migration.with_address_id(tables["billable"], addresses.result())),
+            "client": pool.submit(materialize, migration.with_address_id(tables["client"], addresses.result())),
         }
-    tables |= {name: numbered.result() for name, numbered in fresh_ids.items()}
-    tables["contact"] = migration.with_user_id(tables["contact"], tables["user"])
-    for name in ("billable", "client"):
-        tables[name] = migration.with_address_id(tables[name], tables["address"])
-    tables |= {name: empty_table(spark, table.ddl) for name, table in LEDGER_TABLES.items() if name not in tables}
-    return {
-        name: rows.select(*LEDGER_TABLES[name].columns, audit.copies_of(rows).alias("copies"))
-        for name, rows in tables.items()
-    }
+    tables |= {name: rows.result() for name, rows in computed.items()}
+    return tables | {name: empty_table(spark, table.ddl) for name, table in LEDGER_TABLES.items() if name not in tables}
 
 
 def _number_links(links: DataFrame) -> DataFrame:
     return number_rows(links, links.columns)
 
 
-def _sound(audited: DataFrame) -> DataFrame:
-    return audited.where("violations IS NULL")
+def _audit(spark: SparkSession, loaded: dict[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
+    """Each table's violations, parents first. References are checked against the parents' rows that passed."""
+    audits: dict[str, Future] = {}
 
+    def audit_table(name: str) -> DataFrame:
+        table = LEDGER_TABLES[name]
+        parents = {
+            parent: loaded[parent].join(audits[parent].result(), "id", "left_anti")
+            for parent in table.foreign_keys.values()
+        }
+        return materialize(audit.find_violations(loaded[name], table, parents))
 
-def _violating(name: str, audited: DataFrame) -> DataFrame:
-    """Quarantine entries: each refused row, and one entry for the surplus matches of a row that has several."""
-    entry = (F.lit(name).alias("table_name"), F.col("id").alias("row_id"))
-    content = F.to_json(F.struct(*LEDGER_TABLES[name].columns)).alias("content")
-    refused = audited.where("violations IS NOT NULL").select(*entry, "violations", "copies", content)
-    surplus = _sound(audited).where("copies > 1").select(*entry, F.lit("id:unique"), F.col("copies") - 1, content)
-    return refused.union(surplus)
+    with ActionPool(spark) as pool:
+        # Parents are submitted before their children, so no audit waits for one that has yet to start.
+        for name in LEDGER_TABLES:
+            audits[name] = pool.submit(audit_table, name)
+        for name, violations in audits.items():
+            yield name, violations.result()
 
 
-def _write_converted(spark: SparkSession, data_dir: str, output_root: str | None, name: str, rows: DataFrame):
+def _write_converted(
+    spark: SparkSession, data_dir: str, output_root: str | None, name: str, rows: DataFrame
+) -> DataFrame:
     return Workspace(spark, data_dir, output_root).area(CONVERTED_AREA).replace(name, LEDGER_TABLES[name].conform(rows))
 
 

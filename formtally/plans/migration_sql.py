@@ -155,7 +155,8 @@ _COLUMN_CHECKS = [
     ),
     *(
         (table, column, "length", f"length({column}) > {width}")
-        for table, (_, widths) in _COLUMN_RULES.items() for width, columns in widths.items() for column in columns.split()
+        for table, (_, widths) in _COLUMN_RULES.items()
+        for width, columns in widths.items() for column in columns.split()
     ),
     ("legacy_batches", "idbatches", "negative", "row_id < 0"),
     ("legacy_clients", "contact_links", "required",

@@ -7,7 +7,8 @@ from formtally.ledger import read_ledger
 from formtally.operators import deliveries, quality
 from formtally.plans.geography import read_geography
 from formtally.runtime import materialize
-from formtally.sources.sheets import data_rows, one_per_file, read_csv_files
+from formtally.sources.inbox import open_inbox
+from formtally.sources.sheets import data_rows, filled_cells, one_per_file, read_csv_files
 from formtally.sources.tables import read_table
 from formtally.workspace import Workspace
 
@@ -43,6 +44,12 @@ def qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.report_lines(_flagged_records(spark, data_dir))
 
 
+def record_file_cells(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read every CSV file of registrations, whatever its headers, into one table of text cells."""
+    files = open_inbox(spark, data_dir, folder).files("records")
+    return filled_cells(read_csv_files(files.select("file_path", "file_bytes")))
+
+
 def qc_record_files(
     spark: SparkSession, data_dir: str, output_root: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -51,7 +58,7 @@ def qc_record_files(
     Each file also gets its seven report lines. Files that are unreadable or lack a needed column are quarantined.
     """
     workspace = Workspace(spark, data_dir, output_root)
-    blocks = materialize(read_csv_files(workspace.files("records", folder).select("file_path", "file_bytes")))
+    blocks = materialize(read_csv_files(workspace.inbox(folder).files("records").select("file_path", "file_bytes")))
     checkable = deliveries.checkable_blocks(blocks)
     rows = deliveries.with_own_batch_name(data_rows(checkable))
     checked = materialize(deliveries.check_rows(rows, read_geography(spark, data_dir)))

@@ -23,10 +23,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_registrants(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Upsert keyed forms into the registrant table; quarantine those with an unknown batch or an overlong value."""
     workspace = Workspace(spark, data_dir, output_root)
-    rows = materialize(registrants.registrant_rows(_records(spark, data_dir), workspace.ledger().batches))
+    loaded, refused = registrants.registrant_rows(_records(spark, data_dir), workspace.ledger().batches)
     with workspace.tables.transaction() as change:
-        change.upsert(REGISTRANTS, rows.where("reason IS NULL").drop("reason"), ["id"])
-        change.replace(REFUSED_REGISTRANTS, rows.where("reason IS NOT NULL"))
+        change.upsert(REGISTRANTS, loaded, ["id"])
+        change.replace(REFUSED_REGISTRANTS, refused)
     return workspace.tables.read(REGISTRANTS)
 
 

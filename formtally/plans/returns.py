@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtally.functions.values import is_yes
-from formtally.layouts import FULL_FIELDS, QUALITY_FLAGS, RETURNS_LAYOUT
+from formtally.layouts import FULL_FIELDS, QUALITY_FLAGS, RETURNS_LAYOUT, column_of
 from formtally.operators import deliveries, quality, returns
 from formtally.operators.geography import Geography
 from formtally.runtime import ActionPool, materialize
-from formtally.sources.inbox import across_cores, read_files
-from formtally.sources.sheets import one_per_file, read_workbooks
+from formtally.sources.inbox import open_inbox
+from formtally.sources.sheets import filled_cells, one_per_file, read_workbooks
 from formtally.sources.store import TableStore, Transaction
 from formtally.sources.tables import read_table
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace
 
 BOOKINGS = "returns/bookings"
-BOOKINGS_SCHEMA = "batch_id bigint, source_file string, final_item_count bigint, return_date date, previous_count bigint"
+BOOKINGS_SCHEMA = """
+    batch_id bigint, source_file string, final_item_count bigint, return_date date, previous_count bigint"""
+REGISTRATIONS_EXPORT = "exports/registrations"
 UNMATCHED_RECORDS = "quarantine/records"
 UNREADABLE_WORKBOOKS = "quarantine/unreadable_workbooks"
 REFUSED_WORKBOOKS = "quarantine/workbooks"
@@ -52,19 +54,33 @@ def record_returns(
     return workspace.ledger().batches.join(booked, "idbatches", "left").fillna(False, ["updated"])
 
 
+def export_keyed_records(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Name and check all keyed records, and write them as one CSV data set in the 69-column returns layout.
+
+    Each record appears once; those without a known batch are quarantined. Returns the export as read back.
+    """
+    workspace = Workspace(spark, data_dir, output_root)
+    records, batches = workspace.input("keyed_records"), workspace.ledger().batches
+    export = deliveries.keyed_registrations(records, batches, Geography(workspace.input("geo_lines")))
+    with workspace.tables.transaction() as change:
+        change.replace(REGISTRATIONS_EXPORT, export, "csv")
+        change.replace(UNMATCHED_RECORDS, returns.records_without_batch(records, batches))
+    return workspace.tables.read(REGISTRATIONS_EXPORT).toDF(*map(column_of, RETURNS_LAYOUT))
+
+
 def workbook_cells(
     spark: SparkSession, data_dir: str, output_root: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Read every returned workbook, whatever its headers, into one table of text cells; list unreadable ones apart."""
     workspace = Workspace(spark, data_dir, output_root)
-    workbooks = decode_workbooks(workspace.files("workbook", folder))
+    workbooks = decode_workbooks(workspace.inbox(folder).files("workbook"))
     workspace.tables.replace(UNREADABLE_WORKBOOKS, one_per_file(workbooks).where("headers IS NULL").drop("headers"))
-    return returns.filled_cells(workbooks)
+    return filled_cells(workbooks)
 
 
 def workbook_checks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Find each returned workbook's batch column and decide whether the workbook can be booked."""
-    workbooks = decode_workbooks(read_files(spark, data_dir, "workbook", folder))
+    workbooks = decode_workbooks(open_inbox(spark, data_dir, folder).files("workbook"))
     return returns.check_workbooks(workbooks, read_table(spark, data_dir, "legacy_batches"))
 
 
@@ -77,7 +93,7 @@ def returns_book_workbooks(
 ) -> DataFrame:
     """Validate the returned workbooks, count their records by batch and merge the counts into the ledger."""
     workspace = Workspace(spark, data_dir, output_root)
-    workbooks = decode_workbooks(workspace.files("workbook", folder))
+    workbooks = decode_workbooks(workspace.inbox(folder).files("workbook"))
     return book_workbooks(workspace, workbooks, run_date).selectExpr(
         "batch_id", "source_file AS file_path", "final_item_count", "previous_count", "return_date"
     )
@@ -90,9 +106,9 @@ def returns_general_export(
     run_date: date = DEFAULT_RUN_DATE,
     folder: str | None = None,
 ) -> DataFrame:
-    """Book the workbooks of forms other than registrations, and deliver each as a CSV file with the batch name first."""
+    """Book the workbooks of forms other than registrations, and deliver each as CSV with the batch name in front."""
     workspace = Workspace(spark, data_dir, output_root)
-    workbooks = decode_workbooks(workspace.files("workbook", folder).where(~is_yes("vr_answer")))
+    workbooks = decode_workbooks(workspace.inbox(folder).files("workbook").where(~is_yes("vr_answer")))
     batches = workspace.ledger().batches
     checks = materialize(returns.check_workbooks(workbooks, batches))
     _book_accepted(workspace, workbooks, checks, run_date, REFUSED_GENERAL_WORKBOOKS)
@@ -120,7 +136,7 @@ def returns_registration_export(
     booked, but is quarantined in place of being delivered. All workbooks of a ``folder`` count as registrations.
     """
     workspace = Workspace(spark, data_dir, output_root)
-    files = workspace.files("workbook", folder)
+    files = workspace.inbox(folder).files("workbook")
     workbooks = decode_workbooks(files if folder else files.where(is_yes("vr_answer")))
     batches = workspace.ledger().batches
     checks = materialize(returns.check_workbooks(workbooks, batches))
@@ -143,9 +159,9 @@ def returns_registration_export(
     return checked.select("file_path", "row_no", "batch_number", "batch_name", *FULL_FIELDS.values(), *QUALITY_FLAGS)
 
 
-def decode_workbooks(files: DataFrame, *carried: str) -> DataFrame:
-    """Decode each workbook once into blocks, which keep its path and any ``carried`` columns."""
-    return materialize(read_workbooks(across_cores(files).select("file_path", *carried, "file_bytes")))
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Decode each workbook into blocks once, for all the steps that need its contents."""
+    return materialize(read_workbooks(files.select("file_path", "file_bytes")))
 
 
 def book_keyed_records(workspace: Workspace, run_date: date) -> DataFrame:
@@ -164,7 +180,7 @@ def book_workbooks(workspace: Workspace, workbooks: DataFrame, run_date: date) -
 
 
 def book(store: TableStore, change: Transaction, bookings: DataFrame) -> DataFrame:
-    """Write dated ``bookings`` of known batches to the ledger and its journal; return them with their previous counts."""
+    """Write the dated ``bookings`` of known batches to ledger and journal; return them with their previous counts."""
     batches = store.read("batches")
     booked = materialize(returns.with_previous_count(bookings, batches, store.read(BOOKINGS, BOOKINGS_SCHEMA)))
     change.upsert("batches", returns.booked_batches(batches, booked), ["idbatches"])

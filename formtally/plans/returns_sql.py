@@ -1,6 +1,8 @@
 """The results of the returns jobs on keyed records, in DuckDB SQL."""
 
+from formtally.layouts import QUALITY_FLAGS, RETURNS_LAYOUT, column_of
 from formtally.plans.common_sql import BATCH_NUMBER, FORMS, LAST_COUNTS, RUN_DATE
+from formtally.plans.quality_sql import FLAGS, FULL_FIELDS
 
 NAMED_RECORDS = f"""
 SELECT record_id, batch_number, original_filename AS batch_name,
@@ -21,3 +23,17 @@ SELECT b.* REPLACE (
         CASE WHEN new_count IS NULL THEN return_date ELSE {RUN_DATE} END AS return_date),
     new_count IS NOT NULL AS updated
 FROM legacy_batches b LEFT JOIN last_counts ON batch_number = idbatches"""
+
+_EXPORTED_CELLS = ", ".join(
+    f"['False', 'True'][{column}::INT + 1] AS {column}" if column in QUALITY_FLAGS
+    else f"nullif({column}, '') AS {column}"
+    for column in map(column_of, RETURNS_LAYOUT)
+)
+
+EXPORTED_REGISTRATIONS = f"""
+SELECT {_EXPORTED_CELLS}
+FROM (SELECT DISTINCT *, '' AS cis FROM keyed_records)
+JOIN (SELECT DISTINCT * FROM ({NAMED_RECORDS})) USING (record_id)
+JOIN (SELECT DISTINCT * FROM ({FLAGS})) USING (record_id)
+JOIN (SELECT DISTINCT * FROM ({FULL_FIELDS})) USING (record_id)
+WHERE status = 'named'"""

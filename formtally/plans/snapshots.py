@@ -24,8 +24,8 @@ def ledger_snapshots(
         run_date: returns.apply_bookings(batches, bookings).drop("updated"),
     }
     with ActionPool(spark) as pool:
-        before, after = pool.map(lambda day: write_snapshot(workspace, "working", day, {"batches": states[day]}), states)
-    return returns.changed_returns(before.read("with_schema/batches"), after.read("with_schema/batches"))
+        writes = [pool.submit(write_snapshot, workspace, "working", day, {"batches": states[day]}) for day in states]
+    return returns.changed_returns(*(write.result().read("with_schema/batches") for write in writes))
 
 
 def open_snapshot(workspace: Workspace, series: str, day: date) -> TableStore:

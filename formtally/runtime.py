@@ -3,8 +3,10 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column operation triples the time it takes to build a plan.
+    # A job runs dozens of small plans that share much of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, and Spark generates such methods for the 50 columns of a record.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_ACTIONS = 8
 
+_scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
+
 
 def build_session(app_name: str = "formtally", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs. They also run on any other session."""
@@ -57,16 +65,33 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table in the shared folder, and read it back (with ``spark``, if given).
 
     This cuts the lineage, survives the loss of any executor and tells later plans the true size. The scratch table
-    is new, and goes away when the application ends.
+    is new, and goes away when the application or the enclosing ``scratch_scope`` ends.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(folder)
     file_system, just_written = hadoop_path(spark, folder)
-    file_system.deleteOnExit(just_written)
+    scope = _scoped_scratch.get()
+    if scope is None:
+        file_system.deleteOnExit(just_written)
+    else:
+        scope.append((file_system, just_written))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that ``materialize`` makes inside the block, so an endless job does not fill up."""
+    made_here = []
+    token = _scoped_scratch.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for file_system, scratch_table in made_here:
+            file_system.delete(scratch_table, True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the sizes of the files read. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -95,4 +120,4 @@ class ActionPool(ThreadPoolExecutor):
         self._spark = spark
 
     def submit(self, action: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+        return super().submit(copy_context().run, inheritable_thread_target(self._spark)(action), *args, **kwargs)

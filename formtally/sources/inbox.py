@@ -1,7 +1,8 @@
 """Received files, taken either from the ``inbox_files`` table or from a folder tree."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from formtally.functions.batches import file_extension
 from formtally.functions.values import or_false
 from formtally.operators.joins import lookup
-from formtally.runtime import estimated_bytes, hadoop_path, materialize, ship_with_tasks, task_count
+from formtally.runtime import estimated_bytes, fits_broadcast, hadoop_path, materialize, ship_with_tasks, task_count
 from formtally.sources.filesystem import open_folder
 from formtally.sources.tables import read_table
 
@@ -19,40 +20,73 @@ ship_with_tasks(__name__)
 
 EXTENSION_OF_KIND = {"workbook": "xlsx", "records": "csv"}
 
-# Spark does not cut a table into pieces smaller than this, however many cores are idle.
+# Spark cuts no table into pieces smaller than this. A file table too small to occupy every core is dealt out instead.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def read_files(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    """The received files of one kind ('scan', 'manifest', 'workbook' or 'records'), shaped like ``inbox_files``.
-
-    With a ``folder``, paths are relative to it. Workbooks and records are then known by their extension. Any other
-    file belongs to the request whose ``input_path`` is nearest above it: a manifest if the request is for paper
-    batches, otherwise a scan.
-    """
+def open_inbox(spark: SparkSession, data_dir: str, folder: str | None = None) -> "Inbox":
+    """The files below ``folder`` if one is given, else those in the file table of ``data_dir``."""
     if folder is None:
-        return read_table(spark, data_dir, "inbox_files").where(F.col("file_kind") == kind)
-    root = hadoop_path(spark, folder)[1].toString()
-    listing = list_tree(spark, root)
-    if kind in EXTENSION_OF_KIND:
-        chosen = listing.where(file_extension("file_path") == EXTENSION_OF_KIND[kind])
-        chosen = chosen.withColumn("request_id", F.lit(None).cast("bigint"))
-    else:
-        owned = _with_request(listing, read_table(spark, data_dir, "intake_requests"))
-        chosen = owned.where(F.col("on_paper") == (kind == "manifest"))
-    files = chosen.select(
-        "file_path", F.lit(kind).alias("file_kind"), "request_id",
-        F.lit(None).cast("string").alias("vr_answer"), "modified_at",
-    )
-    # The listing is tiny next to the bytes that it stands for, so the number of tasks is not left to its size.
-    spread = files.repartition(task_count(spark), "file_path")
-    return spread.mapInArrow(partial(_with_bytes, root), f"{files.schema.toDDL()}, file_bytes binary")
+        return TableInbox(read_table(spark, data_dir, "inbox_files"))
+    return FolderInbox(spark, folder, partial(read_table, spark, data_dir, "intake_requests"))
+
+
+class Inbox(Protocol):
+    def files(self, kind: str, only: DataFrame | None = None) -> DataFrame:
+        """The files of one kind ('scan', 'manifest', 'workbook' or 'records'), shaped like ``inbox_files``.
+
+        ``only`` narrows them to those with its ``file_path`` values, and adds its other columns.
+        """
+
 
+class TableInbox:
+    """Files held as the rows of a table."""
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+
+    def files(self, kind: str, only: DataFrame | None = None) -> DataFrame:
+        files = self._table.where(F.col("file_kind") == kind)
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        if estimated_bytes(self._table) < cores * SMALLEST_SPLIT_BYTES:
+            files = files.repartition(cores, "file_path")
+        if only is None:
+            return files
+        # A list that is too long to broadcast is hashed, so that the bytes are at least never sorted.
+        return files.join(only if fits_broadcast(only) else only.hint("shuffle_hash"), "file_path")
+
+
+class FolderInbox:
+    """The files below a folder, with paths relative to it. Bytes are read last, and so are never shuffled.
+
+    Workbooks and records are known by their extension. For intake, a file belongs to the request whose ``input_path``
+    is nearest above it: it is a manifest if that request is for paper batches, and otherwise a scan.
+    """
 
-def across_cores(files: DataFrame) -> DataFrame:
-    """Deal out a file table that is too small to keep every core busy. Larger ones stay where they are read."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if estimated_bytes(files) < cores * SMALLEST_SPLIT_BYTES else files
+    def __init__(self, spark: SparkSession, folder: str, read_requests: Callable[[], DataFrame]):
+        self._root = hadoop_path(spark, folder)[1].toString()
+        self._listing = list_tree(spark, self._root)
+        self._read_requests = read_requests
+
+    def files(self, kind: str, only: DataFrame | None = None) -> DataFrame:
+        if kind in EXTENSION_OF_KIND:
+            chosen = self._listing.where(file_extension("file_path") == EXTENSION_OF_KIND[kind])
+            chosen = chosen.withColumn("request_id", F.lit(None).cast("bigint"))
+        else:
+            owned = _with_request(self._listing, self._read_requests())
+            chosen = owned.where(F.col("on_paper") == (kind == "manifest"))
+        files = chosen.select(
+            "file_path", F.lit(kind).alias("file_kind"), "request_id",
+            F.lit(None).cast("string").alias("vr_answer"), "modified_at",
+        )
+        return with_file_bytes(files if only is None else files.join(only, "file_path"), self._root)
+
+
+def with_file_bytes(listing: DataFrame, root: str) -> DataFrame:
+    """Add the contents of the files that ``listing`` names below ``root``."""
+    # A listing is tiny next to the bytes that it stands for, so the number of tasks is not left to its size.
+    spread = listing.repartition(task_count(listing.sparkSession), "file_path")
+    return spread.mapInArrow(partial(_with_bytes, root), f"{listing.schema.toDDL()}, file_bytes binary")
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:

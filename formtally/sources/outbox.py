@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.cells import csv_line
-from formtally.runtime import ship_with_tasks
+from formtally.runtime import ship_with_tasks, task_count
 from formtally.sources.filesystem import open_folder
 
 ship_with_tasks(__name__)
@@ -75,11 +75,12 @@ class Outbox:
         return self._inspect(files, _with_digests, "size_bytes bigint, sha256 string")
 
     def _write(self, pieces: DataFrame) -> None:
-        written = pieces.mapInArrow(partial(_write_pieces, self.root), "files bigint")
-        written.write.format("noop").mode("append").save()
+        pieces.mapInArrow(partial(_write_pieces, self.root), "files bigint").count()
 
     def _inspect(self, files: DataFrame, task, added_columns: str) -> DataFrame:
-        located = files.withColumn("location", confined_path("target_path"))
+        # Each row costs a round trip to storage, so the number of tasks is not left to the size of the list.
+        spread = files.repartition(task_count(files.sparkSession), "target_path")
+        located = spread.withColumn("location", confined_path("target_path"))
         schema = f"{located.schema.toDDL()}, {added_columns}"
         return located.mapInArrow(partial(task, self.root), schema).drop("location")
 

@@ -7,8 +7,9 @@ on the headers is thus worked out by Spark once for a block, with no join, and e
 
 import csv
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ ROWS_PER_BLOCK = 256
 BLOCKS_PER_BATCH = 64
 MAX_ROW_NO = 2**31
 
-Sheet = tuple[list[str], list[tuple[int, list[str]]]]
+Sheet = tuple[list[str], Iterable[tuple[int, list[str]]]]
 
 _BLOCK_COLUMNS = "first_block boolean, headers array<string>, rows array<struct<row_no: bigint, cells: array<string>>>"
 
@@ -51,6 +52,14 @@ def data_rows(blocks: DataFrame) -> DataFrame:
     return blocks.select("*", F.inline("rows")).drop("first_block", "rows")
 
 
+def filled_cells(blocks: DataFrame) -> DataFrame:
+    """One row for each non-empty cell of a data row, with its position and header. Surplus cells mean nothing."""
+    cells = data_rows(blocks).select("file_path", "row_no", "headers", F.posexplode("cells").alias("at", "text"))
+    return cells.where("text != '' AND at < size(headers)").selectExpr(
+        "file_path", "row_no", "at + 1L AS col_no", "headers[at] AS header", "text AS cell_text"
+    )
+
+
 def _read_blocks(files: DataFrame, decode: Callable[[bytes], Sheet]) -> DataFrame:
     schema = f"{files.drop('file_bytes').schema.toDDL()}, {_BLOCK_COLUMNS}"
     return files.mapInArrow(partial(_decode_batches, decode), schema)
@@ -64,13 +73,13 @@ def _decode_workbook(content: bytes) -> Sheet:
     headers = rows.pop(1, [])
     for cells in (headers, *rows.values()):
         cells.extend([""] * (width - len(cells)))
-    return headers, list(rows.items())
+    return headers, rows.items()
 
 
 def _decode_csv(content: bytes) -> Sheet:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
-    return next(lines, []), list(enumerate(filter(None, lines), start=1))
+    return next(lines, []), enumerate(filter(None, lines), start=1)
 
 
 def _decode_batches(decode: Callable[[bytes], Sheet], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +93,9 @@ def _decode_batches(decode: Callable[[bytes], Sheet], batches: Iterator[pa.Recor
             except Exception:
                 # Damaged archives and XML fail in many ways, and no received file may stop the others.
                 headers, rows = None, []
-            for start in range(0, len(rows) or 1, ROWS_PER_BLOCK):
-                blocks.append((index, start == 0, headers, rows[start:start + ROWS_PER_BLOCK]))
+            runs = batched(rows, ROWS_PER_BLOCK)
+            for number, run in enumerate(chain([next(runs, ())], runs)):
+                blocks.append((index, number == 0, headers, run))
                 if len(blocks) == BLOCKS_PER_BATCH:
                     yield _to_arrow(files, blocks)
                     blocks = []

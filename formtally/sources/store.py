@@ -156,13 +156,17 @@ class Transaction:
         self._write(name, rows, entry, "folders")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows whose keys the table does not hold yet."""
+        """Add rows that are known to be new."""
         entry = self._store._state["tables"].get(name)
         if entry:
             self._write(name, rows, entry, "folders")
         else:
             self.replace(name, self._store.read(name).unionByName(rows) if name in self._store else rows)
 
+    def append_new(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Add those of the rows whose ``key`` the table does not hold yet."""
+        self.append(name, self._store.not_yet_in(name, rows, key))
+
     def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
         """Replace the rows that have the same ``key`` and add the others. ``rows`` holds each key once, never null."""
         entry = self._store._state["tables"].get(name)

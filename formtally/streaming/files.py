@@ -7,7 +7,7 @@ fall to a single task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.functions.values import or_zero, utc_day
+from formtally.functions.values import first_that_holds, or_zero, utc_day
 from formtally.operators import intake, returns
 from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, total
@@ -61,7 +61,8 @@ def stream_workbook_returns(
     files = pace.read(workspace, "inbox_files").where("file_kind = 'workbook'")
     dated = files.select("file_path", utc_day("modified_at").alias("return_date"), "file_bytes")
     # A micro-batch comes from few input files, and decoding a workbook costs far more than moving it.
-    run_stream(workspace, "workbook_returns", read_workbooks(dated.repartition(task_count(spark), "file_path")), book, pace)
+    decoded = read_workbooks(dated.repartition(task_count(spark), "file_path"))
+    run_stream(workspace, "workbook_returns", decoded, book, pace)
     return store.read(WORKBOOK_COUNTS, WORKBOOK_SCHEMA)
 
 
@@ -74,11 +75,9 @@ def stream_scan_numbering(
     """
     workspace = Workspace(spark, data_dir, output_root)
     store, ledger = workspace.tables, workspace.ledger()
-    judged = intake.judge_requests(workspace.input("intake_requests"), ledger)
-    digital = judged.where(F.isnull("reason") & (F.upper("send_method") == intake.DIGITAL))
-    requests = materialize(
-        lookup(digital.select("request_id", "client_id"), next_batch_ids(ledger), ["client_id"], "inner")
-    )
+    accepted = intake.judge_requests(workspace.input("intake_requests"), ledger).where("reason IS NULL")
+    digital = materialize(intake.sent_by(accepted, intake.DIGITAL).select("request_id", "client_id"))
+    requests = materialize(lookup(digital, next_batch_ids(ledger), ["client_id"], "inner"))
 
     def number(files: DataFrame, change: Transaction) -> None:
         scans = lookup(files, requests, ["request_id"], "inner")
@@ -91,7 +90,9 @@ def stream_scan_numbering(
         stored = numbered.select("file_path", "request_id", "project_id", "batch_id")
         counters = numbered.groupBy("project_id", "first_id").agg(F.expr("max(scans + earlier + 1)").alias("scans"))
         change.append(NUMBERED_SCANS, stored)
-        change.append(COLLIDING_SCANS, with_taken(stored, "batch_id", ledger.batches).where("taken OR batch_id IS NULL"))
+        reason = first_that_holds({"id_overflow": F.isnull("batch_id"), "id_taken": F.col("taken")})
+        judged = with_taken(stored, "batch_id", ledger.batches).select(*stored.columns, reason.alias("reason"))
+        change.append(COLLIDING_SCANS, judged.where("reason IS NOT NULL"))
         change.upsert(SCAN_COUNTERS, counters, ["project_id"])
 
     files = pace.read(workspace, "inbox_files").where("file_kind = 'scan'")

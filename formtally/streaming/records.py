@@ -9,7 +9,7 @@ from formtally.operators import billing, quality, returns
 from formtally.plans.geography import read_geography
 from formtally.runtime import materialize
 from formtally.sources.store import Transaction
-from formtally.streaming.runner import CATCH_UP, Pace, run_stream
+from formtally.streaming.runner import CATCH_UP, Pace, once_each, run_stream
 from formtally.workspace import Workspace
 
 LANDED_RECORDS = "live/records"
@@ -37,11 +37,13 @@ def stream_record_landing(
     store = workspace.tables
 
     def land(records: DataFrame, change: Transaction) -> None:
-        named = returns.with_batch_name(records, store.read("batches")).withColumn("sent_date", utc_day("sent_at"))
+        # One micro-batch names few enough batches to broadcast, which saves a second shuffle of whole records.
+        batches = materialize(returns.batches_named_by(records, store.read("batches")))
+        named = returns.with_batch_name(records, batches).withColumn("sent_date", utc_day("sent_at"))
         change.append(LANDED_RECORDS, named.where("status = 'named'").drop("status"))
         change.append(DIVERTED_RECORDS, named.where("status != 'named'").withColumnRenamed("status", "reason"))
 
-    run_stream(workspace, "record_landing", pace.read(workspace, "keyed_records").dropDuplicates(["record_id"]), land, pace)
+    run_stream(workspace, "record_landing", once_each(pace.read(workspace, "keyed_records"), "record_id"), land, pace)
     landed, diverted = (
         store.read(table, LANDING_SCHEMA).select(
             "record_id", "source_file", "sent_date", "batch_number", "batch_name", F.lit(label).alias("destination")
@@ -60,18 +62,13 @@ def stream_qc_by_day(
         "record_id", utc_day("sent_at").alias("sent_date"), or_empty("qc_i").alias("checker"),
         is_yes("badimage").alias("is_bad"), "currentstate", "currentzip",
     )
-    counts = (
-        quality.with_state_checks(records, read_geography(spark, data_dir))
-        .drop("currentstate", "currentzip")
-        .dropDuplicates(["record_id"])
-        .groupBy("sent_date", "checker")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if("is_bad").alias("bad_images"),
-            F.count_if("has_state").alias("with_state"),
-            F.count_if("state_exists").alias("state_exists"),
-            F.count_if("zip_in_state").alias("zip_in_state"),
-        )
+    checked = quality.with_state_checks(records, read_geography(spark, data_dir)).drop("currentstate", "currentzip")
+    counts = once_each(checked, "record_id").groupBy("sent_date", "checker").agg(
+        F.count("*").alias("records"),
+        F.count_if("is_bad").alias("bad_images"),
+        F.count_if("has_state").alias("with_state"),
+        F.count_if("state_exists").alias("state_exists"),
+        F.count_if("zip_in_state").alias("zip_in_state"),
     )
 
     def keep(changed_counts: DataFrame, change: Transaction) -> None:
@@ -136,7 +133,7 @@ def _batch_records(workspace: Workspace, pace: Pace) -> DataFrame:
     records = pace.read(workspace, "keyed_records").select(
         "record_id", batch_number("batch_id").alias("batch_id"), "source_file", utc_day("sent_at").alias("return_date")
     )
-    return records.where("batch_id IS NOT NULL").dropDuplicates(["record_id"])
+    return once_each(records.where("batch_id IS NOT NULL"), "record_id")
 
 
 def _count_onward(stored: DataFrame, new_records: DataFrame) -> tuple[DataFrame, DataFrame]:

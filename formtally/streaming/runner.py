@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.runtime import materialize
+from formtally.runtime import materialize, scratch_scope
 from formtally.sources.store import Transaction
 from formtally.sources.tables import stream_table
 from formtally.workspace import Workspace
@@ -28,7 +30,7 @@ class Pace:
     keeps looking for new files until its query is stopped; without one, it ends once it has caught up.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     interval: str | None = None
 
     def read(self, workspace: Workspace, table: str) -> DataFrame:
@@ -39,6 +41,19 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def once_each(stream: DataFrame, id_column: str) -> DataFrame:
+    """Pass on only the first row with each id, across micro-batches and restarts.
+
+    Spark sends all copies of a row to one task to drop them, so they are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 def run_stream(
     workspace: Workspace,
     name: str,
@@ -53,6 +68,7 @@ def run_stream(
     replays the batch and it is recognised and skipped.
     """
 
+    @scratch_scope()
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         # Even a replayed batch is computed, since that is what updates Spark's state. Reading it back through the
         # job's session also restores adaptive execution, which stateful streams switch off.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtally.ledger import WORKING_TABLES, Ledger
 from formtally.runtime import hadoop_path, new_folder
-from formtally.sources.inbox import read_files
+from formtally.sources.inbox import Inbox, open_inbox
 from formtally.sources.outbox import WAREHOUSE, Outbox
 from formtally.sources.store import TableStore
 from formtally.sources.tables import read_table
@@ -35,9 +35,9 @@ class Workspace:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
-    def files(self, kind: str, folder: str | None = None) -> DataFrame:
-        """The received files of one kind, from the file table or from a folder tree."""
-        return read_files(self.spark, self.data_dir, kind, folder)
+    def inbox(self, folder: str | None = None) -> Inbox:
+        """The received files: those below ``folder``, or else those in the input's file table."""
+        return open_inbox(self.spark, self.data_dir, folder)
 
     @cached_property
     def tables(self) -> TableStore:

@@ -16,7 +16,8 @@ def page_objects(pages: int) -> dict[int, bytes]:
     """A catalog (object 1) and a flat page tree (object 2)."""
     kids = range(10, 10 + pages)
     tree = b"<< /Type /Pages /Count %d /Kids [%b] >>" % (pages, b" ".join(b"%d 0 R" % kid for kid in kids))
-    return {1: b"<< /Type /Catalog /Pages 2 0 R >>", 2: tree} | {kid: b"<< /Type /Page /Parent 2 0 R >>" for kid in kids}
+    leaves = dict.fromkeys(kids, b"<< /Type /Page /Parent 2 0 R >>")
+    return {1: b"<< /Type /Catalog /Pages 2 0 R >>", 2: tree} | leaves
 
 
 def pdf_revision(objects: dict[int, bytes], earlier: bytes = b"") -> bytes:

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from formtally.layouts import VENDOR_COLUMNS, VENDOR_HEADERS, column_of
 from tests.support.files import csv_file, packed_pdf, page_objects, pdf, workbook
+from tests.support.tables import inbox_file
 
 MAX_ID = 2**63 - 1
 HUGE_CLIENT = 10**13
@@ -45,7 +46,8 @@ class _Dice(random.Random):
         return self.pick(*(date(2024, 11, 1) + timedelta(days) for days in (0, 1, -1, -9, -40, -160, -170, -200)))
 
     def moment(self) -> datetime:
-        return datetime(2024, 9, 30, tzinfo=UTC) + timedelta(self.choice((-12, -10, 0, 1, 5)), self.choice((-1, 0, 7200)))
+        offset = timedelta(days=self.choice((-12, -10, 0, 1, 5)), seconds=self.choice((-1, 0, 7200)))
+        return datetime(2024, 9, 30, tzinfo=UTC) + offset
 
     def changed(self) -> dict:
         return {"added_date": self.day(), "modified_date": self.day()}
@@ -123,7 +125,8 @@ def _ledger(dice: _Dice) -> dict[str, list[dict]]:
             for n in range(1, 51)
         ],
         "legacy_batches": [
-            {"idbatches": n, "parts_idparts": dice.pick(*range(1, 58)), "client_filename": dice.pick("a", "b", "x" * 101),
+            {"idbatches": n, "parts_idparts": dice.pick(*range(1, 58)),
+             "client_filename": dice.pick("a", "b", "x" * 101),
              "vendor_filename": dice.pick(f"{n}.pdf", f"{n}.TIF", str(n)), "submission_date": dice.day(),
              "original_filename": dice.pick(f'Box "{n}", top', ""), "initial_item_count": dice.pick(10, 20, 1, 0),
              "final_item_count": dice.pick(10, 0, 5, 40, None), "processed_date": dice.day(), "return_date": dice.day()}
@@ -131,7 +134,8 @@ def _ledger(dice: _Dice) -> dict[str, list[dict]]:
         ],
     }
     # Projects whose numbering overflows at once, is negative, overflows midway, and runs into another's.
-    for n, client, highest in ((-1, HUGE_CLIENT, None), (-2, -3, None), (-3, 11, MAX_ID - 2), (-4, 12, 129_999_999), (-5, 13, None)):
+    extremes = ((-1, HUGE_CLIENT, None), (-2, -3, None), (-3, 11, MAX_ID - 2), (-4, 12, 129_999_999), (-5, 13, None))
+    for n, client, highest in extremes:
         tables["legacy_projects"].append({"idprojects": n, "clients_idclients": client})
         tables["legacy_types"].append({"idtypes": n, "projects_idprojects": n, "cost_rate": Decimal("0.10")})
         if highest:
@@ -154,7 +158,9 @@ def _requests(dice: _Dice, ledger: dict[str, list[dict]]) -> list[dict]:
             "order_id": dice.choice([0, *orders]), "type_id": dice.choice(types or [1]),
             "state": dice.choice(("il", "", "AK")), "send_method": dice.choice("DDdPp"),
             "input_path": dice.pick(f"in/r{n}", f"in/r{n}/", "", "elsewhere"),
-            "output_path": dice.pick(f"out/r{n}", f"out/r{n}//", "", "/", "out", "shared.csv", "../up", "warehouse/tables"),
+            "output_path": dice.pick(
+                f"out/r{n}", f"out/r{n}//", "", "/", "out", "shared.csv", "../up", "warehouse/tables"
+            ),
         } | {flag: dice.choice("YyNn") for flag in ("rush", "van", "vf_match", "quad")}
         if dice.random() < 0.2:
             wrong = {"order_id": 41, "type_id": 42, "state": "Ill", "van": " Y", "quad": "yes", "send_method": "X"}
@@ -175,7 +181,9 @@ def _records(dice: _Dice, batch_ids: list[int]) -> list[dict]:
         records.append(cells | {
             "record_id": n, "row_no": 1, "source_file": dice.choice(("b.csv", "B.csv", "é.csv", "😀.csv", "Ａ.csv")),
             "sent_at": dice.pick(dice.moment()), "qc_i": dice.pick("K1", "k1", ""),
-            "batch_id": dice.pick(str(batch).zfill(10), f" {batch}.90 ", str(batch), f"{batch}.", f"{batch}\n", "1" * 19, "٣"),
+            "batch_id": dice.pick(
+                str(batch).zfill(10), f" {batch}.90 ", str(batch), f"{batch}.", f"{batch}\n", "1" * 19, "٣"
+            ),
             "firstname": dice.pick("Ana", " ANA ", "Anna", "Añna", "Nana", "A", "Ana Li", "", f"Solo{n}"),
             "lastname": dice.pick("Li", "li ", "Lii", "Il", "😀i", "Li Li", " ", LONG),
             "dobmm": dice.pick("1", "01", "2", "1 "), "dobdd": dice.pick("2", "02", "0002"),
@@ -195,14 +203,16 @@ def _files(dice: _Dice, requests: list[dict], records: list[dict], batch_ids: li
     files = {}
 
     def add(path: str, kind: str, content: bytes, **columns) -> None:
-        files[path] = {"file_path": path, "file_kind": kind, "file_bytes": content, "modified_at": dice.moment()} | columns
+        files[path] = inbox_file(path, kind, content, modified_at=dice.moment(), **columns)
 
     # The cut-off and misnamed contents are corrupted on purpose.
     scans = (pdf(3), pdf(1), packed_pdf(page_objects(5)), pdf(4)[:60], b"", b"II*\0")
     scan_names = ("a.pdf", "B.PDF", ".hidden", "v1.2/plain", "sub/é.tif", "end.", "😀.pdf", "Ａ.gz", "x" * 101 + ".pdf")
     manifests = (
         b"\xef\xbb\xbf" + csv_file([["Batch Name"], ["Zed"], ["O'Hara"], [], ['Tray "B",\ntop'], [""], ["Zed"]]),
-        csv_file([["Batch Name", "Shelf", "Batch Name"], ["left", "1", "right", "surplus"], ["short"], ["", "", "x" * 101]]),
+        csv_file([
+            ["Batch Name", "Shelf", "Batch Name"], ["left", "1", "right", "surplus"], ["short"], ["", "", "x" * 101],
+        ]),
         csv_file([["Batch Name"]]), csv_file([["batch name"], ["lost"]]), b"Batch Name\n\xff\n", b"",
     )
     for request_id in [*(row["request_id"] for row in requests), 999, None]:

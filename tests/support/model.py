@@ -68,7 +68,8 @@ def sheet_table(content: bytes) -> tuple[list[str], dict[int, list[str]]] | None
     sheet = re.search(rf'Id="{first_tab}"[^>]*/(sheet\d+\.xml)', parts["workbook.xml.rels"])[1]
     shared = list(map(text, re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)))
     cells = defaultdict(dict)
-    for letters, row_no, kind, xml in re.findall(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', parts[sheet], re.DOTALL):
+    cell_pattern = r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>'
+    for letters, row_no, kind, xml in re.findall(cell_pattern, parts[sheet], re.DOTALL):
         value = shared[int(text(xml))] if kind == "s" else text(xml) if kind else f"{float(text(xml)):.15g}"
         if value:
             cells[int(row_no)][sum((ord(letter) - 64) * 26**at for at, letter in enumerate(letters[::-1]))] = value
@@ -186,14 +187,15 @@ class FormChecker:
     DATES = {"FullDOB": ("DOBmm", "DOBdd", "DOByy"), "FullDateSigned": ("DateSignedmm", "Datesigneddd", "Datesignedyy")}
     PHONES = {"FullHomePhone": ("HomeAreaCode", "HomePhone"), "FullMobilePhone": ("MobilePhoneAreaCode", "MobilePhone")}
     NEEDED = {
-        *(name for role, street in ROLES.items() for name in (f"{role}State", f"{role}Zip", f"{street}1", f"{street}2")),
+        *(name for role, line in ROLES.items() for name in (f"{role}State", f"{role}Zip", f"{line}1", f"{line}2")),
         *(name for pieces in DATES.values() for name in pieces),
     }
 
     def __init__(self, data_dir: str):
         self.states = set(run_sql(data_dir, STATE_COUNTIES)["state"].to_pylist()) - {""}
         self.places = {
-            (row["zip"], place) for row in run_sql(data_dir, ZIP_LOOKUP).to_pylist() for place in row["states"] + row["counties"]
+            (row["zip"], place)
+            for row in run_sql(data_dir, ZIP_LOOKUP).to_pylist() for place in row["states"] + row["counties"]
         }
 
     def __call__(self, form: dict[str, str]) -> dict[str, str]:

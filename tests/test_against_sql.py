@@ -34,6 +34,7 @@ STATEMENTS = {
     returns.attach_batch_name: returns_sql.NAMED_RECORDS,
     returns.batch_counts: returns_sql.DELIVERY_COUNTS,
     returns.record_returns: returns_sql.BOOKED_LEDGER,
+    returns.export_keyed_records: returns_sql.EXPORTED_REGISTRATIONS,
     geography.county_codes: geography_sql.COUNTY_CODES,
     geography.state_counties: geography_sql.STATE_COUNTIES,
     geography.zip_counties: geography_sql.ZIP_COUNTIES,
@@ -48,6 +49,7 @@ STATEMENTS = {
     quality.county_suggestions: quality_sql.COUNTY_SUGGESTIONS,
     quality.frequent_unknown_zips: quality_sql.FREQUENT_MISSES,
     billing.billing_report: billing_sql.INVOICE_TOTALS,
+    billing.migrated_billing_report: billing_sql.MIGRATED_INVOICE_TOTALS,
     billing.billing_lines: billing_sql.INVOICE_LINES,
     billing.billing_after_returns: billing_sql.ORDER_ADJUSTMENTS,
     billing.billing_migration_gap: billing_sql.REVENUE_OUTSIDE_CURRENT_PROJECT,

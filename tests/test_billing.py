@@ -35,7 +35,8 @@ def test_the_daily_close_matches_the_slow_way(spark, data_dir, tmp_path):
         {"batch_id": item.batch_id, "client_id": item.request["client_id"], "rate": rates[item.request["type_id"]]}
         for item in model.intake(data_dir, "D")[0] if not item.held
     ]
-    booked = model.bookings(model.workbooks(data_dir, {*model.batches_by_id(data_dir), *(row["batch_id"] for row in new)}))
+    known = {*model.batches_by_id(data_dir), *(row["batch_id"] for row in new)}
+    booked = model.bookings(model.workbooks(data_dir, known))
     lines = defaultdict(list)
     for batch in run_sql(data_dir, INVOICE_LINES).to_pylist() + new:
         _, count = booked.get(batch["batch_id"], (None, batch.get("records")))

@@ -113,7 +113,8 @@ def test_bad_images_rank_above_good_ones(spark, sample_dir):
 def test_later_labels_do_not_reach_the_models(spark, sample_dir):
     ledger = read_ledger(spark, sample_dir)
     is_past = F.col("submission_date") < BATCH_CUTOFF
-    hidden = ledger.batches.withColumns({name: F.when(is_past, F.col(name)) for name in ("final_item_count", "return_date")})
+    labels = ("final_item_count", "return_date")
+    hidden = ledger.batches.withColumns({name: F.when(is_past, F.col(name)) for name in labels})
     blind = Ledger(lambda name: hidden if name == "batches" else getattr(ledger, name))
     for forecast, label in ((forecast_final_counts, "actual"), (forecast_turnaround, "actual_days")):
         assert_same_rows(forecast(blind, BATCH_CUTOFF).drop(label), forecast(ledger, BATCH_CUTOFF).drop(label))
@@ -139,7 +140,8 @@ def test_matching_keeps_every_form_and_one_best_record_for_each_registrant(spark
 def test_matching_recovers_people_whose_licences_were_held_out(spark, large_dir, tmp_path):
     records = read_table(spark, large_dir, "keyed_records")
     held_out = (F.col("license") != "") & (F.hash("license") % 2 == 0)
-    records.withColumn("license", F.when(~held_out, F.col("license"))).write.parquet(f"{tmp_path}/keyed_records.parquet")
+    blinded = records.withColumn("license", F.when(~held_out, F.col("license")))
+    blinded.write.parquet(f"{tmp_path}/keyed_records.parquet")
     truth = records.where(held_out).select("record_id", "license").distinct()
     matched = registrants.match_registrants(spark, str(tmp_path)).join(truth, "record_id").collect()
 

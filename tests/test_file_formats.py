@@ -42,7 +42,9 @@ def test_page_count(content, pages):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.sampled_from([pdf(2), packed_pdf(NESTED_TREE)]), st.integers(0, 500), st.binary(max_size=6), st.integers(0, 6))
+@given(
+    st.sampled_from([pdf(2), packed_pdf(NESTED_TREE)]), st.integers(0, 500), st.binary(max_size=6), st.integers(0, 6)
+)
 def test_no_damage_makes_the_page_count_raise(content, at, inserted, removed):
     pages = count_pages(content[:at] + inserted + content[at + removed:])
     assert pages is None or pages >= 0
@@ -59,7 +61,8 @@ def test_number_text(stored, text):
 def test_every_kind_of_cell():
     shared = '<si><t> a&#10;</t></si><si><r><t>ri</t></r><r><rPr/><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></si><si/>'
     rows = (
-        '<row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="D1" t="b"><v>1</v></c><c t="str"><f>A1</f><v>f</v></c></row>'
+        '<row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="D1" t="b"><v>1</v></c>'
+        '<c t="str"><f>A1</f><v>f</v></c></row>'
         '<row r="3"><c r="A3"/><c r="B3" t="s"><v>2</v></c></row>'
         '<row><c r="AB4" t="e"><v>#N/A</v></c></row>'
     )
@@ -72,7 +75,7 @@ def test_a_long_workbook_comes_whole_and_a_damaged_one_not_at_all(spark):
     size = 3 * ROWS_PER_BLOCK + 1
     files = spark.createDataFrame([
         ("long", workbook([["n"], *([n] for n in range(size))])),
-        ("damaged", workbook_from_xml('<row><c><v>1</v></c></row><row><c><v>2</v></c></row><row><c t="s"><v>9</v></c></row>')),
+        ("damaged", workbook_from_xml("<row><c><v>1</v></c></row>" * 2 + '<row><c t="s"><v>9</v></c></row>')),
     ], "file_path string, file_bytes binary")
     blocks = read_workbooks(files)
     assert_same_rows(one_per_file(blocks), [("long", ["n"]), ("damaged", None)])
@@ -91,7 +94,7 @@ def test_written_csv_files_read_back_cell_for_cell(spark, tmp_path, as_if_large)
 
 def test_no_target_path_leaves_the_root_or_enters_the_warehouse(spark, tmp_path):
     targets = ["../a", "/b", "x/../../c", "./warehouse/tables/d", "n\0l/e", "é" * 200 + "/f", "g.gz"]
-    files = spark.createDataFrame([(target, target.encode()) for target in targets], "target_path string, file_bytes binary")
+    files = spark.createDataFrame([(path, path.encode()) for path in targets], "target_path string, file_bytes binary")
     Outbox((tmp_path / "root").as_uri()).write_files(files)
     assert sorted(sent_files(tmp_path / "root").values()) == sorted(target.encode() for target in targets)
     assert sum(path.is_file() for path in tmp_path.rglob("*")) == len(targets)

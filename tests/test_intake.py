@@ -54,7 +54,10 @@ def test_page_counts_match_the_slow_way(spark, data_dir):
 
 def test_scan_intake_matches_the_slow_way(spark, data_dir):
     assert_same_rows(intake.intake_digital_scans(spark, data_dir), [
-        (item.file["file_path"], item.file["request_id"], item.batch_id, item.name, item.scan_name, item.pages, item.held)
+        (
+            item.file["file_path"], item.file["request_id"], item.batch_id, item.name, item.scan_name, item.pages,
+            item.held,
+        )
         for item in model.intake(data_dir, "D")[0]
     ])
 
@@ -141,7 +144,7 @@ def test_restarts_at_any_point_end_like_an_unbroken_run(spark, day, tmp_path):
     root = tmp_path / "broken"
     with stopped_at(TableStore, "_commit"):
         intake.intake_all_requests(spark, day, str(root))
-    with stopped_at(intake, "_register_items", afterwards=True):
+    with stopped_at(TableStore, "_commit", call=2):
         intake.intake_all_requests(spark, day, str(root))
     assert [stored(spark, day, root, table).count() for table in ("orders", "parts", "batches")] == [1, 1, 2]
     assert not sent_files(root)

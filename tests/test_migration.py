@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from formtally.ledger_schema import LEDGER_TABLES
-from formtally.operators.audit import with_violations
-from formtally.plans import migration, projects
+from formtally.operators.audit import find_violations
+from formtally.plans import billing, migration, projects
 from formtally.plans.snapshots import open_snapshot
 from formtally.sources.store import TableStore
 from formtally.sources.tables import SchemaMismatch
@@ -67,17 +67,28 @@ def test_both_forms_of_the_snapshot_read_back_as_the_ledger(migrated):
             assert_same_rows(snapshot.read(f"{form}/{name}"), published.read(name))
 
 
+def test_the_published_ledger_can_be_billed(migrated):
+    published = migrated.area(migration.LEDGER_AREA)
+    order_of_part = dict(published.read("part").select("id", "order_id").collect())
+    project_of_order = dict(published.read("order").select("id", "project_id").collect())
+    billed_projects = {client.project_id for client in published.read("client").collect()}
+    report = billing.migrated_billing_report(migrated.spark, migrated.data_dir, migrated.root).collect()
+    assert sum(line.records or 0 for line in report) == sum(
+        batch.final_item_count or 0
+        for batch in published.read("batch").collect()
+        if project_of_order[order_of_part[batch.part_id]] in billed_projects
+    )
+
+
 def test_the_audit_names_every_planted_violation(spark):
     rows = spark.createDataFrame(
         [(1, 1, 1), (2, 1, 1), (3, 1, 2), (3, 2, 2), (4, 9, None)], "id bigint, committee_id bigint, project_id bigint"
     )
     parents = dict.fromkeys(("committee", "project"), spark.range(3))
-    assert_same_rows(with_violations(rows, LEDGER_TABLES["committee_projects"], parents).select("id", "violations"), [
-        (1, None),
-        (2, "committee_id_project_id:unique"),
-        (3, "id:unique"),
+    assert_same_rows(find_violations(rows, LEDGER_TABLES["committee_projects"], parents), [
+        (2, "committee_id+project_id:unique"),
         (3, "id:unique"),
-        (4, "project_id:required committee_id:reference"),
+        (4, "committee_id:reference project_id:required"),
     ])
 
 
@@ -97,6 +108,7 @@ def test_staging_refuses_a_source_with_other_columns(spark, tmp_path):
 
 def test_refreshing_part_counts_again_changes_nothing_and_leaves_other_columns_alone(spark, hostile_dir, tmp_path):
     before = stored(spark, hostile_dir, tmp_path, "parts").drop("item_count", "batch_count")
-    first, second = (bag(projects.refresh_part_counts(spark, hostile_dir, str(tmp_path)).drop("declared_count")) for _ in "12")
+    first = bag(projects.refresh_part_counts(spark, hostile_dir, str(tmp_path)).drop("declared_count"))
+    second = bag(projects.refresh_part_counts(spark, hostile_dir, str(tmp_path)).drop("declared_count"))
     assert first == second
     assert_same_rows(stored(spark, hostile_dir, tmp_path, "parts").select(*before.columns), before)

@@ -12,6 +12,7 @@ from formtally.operators.graphs import connected_components, trace_to_origins
 from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, highest, lowest, number_rows, total
 from formtally.operators.spelling import MAX_DELETION_LENGTH, near_names
+from tests.conftest import settings
 from tests.support.tables import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -19,7 +20,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 500, id % 997) AS key", "nullif(id * 7 % 11, 3) AS value")
+    return spark.range(9_000).selectExpr(
+        "id", "if(id % 3 = 0, 500, id % 997) AS key", "nullif(id * 7 % 11, 3) AS value"
+    )
 
 
 def largest_task_share(rows) -> float:
@@ -54,7 +57,10 @@ def test_accumulate_is_a_window(skewed):
     assert_same_rows(
         accumulate(skewed, ["key"], ["id"], {"sum": total("value"), "max": highest("value")}, {"min": lowest("id")}),
         skewed.select(
-            "*", F.coalesce(F.sum("value").over(earlier), F.lit(0)), F.max("value").over(earlier), F.min("id").over(group)
+            "*",
+            F.coalesce(F.sum("value").over(earlier), F.lit(0)),
+            F.max("value").over(earlier),
+            F.min("id").over(group),
         ),
     )
 
@@ -79,13 +85,16 @@ def test_components_of_long_chains_hubs_and_random_links(spark, links_in_memory)
     )
 
 
-def test_origins_of_a_long_chain_and_a_wide_tree(spark):
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_origins_of_a_long_chain_and_a_wide_tree(spark, batch_size):
     parents = {n: n - 1 for n in range(1, 150)} | {n: 100 for n in range(200, 400)} | {1_001: 1_000}
     expected = {0: (0, 0), 1_000: (1_000, 0)}
     for node, parent in parents.items():
         expected[node] = (expected[parent][0], expected[parent][1] + 1)
     links = spark.createDataFrame(list(parents.items()), "id bigint, parent bigint")
-    assert_same_rows(trace_to_origins(links), [(node, *expected[node]) for node in parents])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        traced = trace_to_origins(links.selectExpr("*", "id div 1000 AS tree"), "tree")
+    assert_same_rows(traced, [(node, parent, *expected[node]) for node, parent in parents.items()])
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -108,7 +117,7 @@ def test_no_pair_of_near_names_is_missed(spark, crowded_names):
             for at in dice.sample(range(length), dice.randrange(3)):
                 letters[at:at + dice.randrange(2)] = dice.choice(("", "x", "é"))
             names[f"about {length}"].add("".join(letters))
-    rows = spark.createDataFrame([(group, name) for group in names for name in names[group]], "group string, name string")
+    rows = spark.createDataFrame([(group, name) for group in names for name in names[group]], ["group", "name"])
     assert_same_rows(near_names(rows, crowded_names), [
         (group, one, other, edits)
         for group in names

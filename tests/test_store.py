@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from formtally.runtime import materialize, shared_folder
+from formtally.runtime import ActionPool, materialize, scratch_scope, shared_folder
 from formtally.sources.store import MAX_PATCHES, ConcurrentWrite, TableStore
 from tests.support.tables import assert_same_rows
 
@@ -56,6 +57,13 @@ def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    outside = materialize(spark.range(1).coalesce(1)).inputFiles()
+    with scratch_scope(), ActionPool(spark) as pool:
+        inside = pool.submit(materialize, spark.range(1).coalesce(1)).result().inputFiles()
+    assert [Path(file.removeprefix("file:")).exists() for file in outside + inside] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -47,7 +47,8 @@ def test_record_streams_count_each_record_once(spark, tmp_path, job, sql):
 
 
 def test_uploads_and_requests_meet_whichever_comes_first(spark, tmp_path):
-    data_dir, _, result = run_in_instalments(spark, tmp_path, files.stream_upload_matching, "intake_requests", "inbox_files")
+    streamed = ("intake_requests", "inbox_files")
+    data_dir, _, result = run_in_instalments(spark, tmp_path, files.stream_upload_matching, *streamed)
     assert_same_rows(result, run_sql(data_dir, files_sql.UPLOAD_STATUS))
 
 
@@ -77,7 +78,8 @@ def assert_numbered_without_gaps(data_dir: str, result) -> None:
         (item.file["file_path"], item.file["request_id"], project, ids[project][0], ids[project][-1])
         for item in items for project in [item.request["project_id"]]
     ])
-    assert_same_rows(result.select("project_id", "batch_id"), [(item.request["project_id"], item.batch_id) for item in items])
+    given = [(item.request["project_id"], item.batch_id) for item in items]
+    assert_same_rows(result.select("project_id", "batch_id"), given)
 
 
 def test_scans_are_numbered_without_gaps(spark, data_dir):
