@@ -20,6 +20,11 @@ def cell_at(cells: Column | str, index: Column | str) -> Column:
     return F.when(as_column(index).isNotNull(), or_empty(F.get(cells, as_column(index))))
 
 
+def padded_cells(cells: Column | str, headers: Column | str) -> Column:
+    """A row's cells, with '' added until there is one for each header."""
+    return F.concat(cells, F.array_repeat(F.lit(""), F.size(headers) - F.size(cells)))
+
+
 def batch_header(headers: Column | str) -> Column:
     """The header of the batch column: Batch_ID, else the leftmost that contains 'batch' in any case, else null."""
     named_alike = F.filter(headers, lambda header: F.lower(header).contains("batch"))

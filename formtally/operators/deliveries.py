@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.functions.cells import cell_at, header_index
+from formtally.functions.cells import cell_at, header_index, padded_cells
 from formtally.functions.values import first_that_holds
 from formtally.layouts import (
     ADDRESS_COLUMNS,
@@ -19,10 +19,11 @@ from formtally.layouts import (
 )
 from formtally.operators.geography import Geography
 from formtally.operators.quality import with_full_fields, with_quality_flags
-from formtally.operators.returns import with_batch_name
+from formtally.operators.returns import named_once
 from formtally.sources.sheets import one_per_file
 
 DELIVERY_FOLDER = "deliveries"
+BATCH_NAME_HEADER = "Batch_Name"
 
 _REQUIRED_COLUMNS = {
     *(column for columns in ADDRESS_COLUMNS.values() for column in columns if not column.endswith("city")),
@@ -38,6 +39,17 @@ def header_list(headers: Sequence[str]) -> Column:
     return F.split(F.lit(",".join(headers)), ",")
 
 
+def general_headers() -> Column:
+    """The headers of a general delivery: the batch name, and then the workbook's own."""
+    return F.array_prepend("headers", BATCH_NAME_HEADER).alias("headers")
+
+
+def general_rows(rows: DataFrame) -> DataFrame:
+    """Named workbook rows with the ``headers`` and ``cells`` of a general delivery."""
+    cells = F.array_prepend(padded_cells("cells", "headers"), F.col("batch_name"))
+    return rows.select("file_path", "row_no", "batch_id", general_headers(), cells.alias("cells"))
+
+
 def _missing_headers() -> Column:
     return F.array_except(header_list(REQUIRED_HEADERS), "headers")
 
@@ -61,7 +73,7 @@ def checkable_blocks(blocks: DataFrame) -> DataFrame:
 
 def with_own_batch_name(rows: DataFrame) -> DataFrame:
     """Take ``batch_name`` from the file itself, for data rows that are not looked up in the ledger."""
-    return rows.withColumn("batch_name", cell_at("cells", header_index("headers", F.lit(RETURNS_LAYOUT[0]))))
+    return rows.withColumn("batch_name", cell_at("cells", header_index("headers", F.lit(BATCH_NAME_HEADER))))
 
 
 def check_rows(rows: DataFrame, geography: Geography) -> DataFrame:
@@ -104,13 +116,8 @@ def layout_cells(layout: Sequence[str], available: Sequence[str]) -> Column:
 
 
 def keyed_registrations(records: DataFrame, batches: DataFrame, geography: Geography) -> DataFrame:
-    """Each distinct keyed record of a known batch, checked and in the returns layout.
-
-    Names are looked up on two columns and joined back by record, so whole records are shuffled only once.
-    """
-    names = with_batch_name(records.select("record_id", "batch_id").distinct(), batches).where("status = 'named'")
-    named = records.dropDuplicates(["record_id"]).join(names.select("record_id", "batch_name"), "record_id")
-    checked = with_full_fields(with_quality_flags(named, geography))
+    """Each distinct keyed record of a known batch, checked and in the returns layout."""
+    checked = with_full_fields(with_quality_flags(named_once(records, batches), geography))
     return checked.selectExpr(*layout_columns(RETURNS_LAYOUT, checked.columns))
 
 

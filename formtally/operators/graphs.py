@@ -37,16 +37,16 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     """Point every ``id`` at the lowest id of its component as ``parent``. The lowest ids themselves get no row.
 
     Each link leads from an ``id`` to a lower ``parent``. Two steps alternate, as in the large-star and small-star
-    method of Kiveris et al. (2014): each task contracts the links of the ids that it is given, and then every link
+    method of Kiveris et al. (2014): each task turns the links that it is given into stars, and then every link
     skips ahead to its parent's lowest parent. Neither step adds links.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _contract_partition(batches, links_in_memory)
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _stars_of_partition(batches, links_in_memory)
 
     while True:
         together = links.select("id", "parent").distinct().repartition("id").sortWithinPartitions("id")
-        links = materialize(together.mapInArrow(contract, "id bigint, parent bigint"))
+        links = materialize(together.mapInArrow(to_stars, "id bigint, parent bigint"))
         if _only_stars(links):
             return links
         ahead = links.groupBy(F.col("id").alias("parent")).agg(F.min("parent").alias("ahead"))
@@ -99,22 +99,22 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.groupBy("id").count().where("count > 1").isEmpty()
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _stars_of_partition(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(np.column_stack([batch["id"].to_numpy(), batch["parent"].to_numpy()]))
         count += batch.num_rows
         if count >= limit:
-            stars = _contract(np.concatenate(held))
+            stars = _stars(np.concatenate(held))
             # The highest id may have more links in the next batch, so its link stays behind to meet them.
             held, count = [stars[-1:]], 1
             yield pa.record_batch({"id": stars[:-1, 0], "parent": stars[:-1, 1]})
     if count:
-        stars = _contract(np.concatenate(held))
+        stars = _stars(np.concatenate(held))
         yield pa.record_batch({"id": stars[:, 0], "parent": stars[:, 1]})
 
 
-def _contract(links: np.ndarray) -> np.ndarray:
+def _stars(links: np.ndarray) -> np.ndarray:
     """Replace links by one from each id to the lowest id that they connect it with, in ascending order of id."""
     ids, ends = np.unique(links, return_inverse=True)
     ends = ends.reshape(links.shape)

@@ -32,7 +32,7 @@ WHOLE_FILE = 0
 ITEM_KEY = ["file_path", "row_no"]
 
 
-def judge_requests(requests: DataFrame, ledger: Ledger) -> DataFrame:
+def check_requests(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """Each distinct request with its client's ``project_id`` and the first check that it fails as ``reason``."""
     orders = ledger.orders.selectExpr("idorders AS order_id", "projects_idprojects AS order_project")
     types = ledger.types.selectExpr("idtypes AS type_id", "projects_idprojects AS type_project")

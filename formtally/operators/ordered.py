@@ -67,22 +67,23 @@ def accumulate(
     overall = overall or {}
     piece = ["_slice", *group]
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    pieces = sliced.groupBy(*piece).agg(
+
+    # A group that is cut is the last group of some slice. So `last_groups` has one row for each slice and `carried`
+    # at most two, whatever the size of the data.
+    last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*group)).alias("last")).select("last.*")
+    pieces = sliced.join(F.broadcast(last_groups), group, "left_semi").groupBy(*piece).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in {**before, **overall}.items())
     )
-
     all_pieces = Window.partitionBy(*group)
     earlier_pieces = all_pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = pieces.select(
         *piece,
-        (F.count("*").over(all_pieces) > 1).alias("_is_cut"),
         *(fold.aggregate(name).over(earlier_pieces).alias(f"_carried_{name}") for name, fold in before.items()),
         *(fold.aggregate(name).over(all_pieces).alias(f"_carried_{name}") for name, fold in overall.items()),
-    ).where("_is_cut")
+    )
 
     own_piece = Window.partitionBy(*piece)
     earlier_rows = own_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first and last group can reach beyond it, so `carried` has at most two rows for each slice.
     return sliced.join(F.broadcast(carried), piece, "left").select(
         *rows.columns,
         *(

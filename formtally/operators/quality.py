@@ -11,6 +11,7 @@ from formtally.functions.forms import county_label, full_date, full_phone, full_
 from formtally.functions.values import is_present, is_yes, or_empty, or_false, utc_day
 from formtally.layouts import ADDRESS_COLUMNS, DATE_COLUMNS, PHONE_COLUMNS, QUALITY_FLAGS, UNSET_FLAG
 from formtally.ledger import Ledger
+from formtally.operators.counting import count_once
 from formtally.operators.geography import Geography
 from formtally.operators.ordered import accumulate, total
 from formtally.operators.projects import part_projects
@@ -101,12 +102,8 @@ def client_scores(records: DataFrame, geography: Geography, ledger: Ledger) -> D
     counters = {
         "bad_images": is_yes("badimage"), "no_state": ~F.col("has_state"), "zip_in_state": F.col("zip_in_state"),
     }
-    verdicts = with_state_checks(records, geography).select(
-        "record_id", batch_number("batch_id").alias("idbatches"), *(test.alias(name) for name, test in counters.items())
-    )
-    by_batch = verdicts.distinct().groupBy("idbatches").agg(
-        F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in counters)
-    )
+    checked = with_state_checks(records, geography).withColumn("idbatches", batch_number("batch_id"))
+    by_batch = count_once(checked, "record_id", ["idbatches"], {"records": F.lit(True)} | counters)
     owners = ledger.projects.selectExpr("idprojects AS project_id", "clients_idclients AS client_id")
     parts = part_projects(ledger).join(owners.where("client_id IS NOT NULL"), "project_id")
     return (

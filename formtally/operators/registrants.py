@@ -40,8 +40,8 @@ def registrant_rows(records: DataFrame, batches: DataFrame) -> tuple[DataFrame,
         "batch_id": batch_number("batch_id"), "error_code": F.lit(None).cast("bigint"),
     })
     reason = F.coalesce(F.concat(F.lit("batch_id:"), "reason"), column_violations(table))
-    judged = rows.select(*table.columns, reason.alias("reason"))
-    return judged.where("reason IS NULL").drop("reason").distinct(), judged.where("reason IS NOT NULL").distinct()
+    checked = rows.select(*table.columns, reason.alias("reason"))
+    return checked.where("reason IS NULL").drop("reason").distinct(), checked.where("reason IS NOT NULL").distinct()
 
 
 def form_addresses(records: DataFrame) -> DataFrame:
@@ -67,25 +67,20 @@ def normalize_addresses(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def repeats(records: DataFrame) -> DataFrame:
     """The forms of each person who has several, numbered, and whether an earlier one came in the same batch."""
-    forms = materialize(
-        records.select("record_id", person_key().alias("person"), batch_number("batch_id").alias("batch"))
-        .distinct()
-        .where("person IS NOT NULL")
-    )
-    shared_batches = forms.groupBy("person", "batch").agg(
-        F.min("record_id").alias("first_in_batch"), F.count("*").alias("in_batch")
-    )
+    forms = records.select("record_id", person_key().alias("person"), batch_number("batch_id").alias("batch"))
     numbered = accumulate(
-        lookup(forms, shared_batches.where("in_batch > 1"), ["person", "batch"]).select(
-            "person", "record_id", or_false(F.col("first_in_batch") < F.col("record_id")).alias("same_batch")
-        ),
+        forms.where("person IS NOT NULL").distinct(),
         group=["person"],
         order=["record_id"],
         before={"earlier": total(F.lit(1))},
         overall={"first_record_id": lowest("record_id"), "forms": total(F.lit(1))},
     )
-    return numbered.where("forms > 1").selectExpr(
-        "record_id", "first_record_id", "forms", "earlier + 1 AS form_no", "same_batch"
+    repeated = materialize(numbered.where("forms > 1").drop("person"))
+    person_in_batch = ["first_record_id", "batch"]
+    firsts = repeated.groupBy(*person_in_batch).agg(F.min("record_id").alias("first_in_batch"))
+    return lookup(repeated, firsts, person_in_batch).select(
+        "record_id", "first_record_id", "forms", (F.col("earlier") + 1).alias("form_no"),
+        or_false(F.col("first_in_batch") < F.col("record_id")).alias("same_batch"),
     )
 
 
@@ -112,7 +107,7 @@ def predecessors(records: DataFrame) -> DataFrame:
         if role != "mailing"
     )
     forms = records.select("record_id", person_key().alias("person"), F.array(*events).alias("events"))
-    visits = forms.select("record_id", "person", F.inline("events")).where("address IS NOT NULL").distinct().dropna()
+    visits = forms.select("record_id", "person", F.inline("events")).dropna().distinct()
     resident = F.when(F.col("lives_there"), F.col("record_id"))
     answered = accumulate(visits, ["person", "address"], ["record_id", "lives_there"], {"parent": highest(resident)})
     return answered.where("NOT lives_there AND parent IS NOT NULL").selectExpr("record_id AS id", "parent", "person")
@@ -120,7 +115,7 @@ def predecessors(records: DataFrame) -> DataFrame:
 
 def move_chains(records: DataFrame) -> DataFrame:
     """Each record with a predecessor, traced back to the first form of its chain of moves."""
-    chains = trace_to_origins(predecessors(records), tree_key="person")
+    chains = trace_to_origins(materialize(predecessors(records)), tree_key="person")
     zips = records.selectExpr("record_id AS origin", "currentzip").distinct()
     return lookup(chains, zips, ["origin"]).selectExpr(
         "id AS record_id", "parent AS predecessor_id", "origin AS origin_id", "steps AS moves",

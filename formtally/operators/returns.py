@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formtally.functions.batches import batch_number
 from formtally.functions.cells import batch_header, cell_at, header_index
 from formtally.functions.values import first_that_holds, or_empty, or_zero
+from formtally.operators.counting import count_once
 from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, highest
 from formtally.runtime import materialize
@@ -47,19 +48,19 @@ def records_without_batch(records: DataFrame, batches: DataFrame) -> DataFrame:
     return with_batch_fault(records, batches).where("reason IS NOT NULL")
 
 
-def batches_named_by(records: DataFrame, batches: DataFrame) -> DataFrame:
-    """The rows of the batch table that some record names."""
-    return batches.join(records.select(batch_number("batch_id").alias("idbatches")).distinct(), "idbatches")
+def named_once(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each distinct whole record of a known batch, with its ``batch_number`` and ``batch_name``.
+
+    Names are looked up on two columns and joined back by record id, so whole records are shuffled only once, evenly.
+    """
+    names = with_batch_name(records.select("record_id", "batch_id").distinct(), batches).where("status = 'named'")
+    return records.dropDuplicates(["record_id"]).join(names.drop("batch_id", "status"), "record_id")
 
 
 def delivery_counts(records: DataFrame) -> DataFrame:
     """The number of distinct ``records`` for each ``batch_number`` and ``source_file``."""
-    return (
-        records.select(batch_number("batch_id").alias("batch_number"), "source_file", "record_id")
-        .where("batch_number IS NOT NULL")
-        .groupBy("batch_number", "source_file")
-        .agg(F.count_distinct("record_id").alias("records"))
-    )
+    numbered = records.withColumn("batch_number", batch_number("batch_id")).where("batch_number IS NOT NULL")
+    return count_once(numbered, "record_id", ["batch_number", "source_file"], {"records": F.lit(True)})
 
 
 def delivery_history(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Intake jobs: requests are judged, orders and parts are opened, and scans and manifest rows become batches.
+"""Intake jobs: requests are checked, orders and parts are opened, and scans and manifest rows become batches.
 
 Everything that a job decides goes into a journal in the same commit as the ledger rows that follow from it. A request
-is judged once and a file is numbered once, so a rerun only does what is left, and a later run on the same output root
+is checked once and a file is numbered once, so a rerun only does what is left, and a later run on the same output root
 takes in only what is new.
 """
 
@@ -162,9 +162,10 @@ def run_intake(workspace: Workspace, methods: list[str], run_date: date, folder:
 def _register(workspace: Workspace, inbox: Inbox, methods: list[str], run_date: date) -> None:
     """Number the new items and commit them with their parts and orders. Independent steps run side by side."""
     store = workspace.tables
+    numbered_files = store.read(ITEMS).select("file_path").distinct() if ITEMS in store else None
     with ActionPool(workspace.spark) as pool:
         next_ids = pool.submit(materialize, next_batch_ids(workspace.ledger()).select("client_id", "next_id"))
-        received = {method: pool.submit(_read_received, inbox, method) for method in methods}
+        received = {method: pool.submit(_read_received, inbox, method, numbered_files) for method in methods}
         requests = intake.sent_by(_admit_requests(workspace), *methods)
 
         with store.transaction() as change:
@@ -184,14 +185,14 @@ def _register(workspace: Workspace, inbox: Inbox, methods: list[str], run_date:
 
 
 def _admit_requests(workspace: Workspace) -> DataFrame:
-    """Judge the requests not seen before, and return all accepted ones."""
+    """Check the requests not seen before, and return all accepted ones."""
     store, unseen = workspace.tables, workspace.input("intake_requests")
     for journal in (ACCEPTED_REQUESTS, REFUSED_REQUESTS):
         unseen = store.not_yet_in(journal, unseen, ["request_id"])
-    judged = materialize(intake.judge_requests(unseen, workspace.ledger()))
+    checked = materialize(intake.check_requests(unseen, workspace.ledger()))
     with store.transaction() as change:
-        change.append(ACCEPTED_REQUESTS, judged.where("reason IS NULL").drop("reason"))
-        change.append(REFUSED_REQUESTS, judged.where("reason IS NOT NULL"))
+        change.append(ACCEPTED_REQUESTS, checked.where("reason IS NULL").drop("reason"))
+        change.append(REFUSED_REQUESTS, checked.where("reason IS NOT NULL"))
     return store.read(ACCEPTED_REQUESTS)
 
 
@@ -221,11 +222,12 @@ def _open_parts(workspace: Workspace, change: Transaction, requests: DataFrame,
     return change.read(OPENED_PARTS)
 
 
-def _read_received(inbox: Inbox, method: str) -> DataFrame:
+def _read_received(inbox: Inbox, method: str, done: DataFrame | None) -> DataFrame:
     """Reduce a method's files where they are read: scans to items with a page count, manifests to blocks of rows."""
     if method == DIGITAL:
-        return materialize(intake.scan_items(inbox.files("scan")))
-    return materialize(read_csv_files(inbox.files("manifest").select("request_id", "file_path", "file_bytes")))
+        return materialize(intake.scan_items(inbox.files("scan", done=done)))
+    manifests = inbox.files("manifest", done=done)
+    return materialize(read_csv_files(manifests.select("request_id", "file_path", "file_bytes")))
 
 
 def _scan_targets(workspace: Workspace) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from formtally.plans.common_sql import NEXT_IDS, RUN_DATE
 
-JUDGED_REQUESTS = f"""{NEXT_IDS},
-judged AS (
+CHECKED_REQUESTS = f"""{NEXT_IDS},
+checked AS (
     SELECT r.*, project_id, wide_id, CASE
         WHEN project_id IS NULL THEN 'client'
         WHEN order_id IS DISTINCT FROM 0 AND NOT EXISTS (
@@ -16,15 +16,15 @@ judged AS (
         WHEN (send_method IN ('D', 'd', 'P', 'p')) IS NOT TRUE THEN 'method' END AS reason
     FROM (SELECT DISTINCT * FROM intake_requests) r LEFT JOIN next_ids USING (client_id))"""
 
-_OPENED_ORDERS = f"""{JUDGED_REQUESTS},
+_OPENED_ORDERS = f"""{CHECKED_REQUESTS},
 opened_orders AS (
     SELECT request_id,
         (SELECT coalesce(max(idorders), 0) FROM legacy_orders) + row_number() OVER (ORDER BY request_id) AS id,
         project_id, {RUN_DATE} AS order_date, true AS digital
-    FROM judged WHERE reason IS NULL AND order_id = 0)"""
+    FROM checked WHERE reason IS NULL AND order_id = 0)"""
 
-REQUEST_VERDICTS = f"""WITH {JUDGED_REQUESTS}
-SELECT request_id, project_id, reason IS NULL AS accepted, reason FROM judged"""
+REQUEST_VERDICTS = f"""WITH {CHECKED_REQUESTS}
+SELECT request_id, project_id, reason IS NULL AS accepted, reason FROM checked"""
 
 NEW_ORDERS = f"WITH {_OPENED_ORDERS} SELECT * FROM opened_orders"
 
@@ -34,7 +34,7 @@ SELECT request_id,
     coalesce(o.id, order_id) AS order_id, type_id AS form_type_id, upper(state) AS state,
     upper(rush) = 'Y' AS rush, upper(van) = 'Y' AS van, upper(vf_match) = 'Y' AS vf_match, upper(quad) = 'Y' AS quad,
     0::BIGINT AS item_count, 0::BIGINT AS batch_count, false AS destroy_files, false AS return_files
-FROM judged LEFT JOIN opened_orders o USING (request_id)
+FROM checked LEFT JOIN opened_orders o USING (request_id)
 WHERE reason IS NULL"""
 
 REPEATED_SCANS = """

@@ -114,11 +114,8 @@ def returns_general_export(
     _book_accepted(workspace, workbooks, checks, run_date, REFUSED_GENERAL_WORKBOOKS)
 
     accepted = returns.only_accepted(workbooks, checks)
-    headers = F.array_prepend("headers", RETURNS_LAYOUT[0]).alias("headers")
-    rows = returns.named_rows(accepted, batches).select(
-        "file_path", "row_no", "batch_id", headers, F.array_prepend("cells", F.col("batch_name")).alias("cells")
-    )
-    files = one_per_file(accepted).select("file_path", headers)
+    rows = deliveries.general_rows(returns.named_rows(accepted, batches))
+    files = one_per_file(accepted).select("file_path", deliveries.general_headers())
     workspace.outbox.write_csv_files(deliveries.delivery_lines(files, rows))
     return rows
 

@@ -24,6 +24,7 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
 
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
@@ -34,6 +35,10 @@ def build_session(app_name: str = "formtally", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives them, as named by ``spark.checkpoint.dir``.
 
@@ -43,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="formtally-"))
     return context.getCheckpointDir()
@@ -61,13 +66,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table in the shared folder, and read it back (with ``spark``, if given).
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table in the shared folder, and read it back.
 
     This cuts the lineage, survives the loss of any executor and tells later plans the true size. The scratch table
     is new, and goes away when the application or the enclosing ``scratch_scope`` ends.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(folder)
     file_system, just_written = hadoop_path(spark, folder)
@@ -103,8 +108,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks it takes to spread work over the whole cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks it takes to spread work over the whole cluster, or over the cores of a local session."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -32,10 +32,13 @@ def open_inbox(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 
 class Inbox(Protocol):
-    def files(self, kind: str, only: DataFrame | None = None) -> DataFrame:
+    """Where received files come from."""
+
+    def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
         """The files of one kind ('scan', 'manifest', 'workbook' or 'records'), shaped like ``inbox_files``.
 
-        ``only`` narrows them to those with its ``file_path`` values, and adds its other columns.
+        ``only`` narrows them to those with its ``file_path`` values, and adds its other columns. The files named in
+        ``done`` are left out wherever that is cheaper than reading them again.
         """
 
 
@@ -45,8 +48,11 @@ class TableInbox:
     def __init__(self, table: DataFrame):
         self._table = table
 
-    def files(self, kind: str, only: DataFrame | None = None) -> DataFrame:
+    def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
         files = self._table.where(F.col("file_kind") == kind)
+        if done is not None:
+            others = materialize(files.select("file_path").join(done, "file_path", "left_anti"))
+            files = files.join(others, "file_path", "left_semi") if fits_broadcast(others) else files
         cores = files.sparkSession.sparkContext.defaultParallelism
         if estimated_bytes(self._table) < cores * SMALLEST_SPLIT_BYTES:
             files = files.repartition(cores, "file_path")
@@ -68,13 +74,15 @@ class FolderInbox:
         self._listing = list_tree(spark, self._root)
         self._read_requests = read_requests
 
-    def files(self, kind: str, only: DataFrame | None = None) -> DataFrame:
+    def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
         if kind in EXTENSION_OF_KIND:
             chosen = self._listing.where(file_extension("file_path") == EXTENSION_OF_KIND[kind])
             chosen = chosen.withColumn("request_id", F.lit(None).cast("bigint"))
         else:
             owned = _with_request(self._listing, self._read_requests())
             chosen = owned.where(F.col("on_paper") == (kind == "manifest"))
+        if done is not None:
+            chosen = chosen.join(done, "file_path", "left_anti")
         files = chosen.select(
             "file_path", F.lit(kind).alias("file_kind"), "request_id",
             F.lit(None).cast("string").alias("vr_answer"), "modified_at",

@@ -32,13 +32,13 @@ _BLOCK_COLUMNS = "first_block boolean, headers array<string>, rows array<struct<
 def read_workbooks(files: DataFrame) -> DataFrame:
     """The blocks of each workbook's first sheet.
 
-    ``row_no`` is the sheet's own, the headers being row 1. Headers and rows all reach to the sheet's last used column.
+    ``row_no`` is the sheet's own. The headers are row 1 and reach to the last column that any row uses.
     """
     return _read_blocks(files, _decode_workbook)
 
 
 def read_csv_files(files: DataFrame) -> DataFrame:
-    """The blocks of each UTF-8 CSV file. ``row_no`` counts data rows from 1, and rows keep their own length."""
+    """The blocks of each UTF-8 CSV file. ``row_no`` counts data rows from 1."""
     return _read_blocks(files, _decode_csv)
 
 
@@ -71,9 +71,7 @@ def _decode_workbook(content: bytes) -> Sheet:
         raise ValueError("row number out of range")
     width = max(map(len, rows.values()), default=0)
     headers = rows.pop(1, [])
-    for cells in (headers, *rows.values()):
-        cells.extend([""] * (width - len(cells)))
-    return headers, rows.items()
+    return headers + [""] * (width - len(headers)), rows.items()
 
 
 def _decode_csv(content: bytes) -> Sheet:

@@ -1,8 +1,4 @@
-"""Streams of received files: workbooks to book, scans to number, and uploads to match with their requests.
-
-These jobs keep their state in stored tables and not in per-key stream state, where one large project or request would
-fall to a single task.
-"""
+"""Streams of received files: workbooks to book, scans to number, and uploads to match with their requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +67,12 @@ def stream_scan_numbering(
 ) -> DataFrame:
     """Give scans their batch ids as they are uploaded, without gaps or reuse, across restarts.
 
-    Each project has a stored counter, which is committed together with the scans that it has numbered.
+    Each project has a stored counter, which is committed together with the scans that it has numbered. The ids
+    are kept in a table of their own, so use either this job or the batch intake on one ledger, and not both.
     """
     workspace = Workspace(spark, data_dir, output_root)
     store, ledger = workspace.tables, workspace.ledger()
-    accepted = intake.judge_requests(workspace.input("intake_requests"), ledger).where("reason IS NULL")
+    accepted = intake.check_requests(workspace.input("intake_requests"), ledger).where("reason IS NULL")
     digital = materialize(intake.sent_by(accepted, intake.DIGITAL).select("request_id", "client_id"))
     requests = materialize(lookup(digital, next_batch_ids(ledger), ["client_id"], "inner"))
 
@@ -91,8 +88,8 @@ def stream_scan_numbering(
         counters = numbered.groupBy("project_id", "first_id").agg(F.expr("max(scans + earlier + 1)").alias("scans"))
         change.append(NUMBERED_SCANS, stored)
         reason = first_that_holds({"id_overflow": F.isnull("batch_id"), "id_taken": F.col("taken")})
-        judged = with_taken(stored, "batch_id", ledger.batches).select(*stored.columns, reason.alias("reason"))
-        change.append(COLLIDING_SCANS, judged.where("reason IS NOT NULL"))
+        checked = with_taken(stored, "batch_id", ledger.batches).select(*stored.columns, reason.alias("reason"))
+        change.append(COLLIDING_SCANS, checked.where("reason IS NOT NULL"))
         change.upsert(SCAN_COUNTERS, counters, ["project_id"])
 
     files = pace.read(workspace, "inbox_files").where("file_kind = 'scan'")
@@ -129,12 +126,12 @@ def stream_upload_matching(
             *(F.max(name).alias(name) for name in ("is_requested", "requested_at")),
         ))
         known = touched.where("is_requested").select("request_id", "requested_at")
-        unjudged = store.read(EARLY_UPLOADS, EARLY_SCHEMA).union(
+        pending = store.read(EARLY_UPLOADS, EARLY_SCHEMA).union(
             events.where("NOT is_requested").select("request_id", "modified_at")
         )
-        change.replace(EARLY_UPLOADS, lookup(unjudged, known, ["request_id"], "left_anti"))
+        change.replace(EARLY_UPLOADS, lookup(pending, known, ["request_id"], "left_anti"))
 
-        late = lookup(unjudged, known, ["request_id"], "inner").where("modified_at > requested_at")
+        late = lookup(pending, known, ["request_id"], "inner").where("modified_at > requested_at")
         newly_late = late.groupBy("request_id").agg(F.count("*").alias("newly_late"))
         status = F.when(~F.col("is_requested"), "no_request").when(F.col("files") == 0, "no_files").otherwise("matched")
         updated = touched.join(newly_late, "request_id", "left").withColumns({

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from formtally.functions.batches import batch_number
 from formtally.functions.values import is_yes, money, or_empty, or_zero, utc_day
-from formtally.operators import billing, quality, returns
+from formtally.operators import billing, counting, quality, returns
 from formtally.plans.geography import read_geography
 from formtally.runtime import materialize
 from formtally.sources.store import Transaction
-from formtally.streaming.runner import CATCH_UP, Pace, once_each, run_stream
+from formtally.streaming.runner import CATCH_UP, ApplyBatch, Pace, run_stream
 from formtally.workspace import Workspace
 
 LANDED_RECORDS = "live/records"
@@ -37,13 +37,12 @@ def stream_record_landing(
     store = workspace.tables
 
     def land(records: DataFrame, change: Transaction) -> None:
-        # One micro-batch names few enough batches to broadcast, which saves a second shuffle of whole records.
-        batches = materialize(returns.batches_named_by(records, store.read("batches")))
-        named = returns.with_batch_name(records, batches).withColumn("sent_date", utc_day("sent_at"))
-        change.append(LANDED_RECORDS, named.where("status = 'named'").drop("status"))
-        change.append(DIVERTED_RECORDS, named.where("status != 'named'").withColumnRenamed("status", "reason"))
+        dated, batches = records.withColumn("sent_date", utc_day("sent_at")), store.read("batches")
+        change.append(LANDED_RECORDS, returns.named_once(dated, batches))
+        unnamed = {"batch_number": batch_number("batch_id"), "batch_name": F.lit(None).cast("string")}
+        change.append(DIVERTED_RECORDS, returns.records_without_batch(dated, batches).distinct().withColumns(unnamed))
 
-    run_stream(workspace, "record_landing", once_each(pace.read(workspace, "keyed_records"), "record_id"), land, pace)
+    _run_on_new_records(workspace, "record_landing", pace.read(workspace, "keyed_records"), land, pace)
     landed, diverted = (
         store.read(table, LANDING_SCHEMA).select(
             "record_id", "source_file", "sent_date", "batch_number", "batch_name", F.lit(label).alias("destination")
@@ -58,24 +57,27 @@ def stream_qc_by_day(
 ) -> DataFrame:
     """Keep the vendor's quality counts current, by day sent and by checker."""
     workspace = Workspace(spark, data_dir, output_root)
-    records = pace.read(workspace, "keyed_records").where("sent_at IS NOT NULL").select(
+    store, key = workspace.tables, ["sent_date", "checker"]
+    counters = {
+        "records": F.lit(True),
+        "bad_images": F.col("is_bad"),
+        "with_state": F.col("has_state"),
+        "state_exists": F.col("state_exists"),
+        "zip_in_state": F.col("zip_in_state"),
+    }
+
+    def count(records: DataFrame, change: Transaction) -> None:
+        checked = quality.with_state_checks(records, read_geography(spark, data_dir))
+        earlier = store.read(QUALITY_BY_DAY, QUALITY_SCHEMA).join(records.select(*key).distinct(), key)
+        counts = earlier.unionByName(counting.count_once(checked, "record_id", key, counters))
+        change.upsert(QUALITY_BY_DAY, counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counters)), key)
+
+    stream = pace.read(workspace, "keyed_records").where("sent_at IS NOT NULL").select(
         "record_id", utc_day("sent_at").alias("sent_date"), or_empty("qc_i").alias("checker"),
         is_yes("badimage").alias("is_bad"), "currentstate", "currentzip",
     )
-    checked = quality.with_state_checks(records, read_geography(spark, data_dir)).drop("currentstate", "currentzip")
-    counts = once_each(checked, "record_id").groupBy("sent_date", "checker").agg(
-        F.count("*").alias("records"),
-        F.count_if("is_bad").alias("bad_images"),
-        F.count_if("has_state").alias("with_state"),
-        F.count_if("state_exists").alias("state_exists"),
-        F.count_if("zip_in_state").alias("zip_in_state"),
-    )
-
-    def keep(changed_counts: DataFrame, change: Transaction) -> None:
-        change.upsert(QUALITY_BY_DAY, changed_counts, ["sent_date", "checker"])
-
-    run_stream(workspace, "quality_by_day", counts, keep, pace, output_mode="update")
-    return workspace.tables.read(QUALITY_BY_DAY, QUALITY_SCHEMA)
+    _run_on_new_records(workspace, "quality_by_day", stream, count, pace)
+    return store.read(QUALITY_BY_DAY, QUALITY_SCHEMA)
 
 
 def stream_returns_upsert(
@@ -90,7 +92,7 @@ def stream_returns_upsert(
         change.upsert(BATCH_COUNTS, counts, ["batch_id"])
         change.upsert("batches", returns.booked_batches(store.read("batches"), counts), ["idbatches"])
 
-    run_stream(workspace, "returns_upsert", _batch_records(workspace, pace), book, pace)
+    _run_on_new_records(workspace, "returns_upsert", _batch_records(workspace, pace), book, pace)
     known = store.read("batches").selectExpr("idbatches AS batch_id")
     return store.read(BATCH_COUNTS, COUNTS_SCHEMA).join(known, "batch_id", "left_semi")
 
@@ -124,16 +126,29 @@ def stream_client_charges(
         )
         change.upsert(CLIENT_CHARGES, totals, ["client_id"])
 
-    run_stream(workspace, "client_charges", _batch_records(workspace, pace), charge, pace)
+    _run_on_new_records(workspace, "client_charges", _batch_records(workspace, pace), charge, pace)
     return store.read(CLIENT_CHARGES, CHARGES_SCHEMA)
 
 
+def _run_on_new_records(workspace: Workspace, name: str, stream: DataFrame, apply: ApplyBatch, pace: Pace) -> None:
+    """Run a stream without the records of earlier micro-batches. Copies within one batch are left to ``apply``."""
+    seen_ids = f"live/seen_ids/{name}"
+
+    def apply_to_new(records: DataFrame, change: Transaction) -> None:
+        arrived = counting.id_set(records, "record_id")
+        seen = materialize(workspace.tables.read(seen_ids, counting.ID_SET_SCHEMA).join(arrived.select("word"), "word"))
+        change.upsert(seen_ids, counting.united(seen, arrived), ["word"])
+        apply(counting.outside_of(records, "record_id", seen), change)
+
+    run_stream(workspace, name, stream, apply_to_new, pace)
+
+
 def _batch_records(workspace: Workspace, pace: Pace) -> DataFrame:
-    """The stream of records that name a batch. State is keyed by record, so a large batch loads no task unduly."""
+    """The stream of records that name a batch."""
     records = pace.read(workspace, "keyed_records").select(
         "record_id", batch_number("batch_id").alias("batch_id"), "source_file", utc_day("sent_at").alias("return_date")
     )
-    return once_each(records.where("batch_id IS NOT NULL"), "record_id")
+    return records.where("batch_id IS NOT NULL")
 
 
 def _count_onward(stored: DataFrame, new_records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,8 +158,9 @@ def _count_onward(stored: DataFrame, new_records: DataFrame) -> tuple[DataFrame,
     ignored. Only the last file of each batch therefore has to be remembered.
     """
     before = stored.join(new_records.select("batch_id").distinct(), "batch_id")
-    rows = new_records.withColumn("final_item_count", F.lit(1)).unionByName(before, allowMissingColumns=True)
-    by_file = rows.groupBy("batch_id", "source_file").agg(
+    by_day = ["batch_id", "source_file", "return_date"]
+    arrived = counting.count_once(new_records, "record_id", by_day, {"final_item_count": F.lit(True)})
+    by_file = arrived.unionByName(before.select(*arrived.columns)).groupBy("batch_id", "source_file").agg(
         F.sum("final_item_count").alias("final_item_count"), F.max("return_date").alias("return_date")
     )
     return before, materialize(returns.last_deliveries(by_file))

@@ -1,25 +1,20 @@
-"""Runs a stream into stored tables so that every micro-batch takes effect exactly once."""
+"""Runs a stream into stored tables so that every micro-batch takes effect exactly once.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+The jobs keep their state in those tables and not in Spark's per-key state. Data may be late by any amount, so no
+watermark could ever expire that state, and it would send all rows of a frequent key to a single task.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from formtally.runtime import materialize, scratch_scope
 from formtally.sources.store import Transaction
 from formtally.sources.tables import stream_table
 from formtally.workspace import Workspace
 
-# A repeat may arrive any time later, so the ids seen cannot expire. RocksDB keeps them on disk and not on the heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+ApplyBatch = Callable[[DataFrame, Transaction], None]
 
 
 @dataclass(frozen=True)
@@ -41,60 +36,22 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def once_each(stream: DataFrame, id_column: str) -> DataFrame:
-    """Pass on only the first row with each id, across micro-batches and restarts.
-
-    Spark sends all copies of a row to one task to drop them, so they are first thinned out where they are read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
-
-
-def run_stream(
-    workspace: Workspace,
-    name: str,
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, Transaction], None],
-    pace: Pace,
-    output_mode: str = "append",
-) -> None:
-    """Hand each micro-batch to ``apply_batch`` together with a transaction on the workspace's tables.
+def run_stream(workspace: Workspace, name: str, stream: DataFrame, apply_batch: ApplyBatch, pace: Pace) -> None:
+    """Compute each micro-batch once and hand it to ``apply_batch``, with a transaction on the workspace's tables.
 
     The batch's number is committed with the tables. If the job stops between that commit and Spark's own, Spark
     replays the batch and it is recognised and skipped.
     """
 
-    @scratch_scope()
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        # Even a replayed batch is computed, since that is what updates Spark's state. Reading it back through the
-        # job's session also restores adaptive execution, which stateful streams switch off.
-        rows = materialize(batch, workspace.spark)
         if batch_no > workspace.tables.marks.get(name, -1):
-            with workspace.tables.transaction(marks={name: batch_no}) as change:
-                apply_batch(rows, change)
+            with scratch_scope(), workspace.tables.transaction(marks={name: batch_no}) as change:
+                apply_batch(materialize(batch), change)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _defaults(workspace.spark, STATE_DEFAULTS):
-        query = writer.start(checkpointLocation=f"{workspace.warehouse}/checkpoints/{name}")
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{workspace.warehouse}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies its session when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

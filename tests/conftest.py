@@ -1,13 +1,13 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from formtally.runtime import build_session
 from tests.support.hostile import hostile_tables
+from tests.support.scenes import settings
 from tests.support.tables import write_tables
 
 # Makes a few rows behave like many: nothing is broadcast and no partitions are merged. The time zone is not UTC.
@@ -18,18 +18,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("formtally-tests", {

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from formtally.plans.geography_sql import STATE_COUNTIES, ZIP_LOOKUP
-from formtally.plans.intake_sql import JUDGED_REQUESTS
+from formtally.plans.intake_sql import CHECKED_REQUESTS
 from tests.support.tables import input_rows, run_sql
 
 
@@ -23,8 +23,8 @@ def batches_by_id(data_dir: str) -> dict[int, dict]:
     return {batch["idbatches"]: batch for batch in input_rows(data_dir, "legacy_batches")}
 
 
-def judged_requests(data_dir: str) -> list[dict]:
-    return run_sql(data_dir, f"WITH {JUDGED_REQUESTS} FROM judged ORDER BY request_id").to_pylist()
+def checked_requests(data_dir: str) -> list[dict]:
+    return run_sql(data_dir, f"WITH {CHECKED_REQUESTS} FROM checked ORDER BY request_id").to_pylist()
 
 
 def within_64_bits(number: int) -> int | None:
@@ -101,7 +101,7 @@ def intake(data_dir: str, methods: str) -> tuple[list[Item], list[tuple]]:
     """The numbered items of the given methods, and the summary line of every request."""
     scans, manifests = files_of(data_dir, "scan"), files_of(data_dir, "manifest")
     items, summaries, next_ids = [], [], {}
-    for request in judged_requests(data_dir):
+    for request in checked_requests(data_dir):
         if request["reason"] or request["send_method"].upper() not in methods:
             summaries.append((request["request_id"], False, None, None, None, None))
             continue
@@ -150,10 +150,10 @@ class Workbook:
 
 def workbooks(data_dir: str, known_batches) -> list[Workbook]:
     """Every workbook with its verdict, in order of path."""
-    return [_judge_workbook(file, known_batches) for file in files_of(data_dir, "workbook")]
+    return [_check_workbook(file, known_batches) for file in files_of(data_dir, "workbook")]
 
 
-def _judge_workbook(file: dict, known_batches) -> Workbook:
+def _check_workbook(file: dict, known_batches) -> Workbook:
     table = sheet_table(file["file_bytes"])
     if table is None:
         return Workbook(file, "unreadable")
@@ -171,11 +171,11 @@ def _judge_workbook(file: dict, known_batches) -> Workbook:
     return Workbook(file, status, headers, rows, column, ids)
 
 
-def bookings(judged: list[Workbook]) -> dict[int, tuple[Workbook, int]]:
+def bookings(checked: list[Workbook]) -> dict[int, tuple[Workbook, int]]:
     """Book the accepted workbooks one after another, each overwriting the counts before it."""
     return {
         batch_id: (book, count)
-        for book in judged if book.status == "accepted"
+        for book in checked if book.status == "accepted"
         for batch_id, count in Counter(book.batch_ids.values()).items()
     }
 

@@ -31,6 +31,19 @@ SMALL_LEDGER = {
 }
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the length of the block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

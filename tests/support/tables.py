@@ -27,7 +27,9 @@ def add_rows(data_dir, name: str, rows: list[dict]) -> None:
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(name)), file)
+    # A running stream must not see half a file, and skips names that start with a dot.
+    pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(name)), folder / ".arriving")
+    (folder / ".arriving").rename(file)
 
 
 def write_tables(data_dir, files: int = 1, **tables: list[dict]) -> str:

@@ -39,7 +39,7 @@ def day(spark, tmp_path) -> str:
 
 
 def test_page_counts_match_the_slow_way(spark, data_dir):
-    folders = {row["request_id"]: row["input_path"] or "" for row in model.judged_requests(data_dir)}
+    folders = {row["request_id"]: row["input_path"] or "" for row in model.checked_requests(data_dir)}
     expected = []
     for file in model.files_of(data_dir, "scan"):
         path, suffix = file["file_path"], model.suffix(file["file_path"])

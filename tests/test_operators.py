@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from formtally.operators.counting import count_once
 from formtally.operators.graphs import connected_components, trace_to_origins
 from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, highest, lowest, number_rows, total
 from formtally.operators.spelling import MAX_DELETION_LENGTH, near_names
-from tests.conftest import settings
+from tests.support.scenes import settings
 from tests.support.tables import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -43,6 +44,16 @@ def test_lookup_spreads_a_hot_key_that_a_plain_join_leaves_to_one_task(skewed):
     assert largest_task_share(lookup(skewed, table, ["key"], "inner")) < 0.17
 
 
+def test_counting_once_is_a_distinct_count(spark, skewed):
+    extremes = spark.createDataFrame([(-2**63, 1, 1), (2**63 - 1, 1, 9), (-1, None, None)], skewed.schema.toNullable())
+    rows = skewed.union(skewed.withColumn("id", F.col("id") % 200 - 100)).union(extremes).union(extremes)
+    is_high = F.col("value") > 5
+    assert_same_rows(
+        count_once(rows, "id", ["key"], {"all": F.lit(True), "high": is_high}),
+        rows.groupBy("key").agg(F.count_distinct("id"), F.count_distinct(F.when(is_high, F.col("id")))),
+    )
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbering_has_no_gaps_and_ignores_the_layout(skewed, partitions):
     rows = skewed.withColumnRenamed("id", "serial").repartition(partitions)

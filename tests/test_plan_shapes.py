@@ -9,7 +9,7 @@ import pytest
 from formtally.ledger import read_ledger
 from formtally.operators import billing as billing_operators
 from formtally.plans import billing, intake, migration, projects, quality
-from tests.conftest import settings
+from tests.support.scenes import settings
 
 NATIVE_JOBS = [
     billing.billing_report, billing.billing_lines, billing.margin_by_month, billing.unpaid_orders_by_payer,

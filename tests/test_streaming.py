@@ -1,7 +1,9 @@
 """The streams must end in the same state however their input is cut, and wherever they are stopped."""
 
 import random
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -104,4 +106,25 @@ def test_a_corrected_delivery_takes_charges_back(spark, tmp_path):
     assert_same_rows(records.stream_client_charges(spark, data_dir, root), [(7, 1, 4, 1)])
     add_rows(data_dir, "keyed_records", [record(9, batch_id="70000004", source_file="b.csv")])
     assert_same_rows(records.stream_client_charges(spark, data_dir, root), [(7, 1, 1, 0.25)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", keyed_records=[record(1, batch_id="70000004")], **SMALL_LEDGER)
+    root = str(tmp_path / "out")
+
+    def wait_for_count(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while stored(spark, data_dir, root, "batches").where(f"final_item_count = {count}").isEmpty():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(records.stream_returns_upsert, spark, data_dir, root, Pace(interval="1 second"))
+        try:
+            wait_for_count(1)
+            add_rows(data_dir, "keyed_records", [record(n, batch_id="70000004") for n in (1, 2)])
+            wait_for_count(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().count() == 1
