@@ -1,10 +1,11 @@
 """Chains of links of any length, followed in a number of passes that grows with the logarithm of that length."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.functions.values import or_zero
@@ -38,17 +39,22 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
 
     Each link leads from an ``id`` to a lower ``parent``. Two steps alternate, as in the large-star and small-star
     method of Kiveris et al. (2014): each task turns the links that it is given into stars, and then every link
-    skips ahead to its parent's lowest parent. Neither step adds links.
+    skips ahead to its parent's lowest parent. Neither step adds links. A star that touches no other is a whole
+    component and is set aside, so later passes work only on what is left.
     """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _stars_of_partition(batches, links_in_memory)
 
+    finished = []
     while True:
         together = links.select("id", "parent").distinct().repartition("id").sortWithinPartitions("id")
-        links = materialize(together.mapInArrow(to_stars, "id bigint, parent bigint"))
-        if _only_stars(links):
-            return links
+        stars = materialize(together.mapInArrow(to_stars, "id bigint, parent bigint"))
+        touching = materialize(_touching_stars(stars))
+        if touching.isEmpty():
+            return reduce(DataFrame.unionByName, finished, stars)
+        finished.append(lookup(stars, touching, ["parent"], "left_anti"))
+        links = materialize(lookup(stars, touching, ["parent"], "left_semi"))
         ahead = links.groupBy(F.col("id").alias("parent")).agg(F.min("parent").alias("ahead"))
         links = lookup(links, ahead, ["parent"]).select("id", F.coalesce("ahead", "parent").alias("parent"))
 
@@ -93,10 +99,11 @@ def _follow_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield links.append_column("origin", pa.array(origin)).append_column("steps", pa.array(steps))
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether no id has two parents, and no parent has one itself."""
-    roles = links.select("id").union(links.select("parent").distinct())
-    return roles.groupBy("id").count().where("count > 1").isEmpty()
+def _touching_stars(stars: DataFrame) -> DataFrame:
+    """The ``parent`` of each star that shares an id with another. An id has at most one row from each task."""
+    members = stars.union(stars.selectExpr("parent AS id", "parent").distinct())
+    counted = members.withColumn("stars", F.count("*").over(Window.partitionBy("id")))
+    return counted.where("stars > 1").select("parent").distinct()
 
 
 def _stars_of_partition(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,8 @@ from formtally.runtime import fits_broadcast, task_count
 
 # Keys with at least this share of the rows are split. Smaller excesses are left to adaptive execution.
 HOT_SHARE = 0.005
-MAX_SALTS = 1024
+SALTS_PER_TASK = 4
+MAX_SALTS = 4096
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
@@ -16,15 +17,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
     A table under the session's broadcast threshold is broadcast by Spark. Otherwise one pass over the key columns
     finds the frequent keys, null included; a sketch keeps their number under 1 / HOT_SHARE. Their rows are dealt out
     over many salts, and only their rows of ``table`` are copied to each salt. Unlike adaptive skew handling, this
-    also works when ``table`` is an aggregate on the same key. A salt is a hash of its row, so a task that is run
-    again deals the same way.
+    also works when ``table`` is an aggregate on the same key. A salt is a hash of its row plus the number of the
+    row's partition, so even identical rows are spread, and a task that is run again deals the same way.
     """
     if fits_broadcast(table):
         return rows.join(table, on, how)
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(column).cast(types[column]) for column in on))
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(key.isin(hot_keys), min(MAX_SALTS, task_count(rows.sparkSession))).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salts = F.when(key.isin(hot_keys), min(MAX_SALTS, SALTS_PER_TASK * task_count(rows.sparkSession))).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

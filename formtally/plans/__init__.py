@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and the folder of the input tables, and returns its result as a DataFrame.
 
 Jobs that store anything also take an ``output_root``; without one they work in a new folder of the session's shared
-folder. The ``*_sql`` modules state the same results in DuckDB SQL, which the tests compare the jobs with.
+folder. Given an ``output_root``, reports show the ledger as jobs have left it there. The ``*_sql`` modules state the
+same results in DuckDB SQL, which the tests compare the jobs with.
 """

@@ -8,7 +8,7 @@ from formtally.ledger import read_ledger
 from formtally.operators import billing, migration
 from formtally.plans.migration import LEDGER_AREA
 from formtally.plans.returns import book_keyed_records
-from formtally.workspace import DEFAULT_RUN_DATE, Workspace
+from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 
 BILLING_REPORT = "reports/billing"
 
@@ -38,9 +38,9 @@ def migrated_billing_report(spark: SparkSession, data_dir: str, output_root: str
     return billing.report(migration.as_working_ledger(open_table))
 
 
-def billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_lines(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Give the invoice detail behind the billing report: one priced line for each batch."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = current_ledger(spark, data_dir, output_root)
     return billing.invoice_lines(ledger.batches, billing.billable_parts(ledger))
 
 
@@ -53,16 +53,18 @@ def billing_after_returns(
     return billing.order_adjustments(workspace.ledger(), bookings)
 
 
-def billing_migration_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_migration_gap(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Show the revenue that billing would miss in the new ledger, where a client points only at its latest project."""
-    return billing.revenue_outside_current_project(read_ledger(spark, data_dir))
+    return billing.revenue_outside_current_project(current_ledger(spark, data_dir, output_root))
 
 
-def margin_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_by_month(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Report records, revenue, cost and margin by order month and form type, with subtotals."""
-    return billing.monthly_margins(read_ledger(spark, data_dir))
+    return billing.monthly_margins(current_ledger(spark, data_dir, output_root))
 
 
-def unpaid_orders_by_payer(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def unpaid_orders_by_payer(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Show what each paying organisation still owes on billed orders, and for how long."""
-    return billing.open_balances(read_ledger(spark, data_dir), run_date)
+    return billing.open_balances(current_ledger(spark, data_dir, output_root), run_date)

@@ -4,22 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.ledger import read_ledger
 from formtally.operators import forecasts
 from formtally.sources.tables import read_table
+from formtally.workspace import current_ledger
 
 BATCH_CUTOFF = date(2024, 6, 1)
 RECORD_CUTOFF = date(2024, 10, 1)
 
 
-def predict_final_count(spark: SparkSession, data_dir: str, cutoff: date = BATCH_CUTOFF) -> DataFrame:
+def predict_final_count(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = BATCH_CUTOFF
+) -> DataFrame:
     """Predict how many records a scanned batch will yield, to forecast bills before the vendor returns it."""
-    return forecasts.forecast_final_counts(read_ledger(spark, data_dir), cutoff)
+    return forecasts.forecast_final_counts(current_ledger(spark, data_dir, output_root), cutoff)
 
 
-def predict_turnaround(spark: SparkSession, data_dir: str, cutoff: date = BATCH_CUTOFF) -> DataFrame:
+def predict_turnaround(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = BATCH_CUTOFF
+) -> DataFrame:
     """Predict how many days the vendor will take for a batch, to promise clients a return date."""
-    return forecasts.forecast_turnaround(read_ledger(spark, data_dir), cutoff)
+    return forecasts.forecast_turnaround(current_ledger(spark, data_dir, output_root), cutoff)
 
 
 def predict_bad_image(spark: SparkSession, data_dir: str, cutoff: date = RECORD_CUTOFF) -> DataFrame:

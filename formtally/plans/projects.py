@@ -2,30 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.ledger import read_ledger
 from formtally.operators import projects
-from formtally.workspace import Workspace
+from formtally.workspace import Workspace, current_ledger
 
 
-def client_intake_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_intake_choices(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """List for every client its current project and the orders and form types that a request may name."""
-    return projects.intake_choices(read_ledger(spark, data_dir))
+    return projects.intake_choices(current_ledger(spark, data_dir, output_root))
 
 
-def client_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_batches(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """List the batches of each client's current project with their part, order, name and returned count."""
-    return projects.current_batches(read_ledger(spark, data_dir))
+    return projects.current_batches(current_ledger(spark, data_dir, output_root))
 
 
-def next_batch_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_batch_id(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Give every client the id that its next batch would get, and warn where a batch already has it."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = current_ledger(spark, data_dir, output_root)
     return projects.with_taken(projects.next_batch_ids(ledger), "next_id", ledger.batches)
 
 
-def latest_part(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_part(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Find each order's most recently added part."""
-    return projects.latest_parts(read_ledger(spark, data_dir))
+    return projects.latest_parts(current_ledger(spark, data_dir, output_root))
 
 
 def refresh_part_counts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -39,26 +38,26 @@ def refresh_part_counts(spark: SparkSession, data_dir: str, output_root: str | N
     )
 
 
-def batch_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_id_gaps(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Find the holes in each client's batch numbering, which should have none."""
-    return projects.id_gaps(read_ledger(spark, data_dir).batches)
+    return projects.id_gaps(current_ledger(spark, data_dir, output_root).batches)
 
 
-def project_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_progress(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Track each project by day: batches sent and back, the vendor's backlog, and records against the estimate."""
-    return projects.daily_progress(read_ledger(spark, data_dir))
+    return projects.daily_progress(current_ledger(spark, data_dir, output_root))
 
 
-def page_record_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_record_mismatches(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Find returned batches whose record count is far from what their pages suggest for the form type."""
-    return projects.page_mismatches(read_ledger(spark, data_dir))
+    return projects.page_mismatches(current_ledger(spark, data_dir, output_root))
 
 
-def approx_turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_turnaround_percentiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Estimate the vendor's median and tail turnaround by month, for rush and standard work."""
-    return projects.turnaround_percentiles(read_ledger(spark, data_dir))
+    return projects.turnaround_percentiles(current_ledger(spark, data_dir, output_root))
 
 
-def client_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_networks(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Group clients into accounts that hang together through shared contacts or payers."""
-    return projects.networks(read_ledger(spark, data_dir))
+    return projects.networks(current_ledger(spark, data_dir, output_root))

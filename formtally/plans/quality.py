@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally.layouts import CHECKED_LAYOUT, FULL_FIELDS, QUALITY_FLAGS
-from formtally.ledger import read_ledger
 from formtally.operators import deliveries, quality
 from formtally.plans.geography import read_geography
 from formtally.runtime import materialize
 from formtally.sources.inbox import open_inbox
 from formtally.sources.sheets import data_rows, filled_cells, one_per_file, read_csv_files
 from formtally.sources.tables import read_table
-from formtally.workspace import Workspace
+from formtally.workspace import Workspace, current_ledger
 
 UNCHECKED_FILES = "quarantine/records_files"
 FILE_QUALITY_REPORT = "reports/records_file_quality"
@@ -72,10 +71,10 @@ def qc_record_files(
     return checked.select("file_path", "row_no", *FULL_FIELDS.values(), *QUALITY_FLAGS)
 
 
-def qc_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+def qc_by_client(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Score each client's returned registrations: volume, bad images and the share whose ZIP fits the state."""
     return quality.client_scores(
-        _records(spark, data_dir), read_geography(spark, data_dir), read_ledger(spark, data_dir)
+        _records(spark, data_dir), read_geography(spark, data_dir), current_ledger(spark, data_dir, output_root)
     )
 
 

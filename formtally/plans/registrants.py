@@ -79,5 +79,5 @@ def match_registrants(spark: SparkSession, data_dir: str, output_root: str | Non
         links = materialize(matching.link_forms(fields, accepted, evidence))
         matches = materialize(matching.with_best_record(links))
         best_ids = matches.where("is_best").select("record_id", "registrant_id", "forms")
-        change.replace(BEST_RECORDS, records.join(best_ids, "record_id").distinct())
+        change.replace(BEST_RECORDS, records.dropDuplicates(["record_id"]).join(best_ids, "record_id"))
     return matches

@@ -17,7 +17,7 @@ from formtally.sources.inbox import open_inbox
 from formtally.sources.sheets import filled_cells, one_per_file, read_workbooks
 from formtally.sources.store import TableStore, Transaction
 from formtally.sources.tables import read_table
-from formtally.workspace import DEFAULT_RUN_DATE, Workspace
+from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 
 BOOKINGS = "returns/bookings"
 BOOKINGS_SCHEMA = """
@@ -78,10 +78,12 @@ def workbook_cells(
     return filled_cells(workbooks)
 
 
-def workbook_checks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def workbook_checks(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Find each returned workbook's batch column and decide whether the workbook can be booked."""
     workbooks = decode_workbooks(open_inbox(spark, data_dir, folder).files("workbook"))
-    return returns.check_workbooks(workbooks, read_table(spark, data_dir, "legacy_batches"))
+    return returns.check_workbooks(workbooks, current_ledger(spark, data_dir, output_root).batches)
 
 
 def returns_book_workbooks(

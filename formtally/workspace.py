@@ -5,7 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.ledger import WORKING_TABLES, Ledger
+from formtally.ledger import WORKING_TABLES, Ledger, read_ledger
 from formtally.runtime import hadoop_path, new_folder
 from formtally.sources.inbox import Inbox, open_inbox
 from formtally.sources.outbox import WAREHOUSE, Outbox
@@ -54,3 +54,8 @@ class Workspace:
     def area(self, name: str) -> TableStore:
         """A separate store in the warehouse, such as the staging area or one snapshot."""
         return TableStore(self.spark, f"{self.warehouse}/{name}")
+
+
+def current_ledger(spark: SparkSession, data_dir: str, output_root: str | None = None) -> Ledger:
+    """The ledger as jobs have left it under ``output_root``; without one, as it is in the input folder."""
+    return Workspace(spark, data_dir, output_root).ledger() if output_root else read_ledger(spark, data_dir)

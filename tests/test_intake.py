@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from formtally.plans import intake
+from formtally.plans import intake, projects
 from formtally.sources.outbox import Outbox
 from formtally.sources.store import TableStore
 from tests.support import model
@@ -164,6 +164,8 @@ def test_a_later_run_numbers_only_new_requests_and_late_uploads(spark, day, tmp_
     second = bag(intake.intake_digital_scans(spark, day, root).select("file_path", "batch_id"))
     assert second == first + bag([("in/r0/z", 70_000_008), ("in/r1/0.pdf", 70_000_009)])
     assert stored(spark, day, root, "parts").count() == 5
+    next_ids = projects.next_batch_id(spark, day, root).select("client_id", "next_id")
+    assert_same_rows(next_ids, [(7, 70_000_010), (215, 2_150_000_002)])
 
 
 def test_the_single_steps_and_the_whole_intake_share_their_work(spark, day, tmp_path):

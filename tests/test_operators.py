@@ -44,6 +44,10 @@ def test_lookup_spreads_a_hot_key_that_a_plain_join_leaves_to_one_task(skewed):
     assert largest_task_share(lookup(skewed, table, ["key"], "inner")) < 0.17
 
 
+def test_lookup_spreads_identical_rows_too(skewed):
+    assert largest_task_share(lookup(skewed.select("key"), skewed.groupBy("key").count(), ["key"], "inner")) < 0.25
+
+
 def test_counting_once_is_a_distinct_count(spark, skewed):
     extremes = spark.createDataFrame([(-2**63, 1, 1), (2**63 - 1, 1, 9), (-1, None, None)], skewed.schema.toNullable())
     rows = skewed.union(skewed.withColumn("id", F.col("id") % 200 - 100)).union(extremes).union(extremes)
