@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +29,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def whole_rows(wide: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
+    """One copy of each ``wide`` row whose id is ``chosen``, with the columns that ``chosen`` adds.
+
+    This lets a job do its work on a few columns and fetch the rest last. Dropping copies and joining share one shuffle
+    and one sort, so the wide rows move only once.
+    """
+    return wide.dropDuplicates([id_column]).join(chosen.hint("merge"), id_column)

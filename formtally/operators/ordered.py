@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.functions.values import as_column, or_zero
-from formtally.runtime import materialize
+from formtally.runtime import materialize, task_count
 
 
 class Fold(NamedTuple):
@@ -66,7 +66,9 @@ def accumulate(
     """
     overall = overall or {}
     piece = ["_slice", *group]
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    # The number is fixed because adaptive execution would merge the slices of a large group, which compress well.
+    slices = task_count(rows.sparkSession)
+    sliced = materialize(rows.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
 
     # A group that is cut is the last group of some slice. So `last_groups` has one row for each slice and `carried`
     # at most two, whatever the size of the data.
@@ -84,7 +86,7 @@ def accumulate(
 
     own_piece = Window.partitionBy(*piece)
     earlier_rows = own_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.join(F.broadcast(carried), piece, "left").select(
+    return sliced.repartitionById(slices, "_slice").join(F.broadcast(carried), piece, "left").select(
         *rows.columns,
         *(
             fold.merge(F.col(f"_carried_{name}"), fold.aggregate(fold.value).over(earlier_rows)).alias(name)

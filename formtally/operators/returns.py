@@ -11,7 +11,7 @@ from formtally.functions.batches import batch_number
 from formtally.functions.cells import batch_header, cell_at, header_index
 from formtally.functions.values import first_that_holds, or_empty, or_zero
 from formtally.operators.counting import count_once
-from formtally.operators.joins import lookup
+from formtally.operators.joins import lookup, whole_rows
 from formtally.operators.ordered import accumulate, highest
 from formtally.runtime import materialize
 from formtally.sources.sheets import data_rows, one_per_file
@@ -49,12 +49,9 @@ def records_without_batch(records: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def named_once(records: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each distinct whole record of a known batch, with its ``batch_number`` and ``batch_name``.
-
-    Names are looked up on two columns and joined back by record id, so whole records are shuffled only once, evenly.
-    """
+    """Each distinct whole record of a known batch, with its ``batch_number`` and ``batch_name``."""
     names = with_batch_name(records.select("record_id", "batch_id").distinct(), batches).where("status = 'named'")
-    return records.dropDuplicates(["record_id"]).join(names.drop("batch_id", "status"), "record_id")
+    return whole_rows(records, names.drop("batch_id", "status"), "record_id")
 
 
 def delivery_counts(records: DataFrame) -> DataFrame:

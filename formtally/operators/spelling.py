@@ -59,8 +59,9 @@ def _verified_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     """Compare the names that share a signature. It leads the join key, since a crowded group tells no rows apart."""
     edits = F.levenshtein("name", "other", MAX_EDITS).cast("bigint")
     in_order = F.expr("length(name) < length(other) OR length(name) = length(other) AND name < other")
+    # Spark's size estimate does not see that a name has hundreds of signatures, so it must not choose to broadcast.
     return (
-        shorter.join(longer.withColumnRenamed("name", "other"), ["signature", "group"])
+        shorter.join(longer.withColumnRenamed("name", "other").hint("merge"), ["signature", "group"])
         .where((F.col("name") != F.col("other")) & in_order & (edits > 0))
         .select("group", "name", "other", edits.alias("edits"))
     )

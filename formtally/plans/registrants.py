@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators import matching, registrants, spelling
+from formtally.operators.joins import whole_rows
 from formtally.runtime import materialize
 from formtally.sources.tables import read_table
 from formtally.workspace import Workspace
@@ -79,5 +80,5 @@ def match_registrants(spark: SparkSession, data_dir: str, output_root: str | Non
         links = materialize(matching.link_forms(fields, accepted, evidence))
         matches = materialize(matching.with_best_record(links))
         best_ids = matches.where("is_best").select("record_id", "registrant_id", "forms")
-        change.replace(BEST_RECORDS, records.dropDuplicates(["record_id"]).join(best_ids, "record_id"))
+        change.replace(BEST_RECORDS, whole_rows(records, best_ids, "record_id"))
     return matches

@@ -80,6 +80,12 @@ def test_accumulate_is_a_window(skewed):
     )
 
 
+def test_accumulate_spreads_a_large_group_even_where_partitions_may_be_merged(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        numbered = accumulate(skewed, ["key"], ["id"], {"earlier": total(F.lit(1))})
+        assert largest_task_share(numbered.where("earlier >= 0")) < 0.17
+
+
 @pytest.mark.parametrize("links_in_memory", [1_000_000, 5])
 def test_components_of_long_chains_hubs_and_random_links(spark, links_in_memory):
     dice = random.Random(3)

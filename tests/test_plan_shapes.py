@@ -8,6 +8,7 @@ import pytest
 
 from formtally.ledger import read_ledger
 from formtally.operators import billing as billing_operators
+from formtally.operators.spelling import near_names
 from formtally.plans import billing, intake, migration, projects, quality
 from tests.support.scenes import settings
 
@@ -46,6 +47,11 @@ def test_billing_forces_no_broadcast_and_reads_two_columns_of_the_batches(spark,
     assert "ReadSchema: struct<parts_idparts:bigint,final_item_count:bigint>" in plan
 
 
+def test_name_signatures_are_never_broadcast(spark):
+    names = spark.range(10).selectExpr("'g' AS group", "string(id) AS name")
+    assert "Broadcast" not in plan_of(near_names(names))
+
+
 def test_a_large_file_table_is_filtered_and_counted_before_any_shuffle(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("formtally.sources.inbox.SMALLEST_SPLIT_BYTES", 0)
     counts = intake.scan_page_counts(spark, sample_dir)
