@@ -121,13 +121,11 @@ def keyed_registrations(records: DataFrame, batches: DataFrame, geography: Geogr
     return checked.selectExpr(*layout_columns(RETURNS_LAYOUT, checked.columns))
 
 
-def delivery_path(file_path: str = "file_path") -> Column:
-    """Where the delivery of a received file goes. Its whole name is kept, so no two files share a delivery."""
-    return F.concat(F.lit(f"{DELIVERY_FOLDER}/"), file_path, F.lit(".csv"))
-
-
 def delivery_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """What to write for ``files`` with their ``headers`` and for ``rows`` with their ``cells``, in row order."""
-    target = delivery_path().alias("target_path")
+    """What to write for ``files`` with their ``headers`` and for ``rows`` with their ``cells``, in row order.
+
+    A delivery keeps the whole name of the received file, so no two files share one.
+    """
+    target = F.concat(F.lit(f"{DELIVERY_FOLDER}/"), "file_path", F.lit(".csv")).alias("target_path")
     header_lines = files.select(target, F.lit(0).alias("position"), F.col("headers").alias("cells"))
     return header_lines.union(rows.select(target, "row_no", "cells"))

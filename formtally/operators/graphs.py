@@ -46,17 +46,18 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _stars_of_partition(batches, links_in_memory)
 
-    finished = []
+    # The first pass does not bring an id's links together. It leaves each id with at most one from each task.
+    links, finished = links.select("id", "parent").distinct(), []
     while True:
-        together = links.select("id", "parent").distinct().repartition("id").sortWithinPartitions("id")
-        stars = materialize(together.mapInArrow(to_stars, "id bigint, parent bigint"))
+        stars = materialize(links.mapInArrow(to_stars, "id bigint, parent bigint"))
         touching = materialize(_touching_stars(stars))
         if touching.isEmpty():
             return reduce(DataFrame.unionByName, finished, stars)
         finished.append(lookup(stars, touching, ["parent"], "left_anti"))
-        links = materialize(lookup(stars, touching, ["parent"], "left_semi"))
-        ahead = links.groupBy(F.col("id").alias("parent")).agg(F.min("parent").alias("ahead"))
-        links = lookup(links, ahead, ["parent"]).select("id", F.coalesce("ahead", "parent").alias("parent"))
+        unfinished = materialize(lookup(stars, touching, ["parent"], "left_semi"))
+        ahead = unfinished.groupBy(F.col("id").alias("parent")).agg(F.min("parent").alias("ahead"))
+        links = lookup(unfinished, ahead, ["parent"]).select("id", F.coalesce("ahead", "parent").alias("parent"))
+        links = links.repartition("id").sortWithinPartitions("id")
 
 
 def trace_to_origins(links: DataFrame, tree_key: str) -> DataFrame:

@@ -14,21 +14,12 @@ MAX_SALTS = 4096
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row for each key: 'left', 'inner', 'left_semi' or 'left_anti'.
 
-    A table under the session's broadcast threshold is broadcast by Spark. Otherwise one pass over the key columns
-    finds the frequent keys, null included; a sketch keeps their number under 1 / HOT_SHARE. Their rows are dealt out
-    over many salts, and only their rows of ``table`` are copied to each salt. Unlike adaptive skew handling, this
-    also works when ``table`` is an aggregate on the same key. A salt is a hash of its row plus the number of the
-    row's partition, so even identical rows are spread, and a task that is run again deals the same way.
+    A table under the session's broadcast threshold is broadcast by Spark. Otherwise frequent keys are salted. Unlike
+    adaptive skew handling, that also works when ``table`` is an aggregate on the same key.
     """
     if fits_broadcast(table):
         return rows.join(table, on, how)
-    types = dict(rows.dtypes)
-    key = F.xxhash64(*(F.col(column).cast(types[column]) for column in on))
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(key.isin(hot_keys), min(MAX_SALTS, SALTS_PER_TASK * task_count(rows.sparkSession))).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return _salted_join(rows, table, on, how)
 
 
 def whole_rows(wide: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
@@ -38,3 +29,29 @@ def whole_rows(wide: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
     and one sort, so the wide rows move only once.
     """
     return wide.dropDuplicates([id_column]).join(chosen.hint("merge"), id_column)
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join in which a row may have very many partners.
+
+    The result can dwarf both inputs, so ``rows`` are dealt out over all tasks however few they are.
+    """
+    if fits_broadcast(partners):
+        return rows.repartition(task_count(rows.sparkSession), *rows.columns).join(F.broadcast(partners), on)
+    return _salted_join(rows, partners.hint("merge"), on, "inner")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Deal out the rows of frequent keys over many salts, and copy only those keys' rows of ``table`` to each salt.
+
+    One pass over the key columns finds the frequent keys, null included; a sketch keeps their number under
+    1 / HOT_SHARE. A salt is a hash of its row plus the number of the row's partition, so even identical rows are
+    spread, and a task that is run again deals the same way.
+    """
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*(F.col(column).cast(types[column]) for column in on))
+    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    salts = F.when(key.isin(hot_keys), min(MAX_SALTS, SALTS_PER_TASK * task_count(rows.sparkSession))).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from formtally.functions.values import first_that_holds, int_flag
 from formtally.ledger import Ledger
-from formtally.operators.joins import lookup
+from formtally.operators.joins import fan_out, lookup
 from formtally.operators.ordered import number_rows
 from formtally.operators.projects import current_projects
+from formtally.runtime import materialize
 
 IDENTITY = ["user_name", "email"]
 ADDRESS = ["street1", "city", "state", "zipcode"]
@@ -97,10 +98,10 @@ def _kept_billables(legacy: Ledger) -> DataFrame:
     return _renamed(legacy, "billables").where(~_any_null(ADDRESS)).join(identities, "contact_id")
 
 
-def billables(legacy: Ledger) -> DataFrame:
+def billables(legacy: Ledger, address_table: DataFrame) -> DataFrame:
     """Each payer with a whole address, once for every contact that has its own contact's name and email."""
     namesakes = contacts(legacy).select(F.col("id").alias("contact_id"), *IDENTITY)
-    return _kept_billables(legacy).drop("contact_id").join(namesakes, IDENTITY)
+    return fan_out(with_address_id(_kept_billables(legacy).drop("contact_id"), address_table), namesakes, IDENTITY)
 
 
 def billables_once(legacy: Ledger) -> DataFrame:
@@ -117,7 +118,7 @@ def _projects_with_payer_name(legacy: Ledger, how: str = "inner") -> DataFrame:
 def projects(legacy: Ledger) -> DataFrame:
     """Each project, once for every migrated payer that has the name of its own."""
     namesakes = _kept_billables(legacy).selectExpr("id AS billable_id", "org_name")
-    return _projects_with_payer_name(legacy).drop("billable_id").join(namesakes, "org_name")
+    return fan_out(_projects_with_payer_name(legacy).drop("billable_id"), materialize(namesakes), ["org_name"])
 
 
 def projects_once(legacy: Ledger) -> DataFrame:

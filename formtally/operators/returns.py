@@ -4,7 +4,7 @@ A *booking* is a batch's new ``final_item_count`` with the ``source_file`` that
 name, replaces an earlier one's count and never adds to it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.batches import batch_number
@@ -20,6 +20,10 @@ ACCEPTED = "accepted"
 RETURN_COLUMNS = ("final_item_count", "return_date")
 
 
+def _fault(number: str) -> Column:
+    return F.when(F.isnull(number), "malformed").otherwise("unknown")
+
+
 def with_batch_name(records: DataFrame, batches: DataFrame) -> DataFrame:
     """Add ``batch_number``, the batch's original name as ``batch_name``, and a ``status``.
 
@@ -27,7 +31,7 @@ def with_batch_name(records: DataFrame, batches: DataFrame) -> DataFrame:
     """
     names = batches.selectExpr("idbatches AS batch_number", "original_filename AS batch_name", "'named' AS status")
     named = lookup(records.withColumn("batch_number", batch_number("batch_id")), names, ["batch_number"])
-    status = F.coalesce("status", F.when(F.isnull("batch_number"), "malformed").otherwise("unknown"))
+    status = F.coalesce("status", _fault("batch_number"))
     return named.select(*records.columns, "batch_number", "batch_name", status.alias("status"))
 
 
@@ -38,8 +42,9 @@ def with_batch_fault(records: DataFrame, batches: DataFrame) -> DataFrame:
     where they are read and never shuffled.
     """
     cell = or_empty("batch_id").alias("cell")
-    offending = with_batch_name(records.select(cell.alias("batch_id")).distinct(), batches).where("status != 'named'")
-    reasons = materialize(offending.select(cell, F.col("status").alias("reason")))
+    cells = records.select(cell).distinct().withColumn("idbatches", batch_number("cell"))
+    offending = cells.join(batches, "idbatches", "left_anti")
+    reasons = materialize(offending.select("cell", _fault("idbatches").alias("reason")))
     return lookup(records.select("*", cell), reasons, ["cell"]).drop("cell")
 
 
@@ -125,23 +130,30 @@ def changed_returns(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def batch_rows(workbooks: DataFrame) -> DataFrame:
-    """The data rows of the workbooks that have a batch column, with the number in that column as ``batch_id``."""
-    indexed = workbooks.withColumn("batch_column", batch_header("headers")).withColumn(
-        "batch_index", header_index("headers", F.col("batch_column"))
-    )
-    rows = data_rows(indexed.where("batch_column IS NOT NULL"))
-    batch_id = batch_number(cell_at("cells", "batch_index"))
-    return rows.withColumn("batch_id", batch_id).drop("batch_column", "batch_index")
+def _with_batch_column(workbooks: DataFrame) -> DataFrame:
+    named = workbooks.withColumn("batch_column", batch_header("headers"))
+    return named.withColumn("batch_index", header_index("headers", F.col("batch_column")))
+
+
+def batch_lists(workbooks: DataFrame) -> DataFrame:
+    """Shrink the blocks of workbooks to what booking needs: ``readable``, ``batch_column`` and ``batch_ids``.
+
+    The list has one entry for each data row, which is null if the row holds no batch number.
+    """
+    return _with_batch_column(workbooks).withColumns({
+        "readable": F.isnotnull("headers"),
+        "batch_ids": F.transform("rows", lambda row: batch_number(cell_at(row["cells"], "batch_index"))),
+    }).drop("headers", "rows", "batch_index")
 
 
-def workbook_tallies(workbooks: DataFrame, *carried: str) -> DataFrame:
-    """The number of ``data_rows`` for each workbook and ``batch_id``, which is null for rows without a number."""
-    return batch_rows(workbooks).groupBy("file_path", *carried, "batch_id").agg(F.count("*").alias("data_rows"))
+def workbook_tallies(lists: DataFrame, *carried: str) -> DataFrame:
+    """The number of ``data_rows`` for each workbook and ``batch_id`` in its batch lists."""
+    rows = lists.withColumn("batch_id", F.explode("batch_ids"))
+    return rows.groupBy("file_path", *carried, "batch_id").agg(F.count("*").alias("data_rows"))
 
 
-def check_workbooks(workbooks: DataFrame, batches: DataFrame) -> DataFrame:
-    """Decide for each workbook whether it can be booked. A single row without a known batch refuses all of it."""
+def check_workbooks(lists: DataFrame, batches: DataFrame) -> DataFrame:
+    """Decide from its batch lists whether a workbook can be booked. One row without a known batch refuses it all."""
     known = batches.selectExpr("idbatches AS batch_id", "true AS known")
     counts = {
         "data_rows": F.col("data_rows"),
@@ -149,14 +161,10 @@ def check_workbooks(workbooks: DataFrame, batches: DataFrame) -> DataFrame:
         "unknown_rows": F.when(F.isnotnull("batch_id") & F.isnull("known"), F.col("data_rows")),
     }
     totals = (
-        lookup(workbook_tallies(workbooks), known, ["batch_id"])
-        .unionByName(_rows_without_batch_column(workbooks), allowMissingColumns=True)
+        lookup(workbook_tallies(lists), known, ["batch_id"])
         .groupBy("file_path")
         .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     )
-    files = one_per_file(workbooks).select(
-        "file_path", F.isnotnull("headers").alias("readable"), batch_header("headers").alias("batch_column")
-    )
     has_column = F.isnotnull("batch_column")
     status = first_that_holds({
         "unreadable": ~F.col("readable"),
@@ -165,7 +173,7 @@ def check_workbooks(workbooks: DataFrame, batches: DataFrame) -> DataFrame:
         "unknown_batch": F.col("unknown_rows") > 0,
         ACCEPTED: F.lit(True),
     })
-    return files.join(totals, "file_path", "left").select(
+    return one_per_file(lists).join(totals, "file_path", "left").select(
         "file_path",
         status.alias("status"),
         "batch_column",
@@ -174,10 +182,6 @@ def check_workbooks(workbooks: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def _rows_without_batch_column(workbooks: DataFrame) -> DataFrame:
-    return workbooks.where(F.isnull(batch_header("headers"))).selectExpr("file_path", "bigint(size(rows)) AS data_rows")
-
-
 def only_accepted(rows: DataFrame, checks: DataFrame) -> DataFrame:
     """The rows that come from an accepted workbook."""
     return rows.join(checks.where(F.col("status") == ACCEPTED), "file_path", "left_semi")
@@ -188,9 +192,9 @@ def refused_workbooks(checks: DataFrame) -> DataFrame:
     return checks.where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
 
 
-def accepted_counts(workbooks: DataFrame, checks: DataFrame) -> DataFrame:
+def accepted_counts(lists: DataFrame, checks: DataFrame) -> DataFrame:
     """The count of each batch in each accepted workbook."""
-    return only_accepted(workbook_tallies(workbooks), checks).selectExpr(
+    return only_accepted(workbook_tallies(lists), checks).selectExpr(
         "batch_id", "file_path AS source_file", "data_rows AS final_item_count"
     )
 
@@ -198,4 +202,6 @@ def accepted_counts(workbooks: DataFrame, checks: DataFrame) -> DataFrame:
 def named_rows(workbooks: DataFrame, batches: DataFrame) -> DataFrame:
     """The data rows of accepted workbooks with their batch's original name as ``batch_name``; '' if it has none."""
     names = batches.select(F.col("idbatches").alias("batch_id"), or_empty("original_filename").alias("batch_name"))
-    return lookup(batch_rows(workbooks), names, ["batch_id"], "inner")
+    batch_id = batch_number(cell_at("cells", "batch_index"))
+    rows = data_rows(_with_batch_column(workbooks)).withColumn("batch_id", batch_id).drop("batch_column", "batch_index")
+    return lookup(rows, names, ["batch_id"])

@@ -9,7 +9,7 @@ from formtally.operators import billing
 from formtally.operators.intake import DIGITAL
 from formtally.plans.billing import BILLING_REPORT
 from formtally.plans.intake import ITEMS, OPENED_ORDERS, OPENED_PARTS, run_intake
-from formtally.plans.returns import book_workbooks, decode_workbooks
+from formtally.plans.returns import book_workbooks, read_batch_lists
 from formtally.runtime import ActionPool, materialize
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace
 
@@ -30,10 +30,10 @@ def daily_close(
     workspace = Workspace(spark, data_dir, output_root)
     store = workspace.tables
     with ActionPool(spark) as pool:
-        workbooks = pool.submit(decode_workbooks, workspace.inbox(workbook_folder).files("workbook"))
+        batch_lists = pool.submit(read_batch_lists, workspace.inbox(workbook_folder))
         run_intake(workspace, [DIGITAL], run_date, folder)
         parts = pool.submit(materialize, _billable_parts(workspace))
-        bookings = book_workbooks(workspace, workbooks.result(), run_date)
+        bookings = book_workbooks(workspace, batch_lists.result(), run_date)
 
     taken_in = store.read(ITEMS).where("held_reason IS NULL").selectExpr("batch_id AS idbatches", "true AS from_intake")
     batches = (

@@ -146,7 +146,7 @@ def migrate_contacts(spark: SparkSession, data_dir: str, output_root: str | None
 def migrate_billables(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Move the payers into the new ledger, finding the contact through its user and the address by its four fields."""
     legacy = read_ledger(spark, data_dir)
-    billables = migration.with_address_id(migration.billables(legacy), migration.addresses(legacy, with_shipping=False))
+    billables = migration.billables(legacy, migration.addresses(legacy, with_shipping=False))
     _write_converted(spark, data_dir, output_root, "billable", billables)
     return billables.select("id", "contact_id", "address_id", *ADDRESS, "org_name", "tax_status", *_CHANGE_DATES)
 

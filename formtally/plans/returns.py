@@ -12,8 +12,8 @@ from formtally.functions.values import is_yes
 from formtally.layouts import FULL_FIELDS, QUALITY_FLAGS, RETURNS_LAYOUT, column_of
 from formtally.operators import deliveries, quality, returns
 from formtally.operators.geography import Geography
-from formtally.runtime import ActionPool, materialize
-from formtally.sources.inbox import open_inbox
+from formtally.runtime import materialize
+from formtally.sources.inbox import Inbox, open_inbox
 from formtally.sources.sheets import filled_cells, one_per_file, read_workbooks
 from formtally.sources.store import TableStore, Transaction
 from formtally.sources.tables import read_table
@@ -73,7 +73,7 @@ def workbook_cells(
 ) -> DataFrame:
     """Read every returned workbook, whatever its headers, into one table of text cells; list unreadable ones apart."""
     workspace = Workspace(spark, data_dir, output_root)
-    workbooks = decode_workbooks(workspace.inbox(folder).files("workbook"))
+    workbooks = _decode_workbooks(workspace.inbox(folder).files("workbook"))
     workspace.tables.replace(UNREADABLE_WORKBOOKS, one_per_file(workbooks).where("headers IS NULL").drop("headers"))
     return filled_cells(workbooks)
 
@@ -82,8 +82,8 @@ def workbook_checks(
     spark: SparkSession, data_dir: str, output_root: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Find each returned workbook's batch column and decide whether the workbook can be booked."""
-    workbooks = decode_workbooks(open_inbox(spark, data_dir, folder).files("workbook"))
-    return returns.check_workbooks(workbooks, current_ledger(spark, data_dir, output_root).batches)
+    lists = read_batch_lists(open_inbox(spark, data_dir, folder))
+    return returns.check_workbooks(lists, current_ledger(spark, data_dir, output_root).batches)
 
 
 def returns_book_workbooks(
@@ -95,8 +95,7 @@ def returns_book_workbooks(
 ) -> DataFrame:
     """Validate the returned workbooks, count their records by batch and merge the counts into the ledger."""
     workspace = Workspace(spark, data_dir, output_root)
-    workbooks = decode_workbooks(workspace.inbox(folder).files("workbook"))
-    return book_workbooks(workspace, workbooks, run_date).selectExpr(
+    return book_workbooks(workspace, read_batch_lists(workspace.inbox(folder)), run_date).selectExpr(
         "batch_id", "source_file AS file_path", "final_item_count", "previous_count", "return_date"
     )
 
@@ -110,13 +109,9 @@ def returns_general_export(
 ) -> DataFrame:
     """Book the workbooks of forms other than registrations, and deliver each as CSV with the batch name in front."""
     workspace = Workspace(spark, data_dir, output_root)
-    workbooks = decode_workbooks(workspace.inbox(folder).files("workbook").where(~is_yes("vr_answer")))
-    batches = workspace.ledger().batches
-    checks = materialize(returns.check_workbooks(workbooks, batches))
-    _book_accepted(workspace, workbooks, checks, run_date, REFUSED_GENERAL_WORKBOOKS)
-
-    accepted = returns.only_accepted(workbooks, checks)
-    rows = deliveries.general_rows(returns.named_rows(accepted, batches))
+    general = workspace.inbox(folder).files("workbook").where(~is_yes("vr_answer"))
+    accepted = _book_for_delivery(workspace, general, run_date, REFUSED_GENERAL_WORKBOOKS)
+    rows = deliveries.general_rows(returns.named_rows(accepted, workspace.ledger().batches))
     files = one_per_file(accepted).select("file_path", deliveries.general_headers())
     workspace.outbox.write_csv_files(deliveries.delivery_lines(files, rows))
     return rows
@@ -136,16 +131,11 @@ def returns_registration_export(
     """
     workspace = Workspace(spark, data_dir, output_root)
     files = workspace.inbox(folder).files("workbook")
-    workbooks = decode_workbooks(files if folder else files.where(is_yes("vr_answer")))
-    batches = workspace.ledger().batches
-    checks = materialize(returns.check_workbooks(workbooks, batches))
-    accepted = returns.only_accepted(workbooks, checks)
+    registrations = files if folder else files.where(is_yes("vr_answer"))
+    accepted = _book_for_delivery(workspace, registrations, run_date, REFUSED_REGISTRATION_WORKBOOKS)
     checkable = deliveries.checkable_blocks(accepted)
-    with ActionPool(spark) as pool:
-        booking = pool.submit(_book_accepted, workspace, workbooks, checks, run_date, REFUSED_REGISTRATION_WORKBOOKS)
-        rows = returns.named_rows(checkable, batches).withColumnRenamed("batch_id", "batch_number")
-        checked = materialize(deliveries.check_rows(rows, Geography(workspace.input("geo_lines"))))
-        booking.result()
+    rows = returns.named_rows(checkable, workspace.ledger().batches).withColumnRenamed("batch_id", "batch_number")
+    checked = materialize(deliveries.check_rows(rows, Geography(workspace.input("geo_lines"))))
 
     headers = F.concat(deliveries.header_list(RETURNS_LAYOUT), "extra_headers")
     cells = F.concat(deliveries.layout_cells(RETURNS_LAYOUT, checked.columns), "extra_cells")
@@ -158,9 +148,9 @@ def returns_registration_export(
     return checked.select("file_path", "row_no", "batch_number", "batch_name", *FULL_FIELDS.values(), *QUALITY_FLAGS)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode each workbook into blocks once, for all the steps that need its contents."""
-    return materialize(read_workbooks(files.select("file_path", "file_bytes")))
+def read_batch_lists(inbox: Inbox) -> DataFrame:
+    """Decode all workbooks, keeping only their batch ids."""
+    return materialize(returns.batch_lists(read_workbooks(inbox.files("workbook").select("file_path", "file_bytes"))))
 
 
 def book_keyed_records(workspace: Workspace, run_date: date) -> DataFrame:
@@ -172,10 +162,9 @@ def book_keyed_records(workspace: Workspace, run_date: date) -> DataFrame:
         return book(store, change, bookings)
 
 
-def book_workbooks(workspace: Workspace, workbooks: DataFrame, run_date: date) -> DataFrame:
-    """Book those of the decoded ``workbooks`` that are acceptable, quarantine the others, and return the bookings."""
-    checks = materialize(returns.check_workbooks(workbooks, workspace.ledger().batches))
-    return _book_accepted(workspace, workbooks, checks, run_date, REFUSED_WORKBOOKS)
+def book_workbooks(workspace: Workspace, lists: DataFrame, run_date: date) -> DataFrame:
+    """Book the acceptable workbooks by their batch ``lists``, quarantine the others, and return the bookings."""
+    return _check_and_book(workspace, lists, run_date, REFUSED_WORKBOOKS)[1]
 
 
 def book(store: TableStore, change: Transaction, bookings: DataFrame) -> DataFrame:
@@ -187,10 +176,24 @@ def book(store: TableStore, change: Transaction, bookings: DataFrame) -> DataFra
     return booked
 
 
-def _book_accepted(
-    workspace: Workspace, workbooks: DataFrame, checks: DataFrame, run_date: date, quarantine: str
-) -> DataFrame:
-    bookings = returns.last_deliveries(returns.accepted_counts(workbooks, checks))
-    with workspace.tables.transaction() as change:
+def _decode_workbooks(files: DataFrame) -> DataFrame:
+    return materialize(read_workbooks(files.select("file_path", "file_bytes")))
+
+
+def _book_for_delivery(workspace: Workspace, files: DataFrame, run_date: date, quarantine: str) -> DataFrame:
+    """Book the acceptable ones of the workbook ``files``, and return their blocks."""
+    workbooks = _decode_workbooks(files)
+    checks, _ = _check_and_book(workspace, materialize(returns.batch_lists(workbooks)), run_date, quarantine)
+    return returns.only_accepted(workbooks, checks)
+
+
+def _check_and_book(
+    workspace: Workspace, lists: DataFrame, run_date: date, quarantine: str
+) -> tuple[DataFrame, DataFrame]:
+    """The checks of all workbooks and the bookings from the accepted ones, committed with the quarantine."""
+    store = workspace.tables
+    checks = materialize(returns.check_workbooks(lists, store.read("batches")))
+    bookings = returns.last_deliveries(returns.accepted_counts(lists, checks))
+    with store.transaction() as change:
         change.replace(quarantine, returns.refused_workbooks(checks))
-        return book(workspace.tables, change, bookings.withColumn("return_date", F.lit(run_date)))
+        return checks, book(store, change, bookings.withColumn("return_date", F.lit(run_date)))

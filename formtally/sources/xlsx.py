@@ -14,6 +14,7 @@ from formtally.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_COLUMNS = 16_384
+READ_BYTES = 1 << 14
 
 # How the format spells characters that XML cannot hold, such as _x000D_ for a carriage return.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
@@ -29,15 +30,15 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
         links = _links(archive, book_path)
         tabs = (
             links[next(value for name, value in tab.items() if name.endswith("}id"))]
-            for tab in _elements(archive, book_path, "sheet")
+            for tab in _children(archive, book_path, "{*}sheets")
         )
         sheet_path = next(path for kind, path in tabs if kind == "worksheet")
         shared = [
             _text(item) for kind, path in links.values() if kind == "sharedStrings"
-            for item in _elements(archive, path, "si")
+            for item in _children(archive, path)
         ]
         row_no = 0
-        for row in _elements(archive, sheet_path, "row"):
+        for row in _children(archive, sheet_path, "{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             if cells := _cells(row, shared):
                 yield row_no, cells
@@ -51,18 +52,23 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
             posixpath.basename(link.get("Type")),
             posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
         )
-        for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+        for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels"))
     }
 
 
-def _elements(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[Element]:
-    """Stream the elements with one local name, freeing each after use."""
-    ending = "}" + name
+def _children(archive: zipfile.ZipFile, path: str, container: str = ".") -> Iterator[Element]:
+    """Stream the children of a part's root, or of a ``container`` below it, without holding the whole part."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(path) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
+        while piece := stream.read(READ_BYTES):
+            parser.feed(piece)
+            for parent in document.findall(f"*/{container}"):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"*/{container}/*")
 
 
 def _cells(row: Element, shared: list[str]) -> list[str]:
@@ -98,7 +104,9 @@ def _column_number(reference: str) -> int:
 def _text(item: Element) -> str:
     """Plain text or the runs of formatted text; pronunciation hints are not part of it."""
     namespace = item.tag[:item.tag.index("}") + 1]
-    text = "".join(piece.findtext(namespace + "t") or "" for piece in (item, *item.findall(namespace + "r")))
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 

@@ -39,12 +39,12 @@ def stream_workbook_returns(
     workspace = Workspace(spark, data_dir, output_root)
     store = workspace.tables
 
-    def book(workbooks: DataFrame, change: Transaction) -> None:
+    def book(lists: DataFrame, change: Transaction) -> None:
         batches = store.read("batches")
-        checks = materialize(returns.check_workbooks(workbooks, batches))
+        checks = materialize(returns.check_workbooks(lists, batches))
         change.append(REFUSED_WORKBOOKS, returns.refused_workbooks(checks))
 
-        arrived = returns.only_accepted(returns.workbook_tallies(workbooks, "return_date"), checks).selectExpr(
+        arrived = returns.only_accepted(returns.workbook_tallies(lists, "return_date"), checks).selectExpr(
             "batch_id", "1L AS workbooks", "file_path", "data_rows AS final_item_count", "return_date"
         )
         earlier = store.read(WORKBOOK_COUNTS, WORKBOOK_SCHEMA).join(arrived.select("batch_id").distinct(), "batch_id")
@@ -58,7 +58,7 @@ def stream_workbook_returns(
     dated = files.select("file_path", utc_day("modified_at").alias("return_date"), "file_bytes")
     # A micro-batch comes from few input files, and decoding a workbook costs far more than moving it.
     decoded = read_workbooks(dated.repartition(task_count(spark), "file_path"))
-    run_stream(workspace, "workbook_returns", decoded, book, pace)
+    run_stream(workspace, "workbook_returns", returns.batch_lists(decoded), book, pace)
     return store.read(WORKBOOK_COUNTS, WORKBOOK_SCHEMA)
 
 
