@@ -75,6 +75,13 @@ SELECT batch_id, form, pages, records, (pages * form_records)::DOUBLE / form_pag
     WHEN form_pages * records > 2 * form_records * pages THEN 'excess' END AS verdict
 FROM covered WHERE verdict IS NOT NULL"""
 
+ALL_TURNAROUNDS = """
+SELECT date_trunc('month', submission_date)::DATE AS submission_month, rush IS DISTINCT FROM 0 AS rush,
+    list(return_date - submission_date) AS days
+FROM legacy_batches JOIN legacy_parts ON idpieces = parts_idparts
+WHERE return_date >= submission_date
+GROUP BY ALL"""
+
 _CLIENT_LINKS = """
     SELECT idclients AS id, 'client ' || idclients AS key FROM legacy_clients
     UNION ALL

@@ -117,3 +117,6 @@ FROM (SELECT unnest([currentzip, mailingzip, previouszip]) AS zip FROM keyed_rec
 WHERE zip <> '' AND zip NOT IN (SELECT zip FROM newest WHERE known)
 GROUP BY zip
 QUALIFY misses * 200 >= total_misses"""
+
+RECORDS_OF_BATCHES = f"""WITH {FORMS}
+SELECT batch_number, list(record_id) AS record_ids FROM forms WHERE batch_number IS NOT NULL GROUP BY batch_number"""

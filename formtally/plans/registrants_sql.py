@@ -93,3 +93,10 @@ walks AS (
 SELECT w.*, currentzip AS origin_zip
 FROM walks w JOIN forms ON forms.record_id = origin_id
 WHERE origin_id NOT IN (SELECT record_id FROM steps)"""
+
+EXACT_PEOPLE_BY_STATE = f"""WITH {PEOPLE}
+SELECT upper(currentstate) AS state, count(*) AS forms, count(DISTINCT person) AS people
+FROM people JOIN (SELECT record_id FROM keyed_records) USING (record_id)
+WHERE currentstate <> ''
+GROUP BY ROLLUP (upper(currentstate))
+HAVING count(*) > 0"""

@@ -5,7 +5,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -89,17 +89,17 @@ def _write_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """Write each run of rows with the same location as one file."""
     file_system, folder = open_folder(root)
     pieces = (piece for batch in batches for piece in zip(batch[0].to_pylist(), batch[1].to_pylist()))
-    written = 0
+    create_once, written = cache(file_system.create_dir), 0
     for location, run in groupby(pieces, key=itemgetter(0)):
-        draft = f"{folder}/{WAREHOUSE}/unfinished/{uuid.uuid4().hex}"
-        _write_whole(file_system, draft, f"{folder}/{location}", map(itemgetter(1), run))
+        draft, target = f"{folder}/{WAREHOUSE}/unfinished/{uuid.uuid4().hex}", f"{folder}/{location}"
+        for path in (draft, target):
+            create_once(posixpath.dirname(path))
+        _write_whole(file_system, draft, target, map(itemgetter(1), run))
         written += 1
     yield pa.record_batch({"files": [written]})
 
 
 def _write_whole(file_system: fs.FileSystem, draft: str, target: str, pieces: Iterable[bytes]) -> None:
-    for path in (draft, target):
-        file_system.create_dir(posixpath.dirname(path))
     try:
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             for piece in pieces:

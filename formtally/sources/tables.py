@@ -44,6 +44,11 @@ SCHEMAS = {
         processed_date date, return_date date""",
 }
 
+# Stored types that read into a declared type without any change of value.
+_NARROWER_TYPES = {
+    "bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint"), "timestamp": ("timestamp_ntz",),
+}
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column, or holds it with another type."""
@@ -56,7 +61,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a file that lands with a modification time a week behind the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # Written as a pattern, the path may match a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -68,7 +74,7 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     problems = [
         f"{column} should be {data_type} and is {found.get(column, 'missing')}"
         for column, data_type in declared.items()
-        if found.get(column) != data_type
+        if found.get(column) not in (data_type, *_NARROWER_TYPES.get(data_type, ()))
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")

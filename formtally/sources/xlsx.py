@@ -103,7 +103,7 @@ def _column_number(reference: str) -> int:
 
 def _text(item: Element) -> str:
     """Plain text or the runs of formatted text; pronunciation hints are not part of it."""
-    namespace = item.tag[:item.tag.index("}") + 1]
+    namespace = item.tag[:item.tag.find("}") + 1]
     text = item.findtext(namespace + "t", "")
     for run in item.findall(namespace + "r"):
         text += run.findtext(namespace + "t", "")

@@ -23,6 +23,7 @@ SCANS_SCHEMA = "file_path string, request_id bigint, project_id bigint, batch_id
 SCAN_COUNTERS = "live/scan_counters"
 COUNTERS_SCHEMA = "project_id bigint, first_id bigint, scans bigint"
 COLLIDING_SCANS = "quarantine/live_scans"
+UNREQUESTED_SCANS = "quarantine/live_unrequested_scans"
 
 UPLOAD_STATUS = "live/upload_status"
 STATUS_SCHEMA = """
@@ -69,6 +70,7 @@ def stream_scan_numbering(
 
     Each project has a stored counter, which is committed together with the scans that it has numbered. The ids
     are kept in a table of their own, so use either this job or the batch intake on one ledger, and not both.
+    Requests are read when the job starts; a scan without a valid digital one is listed apart and gets no id.
     """
     workspace = Workspace(spark, data_dir, output_root)
     store, ledger = workspace.tables, workspace.ledger()
@@ -77,6 +79,7 @@ def stream_scan_numbering(
     requests = materialize(lookup(digital, next_batch_ids(ledger), ["client_id"], "inner"))
 
     def number(files: DataFrame, change: Transaction) -> None:
+        change.append(UNREQUESTED_SCANS, lookup(files, requests, ["request_id"], "left_anti"))
         scans = lookup(files, requests, ["request_id"], "inner")
         counted = lookup(scans, store.read(SCAN_COUNTERS, COUNTERS_SCHEMA), ["project_id"]).selectExpr(
             *files.columns, "project_id",

@@ -12,10 +12,11 @@ from formtally.functions.values import utc_day
 from formtally.ledger import Ledger, read_ledger
 from formtally.operators.forecasts import forecast_final_counts, forecast_turnaround, score_bad_images
 from formtally.operators.quality import sample_batches
-from formtally.plans import forecasts, projects, quality, registrants
-from formtally.plans.common_sql import FORMS
+from formtally.plans import forecasts, forecasts_sql, projects, quality, registrants
 from formtally.plans.forecasts import BATCH_CUTOFF, RECORD_CUTOFF
-from formtally.plans.registrants_sql import PEOPLE
+from formtally.plans.projects_sql import ALL_TURNAROUNDS
+from formtally.plans.quality_sql import RECORDS_OF_BATCHES
+from formtally.plans.registrants_sql import EXACT_PEOPLE_BY_STATE
 from formtally.sources.tables import read_table
 from tests.support.scenes import stored
 from tests.support.tables import assert_same_rows, bag, input_rows, record, run_sql, write_tables
@@ -27,10 +28,7 @@ def large_dir() -> str:
 
 
 def test_people_are_estimated_within_five_percent(spark, data_dir):
-    exact = run_sql(data_dir, f"""WITH {PEOPLE}
-        SELECT upper(currentstate), count(*), count(DISTINCT person)
-        FROM people JOIN (SELECT record_id FROM keyed_records) USING (record_id)
-        WHERE currentstate <> '' GROUP BY ROLLUP (upper(currentstate)) HAVING count(*) > 0""")
+    exact = run_sql(data_dir, EXACT_PEOPLE_BY_STATE)
     estimates = {row.state: row for row in registrants.approx_registrants_by_state(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
     for state, forms, people in bag(exact):
@@ -39,10 +37,7 @@ def test_people_are_estimated_within_five_percent(spark, data_dir):
 
 
 def test_turnaround_percentiles_lie_near_their_rank(spark, data_dir):
-    exact = run_sql(data_dir, """
-        SELECT date_trunc('month', submission_date)::DATE, rush IS DISTINCT FROM 0, list(return_date - submission_date)
-        FROM legacy_batches JOIN legacy_parts ON idpieces = parts_idparts
-        WHERE return_date >= submission_date GROUP BY ALL""")
+    exact = run_sql(data_dir, ALL_TURNAROUNDS)
     estimates = {row[:2]: row for row in projects.approx_turnaround_percentiles(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
     for month, rush, days in bag(exact):
@@ -53,8 +48,7 @@ def test_turnaround_percentiles_lie_near_their_rank(spark, data_dir):
 
 
 def test_the_sample_takes_a_twentieth_of_each_batch(spark, data_dir):
-    members = dict(bag(run_sql(data_dir, f"""WITH {FORMS}
-        SELECT batch_number, list(record_id) FROM forms WHERE batch_number IS NOT NULL GROUP BY 1""")).keys())
+    members = dict(bag(run_sql(data_dir, RECORDS_OF_BATCHES)).keys())
     sample = quality.spot_check_sample(spark, data_dir).collect()
     assert_same_rows([(row.batch_number, row.sample_no, row.batch_records) for row in sample], [
         (batch, number + 1, len(ids)) for batch, ids in members.items() for number in range(ceil(len(ids) / 20))
@@ -71,15 +65,9 @@ def test_the_sample_is_even_and_repeatable(spark, as_if_large):
 
 
 @pytest.mark.parametrize("job, covered", [
-    (forecasts.predict_final_count, """
-        SELECT idbatches, final_item_count FROM legacy_batches
-        WHERE initial_item_count > 0 AND submission_date >= '2024-06-01'"""),
-    (forecasts.predict_turnaround, """
-        SELECT idbatches, CASE WHEN return_date >= submission_date THEN return_date - submission_date END
-        FROM legacy_batches WHERE submission_date >= '2024-06-01'"""),
-    (forecasts.predict_bad_image, """
-        SELECT DISTINCT record_id, coalesce(badimage IN ('Y', 'y'), false) FROM keyed_records
-        WHERE sent_at >= '2024-10-01'"""),
+    (forecasts.predict_final_count, forecasts_sql.ACTUAL_COUNTS),
+    (forecasts.predict_turnaround, forecasts_sql.ACTUAL_TURNAROUNDS),
+    (forecasts.predict_bad_image, forecasts_sql.ACTUAL_BAD_IMAGES),
 ], ids=["final_count", "turnaround", "bad_image"])
 def test_everything_from_the_cutoff_on_gets_a_usable_prediction(spark, data_dir, job, covered):
     predictions = job(spark, data_dir).collect()
@@ -95,9 +83,7 @@ def test_predicted_counts_beat_one_record_per_page(spark, sample_dir):
 
 
 def test_predicted_turnaround_beats_the_mean(spark, sample_dir):
-    [(mean,)] = bag(run_sql(sample_dir, """
-        SELECT avg(return_date - submission_date) FROM legacy_batches
-        WHERE submission_date < '2024-06-01' AND return_date >= submission_date"""))
+    [(mean,)] = bag(run_sql(sample_dir, forecasts_sql.EARLIER_MEAN_TURNAROUND))
     returned = forecasts.predict_turnaround(spark, sample_dir).dropna().collect()
     error = sum(abs(row.actual_days - row.predicted_days) for row in returned)
     assert error <= 0.8 * sum(abs(row.actual_days - mean) for row in returned)

@@ -76,9 +76,10 @@ def test_a_long_workbook_comes_whole_and_a_damaged_one_not_at_all(spark):
     files = spark.createDataFrame([
         ("long", workbook([["n"], *([n] for n in range(size))])),
         ("damaged", workbook_from_xml("<row><c><v>1</v></c></row>" * 2 + '<row><c t="s"><v>9</v></c></row>')),
+        ("unclosed", workbook_from_xml("<row><c><v>1</v></c></row>" * 2 + "<!--")),
     ], "file_path string, file_bytes binary")
     blocks = read_workbooks(files)
-    assert_same_rows(one_per_file(blocks), [("long", ["n"]), ("damaged", None)])
+    assert_same_rows(one_per_file(blocks), [("long", ["n"]), ("damaged", None), ("unclosed", None)])
     assert_same_rows(data_rows(blocks), [("long", ["n"], n + 2, [str(n)]) for n in range(size)])
 
 

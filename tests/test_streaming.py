@@ -1,5 +1,6 @@
 """The streams must end in the same state however their input is cut, and wherever they are stopped."""
 
+import os
 import random
 import time
 from collections import Counter, defaultdict
@@ -93,6 +94,8 @@ def test_scan_ids_survive_restarts_and_collisions_are_quarantined(spark, tmp_pat
     assert_numbered_without_gaps(data_dir, result)
     final = {row[0]: row[3] for row in bag(result)}
     assert early and all(final[row[0]] == row[3] for row in early)
+    unrequested = stored(spark, data_dir, tmp_path / "out", files.UNREQUESTED_SCANS)
+    assert len(final) + unrequested.count() == len(model.files_of(data_dir, "scan"))
     unusable = {None, *model.batches_by_id(data_dir)}
     assert_same_rows(
         stored(spark, data_dir, tmp_path / "out", files.COLLIDING_SCANS).select("file_path"),
@@ -108,6 +111,14 @@ def test_a_corrected_delivery_takes_charges_back(spark, tmp_path):
     assert_same_rows(records.stream_client_charges(spark, data_dir, root), [(7, 1, 1, 0.25)])
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", keyed_records=[record(1, batch_id="70000004")], **SMALL_LEDGER)
+    records.stream_returns_upsert(spark, data_dir, str(tmp_path / "out"))
+    add_rows(data_dir, "keyed_records", [record(2, batch_id="70000004")])
+    os.utime(tmp_path / "data/keyed_records.parquet/part-0001.parquet", (0, time.time() - 400 * 86_400))
+    assert records.stream_returns_upsert(spark, data_dir, str(tmp_path / "out")).first().final_item_count == 2
+
+
 def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", keyed_records=[record(1, batch_id="70000004")], **SMALL_LEDGER)
     root = str(tmp_path / "out")
