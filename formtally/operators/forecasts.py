@@ -3,7 +3,7 @@
 Labels from the scored period never reach a model. Each model is fitted from aggregates gathered in a single pass.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.batches import file_extension
-from formtally.functions.values import is_yes, or_empty, or_false, or_zero, utc_day
+from formtally.functions.values import is_yes, or_empty, or_false, or_zero
 from formtally.layouts import VENDOR_COLUMNS
 from formtally.ledger import Ledger
 from formtally.operators.joins import lookup
@@ -103,7 +103,7 @@ def score_bad_images(records: DataFrame, cutoff: date) -> DataFrame:
     bits = ", ".join(f"double(getbit(gaps, {bit}))" for bit in range(len(fields)))
     forms = records.select(
         "record_id",
-        (utc_day("sent_at") < cutoff).alias("is_past"),
+        (F.col("sent_at") < datetime.combine(cutoff, time(), UTC)).alias("is_past"),
         is_yes("badimage").alias("is_bad"),
         F.expr(gaps).alias("gaps"),
     ).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formtally.functions.forms import birth_key, compound_key
 from formtally.functions.values import folded, is_present
 from formtally.operators.joins import lookup
-from formtally.runtime import materialize
+from formtally.runtime import materialize, task_count
 
 MAX_EDITS = 2
 
@@ -88,7 +88,8 @@ def _third_signatures(names: DataFrame, moved: bool) -> DataFrame:
 
 def _deletion_signatures(names: DataFrame) -> DataFrame:
     """A name less the characters at two places, where place 0 stands for no deletion."""
-    places = names.selectExpr("group", "name", "explode(sequence(0, length(name))) AS second").selectExpr(
+    spread = names.repartition(task_count(names.sparkSession), "group", "name")
+    places = spread.selectExpr("group", "name", "explode(sequence(0, length(name))) AS second").selectExpr(
         "*", "explode(sequence(0, greatest(second - 1, 0))) AS first"
     )
     text = "left(name, first - 1) || substr(name, first + 1, second - first - 1) || substr(name, second + 1)"
