@@ -10,7 +10,8 @@ import pytest
 
 from formtally.sources.store import TableStore
 from formtally.streaming import files, files_sql, records, records_sql
-from formtally.streaming.runner import Pace
+from formtally.streaming.runner import Pace, run_stream
+from formtally.workspace import Workspace
 from tests.support import model
 from tests.support.hostile import hostile_tables
 from tests.support.scenes import SMALL_LEDGER, stopped_at, stored
@@ -111,6 +112,18 @@ def test_a_corrected_delivery_takes_charges_back(spark, tmp_path):
     assert_same_rows(records.stream_client_charges(spark, data_dir, root), [(7, 1, 1, 0.25)])
 
 
+def test_micro_batches_run_with_adaptive_execution_and_leave_no_scratch(spark, tmp_path):
+    workspace, seen = Workspace(spark, write_tables(tmp_path, keyed_records=[record(1)])), []
+
+    def inspect(rows, change) -> None:
+        seen.append((rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), rows.inputFiles()))
+
+    run_stream(workspace, "probe", ONE_FILE.read(workspace, "keyed_records"), inspect, ONE_FILE)
+    [(adaptive, scratch_files)] = seen
+    assert adaptive == "true"
+    assert scratch_files and not any(os.path.exists(file.removeprefix("file:")) for file in scratch_files)
+
+
 def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", keyed_records=[record(1, batch_id="70000004")], **SMALL_LEDGER)
     records.stream_returns_upsert(spark, data_dir, str(tmp_path / "out"))
