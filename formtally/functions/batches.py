@@ -11,7 +11,9 @@ ID_BLOCK = 10_000_000
 
 def batch_number(keyed: Column | str) -> Column:
     """The batch id in a keyed cell: 1 to 18 digits, ignoring outer spaces and a spreadsheet's '.0' tail; else null."""
-    return F.regexp_extract(keyed, r"\A *([0-9]{1,18})(?:\.[0-9]+)? *\z", 1).try_cast("bigint")
+    # Only well-formed cells reach the cast, since each failed one costs Spark an exception.
+    is_number = as_column(keyed).rlike(r"\A *[0-9]{1,18}(?:\.[0-9]+)? *\z")
+    return F.when(is_number, F.substring_index(keyed, ".", 1)).cast("bigint")
 
 
 def first_id_of_client(client_id: Column | str) -> Column:

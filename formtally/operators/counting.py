@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from formtally.functions.values import or_zero
 from formtally.operators.joins import lookup
 
-ID_SET_SCHEMA = "word bigint, bits bigint"
-
 
 def _word(id_column: str) -> Column:
     return F.shiftright(id_column, 6).alias("word")

@@ -18,15 +18,17 @@ ship_with_tasks(__name__)
 LINKS_IN_MEMORY = 2_000_000
 
 
-def group_by_shared_keys(members: DataFrame, keys: DataFrame) -> DataFrame:
+def group_by_shared_keys(members: DataFrame, keys: DataFrame, ignored: DataFrame | None = None) -> DataFrame:
     """Group ``members`` (distinct ``id``) that any chain of shared ``keys`` (``id``, ``key``) connects.
 
     Adds ``group_id``, the group's lowest id, and ``group_size``. Each holder of a key is linked to the key's lowest
-    holder only, so a key with n holders costs n links and not n squared.
+    holder only, so a key with n holders costs n links and not n squared. An ``ignored`` key links nothing.
     """
     keys = materialize(keys.where(F.col("key").isNotNull()))
     shared = keys.groupBy("key").agg(F.min("id").alias("parent"), F.max("id").alias("last")).where("parent < last")
-    roots = connected_components(lookup(keys, shared.drop("last"), ["key"], "inner").where("parent < id"))
+    if ignored is not None:
+        shared = shared.join(ignored, "key", "left_anti")
+    roots = connected_components(lookup(keys, materialize(shared.drop("last")), ["key"], "inner").where("parent < id"))
     sizes = roots.groupBy("parent").agg((F.count("*") + 1).alias("size"))
     grouped = lookup(roots, sizes, ["parent"], "inner").unionByName(sizes.withColumn("id", F.col("parent")))
     return members.join(grouped, "id", "left").select(

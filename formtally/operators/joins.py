@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.runtime import fits_broadcast, task_count
@@ -22,13 +22,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
     return _salted_join(rows, table, on, how)
 
 
+def one_copy(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row for each id, where rows with the same id are copies.
+
+    Spark applies the rank limit before the shuffle too, so a task sends one copy of a row however many it reads. Unlike
+    ``distinct`` and ``dropDuplicates``, this looks only at the id, which makes it much cheaper for wide rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
+    return rows.withColumn("_copy", rank).where("_copy = 1").drop("_copy")
+
+
 def whole_rows(wide: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
     """One copy of each ``wide`` row whose id is ``chosen``, with the columns that ``chosen`` adds.
 
     This lets a job do its work on a few columns and fetch the rest last. Dropping copies and joining share one shuffle
     and one sort, so the wide rows move only once.
     """
-    return wide.dropDuplicates([id_column]).join(chosen.hint("merge"), id_column)
+    return one_copy(wide, id_column).join(chosen.hint("merge"), id_column)
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:

@@ -61,7 +61,7 @@ def match_fields(records: DataFrame) -> DataFrame:
     }
     values = {f"{field}_{n}": value for field in options for n, value in enumerate(options[field])}
     values["licence"] = folded("license")
-    filled_cells = F.size(F.filter(F.array(*VENDOR_COLUMNS), lambda cell: cell != ""))
+    filled_cells = F.expr(" + ".join(f"if({column} != '', 1, 0)" for column in VENDOR_COLUMNS))
     hashed = records.select(
         F.col("record_id").alias("id"),
         F.struct(~is_yes("badimage"), filled_cells, "record_id").cast(_MERIT).alias("merit"),
@@ -72,14 +72,16 @@ def match_fields(records: DataFrame) -> DataFrame:
 
 def rule_keys(fields: DataFrame, rules: Iterable[int]) -> DataFrame:
     """One row for each form, ``rule`` (a position in RULES) and ``key``: a combination of values that the form has."""
-    keys = []
+    keys, rule_of_key = [], []
     for rule in rules:
         options = [[column for column in fields.columns if column.startswith(f"{field}_")] for field in RULES[rule]]
         for columns in product(*options):
             complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-            keys.append(f"if({complete}, ({rule}, xxhash64({rule}, {', '.join(columns)})), NULL)")
-    listed = F.expr(f"array({', '.join(keys)})").cast("array<struct<rule: int, key: bigint>>")
-    return fields.select("id", "licence", F.inline(F.array_compact(listed)))
+            keys.append(f"if({complete}, xxhash64({rule}, {', '.join(columns)}), NULL)")
+            rule_of_key.append(rule)
+    listed = F.expr(f"array({', '.join(keys)})").cast("array<bigint>")
+    exploded = fields.select("id", "licence", F.posexplode(listed).alias("at", "key")).where("key IS NOT NULL")
+    return exploded.select("id", "licence", F.lit(rule_of_key).cast("array<int>")[F.col("at")].alias("rule"), "key")
 
 
 def key_evidence(fields: DataFrame) -> DataFrame:
@@ -107,9 +109,9 @@ def score_rules(evidence: DataFrame, min_precision: float = MIN_PRECISION) -> Da
 
 def link_forms(fields: DataFrame, accepted_rules: Iterable[int], evidence: DataFrame) -> DataFrame:
     """Group forms by licence and by the keys of the accepted rules, less the keys seen with differing licences."""
-    trusted = lookup(rule_keys(fields, accepted_rules), evidence.where("NOT agree").select("key"), ["key"], "left_anti")
-    keys = trusted.select("id", "key").union(fields.select("id", "licence"))
-    return group_by_shared_keys(fields.select("id", "merit"), keys).toDF("record_id", "merit", "registrant_id", "forms")
+    keys = rule_keys(fields, accepted_rules).select("id", "key").union(fields.select("id", "licence"))
+    groups = group_by_shared_keys(fields.select("id", "merit"), keys, ignored=evidence.where("NOT agree"))
+    return groups.toDF("record_id", "merit", "registrant_id", "forms")
 
 
 def with_best_record(links: DataFrame) -> DataFrame:

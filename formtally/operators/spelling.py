@@ -1,96 +1,138 @@
 """Every pair of names within two edits of each other, found without comparing all names of a group.
 
-Names that close must share a *signature*, so only names with an equal signature are compared. There are two kinds.
+Cut a name into three pieces anywhere, and two edits leave one piece intact and almost in its place (the partition
+filter of Li et al., Pass-Join, 2011). Names therefore meet in *buckets*, one for each piece that they may share, and
+only names of one bucket are compared.
 
-* Thirds. Two edits leave at least one third of a name intact, and move it by at most two places. A name has a dozen
-  such signatures however long it is, but names that merely start or end alike share one.
-* Deletions. Both names become equal once at most two characters are deleted from each. These signatures are many
-  but nearly as selective as the name itself. They take over in crowded groups, where thirds would pair too freely.
+A bucket can be crowded, as when thousands of names start alike. Two near names are still near once the piece that they
+share is taken out, so the *rest* of each name in such a bucket is cut again, until every bucket is small. No pair is
+lost on the way, and a name of any length is compared with a bounded number of others in each of its buckets.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.forms import birth_key, compound_key
 from formtally.functions.values import folded, is_present
 from formtally.operators.joins import lookup
-from formtally.runtime import materialize, task_count
+from formtally.runtime import materialize
 
 MAX_EDITS = 2
+PIECES = MAX_EDITS + 1
 
-# A group with more different names than this is crowded.
-CROWDED_NAMES = 64
+# A bucket with more different names than this is crowded.
+CROWDED_NAMES = 32
 
-# Deletions grow with the square of the length, so longer names keep to thirds, which are selective at that length.
-MAX_DELETION_LENGTH = 48
+# Where a name that is `surplus` characters longer may hold another's intact `piece`, as a `shift` to the right: the
+# first piece at the start, the last at the end, and the middle one with at most one edit on either side.
+_PLACEMENTS = tuple(
+    (surplus, piece, shift)
+    for surplus in range(MAX_EDITS + 1)
+    for piece, shifts in enumerate(([0], range(surplus - 1, 2), [surplus]))
+    for shift in shifts
+)
 
 
 def miskeyed_pairs(records: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFrame:
     """Pairs of records with the same ZIP and birth date whose names are one or two edits apart."""
-    forms = materialize(
+    named = materialize(
         records.select(
             "record_id",
             compound_key(birth_key(), F.when(is_present("currentzip"), F.col("currentzip"))).alias("group"),
             F.concat(folded("firstname"), F.lit(" "), folded("lastname")).alias("name"),
-        ).distinct().dropna()
-    )
+        )
+    ).dropna()
+    mixed = named.groupBy("group").agg((F.min("name") < F.max("name")).alias("mixed")).where("mixed")
+    forms = materialize(lookup(named, materialize(mixed), ["group"], "left_semi").distinct())
     pairs = near_names(forms.select("group", "name").distinct(), crowded_names)
     return (
         pairs.join(forms, ["group", "name"])
-        .join(forms.toDF("other_id", "group", "other"), ["group", "other"])
+        .join(forms.selectExpr("record_id AS other_id", "group", "name AS other"), ["group", "other"])
         .selectExpr("least(record_id, other_id) AS record_a", "greatest(record_id, other_id) AS record_b", "edits")
     )
 
 
 def near_names(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFrame:
     """Each ``name`` and ``other`` name of one ``group`` that are within two ``edits``, once. Rows must be distinct."""
-    sizes = names.groupBy("group").agg(F.count("*").alias("names")).where("names > 1")
-    names = materialize(lookup(names, sizes, ["group"], "inner"))
-    crowded, length = F.col("names") > crowded_names, F.length("name")
-
-    deletions = _deletion_signatures(names.where(crowded & (length <= MAX_DELETION_LENGTH)))
-    # The two kinds overlap by two characters, so that both names of a pair always have one kind in common.
-    by_thirds = names.where(~crowded | (length > MAX_DELETION_LENGTH - MAX_EDITS))
-    thirds, moved_thirds = (_third_signatures(by_thirds, moved) for moved in (False, True))
-    return _verified_pairs(deletions, deletions).union(_verified_pairs(thirds, moved_thirds)).distinct()
-
-
-def _verified_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    """Compare the names that share a signature. It leads the join key, since a crowded group tells no rows apart."""
-    edits = F.levenshtein("name", "other", MAX_EDITS).cast("bigint")
-    in_order = F.expr("length(name) < length(other) OR length(name) = length(other) AND name < other")
-    # Spark's size estimate does not see that a name has hundreds of signatures, so it must not choose to broadcast.
-    return (
-        shorter.join(longer.withColumnRenamed("name", "other").hint("merge"), ["signature", "group"])
-        .where((F.col("name") != F.col("other")) & in_order & (edits > 0))
-        .select("group", "name", "other", edits.alias("edits"))
+    return reduce(DataFrame.union, map(_verified_pairs, small_buckets(names, crowded_names))).distinct()
+
+
+def small_buckets(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> list[DataFrame]:
+    """The buckets in which names are to be compared, in one table for each time that they were cut.
+
+    A name ``is_own`` in the buckets of its own pieces. In the others it is a guest, looking for a name no longer than
+    itself.
+    """
+    waiting = names.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS)))).selectExpr(
+        "*", "xxhash64(group, length(name) - surplus) AS bucket", "surplus = 0 AS is_own", "name AS rest",
+        "0 AS lead", "0 AS trail",
+    )
+    finished = []
+    while True:
+        entries = _cut(waiting)
+        crowded = _crowded_buckets(entries.where("is_own"), crowded_names)
+        if crowded.isEmpty():
+            return [*finished, entries]
+        finished.append(lookup(entries, crowded, ["bucket"], "left_anti"))
+        waiting = materialize(lookup(entries, crowded, ["bucket"], "inner"))
+
+
+def _cut(entries: DataFrame) -> DataFrame:
+    """Move each entry on to one bucket for each placement of a piece, and take that piece out of its rest.
+
+    The cuts fall evenly between the ``lead`` and ``trail`` characters that tell the bucket's names no further apart.
+    """
+    placed = entries.selectExpr("*", f"inline(array{_PLACEMENTS}) AS (for_surplus, piece, shift)")
+    size, piece, shift = F.length("rest") - F.col("surplus"), F.col("piece"), F.col("shift")
+
+    def cut_before(number: Column) -> Column:
+        between = F.col("lead") + F.floor((size - F.col("lead") - F.col("trail")) * number / PIECES)
+        return F.when(number == 0, 0).when(number == PIECES, size).otherwise(between).cast("int") + shift
+
+    located = placed.where((F.col("surplus") == F.col("for_surplus")) & (size >= 0)).withColumns({
+        "start": cut_before(piece), "stop": cut_before(piece + 1),
+    })
+    return located.selectExpr(
+        "group", "name", "surplus",
+        "xxhash64(bucket, piece, substr(rest, start + 1, stop - start)) AS bucket",
+        "is_own AND shift = 0 AS is_own",
+        "left(rest, start) || substr(rest, stop + 1) AS rest",
     )
 
 
-def _third_signatures(names: DataFrame, moved: bool) -> DataFrame:
-    """A name's own thirds or, if ``moved``, whatever could be a third of a name up to two characters shorter.
+def _crowded_buckets(own: DataFrame, crowded_names: int) -> DataFrame:
+    """The buckets to cut again, with the number of characters that all their rests ``lead`` and ``trail`` with.
 
-    Of the intact thirds, one is always the first in its place, the last at the end, or the middle moved by at most one.
+    Names that differ only in two adjacent characters cannot be cut apart, and need not be: any two of them are a pair.
     """
-    guesses = [
-        (shorter_by, third, shift)
-        for shorter_by in range(MAX_EDITS + 1)
-        for third, shifts in enumerate(([0], range(shorter_by - 1, 2), [shorter_by]))
-        for shift in shifts
-        if moved or shorter_by == shift == 0
-    ]
-    placed = names.selectExpr("group", "name", f"inline(array{tuple(guesses)}) AS (shorter_by, third, shift)")
-    size = F.length("name") - F.col("shorter_by")
-    start, end = (F.floor(size * (F.col("third") + step) / 3).cast("int") for step in (0, 1))
-    text = F.substr("name", start + F.col("shift") + 1, end - start)
-    return placed.select("group", "name", F.xxhash64(size, "third", text).alias("signature"))
-
-
-def _deletion_signatures(names: DataFrame) -> DataFrame:
-    """A name less the characters at two places, where place 0 stands for no deletion."""
-    spread = names.repartition(task_count(names.sparkSession), "group", "name")
-    places = spread.selectExpr("group", "name", "explode(sequence(0, length(name))) AS second").selectExpr(
-        "*", "explode(sequence(0, greatest(second - 1, 0))) AS first"
+    full = materialize(own.groupBy("bucket").count().where(F.col("count") > crowded_names))
+    if full.isEmpty():
+        return full
+    spans = lookup(own, full, ["bucket"], "left_semi").groupBy("bucket").agg(
+        _common_start(F.col("rest")).alias("lead"),
+        _common_start(F.reverse("rest")).alias("trail"),
+        F.min(F.length("rest")).alias("size"),
+    )
+    return materialize(spans.where(F.col("size") - F.col("lead") - F.col("trail") >= PIECES).drop("size"))
+
+
+def _common_start(text: Column) -> Column:
+    """How many characters all texts of a group start with, which is as many as its lowest and its highest do."""
+    differs = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one != other)
+    return (F.array_position(differs, True) - 1).cast("int")
+
+
+def _verified_pairs(entries: DataFrame) -> DataFrame:
+    """Compare each bucket's own names with all its names: first by their short rests, and only then in full."""
+    others = entries.selectExpr("bucket", "surplus", "group AS other_group", "name AS other", "rest AS other_rest")
+    in_order = (F.col("surplus") > 0) | (F.col("name") < F.col("other"))
+    is_close = in_order & (F.levenshtein("rest", "other_rest", MAX_EDITS) >= 0)
+    edits = F.when(is_close & (F.col("group") == F.col("other_group")), F.levenshtein("name", "other", MAX_EDITS))
+    # Spark's size estimate does not see that a name has many entries, so it must not choose to broadcast.
+    return (
+        others.join(entries.where("is_own").select("bucket", "group", "name", "rest").hint("merge"), "bucket")
+        .where(edits > 0)
+        .select("group", "name", "other", edits.cast("bigint").alias("edits"))
     )
-    text = "left(name, first - 1) || substr(name, first + 1, second - first - 1) || substr(name, second + 1)"
-    return places.selectExpr("group", "name", f"xxhash64({text}) AS signature")

@@ -40,8 +40,8 @@ def stream_workbook_returns(
     workspace = Workspace(spark, data_dir, output_root)
     store = workspace.tables
 
-    def book(lists: DataFrame, change: Transaction) -> None:
-        batches = store.read("batches")
+    def book(micro_batch: DataFrame, change: Transaction) -> None:
+        lists, batches = materialize(micro_batch), store.read("batches")
         checks = materialize(returns.check_workbooks(lists, batches))
         change.append(REFUSED_WORKBOOKS, returns.refused_workbooks(checks))
 
@@ -78,7 +78,8 @@ def stream_scan_numbering(
     digital = materialize(intake.sent_by(accepted, intake.DIGITAL).select("request_id", "client_id"))
     requests = materialize(lookup(digital, next_batch_ids(ledger), ["client_id"], "inner"))
 
-    def number(files: DataFrame, change: Transaction) -> None:
+    def number(micro_batch: DataFrame, change: Transaction) -> None:
+        files = materialize(micro_batch)
         change.append(UNREQUESTED_SCANS, lookup(files, requests, ["request_id"], "left_anti"))
         scans = lookup(files, requests, ["request_id"], "inner")
         counted = lookup(scans, store.read(SCAN_COUNTERS, COUNTERS_SCHEMA), ["project_id"]).selectExpr(
@@ -122,7 +123,8 @@ def stream_upload_matching(
         )
     )
 
-    def match(events: DataFrame, change: Transaction) -> None:
+    def match(micro_batch: DataFrame, change: Transaction) -> None:
+        events = materialize(micro_batch)
         stored = store.read(UPLOAD_STATUS, STATUS_SCHEMA).join(events.select("request_id").distinct(), "request_id")
         touched = materialize(stored.unionByName(events, allowMissingColumns=True).groupBy("request_id").agg(
             *(or_zero(F.sum(name)).alias(name) for name in ("files", "size_bytes", "late_files")),

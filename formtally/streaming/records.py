@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formtally.functions.batches import batch_number
 from formtally.functions.values import is_yes, money, or_empty, or_zero, utc_day
 from formtally.operators import billing, counting, quality, returns
+from formtally.operators.joins import lookup, one_copy, whole_rows
 from formtally.plans.geography import read_geography
 from formtally.runtime import materialize
 from formtally.sources.store import Transaction
@@ -32,17 +33,22 @@ CHARGES_SCHEMA = "client_id bigint, batches bigint, records bigint, total decima
 def stream_record_landing(
     spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land keyed records once each with their batch name, and divert those without a known batch."""
+    """Land keyed records once each with their batch name, and divert those without a known batch.
+
+    Where a record goes is decided from two of its columns, so whole records are shuffled and written only once.
+    """
     workspace = Workspace(spark, data_dir, output_root)
     store = workspace.tables
 
     def land(records: DataFrame, change: Transaction) -> None:
         dated, batches = records.withColumn("sent_date", utc_day("sent_at")), store.read("batches")
-        change.append(LANDED_RECORDS, returns.named_once(dated, batches))
-        unnamed = {"batch_number": batch_number("batch_id"), "batch_name": F.lit(None).cast("string")}
-        change.append(DIVERTED_RECORDS, returns.records_without_batch(dated, batches).distinct().withColumns(unnamed))
+        keys = _not_seen_before(workspace, "record_landing", records.select("record_id", "batch_id"), change)
+        verdicts = materialize(returns.with_batch_name(keys, batches).drop("batch_id").distinct())
+        change.append(LANDED_RECORDS, whole_rows(dated, verdicts.where("status = 'named'").drop("status"), "record_id"))
+        unnamed = materialize(verdicts.where("status != 'named'").withColumnRenamed("status", "reason"))
+        change.append(DIVERTED_RECORDS, one_copy(lookup(dated, unnamed, ["record_id"], "inner"), "record_id"))
 
-    _run_on_new_records(workspace, "record_landing", pace.read(workspace, "keyed_records"), land, pace)
+    run_stream(workspace, "record_landing", pace.read(workspace, "keyed_records"), land, pace)
     landed, diverted = (
         store.read(table, LANDING_SCHEMA).select(
             "record_id", "source_file", "sent_date", "batch_number", "batch_name", F.lit(label).alias("destination")
@@ -132,17 +138,25 @@ def stream_client_charges(
 
 def _run_on_new_records(workspace: Workspace, name: str, stream: DataFrame, apply: ApplyBatch, pace: Pace) -> None:
     """Run a stream without the records of earlier micro-batches. Copies within one batch are left to ``apply``."""
-    seen_ids = f"live/seen_ids/{name}"
 
     def apply_to_new(records: DataFrame, change: Transaction) -> None:
-        arrived = counting.id_set(records, "record_id")
-        seen = materialize(workspace.tables.read(seen_ids, counting.ID_SET_SCHEMA).join(arrived.select("word"), "word"))
-        change.upsert(seen_ids, counting.united(seen, arrived), ["word"])
-        apply(counting.outside_of(records, "record_id", seen), change)
+        apply(_not_seen_before(workspace, name, records, change), change)
 
     run_stream(workspace, name, stream, apply_to_new, pace)
 
 
+def _not_seen_before(workspace: Workspace, name: str, micro_batch: DataFrame, change: Transaction) -> DataFrame:
+    """The records that no earlier micro-batch of the stream ``name`` has brought. ``change`` remembers their ids."""
+    seen_ids, records = f"live/seen_ids/{name}", materialize(micro_batch)
+    arrived = counting.id_set(records, "record_id")
+    if seen_ids not in workspace.tables:
+        change.replace(seen_ids, arrived)
+        return records
+    seen = materialize(workspace.tables.read(seen_ids).join(arrived.select("word"), "word"))
+    change.upsert(seen_ids, counting.united(seen, arrived), ["word"])
+    return counting.outside_of(records, "record_id", seen)
+
+
 def _batch_records(workspace: Workspace, pace: Pace) -> DataFrame:
     """The stream of records that name a batch."""
     records = pace.read(workspace, "keyed_records").select(

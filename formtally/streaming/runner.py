@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from formtally.runtime import materialize, scratch_scope
+from formtally.runtime import scratch_scope
 from formtally.sources.store import Transaction
 from formtally.sources.tables import stream_table
 from formtally.workspace import Workspace
@@ -37,8 +37,9 @@ CATCH_UP = Pace()
 
 
 def run_stream(workspace: Workspace, name: str, stream: DataFrame, apply_batch: ApplyBatch, pace: Pace) -> None:
-    """Compute each micro-batch once and hand it to ``apply_batch``, with a transaction on the workspace's tables.
+    """Hand each micro-batch to ``apply_batch``, with a transaction on the workspace's tables.
 
+    Every action on a micro-batch computes all its columns anew, so ``apply_batch`` materializes what it uses often.
     The batch's number is committed with the tables. If the job stops between that commit and Spark's own, Spark
     replays the batch and it is recognised and skipped.
     """
@@ -46,7 +47,7 @@ def run_stream(workspace: Workspace, name: str, stream: DataFrame, apply_batch:
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         if batch_no > workspace.tables.marks.get(name, -1):
             with scratch_scope(), workspace.tables.transaction(marks={name: batch_no}) as change:
-                apply_batch(materialize(batch), change)
+                apply_batch(batch, change)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from formtally.operators.counting import count_once
 from formtally.operators.graphs import connected_components, trace_to_origins
-from formtally.operators.joins import lookup
+from formtally.operators.joins import lookup, one_copy
 from formtally.operators.ordered import accumulate, highest, lowest, number_rows, total
-from formtally.operators.spelling import MAX_DELETION_LENGTH, near_names
+from formtally.operators.spelling import CROWDED_NAMES, near_names, small_buckets
 from tests.support.scenes import settings
 from tests.support.tables import assert_same_rows
 
@@ -48,6 +48,11 @@ def test_lookup_spreads_identical_rows_too(skewed):
     assert largest_task_share(lookup(skewed.select("key"), skewed.groupBy("key").count(), ["key"], "inner")) < 0.25
 
 
+def test_one_copy_is_distinct(skewed):
+    copies = skewed.selectExpr("key", "nullif(string(key % 7), '3') AS text")
+    assert_same_rows(one_copy(copies, "key"), copies.distinct())
+
+
 def test_counting_once_is_a_distinct_count(spark, skewed):
     extremes = spark.createDataFrame([(-2**63, 1, 1), (2**63 - 1, 1, 9), (-1, None, None)], skewed.schema.toNullable())
     rows = skewed.union(skewed.withColumn("id", F.col("id") % 200 - 100)).union(extremes).union(extremes)
@@ -127,11 +132,11 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("crowded_names", [2, 1_000], ids=["by_deletions", "by_thirds"])
+@pytest.mark.parametrize("crowded_names", [2, 1_000], ids=["cut_again_and_again", "cut_once"])
 def test_no_pair_of_near_names_is_missed(spark, crowded_names):
     dice, names = random.Random(5), defaultdict(set)
     names["all short"] = {"".join(letters) for length in range(1, 7) for letters in product("a😀", repeat=length)}
-    for length in (8, 9, 10, *range(MAX_DELETION_LENGTH - 2, MAX_DELETION_LENGTH + 2)):
+    for length in (8, 9, 10, 46, 47, 48, 49):
         base = dice.choices("abcé ", k=length)
         for _ in range(30):
             letters = list(base)
@@ -145,3 +150,17 @@ def test_no_pair_of_near_names_is_missed(spark, crowded_names):
         for one, other in combinations(sorted(names[group], key=lambda name: (len(name), name)), 2)
         if (edits := edit_distance(one, other)) <= 2
     ])
+
+
+def test_long_names_that_are_alike_at_both_ends_meet_only_in_small_buckets(spark):
+    dice, start, end = random.Random(8), "é" * 700, "xy" * 200
+    drawn = {"".join(dice.choices("abc😀", k=dice.randrange(6, 9))) for _ in range(400)}
+    cores = sorted(drawn, key=lambda core: (len(core), core))
+    names = spark.createDataFrame([("g", start + core + end) for core in cores], ["group", "name"])
+    for entries in small_buckets(names):
+        assert entries.where("is_own").groupBy("bucket").count().where(F.col("count") > CROWDED_NAMES).isEmpty()
+    assert_same_rows(near_names(names), [
+        ("g", start + one + end, start + other + end, edits)
+        for one, other in combinations(cores, 2)
+        if (edits := edit_distance(one, other)) <= 2
+    ])

@@ -8,6 +8,7 @@ import pytest
 
 from formtally.ledger import read_ledger
 from formtally.operators import billing as billing_operators
+from formtally.operators.joins import one_copy
 from formtally.operators.spelling import near_names
 from formtally.plans import billing, intake, migration, projects, quality
 from tests.support.scenes import settings
@@ -47,6 +48,11 @@ def test_billing_forces_no_broadcast_and_reads_two_columns_of_the_batches(spark,
     assert "ReadSchema: struct<parts_idparts:bigint,final_item_count:bigint>" in plan
 
 
+def test_copies_are_dropped_before_they_are_shuffled(spark):
+    plan = plan_of(one_copy(spark.range(100).selectExpr("id % 3 AS record_id"), "record_id"), "simple")
+    assert re.search("WindowGroupLimit .* Partial", plan.split("Exchange")[1])
+
+
 def test_name_signatures_are_never_broadcast(spark):
     names = spark.range(10).selectExpr("'g' AS group", "string(id) AS name")
     assert "Broadcast" not in plan_of(near_names(names))
