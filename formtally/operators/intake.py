@@ -16,7 +16,7 @@ from formtally.functions.values import first_that_holds, is_present, is_yes, or_
 from formtally.ledger import Ledger
 from formtally.ledger_schema import ledger_field
 from formtally.operators.joins import lookup
-from formtally.operators.ordered import accumulate, number_rows, total
+from formtally.operators.ordered import accumulate, highest_id, number_rows, total
 from formtally.operators.projects import current_projects, with_taken
 from formtally.sources.outbox import confined_path
 from formtally.sources.pdf import with_page_counts
@@ -59,7 +59,7 @@ def open_orders(requests: DataFrame, orders: DataFrame, run_date: date) -> DataF
     Every order is marked digital, even one for paper batches.
     """
     wanted = requests.where(F.col("order_id") == NEW_ORDER).select("request_id", "project_id")
-    return number_rows(wanted, ["request_id"], after=_highest_id(orders, "idorders")).select(
+    return number_rows(wanted, ["request_id"], after=highest_id(orders, "idorders")).select(
         "request_id", "id", "project_id", F.lit(run_date).alias("order_date"), F.lit(True).alias("digital")
     )
 
@@ -76,16 +76,12 @@ def open_parts(requests: DataFrame, opened_orders: DataFrame, parts: DataFrame)
         F.upper("state").alias("state"),
         *(is_yes(flag).alias(flag) for flag in SERVICE_FLAGS),
     )
-    return number_rows(wanted, ["request_id"], after=_highest_id(parts, "idpieces")).selectExpr(
+    return number_rows(wanted, ["request_id"], after=highest_id(parts, "idpieces")).selectExpr(
         "request_id", "id", *wanted.columns[1:],
         "0L AS item_count", "0L AS batch_count", "false AS destroy_files", "false AS return_files",
     )
 
 
-def _highest_id(table: DataFrame, column: str) -> int:
-    return table.agg(F.max(column)).first()[0] or 0
-
-
 def as_ledger_orders(opened_orders: DataFrame) -> DataFrame:
     """Opened orders as rows of the working ledger, neither billed nor paid."""
     return opened_orders.selectExpr(

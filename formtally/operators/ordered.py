@@ -38,6 +38,11 @@ def lowest(value: Column | str) -> Fold:
     return Fold(as_column(value), F.min, F.least)
 
 
+def highest_id(table: DataFrame, column: str) -> int:
+    """The id after which new rows of a table are numbered; 0 if the table is empty."""
+    return table.agg(F.max(column)).first()[0] or 0
+
+
 def number_rows(rows: DataFrame, order: list[str], after: int = 0) -> DataFrame:
     """Put an ``id`` in front that counts up from ``after`` + 1, in the given order with nulls first."""
     sliced = materialize(

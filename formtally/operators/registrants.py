@@ -14,8 +14,8 @@ from formtally.layouts import ADDRESS_COLUMNS
 from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators.audit import column_violations
 from formtally.operators.graphs import group_by_shared_keys, trace_to_origins
-from formtally.operators.joins import lookup
-from formtally.operators.ordered import accumulate, highest, lowest, number_rows, total
+from formtally.operators.joins import lookup, one_copy
+from formtally.operators.ordered import accumulate, highest, highest_id, lowest, number_rows, total
 from formtally.operators.returns import with_batch_fault
 from formtally.runtime import materialize
 
@@ -41,7 +41,8 @@ def registrant_rows(records: DataFrame, batches: DataFrame) -> tuple[DataFrame,
     })
     reason = F.coalesce(F.concat(F.lit("batch_id:"), "reason"), column_violations(table))
     checked = rows.select(*table.columns, reason.alias("reason"))
-    return checked.where("reason IS NULL").drop("reason").distinct(), checked.where("reason IS NOT NULL").distinct()
+    fitting, refused = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
+    return one_copy(fitting, "id"), one_copy(refused, "id")
 
 
 def form_addresses(records: DataFrame) -> DataFrame:
@@ -57,12 +58,25 @@ def form_addresses(records: DataFrame) -> DataFrame:
     return rows.where(F.concat(*ADDRESS_FIELDS) != "")
 
 
-def normalize_addresses(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct addresses with fresh ids, and the numbered links to them, which still show the address fields."""
-    used = form_addresses(records)
-    addresses = number_rows(used.select(*ADDRESS_FIELDS).distinct(), ADDRESS_FIELDS)
-    links = lookup(used.distinct(), addresses.withColumnRenamed("id", "address_id"), ADDRESS_FIELDS, "inner")
-    return addresses, number_rows(links, ["registrant_id", "address_type"])
+def new_addresses(used: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The distinct ``used`` addresses that the address table lacks, numbered on from its highest id."""
+    unknown = used.select(*ADDRESS_FIELDS).distinct().join(addresses, ADDRESS_FIELDS, "left").where("id IS NULL")
+    return number_rows(unknown.select(*ADDRESS_FIELDS), ADDRESS_FIELDS, after=highest_id(addresses, "id"))
+
+
+def new_address_links(used: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """A link to the address table for each distinct ``used`` address of a form, numbered on from those in ``links``."""
+    found = lookup(used, addresses.withColumnRenamed("id", "address_id"), ADDRESS_FIELDS, "inner")
+    distinct = found.select("registrant_id", "address_type", "address_id").distinct()
+    return number_rows(distinct, ["registrant_id", "address_type"], after=highest_id(links, "id"))
+
+
+def linked_addresses(links: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each link with the fields of its address."""
+    by_id = addresses.selectExpr("id AS address_id", *ADDRESS_FIELDS)
+    return lookup(links, by_id, ["address_id"], "inner").select(
+        "registrant_id", "address_type", "address_id", *ADDRESS_FIELDS
+    )
 
 
 def repeats(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators import matching, registrants, spelling
-from formtally.operators.joins import whole_rows
+from formtally.operators.joins import lookup, whole_rows
 from formtally.runtime import materialize
 from formtally.sources.tables import read_table
 from formtally.workspace import Workspace
@@ -32,12 +32,21 @@ def load_registrants(spark: SparkSession, data_dir: str, output_root: str | None
 
 
 def load_registrant_addresses(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Normalise the forms' current, mailing and previous addresses into an address table and a link table."""
-    addresses, links = registrants.normalize_addresses(_records(spark, data_dir))
-    with Workspace(spark, data_dir, output_root).tables.transaction() as change:
-        change.replace(ADDRESSES, LEDGER_TABLES["address"].conform(addresses))
-        change.replace(ADDRESS_LINKS, LEDGER_TABLES["registrantaddress"].conform(links))
-    return links.select("registrant_id", "address_type", "address_id", *registrants.ADDRESS_FIELDS)
+    """Normalise the forms' current, mailing and previous addresses into an address table and a link table.
+
+    A later run on the same output root adds only new forms and addresses, so an id never changes once it is given.
+    """
+    store = Workspace(spark, data_dir, output_root).tables
+    address, link = LEDGER_TABLES["address"], LEDGER_TABLES["registrantaddress"]
+    links = store.read(ADDRESS_LINKS, link.ddl)
+    used = registrants.form_addresses(_records(spark, data_dir))
+    unlinked = lookup(used, links, ["registrant_id", "address_type"], "left_anti")
+    with store.transaction() as change:
+        added = registrants.new_addresses(unlinked, store.read(ADDRESSES, address.ddl))
+        change.append(ADDRESSES, address.conform(added))
+        new_links = registrants.new_address_links(unlinked, change.read(ADDRESSES), links)
+        change.append(ADDRESS_LINKS, link.conform(new_links))
+    return registrants.linked_addresses(store.read(ADDRESS_LINKS), store.read(ADDRESSES))
 
 
 def repeat_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
