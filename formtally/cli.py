@@ -109,6 +109,9 @@ def _parser() -> argparse.ArgumentParser:
         "--column", nargs=2, action="append", default=[], metavar=("NAME", "NAME_IN_DATABASE")
     )
     add("sync_database", _sync_database, _sync_database.__doc__, "url", "data_dir", "output_root")
+    add("restore_ledger", migration.restore_ledger, migration.restore_ledger.__doc__, "output_root").add_argument(
+        "day", type=date.fromisoformat, help="YYYY-MM-DD"
+    )
     return parser
 
 

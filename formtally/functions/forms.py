@@ -33,6 +33,19 @@ def full_date(month: Column | str, day: Column | str, year: Column | str) -> Col
     return F.when(is_present(month) & is_present(day) & is_present(year), F.concat_ws("/", month, day, year))
 
 
+def _date_part(part: str) -> Column:
+    """A keyed month, day or year as a number; null unless it is 1 to 4 digits."""
+    return F.when(F.col(part).rlike(r"\A[0-9]{1,4}\z"), F.col(part)).cast("int")
+
+
+def calendar_date(month: str, day: str, year: str, this_year: int) -> Column:
+    """The day that the keyed parts name; null if there is none. A year under 100 is the latest up to ``this_year``."""
+    month_no, day_no, year_no = map(_date_part, (month, day, year))
+    full_year = F.when(year_no < 100, this_year - F.pmod(this_year - year_no, F.lit(100))).otherwise(year_no)
+    first = F.make_date(full_year, F.when(month_no.between(1, 12), month_no), F.lit(1))
+    return F.when(day_no.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day_no - 1))
+
+
 def compound_key(*parts: Column) -> Column:
     """One string that is equal exactly when all parts are, and null if any part is."""
     pieces = [piece for part in parts[:-1] for piece in (F.replace(part, F.lit("|"), F.lit("|+")), F.lit("|-"))]
@@ -41,10 +54,7 @@ def compound_key(*parts: Column) -> Column:
 
 def birth_key() -> Column:
     """The form's birth date without leading zeros; null unless each part is 1 to 4 digits."""
-    month, day, year = (
-        F.when(F.col(part).rlike(r"\A[0-9]{1,4}\z"), F.col(part).try_cast("int").cast("string"))
-        for part in DATE_COLUMNS["birth_date"]
-    )
+    month, day, year = (_date_part(part).cast("string") for part in DATE_COLUMNS["birth_date"])
     return F.concat(month, F.lit("/"), day, F.lit("/"), year)
 
 

@@ -95,6 +95,16 @@ def order_adjustments(ledger: Ledger, bookings: DataFrame) -> DataFrame:
     )
 
 
+def client_credits(ledger: Ledger, refunds: DataFrame) -> DataFrame:
+    """What each client gets back for ``refunds``, which give a number of ``records`` for each ``batch_id``."""
+    by_part = refunds.join(batches_by_part(ledger.batches), "batch_id").groupBy("part_id").agg(
+        F.count("*").alias("batches"), F.sum("records").alias("records")
+    )
+    return by_part.join(billable_parts(ledger), "part_id").groupBy("client_id").agg(
+        F.sum("batches").alias("batches"), F.sum("records").alias("records"), amount().alias("credit")
+    )
+
+
 def revenue_outside_current_project(ledger: Ledger) -> DataFrame:
     """Each client's revenue over all its projects, and how much of it lies outside its current one."""
     by_project = (

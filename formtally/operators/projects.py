@@ -1,5 +1,7 @@
 """Views of the working ledger: whose project is whose, where batch numbering stands, and how far the work has come."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ TURNAROUND_PERCENTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 # An estimated percentile is off by at most one part in this many of the group's size.
 PERCENTILE_ACCURACY = 2_000
 
+# A batch is overdue once it has waited longer than this share of the returned ones did.
+USUAL_SHARE = 0.9
+
 
 def _highest_projects(ledger: Ledger) -> DataFrame:
     by_client = ledger.projects.groupBy(F.col("clients_idclients").alias("client_id"))
@@ -178,6 +183,28 @@ def turnaround_percentiles(ledger: Ledger) -> DataFrame:
     )
 
 
+def overdue(ledger: Ledger, as_of: date) -> DataFrame:
+    """The batches that are still at the vendor on a day, and have waited longer than is usual for their rush flag.
+
+    A batch with a count but no return date is taken to be back.
+    """
+    parts = ledger.parts.select(F.col("idpieces").alias("part_id"), int_flag("rush").alias("rush"))
+    batches, day = batches_by_part(ledger.batches), F.lit(as_of)
+    # The exact percentile keeps one counter for each number of days, and the result has two rows at most.
+    usual_days = f"percentile_disc({USUAL_SHARE}) WITHIN GROUP (ORDER BY datediff(return_date, submission_date))"
+    usual = (
+        batches.where(F.col("return_date").between(F.col("submission_date"), day))
+        .join(parts, "part_id")
+        .groupBy("rush")
+        .agg(F.expr(usual_days).cast("bigint").alias("usual_days"))
+    )
+    is_away = F.coalesce(F.col("return_date") > day, F.isnull("final_item_count"))
+    waiting = batches.where(is_away).withColumn("days_waiting", F.datediff(day, "submission_date").cast("bigint"))
+    return waiting.join(parts, "part_id").join(F.broadcast(usual), "rush").where("days_waiting > usual_days").select(
+        "batch_id", "part_id", "rush", "submission_date", "days_waiting", "usual_days"
+    )
+
+
 def networks(ledger: Ledger) -> DataFrame:
     """Clients grouped through any chain of shared contacts and shared payers."""
     clients = ledger.clients.selectExpr("idclients AS id")

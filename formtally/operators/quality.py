@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.batches import batch_number
-from formtally.functions.forms import county_label, full_date, full_phone, full_street
+from formtally.functions.forms import calendar_date, county_label, full_date, full_phone, full_street
 from formtally.functions.values import is_present, is_yes, or_empty, or_false, utc_day
 from formtally.layouts import ADDRESS_COLUMNS, DATE_COLUMNS, PHONE_COLUMNS, QUALITY_FLAGS, UNSET_FLAG
 from formtally.ledger import Ledger
@@ -27,6 +27,8 @@ REPORT_LINES = {
     "county": ("ic", "czic"),
 }
 
+VOTING_AGE = 18
+
 
 def with_quality_flags(records: DataFrame, geography: Geography) -> DataFrame:
     """Add the 14 quality flags. Without a current state ``ics`` is false and the others are null.
@@ -173,6 +175,29 @@ def frequent_misses(records: DataFrame, geography: Geography, one_in: int = 200)
     return with_total.where(F.col("misses") * one_in >= F.col("total_misses"))
 
 
+def date_faults(records: DataFrame, this_year: int) -> DataFrame:
+    """One row for each distinct record and ``fault`` of its dates, with both dates as keyed.
+
+    A date with a blank part is incomplete and not wrong, so it has no fault.
+    """
+    dated = records.select(
+        "record_id",
+        utc_day("sent_at").alias("sent_on"),
+        is_yes("age").alias("claims_age"),
+        *(full_date(*pieces).alias(name) for name, pieces in DATE_COLUMNS.items()),
+        calendar_date(*DATE_COLUMNS["birth_date"], this_year).alias("born_on"),
+        calendar_date(*DATE_COLUMNS["signed_date"], this_year).alias("signed_on"),
+    )
+    faults = {
+        "no_such_birth_date": F.isnotnull("birth_date") & F.isnull("born_on"),
+        "no_such_signed_date": F.isnotnull("signed_date") & F.isnull("signed_on"),
+        "signed_after_sent": F.col("signed_on") > F.col("sent_on"),
+        "not_of_age": F.col("claims_age") & (F.col("signed_on") < F.add_months("born_on", 12 * VOTING_AGE)),
+    }
+    found = F.explode(F.array(*(F.when(condition, name) for name, condition in faults.items())))
+    return dated.select("record_id", found.alias("fault"), *DATE_COLUMNS).where("fault IS NOT NULL").distinct()
+
+
 def sample_batches(records: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """One in ``one_in`` of each batch's distinct records, rounded up: those with the lowest hash of id and seed."""
     drawn = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formtally.functions.batches import batch_number
 from formtally.functions.cells import batch_header, cell_at, header_index
+from formtally.functions.forms import person_key
 from formtally.functions.values import first_that_holds, or_empty, or_zero
 from formtally.operators.counting import count_once
 from formtally.operators.joins import lookup, whole_rows
@@ -91,6 +92,16 @@ def record_bookings(records: DataFrame) -> DataFrame:
     return last_deliveries(delivery_counts(records).toDF("batch_id", "source_file", "final_item_count"))
 
 
+def booked_repeats(records: DataFrame) -> DataFrame:
+    """The batches whose last delivery has several forms of one person, with the surplus forms as ``records``."""
+    forms = records.select(
+        "record_id", batch_number("batch_id").alias("batch_id"), "source_file", person_key().alias("person")
+    )
+    by_person = count_once(forms, "record_id", ["batch_id", "source_file", "person"], {"forms": F.lit(True)})
+    surplus = F.sum(F.when(F.isnotnull("person"), F.col("forms") - 1)).alias("records")
+    return last_deliveries(by_person.groupBy("batch_id", "source_file").agg(surplus)).where("records > 0")
+
+
 def with_previous_count(bookings: DataFrame, batches: DataFrame, earlier_bookings: DataFrame) -> DataFrame:
     """The dated bookings of known batches, each with the count that the batch had before that ``return_date``.
 

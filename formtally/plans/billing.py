@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally.ledger import read_ledger
-from formtally.operators import billing, migration
+from formtally.operators import billing, migration, returns
 from formtally.plans.migration import LEDGER_AREA
 from formtally.plans.returns import book_keyed_records
+from formtally.sources.tables import read_table
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 
 BILLING_REPORT = "reports/billing"
@@ -53,6 +54,12 @@ def billing_after_returns(
     return billing.order_adjustments(workspace.ledger(), bookings)
 
 
+def repeat_credits(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Show what each client is billed for forms that repeat a person within one batch, and could be credited."""
+    repeats = returns.booked_repeats(read_table(spark, data_dir, "keyed_records"))
+    return billing.client_credits(current_ledger(spark, data_dir, output_root), repeats)
+
+
 def billing_migration_gap(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Show the revenue that billing would miss in the new ledger, where a client points only at its latest project."""
     return billing.revenue_outside_current_project(current_ledger(spark, data_dir, output_root))

@@ -1,6 +1,7 @@
 """The results of the billing jobs in DuckDB SQL."""
 
 from formtally.plans.common_sql import CURRENT_PROJECTS, LAST_COUNTS, PRICED_BATCHES, RUN_DATE
+from formtally.plans.registrants_sql import PEOPLE
 
 _AMOUNTS = """records, rate, (records * rate)::DECIMAL(38, 2) AS total, cost,
     (records * cost)::DECIMAL(38, 3) AS total_cost"""
@@ -72,3 +73,14 @@ LEFT JOIN legacy_types ON idtypes = types_idtypes
 LEFT JOIN legacy_batches ON parts_idparts = idpieces
 WHERE bill_date <= {RUN_DATE} AND (paid_date IS NULL OR paid_date > {RUN_DATE})
 GROUP BY idtable1, billable_org"""
+
+REPEAT_CREDITS = f"""WITH {PEOPLE}, {PRICED_BATCHES},
+last_files AS (SELECT batch_number, max(source_file) AS source_file FROM forms GROUP BY batch_number),
+repeats AS (
+    SELECT batch_number AS batch_id, count(*) - count(DISTINCT person) AS surplus
+    FROM people JOIN last_files USING (batch_number, source_file)
+    GROUP BY batch_number HAVING surplus > 0)
+SELECT client_id, count(*) AS batches, sum(surplus)::BIGINT AS records,
+    coalesce(sum(surplus * rate), 0)::DECIMAL(38, 2) AS credit
+FROM repeats JOIN priced_batches USING (batch_id)
+GROUP BY client_id"""

@@ -16,7 +16,7 @@ from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators import audit, migration
 from formtally.operators.migration import ADDRESS, IDENTITY
 from formtally.operators.ordered import number_rows
-from formtally.plans.snapshots import write_snapshot
+from formtally.plans.snapshots import open_snapshot, write_snapshot
 from formtally.runtime import ActionPool, materialize
 from formtally.sources.store import TableStore
 from formtally.sources.tables import check_table, empty_table
@@ -63,6 +63,15 @@ def ledger_migration(
     return published.read(LOAD_REPORT)
 
 
+def restore_ledger(spark: SparkSession, output_root: str, day: date) -> None:
+    """Put the published ledger back to its snapshot of a day, all 15 tables in one commit."""
+    workspace = Workspace(spark, data_dir=output_root, output_root=output_root)
+    snapshot = open_snapshot(workspace, LEDGER_AREA, day)
+    with workspace.area(LEDGER_AREA).transaction() as change:
+        for name in LEDGER_TABLES:
+            change.replace(name, snapshot.read(f"with_schema/{name}"))
+
+
 def _stage(workspace: Workspace) -> TableStore:
     sources = {name: f"legacy_{name}" for name in WORKING_TABLES}
     with ActionPool(workspace.spark) as pool:

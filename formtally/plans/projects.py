@@ -1,9 +1,11 @@
 """Reports on the working ledger: clients and their projects, batch numbering, and the progress of the work."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally.operators import projects
-from formtally.workspace import Workspace, current_ledger
+from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 
 
 def client_intake_choices(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -58,6 +60,13 @@ def approx_turnaround_percentiles(spark: SparkSession, data_dir: str, output_roo
     return projects.turnaround_percentiles(current_ledger(spark, data_dir, output_root))
 
 
+def overdue_batches(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """List the batches to chase: those that the vendor has had for longer than nine in ten returned ones took."""
+    return projects.overdue(current_ledger(spark, data_dir, output_root), run_date)
+
+
 def client_networks(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Group clients into accounts that hang together through shared contacts or payers."""
     return projects.networks(current_ledger(spark, data_dir, output_root))

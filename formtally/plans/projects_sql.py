@@ -1,6 +1,6 @@
 """The reports on the working ledger in DuckDB SQL."""
 
-from formtally.plans.common_sql import CURRENT_PROJECTS, NEXT_IDS, components
+from formtally.plans.common_sql import CURRENT_PROJECTS, NEXT_IDS, RUN_DATE, components
 
 INTAKE_CHOICES = f"""WITH {CURRENT_PROJECTS}
 SELECT c.*, 'order' AS choice_kind, idorders AS choice_id, order_date, NULL::VARCHAR AS type_name
@@ -92,3 +92,15 @@ _CLIENT_LINKS = """
 
 CLIENT_NETWORKS = f"""WITH RECURSIVE {components(_CLIENT_LINKS)}
 SELECT id AS client_id, lowest AS network_id, count(*) OVER (PARTITION BY lowest) AS network_size FROM components"""
+
+OVERDUE_BATCHES = f"""WITH batches AS (
+    SELECT b.*, rush IS DISTINCT FROM 0 AS rush FROM legacy_batches b JOIN legacy_parts ON idpieces = parts_idparts),
+turnarounds AS (
+    SELECT rush, return_date - submission_date AS usual_days FROM batches
+    WHERE return_date BETWEEN submission_date AND {RUN_DATE}
+    QUALIFY row_number() OVER (PARTITION BY rush ORDER BY usual_days)
+        = (9 * count(*) OVER (PARTITION BY rush) + 9) // 10)
+SELECT idbatches AS batch_id, parts_idparts AS part_id, rush, submission_date,
+    {RUN_DATE} - submission_date AS days_waiting, usual_days
+FROM batches JOIN turnarounds USING (rush)
+WHERE (return_date > {RUN_DATE} OR return_date IS NULL AND final_item_count IS NULL) AND days_waiting > usual_days"""

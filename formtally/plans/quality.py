@@ -1,5 +1,7 @@
 """Quality jobs: do the keyed states, ZIPs and counties exist, and do they agree with each other?"""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally.layouts import CHECKED_LAYOUT, FULL_FIELDS, QUALITY_FLAGS
@@ -9,7 +11,7 @@ from formtally.runtime import materialize
 from formtally.sources.inbox import open_inbox
 from formtally.sources.sheets import data_rows, filled_cells, one_per_file, read_csv_files
 from formtally.sources.tables import read_table
-from formtally.workspace import Workspace, current_ledger
+from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 
 UNCHECKED_FILES = "quarantine/records_files"
 FILE_QUALITY_REPORT = "reports/records_file_quality"
@@ -83,6 +85,11 @@ def qc_zip_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zip_verdicts_as_of(_records(spark, data_dir), read_geography(spark, data_dir))
 
 
+def qc_dates(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Find birth and signing dates that cannot be right, since deliveries pass them on exactly as keyed."""
+    return quality.date_faults(_records(spark, data_dir), run_date.year)
+
+
 def county_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the right county for registrations that fail the county check, where ZIP and state leave only one."""
     return quality.suggest_counties(_records(spark, data_dir), read_geography(spark, data_dir))

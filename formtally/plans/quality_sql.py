@@ -2,7 +2,7 @@
 
 from formtally.layouts import QUALITY_FLAGS
 from formtally.operators.quality import REPORT_LINES
-from formtally.plans.common_sql import FORMS, SENT_DATE
+from formtally.plans.common_sql import FORMS, RUN_DATE, SENT_DATE
 from formtally.plans.geography_sql import GEOGRAPHY
 
 
@@ -120,3 +120,27 @@ QUALIFY misses * 200 >= total_misses"""
 
 RECORDS_OF_BATCHES = f"""WITH {FORMS}
 SELECT batch_number, list(record_id) AS record_ids FROM forms WHERE batch_number IS NOT NULL GROUP BY batch_number"""
+
+DATE_FAULTS = f"""WITH {FORMS},
+keyed(record_id, kind, m, d, y) AS (
+    SELECT record_id, 'birth', dobmm, dobdd, dobyy FROM forms
+    UNION ALL
+    SELECT record_id, 'signed', datesignedmm, datesigneddd, datesignedyy FROM forms),
+dates AS (
+    SELECT record_id, kind, nullif(m, '') || '/' || nullif(d, '') || '/' || nullif(y, '') AS text,
+        try_cast(y AS INT) AS yy,
+        CASE WHEN yy >= 100 THEN yy WHEN 2000 + yy <= year({RUN_DATE}) THEN 2000 + yy ELSE 1900 + yy END AS full_year,
+        CASE WHEN regexp_full_match(text, '[0-9]{{1,4}}/[0-9]{{1,4}}/[0-9]{{1,4}}')
+            THEN try(make_date(full_year, try_cast(m AS INT), try_cast(d AS INT))) END AS day
+    FROM keyed),
+faults AS (
+    SELECT f.record_id, unnest([
+        CASE WHEN b.text IS NOT NULL AND b.day IS NULL THEN 'no_such_birth_date' END,
+        CASE WHEN s.text IS NOT NULL AND s.day IS NULL THEN 'no_such_signed_date' END,
+        CASE WHEN s.day > {SENT_DATE} THEN 'signed_after_sent' END,
+        CASE WHEN f.age IN ('Y', 'y') AND s.day < b.day + INTERVAL 18 YEAR THEN 'not_of_age' END]) AS fault,
+        b.text AS birth_date, s.text AS signed_date
+    FROM forms f
+    JOIN dates b ON b.record_id = f.record_id AND b.kind = 'birth'
+    JOIN dates s ON s.record_id = f.record_id AND s.kind = 'signed')
+SELECT * FROM faults WHERE fault IS NOT NULL"""

@@ -46,12 +46,14 @@ STATEMENTS = {
     quality.qc_report: quality_sql.REPORT,
     quality.qc_by_client: quality_sql.CLIENT_SCORES,
     quality.qc_zip_as_of: quality_sql.ZIP_VERDICTS_AS_OF,
+    quality.qc_dates: quality_sql.DATE_FAULTS,
     quality.county_suggestions: quality_sql.COUNTY_SUGGESTIONS,
     quality.frequent_unknown_zips: quality_sql.FREQUENT_MISSES,
     billing.billing_report: billing_sql.INVOICE_TOTALS,
     billing.migrated_billing_report: billing_sql.MIGRATED_INVOICE_TOTALS,
     billing.billing_lines: billing_sql.INVOICE_LINES,
     billing.billing_after_returns: billing_sql.ORDER_ADJUSTMENTS,
+    billing.repeat_credits: billing_sql.REPEAT_CREDITS,
     billing.billing_migration_gap: billing_sql.REVENUE_OUTSIDE_CURRENT_PROJECT,
     billing.margin_by_month: billing_sql.MONTHLY_MARGINS,
     billing.unpaid_orders_by_payer: billing_sql.OPEN_BALANCES,
@@ -63,6 +65,7 @@ STATEMENTS = {
     projects.batch_id_gaps: projects_sql.ID_GAPS,
     projects.project_progress: projects_sql.DAILY_PROGRESS,
     projects.page_record_mismatches: projects_sql.PAGE_MISMATCHES,
+    projects.overdue_batches: projects_sql.OVERDUE_BATCHES,
     projects.client_networks: projects_sql.CLIENT_NETWORKS,
     migration.stage_legacy_tables: migration_sql.STAGING_COUNTS,
     migration.ledger_migration: migration_sql.LOAD_COUNTS,

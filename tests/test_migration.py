@@ -1,9 +1,11 @@
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from formtally import cli
 from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators.audit import find_violations
 from formtally.plans import billing, migration, projects
@@ -67,6 +69,16 @@ def test_both_forms_of_the_snapshot_read_back_as_the_ledger(migrated):
             assert_same_rows(snapshot.read(f"{form}/{name}"), published.read(name))
 
 
+def test_a_damaged_ledger_is_restored_from_its_snapshot(migrated):
+    published = migrated.area(migration.LEDGER_AREA)
+    users = bag(published.read("user"))
+    published.replace("user", published.read("user").where("false"))
+    with pytest.raises(KeyError):
+        migration.restore_ledger(migrated.spark, migrated.root, DEFAULT_RUN_DATE - timedelta(days=1))
+    cli.main(["restore_ledger", migrated.root, DEFAULT_RUN_DATE.isoformat()])
+    assert users and bag(migrated.area(migration.LEDGER_AREA).read("user")) == users
+
+
 def test_the_published_ledger_can_be_billed(migrated):
     published = migrated.area(migration.LEDGER_AREA)
     order_of_part = dict(published.read("part").select("id", "order_id").collect())
