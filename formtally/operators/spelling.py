@@ -25,14 +25,12 @@ PIECES = MAX_EDITS + 1
 # A bucket with more different names than this is crowded.
 CROWDED_NAMES = 32
 
-# Where a name that is `surplus` characters longer may hold another's intact `piece`, as a `shift` to the right: the
-# first piece at the start, the last at the end, and the middle one with at most one edit on either side.
-_PLACEMENTS = tuple(
-    (surplus, piece, shift)
+# For each `surplus` of length, where a name may hold another's intact `piece`, as a `shift` to the right: the first
+# piece at the start, the last at the end, and the middle one with at most one edit on either side.
+_PLACEMENTS = [
+    tuple((piece, shift) for piece, shifts in enumerate(([0], range(surplus - 1, 2), [surplus])) for shift in shifts)
     for surplus in range(MAX_EDITS + 1)
-    for piece, shifts in enumerate(([0], range(surplus - 1, 2), [surplus]))
-    for shift in shifts
-)
+]
 
 
 def miskeyed_pairs(records: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFrame:
@@ -46,7 +44,7 @@ def miskeyed_pairs(records: DataFrame, crowded_names: int = CROWDED_NAMES) -> Da
     ).dropna()
     mixed = named.groupBy("group").agg((F.min("name") < F.max("name")).alias("mixed")).where("mixed")
     forms = materialize(lookup(named, materialize(mixed), ["group"], "left_semi").distinct())
-    pairs = near_names(forms.select("group", "name").distinct(), crowded_names)
+    pairs = near_names(materialize(forms.select("group", "name").distinct()), crowded_names)
     return (
         pairs.join(forms, ["group", "name"])
         .join(forms.selectExpr("record_id AS other_id", "group", "name AS other"), ["group", "other"])
@@ -84,17 +82,16 @@ def _cut(entries: DataFrame) -> DataFrame:
 
     The cuts fall evenly between the ``lead`` and ``trail`` characters that tell the bucket's names no further apart.
     """
-    placed = entries.selectExpr("*", f"inline(array{_PLACEMENTS}) AS (for_surplus, piece, shift)")
-    size, piece, shift = F.length("rest") - F.col("surplus"), F.col("piece"), F.col("shift")
+    placements = ", ".join(f"array{options}" for options in _PLACEMENTS)
+    sized = entries.withColumn("size", F.length("rest") - F.col("surplus")).where("size >= 0")
+    placed = sized.selectExpr("*", f"inline(array({placements})[surplus]) AS (piece, shift)")
+    size, piece, shift = F.col("size"), F.col("piece"), F.col("shift")
 
     def cut_before(number: Column) -> Column:
         between = F.col("lead") + F.floor((size - F.col("lead") - F.col("trail")) * number / PIECES)
         return F.when(number == 0, 0).when(number == PIECES, size).otherwise(between).cast("int") + shift
 
-    located = placed.where((F.col("surplus") == F.col("for_surplus")) & (size >= 0)).withColumns({
-        "start": cut_before(piece), "stop": cut_before(piece + 1),
-    })
-    return located.selectExpr(
+    return placed.withColumns({"start": cut_before(piece), "stop": cut_before(piece + 1)}).selectExpr(
         "group", "name", "surplus",
         "xxhash64(bucket, piece, substr(rest, start + 1, stop - start)) AS bucket",
         "is_own AND shift = 0 AS is_own",

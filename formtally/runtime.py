@@ -74,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     file_system, just_written = hadoop_path(spark, folder)
     scope = _scoped_scratch.get()
     if scope is None:
