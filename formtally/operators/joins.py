@@ -10,6 +10,9 @@ HOT_SHARE = 0.005
 SALTS_PER_TASK = 4
 MAX_SALTS = 4096
 
+# Rows that fit this many times under the broadcast threshold are joined sooner than their keys could be counted.
+FEW_ROWS_FACTOR = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row for each key: 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -17,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
     A table under the session's broadcast threshold is broadcast by Spark. Otherwise frequent keys are salted. Unlike
     adaptive skew handling, that also works when ``table`` is an aggregate on the same key.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) or fits_broadcast(rows, FEW_ROWS_FACTOR):
         return rows.join(table, on, how)
     return _salted_join(rows, table, on, how)
 

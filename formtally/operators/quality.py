@@ -15,6 +15,7 @@ from formtally.operators.counting import count_once
 from formtally.operators.geography import Geography
 from formtally.operators.ordered import accumulate, total
 from formtally.operators.projects import part_projects
+from formtally.runtime import materialize
 
 # The lines of the quality report: each field with the flags that say it is included and that it is valid.
 REPORT_LINES = {
@@ -170,7 +171,7 @@ def frequent_misses(records: DataFrame, geography: Geography, one_in: int = 200)
     """The ZIP values that make up at least one in ``one_in`` of all failed ZIP lookups, counted exactly."""
     zips = records.select(F.explode(F.array(*(columns[-1] for columns in ADDRESS_COLUMNS.values()))).alias("zip"))
     counts = zips.where(is_present("zip")).groupBy("zip").agg(F.count("*").alias("misses"))
-    misses = geography.attach(counts, geography.zip_lookup().select("zip"), ["zip"], "left_anti")
+    misses = materialize(geography.attach(counts, geography.zip_lookup().select("zip"), ["zip"], "left_anti"))
     with_total = misses.withColumn("total_misses", misses.agg(F.sum("misses")).scalar())
     return with_total.where(F.col("misses") * one_in >= F.col("total_misses"))
 

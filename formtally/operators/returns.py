@@ -105,13 +105,17 @@ def booked_repeats(records: DataFrame) -> DataFrame:
 def with_previous_count(bookings: DataFrame, batches: DataFrame, earlier_bookings: DataFrame) -> DataFrame:
     """The dated bookings of known batches, each with the count that the batch had before that ``return_date``.
 
-    That is the ledger's count, unless an earlier run has already booked the batch on the same day.
+    That is the ledger's count, unless an earlier run has already booked the batch on the same day. A booking that
+    still stands from another day is left out, so that its batch keeps the day on which it really came back.
     """
     stored = batches.selectExpr("idbatches AS batch_id", "final_item_count AS stored_count")
-    same_day = earlier_bookings.select("batch_id", "return_date", F.struct("previous_count").alias("same_day"))
-    return bookings.join(stored, "batch_id").join(same_day, ["batch_id", "return_date"], "left").selectExpr(
-        *bookings.columns, "if(same_day IS NULL, stored_count, same_day.previous_count) AS previous_count"
-    )
+    earlier = earlier_bookings.select("batch_id", F.struct("*").alias("earlier"))
+    same_day = F.expr("earlier.return_date <=> return_date")
+    stands = F.expr("""earlier.source_file <=> source_file
+        AND earlier.final_item_count <=> final_item_count AND stored_count <=> final_item_count""")
+    previous_count = F.when(same_day, F.col("earlier.previous_count")).otherwise(F.col("stored_count"))
+    known = bookings.join(stored, "batch_id").join(earlier, "batch_id", "left")
+    return known.where(same_day | ~stands).select(*bookings.columns, previous_count.alias("previous_count"))
 
 
 def apply_bookings(batches: DataFrame, bookings: DataFrame) -> DataFrame:

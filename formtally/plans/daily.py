@@ -9,7 +9,7 @@ from formtally.operators import billing
 from formtally.operators.intake import DIGITAL
 from formtally.plans.billing import BILLING_REPORT
 from formtally.plans.intake import ITEMS, OPENED_ORDERS, OPENED_PARTS, run_intake
-from formtally.plans.returns import book_workbooks, read_batch_lists
+from formtally.plans.returns import book_workbooks, booked_on_other_days, read_batch_lists
 from formtally.runtime import ActionPool, materialize
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace
 
@@ -30,7 +30,8 @@ def daily_close(
     workspace = Workspace(spark, data_dir, output_root)
     store = workspace.tables
     with ActionPool(spark) as pool:
-        batch_lists = pool.submit(read_batch_lists, workspace.inbox(workbook_folder))
+        already_booked = booked_on_other_days(store, run_date)
+        batch_lists = pool.submit(read_batch_lists, workspace.inbox(workbook_folder), already_booked)
         run_intake(workspace, [DIGITAL], run_date, folder)
         parts = pool.submit(materialize, _billable_parts(workspace))
         bookings = book_workbooks(workspace, batch_lists.result(), run_date)

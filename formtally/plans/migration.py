@@ -65,7 +65,7 @@ def ledger_migration(
 
 def restore_ledger(spark: SparkSession, output_root: str, day: date) -> None:
     """Put the published ledger back to its snapshot of a day, all 15 tables in one commit."""
-    workspace = Workspace(spark, data_dir=output_root, output_root=output_root)
+    workspace = Workspace(spark, data_dir=None, output_root=output_root)
     snapshot = open_snapshot(workspace, LEDGER_AREA, day)
     with workspace.area(LEDGER_AREA).transaction() as change:
         for name in LEDGER_TABLES:

@@ -1,6 +1,7 @@
 """Returns jobs: the vendor's keyed records and workbooks are named, counted, booked and delivered.
 
-Booking overwrites a batch's count, so every job here can simply be run again.
+Booking overwrites a batch's count, so every job here can simply be run again. The inputs may keep what earlier days
+have booked: those batches keep their return dates.
 """
 
 from datetime import date
@@ -22,6 +23,8 @@ from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 BOOKINGS = "returns/bookings"
 BOOKINGS_SCHEMA = """
     batch_id bigint, source_file string, final_item_count bigint, return_date date, previous_count bigint"""
+BOOKED_WORKBOOKS = "returns/workbooks"
+WORKBOOK_KEY = ["file_path", "modified_at"]
 REGISTRATIONS_EXPORT = "exports/registrations"
 UNMATCHED_RECORDS = "quarantine/records"
 UNREADABLE_WORKBOOKS = "quarantine/unreadable_workbooks"
@@ -93,9 +96,13 @@ def returns_book_workbooks(
     run_date: date = DEFAULT_RUN_DATE,
     folder: str | None = None,
 ) -> DataFrame:
-    """Validate the returned workbooks, count their records by batch and merge the counts into the ledger."""
+    """Validate the returned workbooks, count their records by batch and merge the counts into the ledger.
+
+    A workbook that was booked on another day is not opened again unless it has changed. Refused ones are tried again.
+    """
     workspace = Workspace(spark, data_dir, output_root)
-    return book_workbooks(workspace, read_batch_lists(workspace.inbox(folder)), run_date).selectExpr(
+    lists = read_batch_lists(workspace.inbox(folder), booked_on_other_days(workspace.tables, run_date))
+    return book_workbooks(workspace, lists, run_date).selectExpr(
         "batch_id", "source_file AS file_path", "final_item_count", "previous_count", "return_date"
     )
 
@@ -148,9 +155,17 @@ def returns_registration_export(
     return checked.select("file_path", "row_no", "batch_number", "batch_name", *FULL_FIELDS.values(), *QUALITY_FLAGS)
 
 
-def read_batch_lists(inbox: Inbox) -> DataFrame:
-    """Decode all workbooks, keeping only their batch ids."""
-    return materialize(returns.batch_lists(read_workbooks(inbox.files("workbook").select("file_path", "file_bytes"))))
+def read_batch_lists(inbox: Inbox, done: DataFrame | None = None) -> DataFrame:
+    """Decode all workbooks but those that are ``done``, keeping only their batch ids."""
+    lists = returns.batch_lists(read_workbooks(inbox.files("workbook", done=done).select(*WORKBOOK_KEY, "file_bytes")))
+    return materialize(lists if done is None else lists.join(done, WORKBOOK_KEY, "left_anti"))
+
+
+def booked_on_other_days(store: TableStore, run_date: date) -> DataFrame | None:
+    """The workbooks that a run of this day need not open; None if no workbook has ever been booked."""
+    if BOOKED_WORKBOOKS not in store:
+        return None
+    return store.read(BOOKED_WORKBOOKS).where(F.col("booked_on") != run_date).select(*WORKBOOK_KEY)
 
 
 def book_keyed_records(workspace: Workspace, run_date: date) -> DataFrame:
@@ -164,7 +179,11 @@ def book_keyed_records(workspace: Workspace, run_date: date) -> DataFrame:
 
 def book_workbooks(workspace: Workspace, lists: DataFrame, run_date: date) -> DataFrame:
     """Book the acceptable workbooks by their batch ``lists``, quarantine the others, and return the bookings."""
-    return _check_and_book(workspace, lists, run_date, REFUSED_WORKBOOKS)[1]
+    with workspace.tables.transaction() as change:
+        checks, bookings = _check_and_book(workspace.tables, change, lists, run_date, REFUSED_WORKBOOKS)
+        booked = returns.only_accepted(one_per_file(lists).select(*WORKBOOK_KEY), checks)
+        change.append_new(BOOKED_WORKBOOKS, booked.withColumn("booked_on", F.lit(run_date)), WORKBOOK_KEY)
+    return bookings
 
 
 def book(store: TableStore, change: Transaction, bookings: DataFrame) -> DataFrame:
@@ -183,17 +202,17 @@ def _decode_workbooks(files: DataFrame) -> DataFrame:
 def _book_for_delivery(workspace: Workspace, files: DataFrame, run_date: date, quarantine: str) -> DataFrame:
     """Book the acceptable ones of the workbook ``files``, and return their blocks."""
     workbooks = _decode_workbooks(files)
-    checks, _ = _check_and_book(workspace, materialize(returns.batch_lists(workbooks)), run_date, quarantine)
+    lists = materialize(returns.batch_lists(workbooks))
+    with workspace.tables.transaction() as change:
+        checks, _ = _check_and_book(workspace.tables, change, lists, run_date, quarantine)
     return returns.only_accepted(workbooks, checks)
 
 
 def _check_and_book(
-    workspace: Workspace, lists: DataFrame, run_date: date, quarantine: str
+    store: TableStore, change: Transaction, lists: DataFrame, run_date: date, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The checks of all workbooks and the bookings from the accepted ones, committed with the quarantine."""
-    store = workspace.tables
+    """Book the accepted workbooks and quarantine the others; return the checks of all, and the bookings."""
     checks = materialize(returns.check_workbooks(lists, store.read("batches")))
     bookings = returns.last_deliveries(returns.accepted_counts(lists, checks))
-    with store.transaction() as change:
-        change.replace(quarantine, returns.refused_workbooks(checks))
-        return checks, book(store, change, bookings.withColumn("return_date", F.lit(run_date)))
+    change.replace(quarantine, returns.refused_workbooks(checks))
+    return checks, book(store, change, bookings.withColumn("return_date", F.lit(run_date)))

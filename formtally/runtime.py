@@ -102,9 +102,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast ``rows`` of its own accord, under the session's threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether ``rows`` fit that many ``times`` into the size up to which Spark broadcasts of its own accord."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * times <= threshold
 
 
 def task_count(spark: SparkSession) -> int:

@@ -37,8 +37,8 @@ class Inbox(Protocol):
     def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
         """The files of one kind ('scan', 'manifest', 'workbook' or 'records'), shaped like ``inbox_files``.
 
-        ``only`` narrows them to those with its ``file_path`` values, and adds its other columns. The files named in
-        ``done`` are left out wherever that is cheaper than reading them again.
+        ``only`` narrows them to those with its ``file_path`` values, and adds its other columns. Files that agree
+        with a row of ``done`` in all its columns are left out wherever that is cheaper than reading them again.
         """
 
 
@@ -51,7 +51,7 @@ class TableInbox:
     def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
         files = self._table.where(F.col("file_kind") == kind)
         if done is not None:
-            others = materialize(files.select("file_path").join(done, "file_path", "left_anti"))
+            others = materialize(files.join(done, done.columns, "left_anti").select("file_path"))
             files = files.join(others, "file_path", "left_semi") if fits_broadcast(others) else files
         cores = files.sparkSession.sparkContext.defaultParallelism
         if estimated_bytes(self._table) < cores * SMALLEST_SPLIT_BYTES:
@@ -82,7 +82,7 @@ class FolderInbox:
             owned = _with_request(self._listing, self._read_requests())
             chosen = owned.where(F.col("on_paper") == (kind == "manifest"))
         if done is not None:
-            chosen = chosen.join(done, "file_path", "left_anti")
+            chosen = chosen.join(done, done.columns, "left_anti")
         files = chosen.select(
             "file_path", F.lit(kind).alias("file_kind"), "request_id",
             F.lit(None).cast("string").alias("vr_answer"), "modified_at",

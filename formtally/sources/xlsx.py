@@ -4,8 +4,9 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
+from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -37,10 +38,10 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
             _text(item) for kind, path in links.values() if kind == "sharedStrings"
             for item in _children(archive, path)
         ]
-        row_no = 0
+        row_no, column_of = 0, cache(_column_number)
         for row in _children(archive, sheet_path, "{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            if cells := _cells(row, shared):
+            if cells := _cells(row, shared, column_of):
                 yield row_no, cells
 
 
@@ -71,12 +72,12 @@ def _children(archive: zipfile.ZipFile, path: str, container: str = ".") -> Iter
     yield from document.findall(f"*/{container}/*")
 
 
-def _cells(row: Element, shared: list[str]) -> list[str]:
+def _cells(row: Element, shared: list[str], column_of: Callable[[str], int]) -> list[str]:
     namespace = row.tag.removesuffix("row")
-    values, column = {}, 0
+    values, column, value_tag = {}, 0, namespace + "v"
     for cell in row.findall(namespace + "c"):
-        column = _column_number(cell.get("r")) if cell.get("r") else column + 1
-        kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
+        reference, kind, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+        column = column_of(reference.rstrip("0123456789")) if reference else column + 1
         if kind == "inlineStr":
             text = "".join(map(_text, cell.findall(namespace + "is")))
         elif not stored:
@@ -92,12 +93,12 @@ def _cells(row: Element, shared: list[str]) -> list[str]:
     return [values.get(number, "") for number in range(1, max(values, default=0) + 1)]
 
 
-def _column_number(reference: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + int(letter, 36) - 9
     if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"no such cell: {reference}")
+        raise ValueError(f"no such column: {letters}")
     return number
 
 

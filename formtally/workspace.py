@@ -24,7 +24,7 @@ class Workspace:
     it, and later jobs on the same root carry on from that copy.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str | None, output_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.root = hadoop_path(spark, output_root or new_folder(spark, "output"))[1].toString()

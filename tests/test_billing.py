@@ -6,7 +6,7 @@ from formtally.plans.billing_sql import INVOICE_LINES
 from tests.support import model
 from tests.support.files import pdf, workbook
 from tests.support.scenes import SMALL_LEDGER, stopped_at, stored, whole_output
-from tests.support.tables import assert_same_rows, bag, inbox_file, input_rows, request, run_sql, write_tables
+from tests.support.tables import assert_same_rows, bag, inbox_file, input_rows, record, request, run_sql, write_tables
 
 
 def test_same_day_orders_share_a_line(spark, tmp_path):
@@ -22,6 +22,19 @@ def test_same_day_orders_share_a_line(spark, tmp_path):
     assert_same_rows(billing.billing_report(spark, data_dir), [("Seven", None, 4, day, 15, 0.25, 3.75, 0.125, 1.875)])
 
 
+def test_only_repeats_within_the_billed_delivery_are_credited(spark, tmp_path):
+    # A made-up person.
+    person = {"firstname": "Ana", "lastname": "Li", "dobmm": "1", "dobdd": "2", "dobyy": "1990"}
+    records = [
+        *(record(n, batch_id="70000001", **person) for n in (1, 2, 3, 3)),
+        *(record(n, batch_id="70000001") for n in (4, 5)),
+        *(record(n, batch_id="70000004", **person) for n in (6, 7)),
+        record(8, batch_id="70000004", source_file="b.csv"),
+    ]
+    data_dir = write_tables(tmp_path, keyed_records=records, **SMALL_LEDGER)
+    assert_same_rows(billing.repeat_credits(spark, data_dir), [(7, 1, 2, 0.5)])
+
+
 def test_the_report_is_returned_and_written_in_date_order(spark, sample_dir, tmp_path, as_if_large):
     report = billing.billing_report(spark, sample_dir, str(tmp_path))
     days = [row.order_date or date.min for row in report.collect()]

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from formtally import cli
+from formtally.layouts import DATE_COLUMNS
 from formtally.operators.geography import Geography
 from formtally.operators.quality import with_quality_flags
 from formtally.plans import geography, quality
@@ -54,6 +55,26 @@ def test_full_fields_of_a_hand_made_case(spark, tmp_path):
     )
 
 
+def test_date_faults_of_hand_made_cases(spark, tmp_path):
+    cases = [
+        ("2/29/2000", "10/15/24", []),
+        ("2/29/1900", "13/1/2024", ["no_such_birth_date", "no_such_signed_date"]),
+        ("1//1990", "10/16/2024", ["signed_after_sent"]),
+        ("10/02/06", "10/1/24", ["not_of_age"]),
+        ("10/01/06", "10/1/24", []),
+        ("1/1/25", "x/1/24", ["no_such_signed_date"]),
+    ]
+    columns = [*DATE_COLUMNS["birth_date"], *DATE_COLUMNS["signed_date"]]
+    records = [
+        record(n, age="y", **dict(zip(columns, f"{born}/{signed}".split("/"))))
+        for n, (born, signed, _) in enumerate(cases)
+    ]
+    assert_same_rows(
+        quality.qc_dates(spark, write_tables(tmp_path, keyed_records=records * 2)).select("record_id", "fault"),
+        [(n, fault) for n, case in enumerate(cases) for fault in case[2]],
+    )
+
+
 def test_geography_that_is_too_large_to_broadcast_gives_the_same_flags(spark, hostile_dir, as_if_large):
     records, lines = (read_table(spark, hostile_dir, name) for name in ("keyed_records", "geo_lines"))
     assert_same_rows(

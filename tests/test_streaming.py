@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from formtally.runtime import materialize
 from formtally.sources.store import TableStore
 from formtally.streaming import files, files_sql, records, records_sql
 from formtally.streaming.runner import Pace, run_stream
@@ -116,7 +117,7 @@ def test_micro_batches_run_with_adaptive_execution_and_leave_no_scratch(spark, t
     workspace, seen = Workspace(spark, write_tables(tmp_path, keyed_records=[record(1)])), []
 
     def inspect(rows, change) -> None:
-        seen.append((rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), rows.inputFiles()))
+        seen.append((rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), materialize(rows).inputFiles()))
 
     run_stream(workspace, "probe", ONE_FILE.read(workspace, "keyed_records"), inspect, ONE_FILE)
     [(adaptive, scratch_files)] = seen
