@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formtally.runtime import fits_broadcast, task_count
+from formtally.runtime import fits_broadcast, materialize, task_count
 
 # Keys with at least this share of the rows are split. Smaller excesses are left to adaptive execution.
 HOT_SHARE = 0.005
@@ -44,6 +44,17 @@ def whole_rows(wide: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
     return one_copy(wide, id_column).join(chosen.hint("merge"), id_column)
 
 
+def without_uniform_groups(rows: DataFrame, group: list[str], column: str) -> DataFrame:
+    """Leave out the groups whose rows all have the same ``column``, and rows in which that or the group is null.
+
+    Most people have a single form, so this spares later sorts most of their input. Only a hash of each group is
+    shuffled to decide it. Should two hashes collide, a uniform group stays; a mixed one is never lost.
+    """
+    hashed = materialize(rows).dropna(subset=[*group, column]).withColumn("_group", F.xxhash64(*group))
+    mixed = hashed.groupBy("_group").agg((F.min(column) < F.max(column)).alias("mixed")).where("mixed")
+    return lookup(hashed, materialize(mixed.select("_group")), ["_group"], "left_semi").select(*rows.columns)
+
+
 def fan_out(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
     """An inner join in which a row may have very many partners.
 

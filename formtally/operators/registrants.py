@@ -14,7 +14,7 @@ from formtally.layouts import ADDRESS_COLUMNS
 from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators.audit import column_violations
 from formtally.operators.graphs import group_by_shared_keys, trace_to_origins
-from formtally.operators.joins import lookup, one_copy
+from formtally.operators.joins import lookup, one_copy, without_uniform_groups
 from formtally.operators.ordered import accumulate, highest, highest_id, lowest, number_rows, total
 from formtally.operators.returns import with_batch_fault
 from formtally.runtime import materialize
@@ -83,7 +83,7 @@ def repeats(records: DataFrame) -> DataFrame:
     """The forms of each person who has several, numbered, and whether an earlier one came in the same batch."""
     forms = records.select("record_id", person_key().alias("person"), batch_number("batch_id").alias("batch"))
     numbered = accumulate(
-        forms.where("person IS NOT NULL").distinct(),
+        without_uniform_groups(forms, ["person"], "record_id").distinct(),
         group=["person"],
         order=["record_id"],
         before={"earlier": total(F.lit(1))},
@@ -121,7 +121,8 @@ def predecessors(records: DataFrame) -> DataFrame:
         if role != "mailing"
     )
     forms = records.select("record_id", person_key().alias("person"), F.array(*events).alias("events"))
-    visits = forms.select("record_id", "person", F.inline("events")).dropna().distinct()
+    located = forms.select("record_id", "person", F.inline("events")).where("address IS NOT NULL")
+    visits = without_uniform_groups(located, ["person", "address"], "lives_there").distinct()
     resident = F.when(F.col("lives_there"), F.col("record_id"))
     answered = accumulate(visits, ["person", "address"], ["record_id", "lives_there"], {"parent": highest(resident)})
     return answered.where("NOT lives_there AND parent IS NOT NULL").selectExpr("record_id AS id", "parent", "person")

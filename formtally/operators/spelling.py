@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formtally.functions.forms import birth_key, compound_key
 from formtally.functions.values import folded, is_present
-from formtally.operators.joins import lookup
+from formtally.operators.joins import lookup, without_uniform_groups
 from formtally.runtime import materialize
 
 MAX_EDITS = 2
@@ -35,15 +35,12 @@ _PLACEMENTS = [
 
 def miskeyed_pairs(records: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFrame:
     """Pairs of records with the same ZIP and birth date whose names are one or two edits apart."""
-    named = materialize(
-        records.select(
-            "record_id",
-            compound_key(birth_key(), F.when(is_present("currentzip"), F.col("currentzip"))).alias("group"),
-            F.concat(folded("firstname"), F.lit(" "), folded("lastname")).alias("name"),
-        )
-    ).dropna()
-    mixed = named.groupBy("group").agg((F.min("name") < F.max("name")).alias("mixed")).where("mixed")
-    forms = materialize(lookup(named, materialize(mixed), ["group"], "left_semi").distinct())
+    named = records.select(
+        "record_id",
+        compound_key(birth_key(), F.when(is_present("currentzip"), F.col("currentzip"))).alias("group"),
+        F.concat(folded("firstname"), F.lit(" "), folded("lastname")).alias("name"),
+    )
+    forms = materialize(without_uniform_groups(named, ["group"], "name").distinct())
     pairs = near_names(materialize(forms.select("group", "name").distinct()), crowded_names)
     return (
         pairs.join(forms, ["group", "name"])
