@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: batched Python steps, row keys and joins that can be split."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,15 +77,21 @@ def once_per_worker[Built](spark: SparkSession, build: Callable[..., Built], *ar
     return built
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table in the shared folder, and let Spark free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each write in the block when it ends, and not at some garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a scratch table in the shared folder, which outlives any executor and the shuffles behind it."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def splittable(totals: DataFrame) -> DataFrame:
