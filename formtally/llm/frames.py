@@ -26,7 +26,8 @@ def text_or_empty(column: str = "text") -> Column:
 
 def doc_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Only wholly repeated rows share it."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+    # With the very type that Parquet gives back, a join with a stored key needs no cast and so no second shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("doc")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
