@@ -150,4 +150,4 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity)
         return merge(tile)
 
     filled = tiles.join(candidates, "id").select("tile", "component", "signature", "text")
-    return filled.groupBy("tile").applyInArrow(links, "id bigint, component bigint")
+    return stored(filled.groupBy("tile").applyInArrow(links, "id bigint, component bigint"))
