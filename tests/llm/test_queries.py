@@ -17,7 +17,7 @@ from tests.llm.test_tokens import library_count, library_ids
 
 
 def rows_of(folder: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pylist()]
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet", columns=[*columns]).to_pylist()]
 
 
 def sha256(data: str | bytes) -> str:
