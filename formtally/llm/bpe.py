@@ -5,12 +5,11 @@ from array import array
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.llm.frames import once_per_worker, text_or_empty, with_computed
-from formtally.llm.vocabulary import SPLIT_PATTERN, START, Memo, Vocabulary, as_latin1, read_ranks
+from formtally.llm.vocabulary import SPLIT_PATTERN, START, Memo, Vocabulary, as_latin1, compile_split, read_ranks
 from formtally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -46,7 +45,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[str, int], pattern: str = SPLIT_PATTERN):
         self._vocabulary = Vocabulary(ranks)
-        self._split = regex.compile(pattern).findall
+        self._split = compile_split(pattern).findall
         self._packed_ids = Memo(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:

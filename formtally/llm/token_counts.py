@@ -14,12 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.llm.frames import once_per_worker, text_or_empty, with_computed
-from formtally.llm.vocabulary import SPLIT_PATTERN, START, Memo, Vocabulary, as_latin1, read_tokenizer_json
+from formtally.llm.vocabulary import (
+    SPLIT_PATTERN,
+    START,
+    Memo,
+    Vocabulary,
+    as_latin1,
+    compile_split,
+    read_tokenizer_json,
+)
 from formtally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PIECES = regex.compile(SPLIT_PATTERN)
+_PIECES = compile_split(SPLIT_PATTERN)
 _SPACE_RUNS = regex.compile(r"\s\s+")
 
 # The pieces of the split pattern that are two pieces when their last letter is cut off.

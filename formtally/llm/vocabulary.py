@@ -14,6 +14,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
+import regex
 
 from formtally.runtime import ship_with_tasks
 
@@ -22,6 +23,14 @@ ship_with_tasks(__name__)
 # The pattern by which byte-level BPE tokenizers cut a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that are newer than Unicode 16.0, by which the tokenizer libraries split.
+AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+
 # Stands for the token before the first one.
 START = ""
 
@@ -74,6 +83,14 @@ class Vocabulary:
         return parts == [token for token in neighbours if token != START]
 
 
+def compile_split(pattern: str) -> "regex.Pattern":
+    """A split pattern whose letters and digits are those of Unicode 16.0, so that ids outlast an upgrade of regex."""
+    listed = regex.sub(r"\s*(\w+)", lambda number: chr(int(number[1], 16)), AFTER_UNICODE_16)
+    # The outer range spares common characters the search through the list.
+    newer = f"[[{listed[0]}-{listed[-1]}]&&[{listed}]]"
+    return regex.compile(regex.sub(r"\\p\{[LN]\w?\}", lambda kind: f"[{kind[0]}--{newer}]", pattern), regex.VERSION1)
+
+
 def as_latin1(text: str) -> str:
     """The UTF-8 bytes of a text, one character each."""
     return text.encode().decode("latin-1")

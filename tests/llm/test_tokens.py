@@ -26,8 +26,10 @@ def library_encoder(path: str):
 library_ids, LIBRARY = library_encoder(RANKS), Tokenizer.from_file(TOKENIZER_JSON)
 ENCODER, COUNTER = bpe.Encoder(read_ranks(RANKS)), PrefixCounter(*read_tokenizer_json(TOKENIZER_JSON))
 
-FRAGMENTS = [" ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "'", "re", "ll", "s", "e", "a", "the", "ing", "=", "-", ".",
-             "0", "19", "é", "中", "😀", "<|endoftext|>", "<|"]
+FRAGMENTS = [
+    " ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "'", "re", "ll", "s", "e", "a", "the", "ing", "=", "-", ".",
+    "0", "19", "é", "中", "😀", "<|endoftext|>", "<|",
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
@@ -80,7 +82,7 @@ def test_odd_rows_go_there_and_back(spark):
 
 
 def test_null_and_unknown_ids_decode_to_null(spark):
-    ids = spark.createDataFrame([([64, 65],), (None,), ([64, None],), ([-1],), ([10**6],), ([],)], "token_ids array<int>")
+    ids = spark.createDataFrame(list(zip([[64, 65], None, [64, None], [-1], [10**6], []])), "token_ids array<int>")
     assert [row.decoded for row in bpe.decode(ids.coalesce(1), RANKS).collect()] == [b"ab", None, None, None, None, b""]
 
 
