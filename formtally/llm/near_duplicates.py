@@ -40,6 +40,21 @@ def near_duplicates(
     ``component_id`` is null. Rows with the same id are one document with the links of all its texts, and each of them
     gets its result. Long texts are compared whole, and other columns are ignored.
     """
+    return _grouped(docs, similarity, block_documents).drop("doc")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The documents that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that are equal in id and text, one stays: the first by its other columns.
+    """
+    dropped = stored(_grouped(docs, similarity, BLOCK_DOCUMENTS).where("NOT kept").select("doc").distinct())
+    rows = docs.select(doc_key(), F.struct("*").alias("row"))
+    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields("text"))))
+    return rows.withColumn("rank", rank).where("rank = 1").join(dropped, "doc", "left_anti").select("row.*")
+
+
+def _grouped(docs: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     columns = "n_shingles bigint, digest binary, signature binary, band_keys array<bigint>"
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), doc_key(), text_or_empty().alias("text"))
     sketches = stored(with_computed(texts, partial(minhash.sketch, similarity), columns, F.col("text")).drop("text"))
@@ -63,6 +78,7 @@ def near_duplicates(
 
     component = F.coalesce("component", "id")
     return sketches.join(components, "id", "left").select(
+        "doc",
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
@@ -70,15 +86,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    dropped = near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    rows = docs.select(doc_key(), F.struct("*").alias("row"))
-    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    keys = docs.select("doc_id", doc_key()).join(dropped, "doc_id", "left_semi").select("doc").distinct()
-    return rows.withColumn("rank", rank).where("rank = 1").join(keys, "doc", "left_anti").select("row.*")
-
-
 def _blocks(weights: Column, block_documents: int) -> Column:
     return F.coalesce(F.ceil(F.sum(weights) / (block_documents * SHINGLES_PER_DOCUMENT)), F.lit(0))
 
