@@ -13,8 +13,8 @@ ship_with_tasks(__name__)
 # HTML elements that hold other blocks, that hold text, and that only break it. All others are inline.
 CONTAINERS = frozenset("""article aside center details dialog div fieldset footer form header main menu nav section
     table tbody td tfoot th thead tr""".split())
-TEXT_ELEMENTS = frozenset("""address blockquote button caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend
-    li ol p pre select summary ul""".split())
+TEXT_ELEMENTS = frozenset("""address blockquote button caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup
+    legend li ol p pre select summary ul""".split())
 BREAKS = frozenset("body br head hr html".split())
 
 # The open elements that a start tag ends, since their own end tags may be left out.

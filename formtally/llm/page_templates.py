@@ -53,7 +53,7 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """Each ``host`` with its ``template``: the tokens of its frequent classes, outer classes first.
 
-    A token has its class's ``vector``, the ``support`` of pages that have it, and the ``prose`` that it holds on average.
+    A token has its class's ``vector``, the ``support`` of pages that have it, and its average ``prose``.
     """
     hosted = pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url", "html"), "html").dropna()
     columns = "host string, page bigint, token bigint, count int, position int, prose bigint"
@@ -69,8 +69,9 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     frequent = shared.join(hosts, "host").where(F.col("support") >= LEAST_SUPPORT * F.col("pages"))
     missing, vector = (F.col("pages") - F.col("support")).alias("missing"), F.xxhash64("vector").alias("vector")
     entry = F.struct("per_page", missing, vector, "position", "token", "support", "prose")
-    in_order = F.transform(F.sort_array(F.collect_list(entry)), lambda e: e.dropFields("per_page", "missing", "position"))
-    return frequent.groupBy("host").agg(in_order.alias("template"))
+    in_order = F.sort_array(F.collect_list(entry))
+    template = F.transform(in_order, lambda token: token.dropFields("per_page", "missing", "position"))
+    return frequent.groupBy("host").agg(template.alias("template"))
 
 
 def _occurrences(hosts: pa.Array, pages: pa.Array, markups: pa.Array) -> list:
@@ -104,8 +105,8 @@ def _places(nodes: list[Node]) -> dict[int, list[int]]:
 def _nest(nodes: list[Node], classes: list[list[dict]]) -> Iterator[tuple[Node, dict]]:
     """The nodes that belong to the classes that are valid on this page, each with what the template knows of it.
 
-    A class is ordered if its tokens come in whole rounds, each in the usual order. It nests if no round is cut by a
-    class around it, unless those are just repetitions within the round. A block of text alone is not a class.
+    A class is ordered if its tokens come in whole repetitions, each in the usual order. It nests if no repetition is
+    cut by a token of an outer class. A block of text alone is not a class.
     """
     places, taken = _places(nodes), []
     for tokens in classes:
@@ -113,14 +114,14 @@ def _nest(nodes: list[Node], classes: list[list[dict]]) -> Iterator[tuple[Node,
         expected = tokens * (len(own) // len(tokens))
         if not own or [nodes[place].token for place in own] != [token["token"] for token in expected]:
             continue
-        large = len(tokens) > 1 or nodes[own[0]].tag
-        if large and all(bisect_left(taken, run[0]) == bisect_left(taken, run[-1]) for run in batched(own, len(tokens))):
+        nests = all(bisect_left(taken, run[0]) == bisect_left(taken, run[-1]) for run in batched(own, len(tokens)))
+        if nests and (len(tokens) > 1 or nodes[own[0]].tag):
             taken = sorted(taken + own)
             yield from zip((nodes[place] for place in own), expected, strict=True)
 
 
 def _article(nodes: list[Node], template: dict[Node, dict]) -> list[Node]:
-    """The blocks in the main slot that neither the template wrote nor the page marks as furniture, with the headline."""
+    """The blocks in the main slot that are neither the template's own nor furniture, with their headline."""
     blocks = [node for node in nodes if node.text and not node.furniture]
     fixed = {block for block in blocks if block in template and template[block]["support"] >= LEAST_PAGES_FOR_TEXT}
     if len(fixed) == len(blocks):

@@ -43,7 +43,8 @@ windows AS (
 ),
 twins AS (SELECT row, start FROM windows QUALIFY count(*) OVER (PARTITION BY row, five) > 1),
 repeated AS (
-    SELECT row, count(DISTINCT word) AS n FROM (SELECT row, unnest(range(start, start + 5)) AS word FROM twins) GROUP BY row
+    SELECT row, count(DISTINCT word) AS n
+    FROM (SELECT row, unnest(range(start, start + 5)) AS word FROM twins) GROUP BY row
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
@@ -67,6 +68,7 @@ labelled AS (
 ),
 placed AS (SELECT *, [n FOR n IN range(len(labels)) IF labels[n + 1] IS NOT NULL] AS starts FROM labelled)
 SELECT doc_id, len(labels) AS n_words, len(starts) AS n_base, list_min(starts) AS first_word,
-       list_max(starts) AS last_word, coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
+       list_max(starts) AS last_word,
+       coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
 FROM placed
 """

@@ -128,4 +128,5 @@ def _matches_of_kind(kind: Kind) -> Column:
         return F.when(F.size(matches) > 0, F.transform(paired, describe))
 
     may_match = F.exists(F.lit(list(kind.clues)), lambda clue: F.contains("text", clue))
-    return F.coalesce(F.when(may_match, let(F.regexp_extract_all("text", F.lit(kind.pattern), 0), with_gaps)), F.array())
+    described = let(F.regexp_extract_all("text", F.lit(kind.pattern), 0), with_gaps)
+    return F.coalesce(F.when(may_match, described), F.array())

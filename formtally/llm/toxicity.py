@@ -66,9 +66,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    At most ``max_rows`` labelled texts are used, picked by a hash of the id. Executors count them and pick at most
-    ``max_features``; only those counts are collected for the fit. Labels with a null in them are ignored, and an id
-    that is labelled both ways is toxic. Without any toxic label the model finds nothing toxic.
+    At most ``max_rows`` labelled texts are used, and as many counterfactual pairs, both picked by a hash. Executors
+    count their words and pick at most ``max_features``; only those counts are collected for the fit. Labels with a
+    null in them are ignored, an id that is labelled both ways is toxic, and copies of a text are one example. Without
+    any toxic label the model finds nothing toxic.
     """
     by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     with scratch_scope():
@@ -79,9 +80,9 @@ def train_toxicity(
         sparse_row = "draw bigint, features array<int>, values array<double>"
         examples = with_computed(sample, partial(_example_rows, features), sparse_row, F.col("text")).drop("text")
         swaps = map_batches(sample.select("text"), partial(_swap_rows, features, identity_terms), sparse_row)
-        examples, swaps = (rows.distinct().orderBy(rows.columns).limit(max_rows).toArrow() for rows in (examples, swaps))
-    weights, bias = _fit(examples, swaps, ratios, counterfactual_weight)
-    return ToxicityModel({name: weight for name, weight in zip(features, weights.tolist(), strict=True) if weight}, bias)
+        tables = [rows.distinct().orderBy(rows.columns).limit(max_rows).toArrow() for rows in (examples, swaps)]
+    weights, bias = _fit(*tables, ratios, counterfactual_weight)
+    return ToxicityModel({name: float(weight) for name, weight in zip(features, weights, strict=True) if weight}, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -232,8 +233,8 @@ def _fit(examples: pa.Table, swaps: pa.Table, ratios: np.ndarray, penalty: float
         weights, bias = ahead[:-1], ahead[-1]
         errors = _sigmoid(texts.times(weights) + bias) - toxic
         pairing = 2 * penalty * changes.transposed_times(changes.times(weights))
-        slope = np.append(texts.transposed_times(errors) + pairing + WEIGHT_DECAY * weights, errors.sum() + _sigmoid(bias))
-        moved = ahead - steps * slope
+        slopes = texts.transposed_times(errors) + pairing + WEIGHT_DECAY * weights
+        moved = ahead - steps * np.append(slopes, errors.sum() + _sigmoid(bias))
         moved[:-1] = np.maximum(moved[:-1], 0)
         best, ahead = moved, moved + step / (step + 3) * (moved - best)
     return best[:-1] * ratios, float(best[-1])

@@ -43,10 +43,11 @@ def test_what_counts_as_a_leak_does_not_depend_on_the_filter(spark, monkeypatch,
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(prose(5, 40_000).split()[-15:])
-    items = [(1, None), (2, ""), (None, prose(1, 20)), (3, prose(2, 20)), (3, prose(2, 20)), (3, ending), (4, prose(4, 20))]
+    items = [(1, None), (2, ""), (None, prose(1, 20)), *[(3, prose(2, 20))] * 2, (3, ending), (4, prose(4, 20))]
     benchmark = with_clashing_columns(table(spark, items, ITEMS))
     found = find_leaks(with_clashing_columns(documents(spark, odd_rows())), benchmark).collect()
-    assert in_any_order((row.doc_id, [(leak.item_id, leak.coverage) for leak in row.leaks]) for row in found) == in_any_order([
+    leaked = [(row.doc_id, [(leak.item_id, leak.coverage) for leak in row.leaks]) for row in found]
+    assert in_any_order(leaked) == in_any_order([
         (1, []), (2, []), (3, []), (None, []), (None, [(None, 1.0)]), (4, [(3, 1.0)]), (4, [(3, 1.0)]),
         (5, []), (5, [(4, 1.0)]), (-6, [(3, 1.0)]), (7, []),
     ])

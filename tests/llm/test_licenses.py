@@ -55,7 +55,8 @@ def test_odd_rows(spark):
     rows = odd_rows() + [(9, f"{prose(9, 30_000)} Apache license", "web")]
     found = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()
     assert [row.n_words for row in found] == [0, 0, 0, 0, 90, 90, 90, 20, 20, 40_000, 4, 30_002]
-    assert [[(place.label, place.word) for place in row.licenses] for row in found] == [[]] * 11 + [[("apache", 30_000)]]
+    listed = [[(place.label, place.word) for place in row.licenses] for row in found]
+    assert listed == [[]] * 11 + [[("apache", 30_000)]]
 
 
 def test_an_empty_table(spark):

@@ -52,7 +52,8 @@ def test_levels_merge_geometrically_and_lose_no_match(spark):
     expected = brute_force(rows, 16)
     assert any(len(spans) > 1 for _, spans, _ in expected)
     for at_once in (10_000, 12):
-        assert results(remove_matches(documents(spark, rows), reduce(DataFrame.union, matches), 16, at_once)) == expected
+        cleaned = remove_matches(documents(spark, rows), reduce(DataFrame.union, matches), 16, at_once)
+        assert results(cleaned) == expected
 
 
 def test_a_batch_meets_the_levels_without_a_shuffle_of_them(spark):

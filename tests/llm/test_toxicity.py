@@ -24,7 +24,8 @@ def test_counterfactuals_spare_neutral_mentions(spark):
 
 def test_odd_rows_and_labels(spark):
     rows = odd_rows() + [(n, f"{prose(n, 20)} {'vermin' * (n % 4 == 0)}", "web") for n in range(100, 180)]
-    labels = [(n, int(n % 4 == 0)) for n in range(100, 180)] + [(100, 0), (1, 0), (2, None), (None, 1), (4, 0), (999, 1)]
+    labels = [(n, int(n % 4 == 0)) for n in range(100, 180)]
+    labels += [(100, 0), (1, 0), (2, None), (None, 1), (4, 0), (999, 1)]
     docs = with_clashing_columns(documents(spark, rows))
     model = train_toxicity(docs, table(spark, labels, LABELS))
     assert model == train_toxicity(docs.repartition(3), table(spark, labels[::-1], LABELS))
