@@ -3,8 +3,8 @@
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def count_pages(content: bytes) -> int | None:
     """The number of leaves in the page tree of the latest revision; None if the tree cannot be reached."""
     try:
-        document = _Document(content[content.index(b"%PDF-", 0, 1024):])
+        document = _Document(content[content.index(b"%PDF-"):])
         waiting, seen, pages = [_integer(document.body(document.catalog), b"Pages")], set(), 0
         while waiting:
             number = waiting.pop()
@@ -150,12 +150,21 @@ def _syntax(content: bytes, start: int) -> tuple[bytes, int]:
 
 
 def _undo_prediction(data: bytes, columns: int) -> bytes:
-    """Decode rows stored plainly (0), or as differences to the left (1) or to the row above (2)."""
-    rows = np.frombuffer(data, np.uint8).reshape(-1, columns + 1).copy()
-    above = np.zeros(columns, np.uint8)
-    for row in rows:
-        row[1:] = above = (row[1:], row[1:].cumsum(dtype=np.uint8), row[1:] + above)[row[0]]
-    return rows[:, 1:].tobytes()
+    """Decode rows that each start with the number of a PNG filter, and hold the differences to its guesses."""
+    rows = [bytes(min(columns, len(data)))]
+    for row_filter, *differences in batched(data, columns + 1):
+        row, left, corner = bytearray(), 0, 0
+        for difference, above in zip(differences, rows[-1], strict=True):
+            mean = (left + above) // 2
+            guess = _paeth(left, above, corner) if row_filter == 4 else (0, left, above, mean)[row_filter]
+            left, corner = (guess + difference) % 256, above
+            row.append(left)
+        rows.append(row)
+    return b"".join(rows[1:])
+
+
+def _paeth(left: int, above: int, corner: int) -> int:
+    return min(left, above, corner, key=lambda neighbour: abs(left + above - corner - neighbour))
 
 
 def _integer(text: bytes, key: bytes) -> int | None:

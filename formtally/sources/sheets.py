@@ -24,6 +24,9 @@ ROWS_PER_BLOCK = 256
 BLOCKS_PER_BATCH = 64
 MAX_ROW_NO = 2**31
 
+# A sheet with more rows than this is read twice, first to check it, and is never in memory as a whole.
+ROWS_IN_MEMORY = 10_000
+
 Sheet = tuple[list[str], Iterable[tuple[int, list[str]]]]
 
 _BLOCK_COLUMNS = "first_block boolean, headers array<string>, rows array<struct<row_no: bigint, cells: array<string>>>"
@@ -66,12 +69,17 @@ def _read_blocks(files: DataFrame, decode: Callable[[bytes], Sheet]) -> DataFram
 
 
 def _decode_workbook(content: bytes) -> Sheet:
-    rows = dict(first_sheet_rows(content))
-    if not all(0 < row_no < MAX_ROW_NO for row_no in rows):
-        raise ValueError("row number out of range")
-    width = max(map(len, rows.values()), default=0)
-    headers = rows.pop(1, [])
-    return headers + [""] * (width - len(headers)), rows.items()
+    """Of rows with the same number, the last counts."""
+    headers, width, last_places, first_rows = [], 0, {}, []
+    for place, (row_no, cells) in enumerate(first_sheet_rows(content)):
+        if not 0 < row_no < MAX_ROW_NO:
+            raise ValueError("row number out of range")
+        headers, width, last_places[row_no] = cells if row_no == 1 else headers, max(width, len(cells)), place
+        if place <= ROWS_IN_MEMORY:
+            first_rows.append((row_no, cells))
+    rows = enumerate(first_sheet_rows(content) if len(first_rows) > ROWS_IN_MEMORY else first_rows)
+    data = ((row_no, cells) for place, (row_no, cells) in rows if row_no > 1 and last_places[row_no] == place)
+    return headers + [""] * (width - len(headers)), data
 
 
 def _decode_csv(content: bytes) -> Sheet:

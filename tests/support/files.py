@@ -34,7 +34,17 @@ def pdf(pages: int) -> bytes:
     return pdf_revision(page_objects(pages))
 
 
-def packed_pdf(objects: dict[int, bytes]) -> bytes:
+def filtered_row(row_filter: int, row: bytes, above: bytes) -> bytes:
+    """A row as one of the five PNG filters stores it."""
+    stored = [row_filter]
+    for value, a, b, c in zip(row, b"\0" + row, above, b"\0" + above):
+        pa, pb, pc = abs(b - c), abs(a - c), abs(a + b - 2 * c)
+        paeth = a if pa <= pb and pa <= pc else b if pb <= pc else c
+        stored.append((value - (0, a, b, (a + b) // 2, paeth)[row_filter]) % 256)
+    return bytes(stored)
+
+
+def packed_pdf(objects: dict[int, bytes], row_filter: int = 2) -> bytes:
     """A PDF whose objects lie in a compressed stream, with a compressed and predicted cross-reference stream."""
 
     def stream(number: int, entries: bytes, data: bytes) -> bytes:
@@ -52,7 +62,7 @@ def packed_pdf(objects: dict[int, bytes]) -> bytes:
     entries[900] = b"\1" + len(start).to_bytes(2) + b"\0"
     rows, above = b"", bytes(4)
     for entry in entries.values():
-        rows += b"\2" + bytes((now - before) % 256 for now, before in zip(entry, above))
+        rows += filtered_row(row_filter, entry, above)
         above = entry
     spans = b" ".join(b"%d 1" % number for number in entries)
     head = b"/Type/XRef/Root 1 0 R/Size 902/W[1 2 1]/Index[%b]/DecodeParms<</Columns 4/Predictor 12>>" % spans
