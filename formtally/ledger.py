@@ -8,6 +8,9 @@ from formtally.sources.tables import read_table
 
 WORKING_TABLES = ("contacts", "billables", "clients", "projects", "types", "orders", "parts", "batches")
 
+# The keys of the tables that jobs change.
+PRIMARY_KEYS = {"orders": "idorders", "parts": "idpieces", "batches": "idbatches"}
+
 
 class Ledger:
     """The eight tables of the legacy schema, each opened when it is first used.

@@ -2,25 +2,31 @@
 
 Every write goes to a new folder. A numbered JSON file in ``versions/`` then lists the folders that make up each
 table, and appears through a single rename. Readers follow the highest version, so they never see the work of a job
-that stopped halfway. Nothing is ever overwritten or deleted. A store has one writer at a time.
+that stopped halfway. Nothing is ever overwritten or deleted. Jobs that write different tables can run side by side.
+
+A table whose rows get updated is plain Parquet partitioned by ranges of its key, and an update rewrites only the
+partitions that it touches.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formtally.runtime import ActionPool, hadoop_path
+from formtally.runtime import ActionPool, hadoop_path, materialize, task_count
 from formtally.sources.tables import empty_table
 
-# Upserts are kept as patches beside the table and folded into it once there are this many.
-MAX_PATCHES = 8
+# So many neighbouring integer keys lie in the same partition, since a delivery mostly names neighbouring ids.
+KEYS_PER_RANGE = 1024
+_PARTITION = "key_ranges"
+
+FOLDERS_PER_VERSION = 64
 
 _CSV = {"escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 FILE_FORMATS = {
@@ -36,7 +42,7 @@ FILE_FORMATS = {
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another job has committed to the store since this one opened it."""
+    """Another job has changed a table since this one opened the store, and this one changes it too."""
 
 
 class TableStore:
@@ -49,7 +55,8 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._seeds = seeds or {}
-        self._state = self._newest_version()
+        self._state = {"version": 0, "tables": {}, "marks": {}}
+        self.refresh()
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"] or name in self._seeds
@@ -59,10 +66,23 @@ class TableStore:
         """Progress markers that were committed along with the tables."""
         return dict(self._state["marks"])
 
+    def refresh(self) -> None:
+        """Move on to the newest version. Versions have no gaps, so it is found by bisection and not by listing all."""
+        known, reach = self._state["version"], 1
+
+        def is_free(version: int) -> bool:
+            file_system, file = self._version_file(version)
+            return not file_system.exists(file)
+
+        while not is_free(known + reach):
+            reach *= 2
+        if newer := bisect_left(range(known + 1, known + reach), True, key=is_free):
+            self._state = self._read_version(known + newer)
+
     def folders(self) -> dict[str, list[str]]:
         """The folders in use, by table. Any other belongs to an earlier version or to a job that stopped."""
         return {
-            name: [f"{self.root}/{folder}" for folder in entry["folders"] + entry["patches"]]
+            name: [f"{self.root}/{folder}" for folder in self._folders_of(name, entry)]
             for name, entry in self._state["tables"].items()
         }
 
@@ -75,7 +95,20 @@ class TableStore:
             if schema_if_new is None:
                 raise KeyError(f"No table {name} in {self.root}")
             return empty_table(self.spark, schema_if_new)
-        return self._assemble(entry)
+        return self._load(entry, self._folders_of(name, entry))
+
+    def matching(self, name: str, keys: DataFrame, schema_if_new: str | None = None) -> DataFrame:
+        """The rows that have a value of the single column of ``keys``. Only the key ranges named are read."""
+        [key], entry = keys.columns, self._state["tables"].get(name, {})
+        if name not in self:
+            return self.read(name, schema_if_new)
+        partitions, lowest, highest = _extent(keys, entry.get("partitions", 1))
+        if entry.get("key") == key:
+            rows = self._load(entry, _within(self._folders_of(name, entry), partitions))
+        else:
+            rows = self.read(name)
+        in_range = rows.where(F.col(key).between(lowest, highest))
+        return in_range.join(keys.distinct(), key, "left_semi").select(*rows.columns)
 
     def not_yet_in(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Those ``rows`` whose key the table does not hold, which is what keeps a rerun from doing anything twice."""
@@ -93,52 +126,72 @@ class TableStore:
         with ActionPool(self.spark) as pool:
             change = Transaction(self, pool)
             yield change
-            for write in change.writes.values():
-                write.result()
-        self._commit({
-            "version": self._state["version"] + 1,
-            "tables": self._state["tables"] | change.entries,
-            "marks": self._state["marks"] | dict(marks or {}),
-        })
-
-    def _assemble(self, entry: dict) -> DataFrame:
-        rows = self._load(entry, entry["folders"])
-        return _overlay(rows, self._newest_patched_rows(entry), entry["key"]) if entry["patches"] else rows
+            entries = {name: write.result() for name, write in change.writes.items()}
+        self._commit(entries, change.appended, dict(marks or {}))
+
+    def _folders_of(self, name: str, entry: dict) -> list[str]:
+        folders = entry["folders"]
+        while "earlier" in entry:
+            entry = self._read_version(entry["earlier"])["tables"][name]
+            folders = entry["folders"] + folders
+        return folders
 
     def _load(self, entry: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        if not folders:
+            return empty_table(self.spark, schema.toNullable().toDDL())
         paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, schema=StructType.fromJson(entry["schema"]), **FILE_FORMATS[entry["format"]])
-
-    def _newest_patched_rows(self, entry: dict) -> DataFrame:
-        patches = [self._load(entry, [folder]) for folder in entry["patches"]]
-        if len(patches) == 1:
-            return patches[0]
-        stacked = reduce(DataFrame.union, (rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(patches)))
-        newest = F.col("_patch") == F.max("_patch").over(Window.partitionBy(*entry["key"]))
-        return stacked.withColumn("_newest", newest).where("_newest").drop("_patch", "_newest")
-
-    def _newest_version(self) -> dict:
-        file_system, pattern = hadoop_path(self.spark, f"{self.root}/versions/*.json")
-        versions_by_name = file_system.globStatus(pattern)
-        if not versions_by_name:
-            return {"version": 0, "tables": {}, "marks": {}}
-        stream = file_system.open(versions_by_name[len(versions_by_name) - 1].getPath())
+        return self.spark.read.load(paths, schema=schema, **FILE_FORMATS[entry["format"]])
+
+    def _version_file(self, version: int):
+        return hadoop_path(self.spark, f"{self.root}/versions/{version:010d}.json")
+
+    def _read_version(self, version: int) -> dict:
+        file_system, file = self._version_file(version)
+        stream = file_system.open(file)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _commit(self, state: dict) -> None:
-        file_system, version = hadoop_path(self.spark, f"{self.root}/versions/{state['version']:010d}.json")
+    def _commit(self, entries: dict[str, dict], appended: set[str], marks: dict[str, int]) -> None:
+        """Put the writes on top of the newest version. The entry of an ``appended`` table lists only its new folders.
+
+        New rows of a partitioned table do not mind updates of its other rows. Any other table has one writer at a time.
+        """
+        opened = self._state
+        while True:
+            self.refresh()
+            tables = self._state["tables"]
+            clashes = [mark for mark in marks if self.marks.get(mark) != opened["marks"].get(mark)]
+            for name, entry in entries.items():
+                same_layout = "key" in entry and entry["partitions"] == tables.get(name, {}).get("partitions")
+                if tables.get(name) != opened["tables"].get(name) and not (name in appended and same_layout):
+                    clashes.append(name)
+            if clashes:
+                raise ConcurrentWrite(f"Another job has changed {', '.join(clashes)} in {self.root}.")
+            written = entries | {name: self._extended(name, entries[name]["folders"]) for name in appended}
+            state = {"version": self._state["version"] + 1, "tables": tables | written, "marks": self.marks | marks}
+            if self._publish(state):
+                self._state = state
+                return
+
+    def _extended(self, name: str, folders: list[str]) -> dict:
+        """A table's entry with more folders. A long list stays behind in its version, so version files stay small."""
+        entry = self._state["tables"][name]
+        if len(entry["folders"]) < FOLDERS_PER_VERSION * entry.get("partitions", 1):
+            return entry | {"folders": entry["folders"] + folders}
+        return entry | {"folders": folders, "earlier": self._state["version"]}
+
+    def _publish(self, state: dict) -> bool:
+        file_system, version = self._version_file(state["version"])
         draft = version.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(state).encode())
         finally:
             stream.close()
-        if file_system.exists(version) or not file_system.rename(draft, version):
-            raise ConcurrentWrite(f"Version {state['version']} of {self.root} was written by another job.")
-        self._state = state
+        return not file_system.exists(version) and file_system.rename(draft, version)
 
 
 class Transaction:
@@ -146,20 +199,20 @@ class Transaction:
 
     def __init__(self, store: TableStore, pool: ActionPool):
         self._store = store
+        self._tables = store._state["tables"]
         self._pool = pool
-        self.entries: dict[str, dict] = {}
         self.writes: dict[str, Future] = {}
+        self.appended: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make ``rows`` the whole table."""
-        entry = {"schema": rows.schema.jsonValue(), "format": file_format, "folders": [], "patches": []}
-        self._write(name, rows, entry, "folders")
+        self._start(name, self._save, rows, {"schema": rows.schema.jsonValue(), "format": file_format})
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
-        entry = self._store._state["tables"].get(name)
-        if entry:
-            self._write(name, rows, entry, "folders")
+        if name in self._tables:
+            self._start(name, self._save, rows, self._tables[name])
+            self.appended.add(name)
         else:
             self.replace(name, self._store.read(name).unionByName(rows) if name in self._store else rows)
 
@@ -167,30 +220,68 @@ class Transaction:
         """Add those of the rows whose ``key`` the table does not hold yet."""
         self.append(name, self._store.not_yet_in(name, rows, key))
 
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        """Replace the rows that have the same ``key`` and add the others. ``rows`` holds each key once, never null."""
-        entry = self._store._state["tables"].get(name)
-        if entry and len(entry["patches"]) < MAX_PATCHES:
-            self._write(name, rows, entry | {"key": key}, "patches")
-        else:
-            self.replace(name, _overlay(self._store.read(name), rows, key) if name in self._store else rows)
+    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        """Replace the rows that have the same ``key`` and add the others."""
+        rows = materialize(rows) if name in self._store else rows
+        self.exchange(name, rows.select(key), rows)
+
+    def exchange(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Take out the rows that have a value of the single column of ``keys``, and add ``rows``."""
+        self._start(name, self._exchange, keys, rows)
 
     def read(self, name: str) -> DataFrame:
         """A table that this transaction writes, as it will be once committed. Waits for the write."""
-        self.writes[name].result()
-        return self._store._assemble(self.entries[name])
+        entry = self.writes[name].result()
+        earlier = self._store._folders_of(name, self._tables[name]) if name in self.appended else []
+        return self._store._load(entry, earlier + entry["folders"])
 
-    def _write(self, name: str, rows: DataFrame, entry: dict, layer: str) -> None:
-        if name in self.entries:
+    def _start(self, name: str, write: Callable[..., dict], *arguments) -> None:
+        if name in self.writes:
             raise ValueError(f"Table {name} is written twice in one transaction.")
+        self.writes[name] = self._pool.submit(write, name, *arguments)
+
+    def _exchange(self, name: str, keys: DataFrame, rows: DataFrame) -> dict:
+        store, [key], entry, untouched = self._store, keys.columns, self._tables.get(name, {}), []
+        if entry.get("key") == key:
+            folders = store._folders_of(name, entry)
+            touched = _within(folders, _extent(keys, entry["partitions"])[0])
+            before, untouched = store._load(entry, touched), sorted(set(folders) - set(touched))
+        else:
+            before = store.read(name) if name in store else rows.limit(0)
+            layout = {"key": key, "partitions": task_count(store.spark)}
+            entry = {"schema": before.schema.jsonValue(), "format": "parquet", **layout}
+        written = self._save(name, before.join(keys, key, "left_anti").unionByName(rows), entry)
+        return written | {"folders": untouched + written["folders"]}
+
+    def _save(self, name: str, rows: DataFrame, entry: dict) -> dict:
+        """Write ``rows`` the way that ``entry`` describes, and return an entry with just the folders written."""
         columns = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
         if dict(rows.dtypes) != columns:
             raise ValueError(f"Table {name} has the columns {columns}, not {dict(rows.dtypes)}.")
         folder = f"{name}/{self._store._state['version'] + 1:010d}-{uuid.uuid4().hex[:12]}"
-        self.entries[name] = entry | {layer: [*entry[layer], folder]}
-        save = rows.select(*columns).write.save
-        self.writes[name] = self._pool.submit(save, f"{self._store.root}/{folder}", **FILE_FORMATS[entry["format"]])
+        path, written = f"{self._store.root}/{folder}", {item: entry[item] for item in entry.keys() - {"earlier"}}
+        if "key" not in entry:
+            rows.select(*columns).write.save(path, **FILE_FORMATS[entry["format"]])
+            return written | {"folders": [folder]}
+        placed = rows.select(*columns, _partition(rows, entry["key"], entry["partitions"]))
+        in_order = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, entry["key"])
+        in_order.write.partitionBy(_PARTITION).parquet(path)
+        file_system, location = hadoop_path(self._store.spark, path)
+        found = (status.getPath().getName() for status in file_system.listStatus(location))
+        return written | {"folders": [f"{folder}/{part}" for part in found if part.startswith(_PARTITION)]}
+
+
+def _partition(rows: DataFrame, key: str, partitions: int) -> Column:
+    key_range = F.expr(f"{key} DIV {KEYS_PER_RANGE}") if dict(rows.dtypes)[key] == "bigint" else F.col(key)
+    return F.pmod(F.xxhash64(key_range), F.lit(partitions)).alias(_PARTITION)
+
+
+def _extent(keys: DataFrame, partitions: int) -> tuple:
+    """The partitions in which the keys lie, and the lowest and the highest key."""
+    [key] = keys.columns
+    return keys.agg(F.collect_set(_partition(keys, key, partitions)), F.min(key), F.max(key)).first()
 
 
-def _overlay(rows: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(newer.select(*key), key, "left_anti").unionByName(newer).select(*rows.columns)
+def _within(folders: list[str], partitions: list[int]) -> list[str]:
+    wanted = set(map(str, partitions))
+    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]

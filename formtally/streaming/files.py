@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtally.functions.values import first_that_holds, or_zero, utc_day
+from formtally.ledger import Ledger
 from formtally.operators import intake, returns
 from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, total
 from formtally.operators.projects import next_batch_ids, with_taken
 from formtally.runtime import materialize, task_count
 from formtally.sources.sheets import read_workbooks
-from formtally.sources.store import Transaction
+from formtally.sources.store import TableStore, Transaction
 from formtally.streaming.runner import CATCH_UP, Pace, run_stream
 from formtally.workspace import Workspace
 
@@ -23,7 +24,10 @@ SCANS_SCHEMA = "file_path string, request_id bigint, project_id bigint, batch_id
 SCAN_COUNTERS = "live/scan_counters"
 COUNTERS_SCHEMA = "project_id bigint, first_id bigint, scans bigint"
 COLLIDING_SCANS = "quarantine/live_scans"
+SCAN_REQUESTS = "live/scan_requests"
+REQUESTS_SCHEMA = "request_id bigint, client_id bigint, project_id bigint"
 UNREQUESTED_SCANS = "quarantine/live_unrequested_scans"
+UNREQUESTED_SCHEMA = "file_path string, request_id bigint, modified_at timestamp"
 
 UPLOAD_STATUS = "live/upload_status"
 STATUS_SCHEMA = """
@@ -41,19 +45,20 @@ def stream_workbook_returns(
     store = workspace.tables
 
     def book(micro_batch: DataFrame, change: Transaction) -> None:
-        lists, batches = materialize(micro_batch), store.read("batches")
+        lists = materialize(micro_batch)
+        batches = materialize(store.matching("batches", lists.select(F.explode("batch_ids").alias("idbatches"))))
         checks = materialize(returns.check_workbooks(lists, batches))
         change.append(REFUSED_WORKBOOKS, returns.refused_workbooks(checks))
 
         arrived = returns.only_accepted(returns.workbook_tallies(lists, "return_date"), checks).selectExpr(
             "batch_id", "1L AS workbooks", "file_path", "data_rows AS final_item_count", "return_date"
         )
-        earlier = store.read(WORKBOOK_COUNTS, WORKBOOK_SCHEMA).join(arrived.select("batch_id").distinct(), "batch_id")
+        earlier = store.matching(WORKBOOK_COUNTS, arrived.select("batch_id"), WORKBOOK_SCHEMA)
         last = F.max(F.struct("file_path", "final_item_count", "return_date")).alias("last")
         merged = earlier.unionByName(arrived).groupBy("batch_id").agg(F.sum("workbooks").alias("workbooks"), last)
         counts = materialize(merged.select("batch_id", "workbooks", "last.*"))
-        change.upsert(WORKBOOK_COUNTS, counts, ["batch_id"])
-        change.upsert("batches", returns.booked_batches(batches, counts), ["idbatches"])
+        change.exchange(WORKBOOK_COUNTS, counts.select("batch_id"), counts)
+        change.exchange("batches", counts.selectExpr("batch_id AS idbatches"), returns.booked_batches(batches, counts))
 
     files = pace.read(workspace, "inbox_files").where("file_kind = 'workbook'")
     dated = files.select("file_path", utc_day("modified_at").alias("return_date"), "file_bytes")
@@ -70,34 +75,38 @@ def stream_scan_numbering(
 
     Each project has a stored counter, which is committed together with the scans that it has numbered. The ids
     are kept in a table of their own, so use either this job or the batch intake on one ledger, and not both.
-    Requests are read when the job starts; a scan without a valid digital one is listed apart and gets no id.
+    A scan without a valid digital request waits in a list apart, and is numbered once such a request arrives.
     """
     workspace = Workspace(spark, data_dir, output_root)
-    store, ledger = workspace.tables, workspace.ledger()
-    accepted = intake.check_requests(workspace.input("intake_requests"), ledger).where("reason IS NULL")
-    digital = materialize(intake.sent_by(accepted, intake.DIGITAL).select("request_id", "client_id"))
-    requests = materialize(lookup(digital, next_batch_ids(ledger), ["client_id"], "inner"))
+    store, file_columns = workspace.tables, ["file_path", "request_id", "modified_at"]
 
     def number(micro_batch: DataFrame, change: Transaction) -> None:
-        files = materialize(micro_batch)
-        change.append(UNREQUESTED_SCANS, lookup(files, requests, ["request_id"], "left_anti"))
-        scans = lookup(files, requests, ["request_id"], "inner")
-        counted = lookup(scans, store.read(SCAN_COUNTERS, COUNTERS_SCHEMA), ["project_id"]).selectExpr(
-            *files.columns, "project_id",
-            "if(scans IS NULL, next_id, first_id) AS first_id", "coalesce(scans, 0L) AS scans",
-        )
+        events = materialize(micro_batch)
+        admitted = _digital_requests(store, events.where("file_path IS NULL"))
+        change.exchange(SCAN_REQUESTS, admitted.select("request_id"), admitted)
+        uploaded = events.where("file_path IS NOT NULL").select(*file_columns)
+        known = store.matching(SCAN_REQUESTS, uploaded.select("request_id"), REQUESTS_SCHEMA)
+        requests = materialize(known.join(admitted, "request_id", "left_anti").unionByName(admitted))
+        released = store.matching(UNREQUESTED_SCANS, admitted.select("request_id"), UNREQUESTED_SCHEMA)
+        waiting = lookup(uploaded, requests, ["request_id"], "left_anti")
+        change.exchange(UNREQUESTED_SCANS, admitted.select("request_id"), waiting)
+
+        scans = materialize(lookup(uploaded.unionByName(released), requests, ["request_id"], "inner"))
+        counted = lookup(scans, _counters(store, scans), ["project_id"])
         ranked = accumulate(counted, ["project_id"], ["modified_at", "file_path"], {"earlier": total(F.lit(1))})
         numbered = materialize(ranked.selectExpr("*", "try_add(first_id, scans + earlier) AS batch_id"))
         stored = numbered.select("file_path", "request_id", "project_id", "batch_id")
         counters = numbered.groupBy("project_id", "first_id").agg(F.expr("max(scans + earlier + 1)").alias("scans"))
         change.append(NUMBERED_SCANS, stored)
         reason = first_that_holds({"id_overflow": F.isnull("batch_id"), "id_taken": F.col("taken")})
-        checked = with_taken(stored, "batch_id", ledger.batches).select(*stored.columns, reason.alias("reason"))
+        taken = store.matching("batches", stored.selectExpr("batch_id AS idbatches"))
+        checked = with_taken(stored, "batch_id", taken).select(*stored.columns, reason.alias("reason"))
         change.append(COLLIDING_SCANS, checked.where("reason IS NOT NULL"))
-        change.upsert(SCAN_COUNTERS, counters, ["project_id"])
+        change.upsert(SCAN_COUNTERS, counters, "project_id")
 
-    files = pace.read(workspace, "inbox_files").where("file_kind = 'scan'")
-    run_stream(workspace, "scan_numbering", files.select("file_path", "request_id", "modified_at"), number, pace)
+    files = pace.read(workspace, "inbox_files").where("file_kind = 'scan'").select(*file_columns)
+    arrivals = files.unionByName(pace.read(workspace, "intake_requests"), allowMissingColumns=True)
+    run_stream(workspace, "scan_numbering", arrivals, number, pace)
     scans = store.read(NUMBERED_SCANS, SCANS_SCHEMA)
     return lookup(scans, store.read(SCAN_COUNTERS, COUNTERS_SCHEMA), ["project_id"], "inner").selectExpr(
         *scans.columns, "first_id", "try_add(first_id, scans - 1) AS last_id"
@@ -125,16 +134,15 @@ def stream_upload_matching(
 
     def match(micro_batch: DataFrame, change: Transaction) -> None:
         events = materialize(micro_batch)
-        stored = store.read(UPLOAD_STATUS, STATUS_SCHEMA).join(events.select("request_id").distinct(), "request_id")
+        stored = store.matching(UPLOAD_STATUS, events.select("request_id"), STATUS_SCHEMA)
         touched = materialize(stored.unionByName(events, allowMissingColumns=True).groupBy("request_id").agg(
             *(or_zero(F.sum(name)).alias(name) for name in ("files", "size_bytes", "late_files")),
             *(F.max(name).alias(name) for name in ("is_requested", "requested_at")),
         ))
         known = touched.where("is_requested").select("request_id", "requested_at")
-        pending = store.read(EARLY_UPLOADS, EARLY_SCHEMA).union(
-            events.where("NOT is_requested").select("request_id", "modified_at")
-        )
-        change.replace(EARLY_UPLOADS, lookup(pending, known, ["request_id"], "left_anti"))
+        uploaded = events.where("NOT is_requested").select("request_id", "modified_at")
+        pending = store.matching(EARLY_UPLOADS, known.select("request_id"), EARLY_SCHEMA).unionByName(uploaded)
+        change.exchange(EARLY_UPLOADS, known.select("request_id"), lookup(uploaded, known, ["request_id"], "left_anti"))
 
         late = lookup(pending, known, ["request_id"], "inner").where("modified_at > requested_at")
         newly_late = late.groupBy("request_id").agg(F.count("*").alias("newly_late"))
@@ -142,7 +150,30 @@ def stream_upload_matching(
         updated = touched.join(newly_late, "request_id", "left").withColumns({
             "status": status, "late_files": F.col("late_files") + or_zero("newly_late"),
         })
-        change.upsert(UPLOAD_STATUS, updated.drop("newly_late"), ["request_id"])
+        change.exchange(UPLOAD_STATUS, touched.select("request_id"), updated.drop("newly_late"))
 
     run_stream(workspace, "upload_matching", requests.unionByName(uploads, allowMissingColumns=True), match, pace)
     return store.read(UPLOAD_STATUS, STATUS_SCHEMA).select("request_id", "status", "files", "size_bytes", "late_files")
+
+
+def _digital_requests(store: TableStore, requests: DataFrame) -> DataFrame:
+    """The valid digital ones of new requests, checked against only those ledger rows that they name."""
+    named = {
+        "clients": "client_id AS idclients",
+        "projects": "client_id AS clients_idclients",
+        "orders": f"nullif(order_id, {intake.NEW_ORDER}) AS idorders",
+        "types": "type_id AS idtypes",
+    }
+    ledger = Ledger(lambda table: store.matching(table, requests.selectExpr(named[table])))
+    accepted = intake.sent_by(intake.check_requests(requests, ledger).where("reason IS NULL"), intake.DIGITAL)
+    return materialize(accepted.select("request_id", "client_id", "project_id"))
+
+
+def _counters(store: TableStore, scans: DataFrame) -> DataFrame:
+    """The counter of each project of the ``scans``. Only a project's very first scans make it consult the ledger."""
+    running = store.matching(SCAN_COUNTERS, scans.select("project_id"), COUNTERS_SCHEMA)
+    starting = materialize(scans.select("project_id", "client_id").distinct().join(running, "project_id", "left_anti"))
+    if starting.isEmpty():
+        return running
+    first_ids = starting.join(next_batch_ids(Ledger(store.read)).select("client_id", "next_id"), "client_id")
+    return materialize(running.unionByName(first_ids.selectExpr("project_id", "next_id AS first_id", "0L AS scans")))

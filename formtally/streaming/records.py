@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from formtally.functions.batches import batch_number
 from formtally.functions.values import is_yes, money, or_empty, or_zero, utc_day
+from formtally.ledger import Ledger
 from formtally.operators import billing, counting, quality, returns
 from formtally.operators.joins import lookup, one_copy, whole_rows
 from formtally.plans.geography import read_geography
 from formtally.runtime import materialize
-from formtally.sources.store import Transaction
+from formtally.sources.store import TableStore, Transaction
 from formtally.streaming.runner import CATCH_UP, ApplyBatch, Pace, run_stream
 from formtally.workspace import Workspace
 
@@ -41,8 +42,9 @@ def stream_record_landing(
     store = workspace.tables
 
     def land(records: DataFrame, change: Transaction) -> None:
-        dated, batches = records.withColumn("sent_date", utc_day("sent_at")), store.read("batches")
+        dated = records.withColumn("sent_date", utc_day("sent_at"))
         keys = _not_seen_before(workspace, "record_landing", records.select("record_id", "batch_id"), change)
+        batches = store.matching("batches", keys.select(batch_number("batch_id").alias("idbatches")))
         verdicts = materialize(returns.with_batch_name(keys, batches).drop("batch_id").distinct())
         change.append(LANDED_RECORDS, whole_rows(dated, verdicts.where("status = 'named'").drop("status"), "record_id"))
         unnamed = materialize(verdicts.where("status != 'named'").withColumnRenamed("status", "reason"))
@@ -74,9 +76,10 @@ def stream_qc_by_day(
 
     def count(records: DataFrame, change: Transaction) -> None:
         checked = quality.with_state_checks(records, read_geography(spark, data_dir))
-        earlier = store.read(QUALITY_BY_DAY, QUALITY_SCHEMA).join(records.select(*key).distinct(), key)
+        earlier = store.matching(QUALITY_BY_DAY, records.select("sent_date"), QUALITY_SCHEMA)
         counts = earlier.unionByName(counting.count_once(checked, "record_id", key, counters))
-        change.upsert(QUALITY_BY_DAY, counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counters)), key)
+        totals = counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counters))
+        change.upsert(QUALITY_BY_DAY, totals, "sent_date")
 
     stream = pace.read(workspace, "keyed_records").where("sent_at IS NOT NULL").select(
         "record_id", utc_day("sent_at").alias("sent_date"), or_empty("qc_i").alias("checker"),
@@ -94,9 +97,10 @@ def stream_returns_upsert(
     store = workspace.tables
 
     def book(records: DataFrame, change: Transaction) -> None:
-        _, counts = _count_onward(store.read(BATCH_COUNTS, COUNTS_SCHEMA), records)
-        change.upsert(BATCH_COUNTS, counts, ["batch_id"])
-        change.upsert("batches", returns.booked_batches(store.read("batches"), counts), ["idbatches"])
+        counts = _count_onward(store.matching(BATCH_COUNTS, records.select("batch_id"), COUNTS_SCHEMA), records)
+        change.exchange(BATCH_COUNTS, counts.select("batch_id"), counts)
+        named = counts.selectExpr("batch_id AS idbatches")
+        change.exchange("batches", named, returns.booked_batches(store.matching("batches", named), counts))
 
     _run_on_new_records(workspace, "returns_upsert", _batch_records(workspace, pace), book, pace)
     known = store.read("batches").selectExpr("idbatches AS batch_id")
@@ -114,28 +118,44 @@ def stream_client_charges(
     store = workspace.tables
 
     def charge(records: DataFrame, change: Transaction) -> None:
-        ledger = workspace.ledger()
-        charged = store.read(CHARGED_COUNTS, f"{COUNTS_SCHEMA}, client_id bigint, rate decimal(4,2)")
-        before, counts = _count_onward(charged, records)
+        schema = f"{COUNTS_SCHEMA}, client_id bigint, rate decimal(4,2)"
+        before = store.matching(CHARGED_COUNTS, records.select("batch_id"), schema)
+        counts = _count_onward(before, records)
+        ledger = _ledger_above(store, counts)
         prices = billing.invoice_lines(ledger.batches, billing.billable_parts(ledger))
         after = materialize(counts.join(prices.select("batch_id", "client_id", "rate"), "batch_id"))
-        change.upsert(CHARGED_COUNTS, after, ["batch_id"])
+        change.exchange(CHARGED_COUNTS, counts.select("batch_id"), after)
 
         entries = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
         signed_count = F.col("sign") * F.col("final_item_count")
         differences = entries.select("client_id", "sign", signed_count, signed_count * F.col("rate"))
-        balances = store.read(CLIENT_CHARGES, CHARGES_SCHEMA).join(entries.select("client_id").distinct(), "client_id")
+        balances = store.matching(CLIENT_CHARGES, entries.select("client_id"), CHARGES_SCHEMA)
         totals = balances.union(differences).groupBy("client_id").agg(
             F.sum("batches").alias("batches"),
             F.sum("records").alias("records"),
             money(or_zero(F.sum("total"))).alias("total"),
         )
-        change.upsert(CLIENT_CHARGES, totals, ["client_id"])
+        change.upsert(CLIENT_CHARGES, totals, "client_id")
 
     _run_on_new_records(workspace, "client_charges", _batch_records(workspace, pace), charge, pace)
     return store.read(CLIENT_CHARGES, CHARGES_SCHEMA)
 
 
+def _ledger_above(store: TableStore, counts: DataFrame) -> Ledger:
+    """Only those rows of the ledger that the counted batches lead to."""
+    rows = {"counts": counts}
+    for table, child, reference in (
+        ("batches", "counts", "batch_id AS idbatches"),
+        ("parts", "batches", "parts_idparts AS idpieces"),
+        ("types", "parts", "types_idtypes AS idtypes"),
+        ("orders", "parts", "orders_idorders AS idorders"),
+        ("projects", "orders", "projects_idprojects AS idprojects"),
+        ("clients", "projects", "clients_idclients AS idclients"),
+    ):
+        rows[table] = materialize(store.matching(table, rows[child].selectExpr(reference)))
+    return Ledger(rows.get)
+
+
 def _run_on_new_records(workspace: Workspace, name: str, stream: DataFrame, apply: ApplyBatch, pace: Pace) -> None:
     """Run a stream without the records of earlier micro-batches. Copies within one batch are left to ``apply``."""
 
@@ -150,10 +170,10 @@ def _not_seen_before(workspace: Workspace, name: str, micro_batch: DataFrame, ch
     seen_ids, records = f"live/seen_ids/{name}", materialize(micro_batch)
     arrived = counting.id_set(records, "record_id")
     if seen_ids not in workspace.tables:
-        change.replace(seen_ids, arrived)
+        change.upsert(seen_ids, arrived, "word")
         return records
-    seen = materialize(workspace.tables.read(seen_ids).join(arrived.select("word"), "word"))
-    change.upsert(seen_ids, counting.united(seen, arrived), ["word"])
+    seen = materialize(workspace.tables.matching(seen_ids, arrived.select("word")))
+    change.upsert(seen_ids, counting.united(seen, arrived), "word")
     return counting.outside_of(records, "record_id", seen)
 
 
@@ -165,16 +185,15 @@ def _batch_records(workspace: Workspace, pace: Pace) -> DataFrame:
     return records.where("batch_id IS NOT NULL")
 
 
-def _count_onward(stored: DataFrame, new_records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored counts of the batches that ``new_records`` name, and their counts from now on.
+def _count_onward(before: DataFrame, new_records: DataFrame) -> DataFrame:
+    """The counts from now on of the batches that ``new_records`` name, given their stored counts.
 
     Records of the stored file add to its count, those of a later file replace it, and those of an earlier one are
     ignored. Only the last file of each batch therefore has to be remembered.
     """
-    before = stored.join(new_records.select("batch_id").distinct(), "batch_id")
     by_day = ["batch_id", "source_file", "return_date"]
     arrived = counting.count_once(new_records, "record_id", by_day, {"final_item_count": F.lit(True)})
     by_file = arrived.unionByName(before.select(*arrived.columns)).groupBy("batch_id", "source_file").agg(
         F.sum("final_item_count").alias("final_item_count"), F.max("return_date").alias("return_date")
     )
-    return before, materialize(returns.last_deliveries(by_file))
+    return materialize(returns.last_deliveries(by_file))

@@ -1,16 +1,18 @@
 """Runs a stream into stored tables so that every micro-batch takes effect exactly once.
 
 The jobs keep their state in those tables and not in Spark's per-key state. Data may be late by any amount, so no
-watermark could ever expire that state, and it would send all rows of a frequent key to a single task.
+watermark could ever expire that state, and it would send all rows of a frequent key to a single task. A
+micro-batch reads and rewrites only the key ranges of that state which it names.
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from formtally.runtime import scratch_scope
-from formtally.sources.store import Transaction
+from formtally.sources.store import ConcurrentWrite, Transaction
 from formtally.sources.tables import stream_table
 from formtally.workspace import Workspace
 
@@ -41,12 +43,15 @@ def run_stream(workspace: Workspace, name: str, stream: DataFrame, apply_batch:
 
     Every action on a micro-batch computes all its columns anew, so ``apply_batch`` materializes what it uses often.
     The batch's number is committed with the tables. If the job stops between that commit and Spark's own, Spark
-    replays the batch and it is recognised and skipped.
+    replays the batch and it is recognised and skipped. Each batch sees what other jobs have committed before it, and
+    is done again if one of them changes its tables meanwhile.
     """
+    store = workspace.tables
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        if batch_no > workspace.tables.marks.get(name, -1):
-            with scratch_scope(), workspace.tables.transaction(marks={name: batch_no}) as change:
+        store.refresh()
+        while batch_no > store.marks.get(name, -1):
+            with suppress(ConcurrentWrite), scratch_scope(), store.transaction(marks={name: batch_no}) as change:
                 apply_batch(batch, change)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -5,11 +5,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.ledger import WORKING_TABLES, Ledger, read_ledger
+from formtally.ledger import PRIMARY_KEYS, WORKING_TABLES, Ledger, read_ledger
 from formtally.runtime import hadoop_path, new_folder
 from formtally.sources.inbox import Inbox, open_inbox
 from formtally.sources.outbox import WAREHOUSE, Outbox
-from formtally.sources.store import TableStore
+from formtally.sources.store import TableStore, Transaction
 from formtally.sources.tables import read_table
 
 # The business day of jobs that are given none. No job reads the clock, so a rerun always gives the same result.
@@ -19,8 +19,8 @@ DEFAULT_RUN_DATE = date(2024, 11, 1)
 class Workspace:
     """An input folder and an output root.
 
-    Stored tables lie under ``<root>/warehouse``; the rest of the root holds the files sent to the vendor and to
-    clients. The input folder is never written to: a ledger table is copied to the warehouse when a job first changes
+    Stored tables lie under ``<root>/formtally-warehouse``; the rest of the root holds the files sent to the vendor and
+    to clients. The input folder is never written to: a ledger table is copied to the warehouse when a job first changes
     it, and later jobs on the same root carry on from that copy.
     """
 
@@ -51,6 +51,14 @@ class Workspace:
         """The working ledger as last committed."""
         return Ledger(self.tables.read)
 
+    def add_to_ledger(self, change: Transaction, name: str, rows: DataFrame) -> None:
+        """Add new rows to a ledger table."""
+        change.append(name, rows)
+
+    def update_ledger(self, change: Transaction, name: str, rows: DataFrame) -> None:
+        """Put rows into a ledger table, in place of any with the same id."""
+        change.upsert(name, rows, PRIMARY_KEYS[name])
+
     def area(self, name: str) -> TableStore:
         """A separate store in the warehouse, such as the staging area or one snapshot."""
         return TableStore(self.spark, f"{self.warehouse}/{name}")

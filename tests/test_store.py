@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formtally.runtime import ActionPool, materialize, scratch_scope, shared_folder
-from formtally.sources.store import MAX_PATCHES, ConcurrentWrite, TableStore
+from formtally.sources.store import KEYS_PER_RANGE, ConcurrentWrite, TableStore
 from tests.support.tables import assert_same_rows
 
 
@@ -23,16 +23,53 @@ def test_a_failed_write_hides_the_whole_transaction(spark, store):
     assert (list(reopened.folders()), reopened.read("a").count(), reopened.marks) == (["a"], 1, {})
 
 
-def test_upserts_and_appends_add_up_across_the_folding_of_patches(spark, store):
+def test_upserts_and_appends_add_up(spark, store):
     expected = dict.fromkeys(range(3), -1)
-    for turn in range(MAX_PATCHES + 4):
+    for turn in range(6):
         ids = range(100, 102) if turn == 3 else range(turn + 1, turn + 4)
         rows = spark.range(ids.start, ids.stop).select(F.lit(turn).alias("turn"), "id")
         with store.transaction() as change:
-            change.append("seeded", rows) if turn == 3 else change.upsert("seeded", rows, ["id"])
+            change.append("seeded", rows) if turn == 3 else change.upsert("seeded", rows, "id")
         expected |= dict.fromkeys(ids, turn)
         assert_same_rows(TableStore(spark, store.root).read("seeded"), list(expected.items()))
-    assert len(store.folders()["seeded"]) < MAX_PATCHES
+
+
+def test_one_key_reads_and_rewrites_one_partition(spark, store):
+    with store.transaction() as change:
+        change.upsert("a", spark.range(64 * KEYS_PER_RANGE), "id")
+    before = set(store.folders()["a"])
+    found = store.matching("a", spark.range(7, 8))
+    assert (len(before), len(found.inputFiles()), found.collect()) == (8, 1, [(7,)])
+    with store.transaction() as change:
+        change.exchange("a", spark.range(7, 8), spark.range(0))
+    assert len(before - set(store.folders()["a"])) == 1
+    assert store.read("a").count() == 64 * KEYS_PER_RANGE - 1
+
+
+def test_version_files_do_not_grow_with_the_appends(spark, store, monkeypatch):
+    monkeypatch.setattr("formtally.sources.store.FOLDERS_PER_VERSION", 2)
+    for n in range(7):
+        with store.transaction() as change:
+            change.append("a", spark.range(n, n + 1, numPartitions=1))
+    assert_same_rows(TableStore(spark, store.root).read("a"), [(n,) for n in range(7)])
+    assert max(Path(store.root).glob("versions/*.json")).read_text().count('"a/') == 1
+
+
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, store):
+    TableStore(spark, store.root).replace("a", spark.range(1))
+    store.replace("b", spark.range(2))
+    assert list(TableStore(spark, store.root).folders()) == ["a", "b"]
+
+
+def test_new_rows_do_not_mind_an_update_of_others(spark, store):
+    rows = spark.range(3).withColumn("turn", F.lit(0))
+    with store.transaction() as change:
+        change.upsert("a", rows.where("id < 2"), "id")
+    with TableStore(spark, store.root).transaction() as change:
+        change.upsert("a", rows.where("id = 1").withColumn("turn", F.lit(1)), "id")
+    with store.transaction() as change:
+        change.append("a", rows.where("id = 2"))
+    assert_same_rows(store.read("a"), [(0, 0), (1, 1), (2, 0)])
 
 
 def test_a_reader_keeps_its_version(spark, store):
@@ -41,7 +78,7 @@ def test_a_reader_keeps_its_version(spark, store):
     assert_same_rows(before, [(0,), (1,)])
 
 
-def test_a_second_writer_is_refused(spark, store):
+def test_a_second_writer_of_a_table_is_refused(spark, store):
     TableStore(spark, store.root).replace("a", spark.range(1))
     with pytest.raises(ConcurrentWrite):
         store.replace("a", spark.range(2))

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from formtally.plans import billing, intake
 from formtally.runtime import materialize
 from formtally.sources.store import TableStore
 from formtally.streaming import files, files_sql, records, records_sql
@@ -16,7 +17,7 @@ from formtally.workspace import Workspace
 from tests.support import model
 from tests.support.hostile import hostile_tables
 from tests.support.scenes import SMALL_LEDGER, stopped_at, stored
-from tests.support.tables import add_rows, assert_same_rows, bag, record, run_sql, write_tables
+from tests.support.tables import add_rows, assert_same_rows, bag, inbox_file, record, request, run_sql, write_tables
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -105,6 +106,27 @@ def test_scan_ids_survive_restarts_and_collisions_are_quarantined(spark, tmp_pat
     )
 
 
+def test_a_scan_is_numbered_once_its_request_arrives(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", inbox_files=[inbox_file("in/r1/a", "scan", b"a", 1)], **SMALL_LEDGER)
+    root = str(tmp_path / "out")
+    assert files.stream_scan_numbering(spark, data_dir, root).isEmpty()
+    add_rows(data_dir, "intake_requests", [request(1)])
+    assert_same_rows(files.stream_scan_numbering(spark, data_dir, root), [("in/r1/a", 1, 2, *[70_000_005] * 3)])
+    assert stored(spark, data_dir, root, files.UNREQUESTED_SCANS).isEmpty()
+
+
+def test_a_micro_batch_is_done_again_if_another_job_gets_in_first(spark, tmp_path):
+    workspace = Workspace(spark, write_tables(tmp_path, keyed_records=[record(1)]))
+
+    def add_one(rows, change) -> None:
+        if "count" not in workspace.tables:
+            Workspace(spark, workspace.data_dir, workspace.root).tables.replace("count", spark.range(10, 11))
+        change.replace("count", workspace.tables.read("count", "id bigint").selectExpr("id + 1 AS id"))
+
+    run_stream(workspace, "probe", ONE_FILE.read(workspace, "keyed_records"), add_one, ONE_FILE)
+    assert_same_rows(workspace.tables.read("count"), [(11,)])
+
+
 def test_a_corrected_delivery_takes_charges_back(spark, tmp_path):
     first = [record(n, batch_id="70000004") for n in range(4)]
     data_dir, root = write_tables(tmp_path / "data", keyed_records=first, **SMALL_LEDGER), str(tmp_path / "out")
@@ -133,7 +155,7 @@ def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, tmp_path):
     assert records.stream_returns_upsert(spark, data_dir, str(tmp_path / "out")).first().final_item_count == 2
 
 
-def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path):
+def test_a_stream_with_an_interval_outlives_other_jobs_and_sees_their_batches(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", keyed_records=[record(1, batch_id="70000004")], **SMALL_LEDGER)
     root = str(tmp_path / "out")
 
@@ -149,7 +171,13 @@ def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp
             wait_for_count(1)
             add_rows(data_dir, "keyed_records", [record(n, batch_id="70000004") for n in (1, 2)])
             wait_for_count(2)
+            billing.billing_report(spark, data_dir, root)
+            add_rows(data_dir, "intake_requests", [request(1)])
+            add_rows(data_dir, "inbox_files", [inbox_file("in/r1/a", "scan", b"a", 1)])
+            intake.intake_digital_scans(spark, data_dir, root)
+            add_rows(data_dir, "keyed_records", [record(n, batch_id="70000005") for n in (3, 4, 5)])
+            wait_for_count(3)
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert job.result().count() == 1
+    assert job.result().count() == 2
