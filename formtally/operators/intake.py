@@ -16,7 +16,7 @@ from formtally.functions.values import first_that_holds, is_present, is_yes, or_
 from formtally.ledger import Ledger
 from formtally.ledger_schema import ledger_field
 from formtally.operators.joins import lookup
-from formtally.operators.ordered import accumulate, highest_id, number_rows, total
+from formtally.operators.ordered import accumulate, highest_id, lowest, number_rows, total
 from formtally.operators.projects import current_projects, with_taken
 from formtally.sources.outbox import confined_path
 from formtally.sources.pdf import with_page_counts
@@ -34,7 +34,7 @@ ITEM_KEY = ["file_path", "row_no"]
 
 def check_requests(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """Each distinct request with its client's ``project_id`` and the first check that it fails as ``reason``."""
-    orders = ledger.orders.selectExpr("idorders AS order_id", "projects_idprojects AS order_project")
+    orders = ledger.orders.selectExpr("idorders", "projects_idprojects AS order_project")
     types = ledger.types.selectExpr("idtypes AS type_id", "projects_idprojects AS type_project")
     passes = {
         "client": F.col("project_id").isNotNull(),
@@ -45,9 +45,13 @@ def check_requests(requests: DataFrame, ledger: Ledger) -> DataFrame:
         "method": F.upper("send_method").isin(DIGITAL, PHYSICAL),
     }
     reason = first_that_holds({check: ~or_false(passed) for check, passed in passes.items()})
+    owned = lookup(requests.distinct(), current_projects(ledger).drop("org_name"), ["client_id"])
+    # Most requests ask for a new order. They are scattered, and whatever order they happen to meet is not looked at.
+    names_order = or_false(F.col("order_id") != NEW_ORDER)
     return (
-        lookup(requests.distinct(), current_projects(ledger).drop("org_name"), ["client_id"])
-        .join(orders, "order_id", "left")
+        owned.withColumn("idorders", F.when(names_order, F.col("order_id")).otherwise(F.col("request_id")))
+        .join(orders, "idorders", "left")
+        .withColumn("order_project", F.when(names_order, F.col("order_project")))
         .join(types, "type_id", "left")
         .select(*requests.columns, "project_id", reason.alias("reason"))
     )
@@ -153,7 +157,8 @@ def number_items(items: DataFrame, requests: DataFrame) -> DataFrame:
     """Give items consecutive ids within each project, by request, file and row, from the requests' ``next_id``.
 
     Only the scans of digital requests and the manifest rows of paper ones count. Each request also yields a row
-    without a file, which takes no id but shows the one that its first item gets, or would get.
+    without a file, which takes no id but shows the one that its first item gets, or would get. Where clients share a
+    project, its first request with items says where the ids start.
     """
     is_scan = F.col("row_no") == WHOLE_FILE
     requests = requests.select(
@@ -167,12 +172,14 @@ def number_items(items: DataFrame, requests: DataFrame) -> DataFrame:
         group=["project_id"],
         order=["request_id", *ITEM_KEY],
         before={"earlier_items": total(F.isnotnull("file_path").cast("bigint"))},
+        overall={"opener": lowest(F.when(F.isnotnull("file_path"), F.struct("request_id", "next_id")))},
     )
+    first_id = F.when(F.isnull("opener"), F.col("next_id")).otherwise(F.col("opener.next_id"))
     vendor_name = F.when(is_scan, scan_vendor_name("batch_id", "file_path")).otherwise(F.col("batch_id").cast("string"))
     return (
-        counted.withColumn("batch_id", F.try_add("next_id", "earlier_items"))
+        counted.withColumn("batch_id", F.try_add(first_id, "earlier_items"))
         .withColumn("vendor_filename", vendor_name)
-        .drop("next_id", "earlier_items")
+        .drop("next_id", "earlier_items", "opener")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formtally.operators import billing
 from formtally.operators.intake import DIGITAL
 from formtally.plans.billing import BILLING_REPORT
-from formtally.plans.intake import ITEMS, OPENED_ORDERS, OPENED_PARTS, run_intake
+from formtally.plans.intake import ITEMS, run_intake
 from formtally.plans.returns import book_workbooks, booked_on_other_days, read_batch_lists
 from formtally.runtime import ActionPool, materialize
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace
@@ -33,7 +33,7 @@ def daily_close(
         already_booked = booked_on_other_days(store, run_date)
         batch_lists = pool.submit(read_batch_lists, workspace.inbox(workbook_folder), already_booked)
         run_intake(workspace, [DIGITAL], run_date, folder)
-        parts = pool.submit(materialize, _billable_parts(workspace))
+        parts = pool.submit(materialize, billing.billable_parts(workspace.ledger()))
         bookings = book_workbooks(workspace, batch_lists.result(), run_date)
 
     taken_in = store.read(ITEMS).where("held_reason IS NULL").selectExpr("batch_id AS idbatches", "true AS from_intake")
@@ -43,22 +43,6 @@ def daily_close(
         .join(bookings.selectExpr("batch_id AS idbatches", "true AS is_booked"), "idbatches", "left")
         .withColumn("is_new", F.col("from_intake") & (F.col("submission_date") == run_date))
     )
-    by_part = billing.part_activity(batches, "from_intake")
-    activity = materialize(_without_strays(by_part, "part_id", store.read(OPENED_PARTS)))
+    activity = materialize(billing.part_activity(batches))
     store.replace(BILLING_REPORT, billing.invoice_totals(activity, parts.result()), "csv")
     return billing.client_positions(activity, parts.result())
-
-
-def _billable_parts(workspace: Workspace) -> DataFrame:
-    opened = workspace.tables.read(OPENED_PARTS).selectExpr("id AS part_id", "true AS from_intake")
-    parts = billing.billable_parts(workspace.ledger()).join(opened, "part_id", "left")
-    return _without_strays(parts, "order_id", workspace.tables.read(OPENED_ORDERS))
-
-
-def _without_strays(rows: DataFrame, reference: str, opened: DataFrame) -> DataFrame:
-    """Leave out legacy rows whose dangling ``reference`` happens to equal an id that intake has since given out.
-
-    They would otherwise be billed to whichever client's request got that id.
-    """
-    marked = rows.join(opened.selectExpr(f"id AS {reference}", "true AS new_parent"), reference, "left")
-    return marked.where("from_intake OR new_parent IS NULL").drop("from_intake", "new_parent")

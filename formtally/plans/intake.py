@@ -2,7 +2,7 @@
 
 Everything that a job decides goes into a journal in the same commit as the ledger rows that follow from it. A request
 is checked once and a file is numbered once, so a rerun only does what is left, and a later run on the same output root
-takes in only what is new.
+takes in only what is new. Rows that are added to a manifest after it was numbered are not taken in.
 """
 
 from datetime import date
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtally.functions.batches import padded_id
+from formtally.ledger import PRIMARY_KEYS
 from formtally.operators import intake
 from formtally.operators.intake import DIGITAL, ITEM_KEY, PHYSICAL, WHOLE_FILE
 from formtally.operators.joins import lookup
 from formtally.operators.projects import next_batch_ids
 from formtally.runtime import ActionPool, materialize
 from formtally.sources.inbox import Inbox, open_inbox
+from formtally.sources.outbox import confined_path, redirected
 from formtally.sources.sheets import read_csv_files
 from formtally.sources.store import Transaction
 from formtally.sources.tables import read_table
@@ -32,8 +34,17 @@ PUBLISHED_SCANS = "intake/published_scans"
 REFUSED_REQUESTS = "quarantine/requests"
 UNUSABLE_MANIFESTS = "quarantine/manifests"
 HELD_ITEMS = "quarantine/batches"
+DETACHED_ROWS = "quarantine/dangling_references"
+REDIRECTED_SCANS = "intake/redirected_scans"
+MANIFEST_LOCATIONS = "intake/manifest_locations"
 INTAKE_REPORT = "reports/intake"
 
+# The tables that refer to those in which intake gives out ids, each with its parent and its referring column.
+_PARENTS = {"parts": ("orders", "orders_idorders"), "batches": ("parts", "parts_idparts")}
+
+# Rows for the ledger, by table.
+NewRows = dict[str, DataFrame]
+
 
 def validate_requests(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Check every request against the ledger, store accepted and refused ones apart, and say why one is refused."""
@@ -49,7 +60,8 @@ def create_orders(
     workspace = Workspace(spark, data_dir, output_root)
     requests = _admit_requests(workspace)
     with workspace.tables.transaction() as change:
-        return _open_orders(workspace, change, requests, run_date)
+        _extend_ledger(workspace, change, _open_orders(workspace, change, requests, run_date))
+    return workspace.tables.read(OPENED_ORDERS)
 
 
 def create_parts(
@@ -59,7 +71,8 @@ def create_parts(
     workspace = Workspace(spark, data_dir, output_root)
     requests = _admit_requests(workspace)
     with workspace.tables.transaction() as change:
-        return _open_parts(workspace, change, requests, run_date)
+        _extend_ledger(workspace, change, _open_parts(workspace, change, requests, run_date))
+    return workspace.tables.read(OPENED_PARTS)
 
 
 def scan_page_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -129,12 +142,18 @@ def publish_scan_files(
 ) -> DataFrame:
     """Register and publish the scans, then read every copy back and give its size and digest.
 
-    Fails if a copy differs from its source.
+    A copy that differs from its source is written again, and the job fails if it still does. Copies that cannot lie at
+    their ``target_path`` are listed with their real location in ``intake/redirected_scans``.
     """
     workspace = Workspace(spark, data_dir, output_root)
     run_intake(workspace, [DIGITAL], run_date, folder)
-    sources = workspace.inbox(folder).files("scan").selectExpr("file_path", "sha2(file_bytes, 256) AS expected")
-    copies = workspace.outbox.read_back(_scan_targets(workspace).drop("size_bytes").join(sources, "file_path"))
+    inbox, outbox = workspace.inbox(folder), workspace.outbox
+    sources = inbox.files("scan").selectExpr("file_path", "sha2(file_bytes, 256) AS expected")
+    copies = materialize(outbox.read_back(_scan_targets(workspace).drop("size_bytes").join(sources, "file_path")))
+    damaged = copies.where("sha256 != expected").drop("size_bytes", "sha256")
+    if not damaged.isEmpty():
+        outbox.write_files(inbox.files("scan", only=damaged))
+        copies = copies.where("sha256 = expected").unionByName(outbox.read_back(damaged))
     mismatch = F.raise_error(F.concat("target_path", F.lit(" differs from its source")))
     verified = F.when(F.col("sha256") == F.col("expected"), F.col("sha256")).otherwise(mismatch)
     return workspace.tables.replace(
@@ -154,9 +173,9 @@ def run_intake(workspace: Workspace, methods: list[str], run_date: date, folder:
     with store.transaction() as change:
         change.replace(INTAKE_REPORT, summary)
         if DIGITAL in methods:
-            _send_scans(workspace, inbox)
+            _send_scans(workspace, change, inbox)
         if PHYSICAL in methods:
-            _send_manifests(workspace)
+            _send_manifests(workspace, change)
 
 
 def _register(workspace: Workspace, inbox: Inbox, methods: list[str], run_date: date) -> None:
@@ -169,7 +188,7 @@ def _register(workspace: Workspace, inbox: Inbox, methods: list[str], run_date:
         requests = intake.sent_by(_admit_requests(workspace), *methods)
 
         with store.transaction() as change:
-            parts = pool.submit(_open_parts, workspace, change, requests, run_date)
+            opened = pool.submit(_open_parts, workspace, change, requests, run_date)
             found = {method: reading.result() for method, reading in received.items()}
             if PHYSICAL in found:
                 unusable = intake.unusable_manifests(found[PHYSICAL], requests)
@@ -177,11 +196,14 @@ def _register(workspace: Workspace, inbox: Inbox, methods: list[str], run_date:
                 found[PHYSICAL] = intake.manifest_items(found[PHYSICAL])
             new_items = store.not_yet_in(ITEMS, reduce(DataFrame.unionByName, found.values()), ITEM_KEY)
             numbered = intake.number_items(new_items, lookup(requests, next_ids.result(), ["client_id"]))
-            starts, items = intake.split_starts(materialize(intake.with_held_reason(numbered, store.read("batches"))))
+            checked = intake.with_held_reason(numbered, workspace.ledger().batches)
+            starts, items = intake.split_starts(materialize(checked))
             change.append_new(STARTING_IDS, starts, ["request_id"])
             change.append(ITEMS, items)
             change.append(HELD_ITEMS, items.where("held_reason IS NOT NULL"))
-            change.append("batches", intake.as_ledger_batches(items, parts.result(), run_date))
+            new_rows = opened.result()
+            new_rows["batches"] = intake.as_ledger_batches(items, change.read(OPENED_PARTS), run_date)
+            _extend_ledger(workspace, change, new_rows)
 
 
 def _admit_requests(workspace: Workspace) -> DataFrame:
@@ -203,23 +225,49 @@ def _verdicts(workspace: Workspace) -> DataFrame:
     )
 
 
-def _open_orders(workspace: Workspace, change: Transaction, requests: DataFrame, run_date: date) -> DataFrame:
-    """Open the orders that are still missing, and return all that requests have opened."""
+def _open_orders(workspace: Workspace, change: Transaction, requests: DataFrame, run_date: date) -> NewRows:
+    """Journal the orders that are still missing, and return them as new rows of the ledger."""
     waiting = workspace.tables.not_yet_in(OPENED_ORDERS, requests, ["request_id"])
-    orders = intake.open_orders(waiting, workspace.tables.read("orders"), run_date)
+    orders = intake.open_orders(waiting, workspace.ledger().orders, run_date)
     change.append(OPENED_ORDERS, orders)
-    change.append("orders", intake.as_ledger_orders(orders))
-    return change.read(OPENED_ORDERS)
+    return {"orders": intake.as_ledger_orders(orders)}
 
 
-def _open_parts(workspace: Workspace, change: Transaction, requests: DataFrame, run_date: date) -> DataFrame:
-    """Open the parts that are still missing, and return all that requests have opened."""
-    orders = _open_orders(workspace, change, requests, run_date)
+def _open_parts(workspace: Workspace, change: Transaction, requests: DataFrame, run_date: date) -> NewRows:
+    """Journal the parts and orders that are still missing, and return them as new rows of the ledger."""
+    new_rows = _open_orders(workspace, change, requests, run_date)
     waiting = workspace.tables.not_yet_in(OPENED_PARTS, requests, ["request_id"])
-    parts = intake.open_parts(waiting, orders, workspace.tables.read("parts"))
+    parts = intake.open_parts(waiting, change.read(OPENED_ORDERS), workspace.ledger().parts)
     change.append(OPENED_PARTS, parts)
-    change.append("parts", intake.as_ledger_parts(parts))
-    return change.read(OPENED_PARTS)
+    return new_rows | {"parts": intake.as_ledger_parts(parts)}
+
+
+def _extend_ledger(workspace: Workspace, change: Transaction, new_rows: NewRows) -> None:
+    """Add new rows to the ledger, and detach the older rows whose dangling reference equals one of the new ids.
+
+    Those would otherwise pass to whichever client's request got that id, and be billed to it. They stay in the ledger
+    with a null reference, and the quarantine keeps the old one.
+    """
+    ledger, waiting, detached = workspace.ledger(), dict(new_rows), []
+    for name, (parent, reference) in _PARENTS.items():
+        if parent not in new_rows:
+            continue
+        new_ids = new_rows[parent].select(F.col(PRIMARY_KEYS[parent]).alias(reference))
+        strays = materialize(getattr(ledger, name).join(new_ids, reference, "left_semi"))
+        if strays.isEmpty():
+            continue
+        rows = strays.withColumn(reference, F.lit(None).cast("bigint"))
+        if name in waiting:
+            types = dict(rows.dtypes)
+            added = waiting.pop(name).select(*(F.col(column).cast(types[column]) for column in new_rows[name].columns))
+            rows = rows.unionByName(added, allowMissingColumns=True)
+        workspace.update_ledger(change, name, rows)
+        entry = (f"'{name}' AS table_name", f"{PRIMARY_KEYS[name]} AS row_id", f"{reference} AS missing_id")
+        detached.append(strays.selectExpr(*entry))
+    for name, rows in waiting.items():
+        workspace.add_to_ledger(change, name, rows)
+    if detached:
+        change.append(DETACHED_ROWS, reduce(DataFrame.union, detached))
 
 
 def _read_received(inbox: Inbox, method: str, done: DataFrame | None) -> DataFrame:
@@ -234,11 +282,14 @@ def _scan_targets(workspace: Workspace) -> DataFrame:
     return intake.scan_targets(workspace.tables.read(ITEMS), workspace.tables.read(ACCEPTED_REQUESTS))
 
 
-def _send_scans(workspace: Workspace, inbox: Inbox) -> None:
-    waiting = materialize(workspace.outbox.unwritten(_scan_targets(workspace)))
-    workspace.outbox.write_files(inbox.files("scan", only=waiting))
+def _send_scans(workspace: Workspace, change: Transaction, inbox: Inbox) -> None:
+    targets = _scan_targets(workspace)
+    change.replace(REDIRECTED_SCANS, redirected(targets.drop("size_bytes")))
+    workspace.outbox.write_files(inbox.files("scan", only=workspace.outbox.unwritten(targets)))
 
 
-def _send_manifests(workspace: Workspace) -> None:
-    targets = materialize(intake.manifest_targets(workspace.tables.read(ACCEPTED_REQUESTS)))
-    workspace.outbox.write_csv_files(intake.numbered_manifest_rows(workspace.tables.read(ITEMS), targets))
+def _send_manifests(workspace: Workspace, change: Transaction) -> None:
+    targets = intake.manifest_targets(workspace.tables.read(ACCEPTED_REQUESTS))
+    change.replace(MANIFEST_LOCATIONS, targets.withColumn("location", confined_path("target_path")))
+    rows = intake.numbered_manifest_rows(workspace.tables.read(ITEMS), change.read(MANIFEST_LOCATIONS))
+    workspace.outbox.write_csv_files(rows)

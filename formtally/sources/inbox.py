@@ -1,10 +1,14 @@
 """Received files, taken either from the ``inbox_files`` table or from a folder tree."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Protocol
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,15 @@ EXTENSION_OF_KIND = {"workbook": "xlsx", "records": "csv"}
 # Spark cuts no table into pieces smaller than this. A file table too small to occupy every core is dealt out instead.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+# In a folder tree, the operator says that a workbook holds registrations by filing it below a folder of this name.
+REGISTRATIONS_FOLDER = "registrations"
+
+FILES_READ_AT_ONCE = 32
+ENTRIES_PER_BATCH = 10_000
+
+# Where Spark found a row: its Parquet file, the split of that file, and its number in the file.
+_PLACE = ("file_path", "file_block_start", "row_index")
+
 
 def open_inbox(spark: SparkSession, data_dir: str, folder: str | None = None) -> "Inbox":
     """The files below ``folder`` if one is given, else those in the file table of ``data_dir``."""
@@ -38,35 +51,39 @@ class Inbox(Protocol):
         """The files of one kind ('scan', 'manifest', 'workbook' or 'records'), shaped like ``inbox_files``.
 
         ``only`` narrows them to those with its ``file_path`` values, and adds its other columns. Files that agree
-        with a row of ``done`` in all its columns are left out wherever that is cheaper than reading them again.
+        with a row of ``done`` in all its columns are left out.
         """
 
 
 class TableInbox:
-    """Files held as the rows of a table."""
+    """Files held as the rows of a Parquet table. The bytes of a large table are never shuffled.
+
+    Files are chosen by their other columns. A short list of them is broadcast to the scan; a long one is sent, part
+    by part, to tasks that read just those rows.
+    """
 
     def __init__(self, table: DataFrame):
         self._table = table
 
     def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
         files = self._table.where(F.col("file_kind") == kind)
-        if done is not None:
-            others = materialize(files.join(done, done.columns, "left_anti").select("file_path"))
-            files = files.join(others, "file_path", "left_semi") if fits_broadcast(others) else files
+        if only is not None or done is not None:
+            place = F.struct(*(F.col("_metadata")[item].alias(item) for item in _PLACE)).alias("place")
+            chosen = materialize(_choose(files.select("*", place).drop("file_bytes"), only, done))
+            if not fits_broadcast(chosen):
+                return _with_row_bytes(chosen)
+            files = files.select("file_path", "file_bytes").join(F.broadcast(chosen.drop("place")), "file_path")
         cores = files.sparkSession.sparkContext.defaultParallelism
-        if estimated_bytes(self._table) < cores * SMALLEST_SPLIT_BYTES:
-            files = files.repartition(cores, "file_path")
-        if only is None:
-            return files
-        # A list that is too long to broadcast is hashed, so that the bytes are at least never sorted.
-        return files.join(only if fits_broadcast(only) else only.hint("shuffle_hash"), "file_path")
+        is_small = estimated_bytes(self._table) < cores * SMALLEST_SPLIT_BYTES
+        return files.repartition(cores, "file_path") if is_small else files
 
 
 class FolderInbox:
     """The files below a folder, with paths relative to it. Bytes are read last, and so are never shuffled.
 
     Workbooks and records are known by their extension. For intake, a file belongs to the request whose ``input_path``
-    is nearest above it: it is a manifest if that request is for paper batches, and otherwise a scan.
+    is nearest above it: it is a manifest if that request is for paper batches, and otherwise a scan. A workbook's
+    ``vr_answer`` is 'y' if it lies anywhere below a folder called ``registrations``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, read_requests: Callable[[], DataFrame]):
@@ -81,13 +98,24 @@ class FolderInbox:
         else:
             owned = _with_request(self._listing, self._read_requests())
             chosen = owned.where(F.col("on_paper") == (kind == "manifest"))
-        if done is not None:
-            chosen = chosen.join(done, done.columns, "left_anti")
+        is_registration = F.col("file_path").rlike(f"(^|/){REGISTRATIONS_FOLDER}/")
         files = chosen.select(
             "file_path", F.lit(kind).alias("file_kind"), "request_id",
-            F.lit(None).cast("string").alias("vr_answer"), "modified_at",
+            F.when(is_registration, "y").alias("vr_answer"), "modified_at",
         )
-        return with_file_bytes(files if only is None else files.join(only, "file_path"), self._root)
+        return with_file_bytes(_choose(files, only, done), self._root)
+
+
+def _choose(listing: DataFrame, only: DataFrame | None, done: DataFrame | None) -> DataFrame:
+    listing = listing if done is None else listing.join(done, done.columns, "left_anti")
+    return listing if only is None else listing.join(only, "file_path")
+
+
+def _with_row_bytes(listing: DataFrame) -> DataFrame:
+    """Replace the ``place`` of each row of the file table by the bytes that lie there."""
+    splits = listing.repartition(task_count(listing.sparkSession), "place.file_path", "place.file_block_start")
+    schema = f"{listing.drop('place').schema.toDDL()}, file_bytes binary"
+    return splits.sortWithinPartitions("place").mapInArrow(_read_places, schema)
 
 
 def with_file_bytes(listing: DataFrame, root: str) -> DataFrame:
@@ -134,12 +162,13 @@ def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
             found = file_system.get_file_info(fs.FileSelector(f"{top}/{folder}"))
-            entries = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
-            yield pa.record_batch({
-                "file_path": pa.array([folder + entry.base_name for entry in entries], pa.string()),
-                "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
-                "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-            })
+            usable = (entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory))
+            for entries in batched(usable, ENTRIES_PER_BATCH):
+                yield pa.record_batch({
+                    "file_path": pa.array([folder + entry.base_name for entry in entries], pa.string()),
+                    "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
+                    "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+                })
 
 
 def _with_bytes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,3 +177,28 @@ def _with_bytes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for index, path in enumerate(batch["file_path"].to_pylist()):
             with file_system.open_input_file(f"{top}/{path}") as stream:
                 yield batch.slice(index, 1).append_column("file_bytes", pa.array([stream.read()], pa.binary()))
+
+
+def _read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wanted = (
+        (place["file_path"], place["row_index"], batch.slice(index, 1).drop_columns("place"))
+        for batch in batches
+        for index, place in enumerate(batch["place"].to_pylist())
+    )
+    for source, rows in groupby(wanted, itemgetter(0)):
+        file_system, path = open_folder(unquote(source))
+        with pq.ParquetFile(path, filesystem=file_system, buffer_size=1 << 20, pre_buffer=False) as table:
+            yield from map(pa.concat_batches, batched(_pick_rows(table, rows), FILES_READ_AT_ONCE))
+
+
+def _pick_rows(table: pq.ParquetFile, wanted: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Stream through the row groups that hold wanted rows, which come in ascending order, and skip the others."""
+    group, group_end, contents = -1, 0, iter(())
+    for _, number, row in wanted:
+        while number >= group_end:
+            group += 1
+            pieces = table.iter_batches(FILES_READ_AT_ONCE, [group], ["file_bytes"], use_threads=False)
+            contents = enumerate((content for piece in pieces for content in piece[0]), group_end)
+            group_end += table.metadata.row_group(group).num_rows
+        content = next(content for found, content in contents if found == number)
+        yield row.append_column("file_bytes", pa.array([content.as_py()], pa.binary()))

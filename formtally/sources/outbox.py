@@ -1,6 +1,8 @@
 """Files with exact names, written by the executors: scans for the vendor and CSV deliveries for clients."""
 
+import csv
 import hashlib
+import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -21,7 +23,7 @@ from formtally.sources.filesystem import open_folder
 ship_with_tasks(__name__)
 
 # The folder of an output root that is kept for stored tables and unfinished files.
-WAREHOUSE = "warehouse"
+WAREHOUSE = "formtally-warehouse"
 MAX_NAME_BYTES = 255
 READ_BYTES = 1 << 20
 
@@ -41,6 +43,11 @@ def confined_path(target_path: Column | str) -> Column:
     return F.regexp_replace(F.array_join(F.transform(segments, usable), "/"), rf"\A{WAREHOUSE}(?=/|\z)", "$0-files")
 
 
+def redirected(files: DataFrame) -> DataFrame:
+    """The rows whose file does not lie at its ``target_path``, with the ``location`` below the root where it does."""
+    return files.withColumn("location", confined_path("target_path")).where("location != target_path")
+
+
 class Outbox:
     """The files below one output root. DataFrames name them in a ``target_path`` column, relative to the root.
 
@@ -63,7 +70,8 @@ class Outbox:
         lines = rows.select(
             confined_path("target_path").alias("location"), "position", csv_line("cells").cast("binary").alias("line")
         )
-        self._write(lines.repartition("location").sortWithinPartitions("location", "position").drop("position"))
+        by_file = lines.repartition(task_count(rows.sparkSession), "location")
+        self._write(by_file.sortWithinPartitions("location", "position").drop("position"))
 
     def unwritten(self, files: DataFrame) -> DataFrame:
         """The rows whose target is not yet there with the length in ``size_bytes``."""
@@ -74,6 +82,10 @@ class Outbox:
         """Add the ``size_bytes`` and ``sha256`` of each target as it is stored."""
         return self._inspect(files, _with_digests, "size_bytes bigint, sha256 string")
 
+    def measure_csv_files(self, files: DataFrame) -> DataFrame:
+        """Add the number of ``data_rows`` and of ``columns`` of each target as it is stored."""
+        return self._inspect(files, _with_csv_sizes, "data_rows bigint, columns bigint")
+
     def _write(self, pieces: DataFrame) -> None:
         pieces.mapInArrow(partial(_write_pieces, self.root), "files bigint").count()
 
@@ -131,3 +143,17 @@ def _with_digests(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             digests.append(digest.hexdigest())
         sized = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
         yield sized.append_column("sha256", pa.array(digests, pa.string()))
+
+
+def _with_csv_sizes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, folder = open_folder(root)
+    for batch in batches:
+        widths, heights = [], []
+        for location in batch["location"].to_pylist():
+            with file_system.open_input_file(f"{folder}/{location}") as stream:
+                csv.field_size_limit(max(csv.field_size_limit(), stream.size()))
+                lines = csv.reader(io.TextIOWrapper(stream, "utf-8", newline=""))
+                widths.append(len(next(lines)))
+                heights.append(sum(1 for _ in lines))
+        counted = batch.append_column("data_rows", pa.array(heights, pa.int64()))
+        yield counted.append_column("columns", pa.array(widths, pa.int64()))

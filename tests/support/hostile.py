@@ -159,7 +159,7 @@ def _requests(dice: _Dice, ledger: dict[str, list[dict]]) -> list[dict]:
             "state": dice.choice(("il", "", "AK")), "send_method": dice.choice("DDdPp"),
             "input_path": dice.pick(f"in/r{n}", f"in/r{n}/", "", "elsewhere"),
             "output_path": dice.pick(
-                f"out/r{n}", f"out/r{n}//", "", "/", "out", "shared.csv", "../up", "warehouse/tables"
+                f"out/r{n}", f"out/r{n}//", "", "/", "out", "shared.csv", "../up", "formtally-warehouse/tables"
             ),
         } | {flag: dice.choice("YyNn") for flag in ("rush", "van", "vf_match", "quad")}
         if dice.random() < 0.2:

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
+from formtally.sources.outbox import WAREHOUSE
 from formtally.workspace import Workspace
 from tests.support.tables import bag
 
@@ -72,7 +73,7 @@ def stored(spark, data_dir: str, root, name: str):
 def sent_files(root) -> dict[str, bytes]:
     """The files below an output root, apart from the warehouse."""
     paths = (path.relative_to(root) for path in Path(root).rglob("*") if path.is_file())
-    return {str(path): Path(root, path).read_bytes() for path in paths if path.parts[0] != "warehouse"}
+    return {str(path): Path(root, path).read_bytes() for path in paths if path.parts[0] != WAREHOUSE}
 
 
 def whole_output(spark, data_dir: str, root) -> dict:

@@ -4,9 +4,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formtally.sources.outbox import Outbox
+from formtally.sources.outbox import WAREHOUSE, Outbox
 from formtally.sources.pdf import count_pages
-from formtally.sources.sheets import ROWS_PER_BLOCK, data_rows, one_per_file, read_csv_files, read_workbooks
+from formtally.sources.sheets import (
+    ROWS_IN_MEMORY,
+    ROWS_PER_BLOCK,
+    data_rows,
+    one_per_file,
+    read_csv_files,
+    read_workbooks,
+)
 from formtally.sources.xlsx import first_sheet_rows, number_text
 from tests.support.files import packed_pdf, page_objects, pdf, pdf_revision, workbook, workbook_from_xml
 from tests.support.scenes import sent_files
@@ -27,6 +34,8 @@ MISLEADING_TEXT = page_objects(2) | {
     pytest.param(pdf(7), 7, id="flat"),
     pytest.param(pdf(0), 0, id="no pages"),
     pytest.param(b"mail header\n" + pdf(2), 2, id="bytes before the header"),
+    pytest.param(b"mail header\n" * 500 + pdf(5), 5, id="late header"),
+    *(pytest.param(packed_pdf(NESTED_TREE, n), 3, id=f"row filter {n}") for n in (0, 1, 3, 4)),
     pytest.param(pdf_revision(NESTED_TREE), 3, id="nested"),
     pytest.param(packed_pdf(NESTED_TREE), 3, id="compressed"),
     pytest.param(pdf_revision(MISLEADING_TEXT), 2, id="strings, comments and stray pages"),
@@ -72,7 +81,7 @@ def test_every_kind_of_cell():
 
 
 def test_a_long_workbook_comes_whole_and_a_damaged_one_not_at_all(spark):
-    size = 3 * ROWS_PER_BLOCK + 1
+    size = ROWS_IN_MEMORY + ROWS_PER_BLOCK + 1
     files = spark.createDataFrame([
         ("long", workbook([["n"], *([n] for n in range(size))])),
         ("damaged", workbook_from_xml("<row><c><v>1</v></c></row>" * 2 + '<row><c t="s"><v>9</v></c></row>')),
@@ -94,7 +103,7 @@ def test_written_csv_files_read_back_cell_for_cell(spark, tmp_path, as_if_large)
 
 
 def test_no_target_path_leaves_the_root_or_enters_the_warehouse(spark, tmp_path):
-    targets = ["../a", "/b", "x/../../c", "./warehouse/tables/d", "n\0l/e", "é" * 200 + "/f", "g.gz"]
+    targets = ["../a", "/b", "x/../../c", f"./{WAREHOUSE}/tables/d", "n\0l/e", "é" * 200 + "/f", "g.gz"]
     files = spark.createDataFrame([(path, path.encode()) for path in targets], "target_path string, file_bytes binary")
     Outbox((tmp_path / "root").as_uri()).write_files(files)
     assert sorted(sent_files(tmp_path / "root").values()) == sorted(target.encode() for target in targets)

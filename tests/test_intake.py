@@ -3,12 +3,12 @@ from datetime import date
 
 import pytest
 
-from formtally.plans import intake, projects
-from formtally.sources.outbox import Outbox
+from formtally.plans import billing, daily, intake, projects
+from formtally.sources.outbox import WAREHOUSE, Outbox
 from formtally.sources.store import TableStore
 from tests.support import model
 from tests.support.files import csv_file, pdf, read_csv
-from tests.support.scenes import SMALL_LEDGER, sent_files, stopped_at, stored, whole_output
+from tests.support.scenes import SMALL_LEDGER, sent_files, settings, stopped_at, stored, whole_output
 from tests.support.tables import add_rows, assert_same_rows, bag, inbox_file, request, write_tables
 
 RUN_DATE = date(2025, 3, 4)
@@ -188,8 +188,58 @@ def test_a_folder_tree_gives_the_same_as_the_file_table(spark, day, tmp_path):
     assert sent_files(tree) == {file["file_path"]: file["file_bytes"] for file in FILES}
 
 
-def test_verification_notices_a_changed_copy(spark, day, tmp_path):
+def test_verification_repairs_a_changed_copy(spark, day, tmp_path):
     intake.intake_digital_scans(spark, day, str(tmp_path / "out"))
-    (tmp_path / "out/out/r3/2150000001.index").write_bytes(b"HIDDEN")
-    with pytest.raises(Exception, match="2150000001.index differs from its source"):
-        intake.publish_scan_files(spark, day, str(tmp_path / "out"))
+    copy = tmp_path / "out/out/r3/2150000001.index"
+    copy.write_bytes(b"HIDDEN")
+    assert intake.publish_scan_files(spark, day, str(tmp_path / "out")).count() == 4
+    assert copy.read_bytes() == b"hidden"
+
+
+def test_every_copy_can_be_found_from_what_is_recorded(spark, tmp_path):
+    folders = ["warehouse/x", "../up", "x" * 300, f"{WAREHOUSE}/tables"]
+    requests = [request(n, output_path=folder) for n, folder in enumerate(folders)]
+    scans = [inbox_file(f"in/r{n}/a", "scan", b"%d" % n, n) for n in range(4)]
+    data_dir = write_tables(tmp_path / "data", intake_requests=requests, inbox_files=scans, **SMALL_LEDGER)
+    root = tmp_path / "out"
+    targets = dict(intake.publish_scan_files(spark, data_dir, str(root)).select("file_path", "target_path").collect())
+    moved = dict(stored(spark, data_dir, root, intake.REDIRECTED_SCANS).select("file_path", "location").collect())
+    assert "in/r0/a" not in moved
+    assert sent_files(root) == {(targets | moved)[scan["file_path"]]: scan["file_bytes"] for scan in scans}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_numbered_manifest_is_not_read_again_at_any_size(spark, tmp_path, broadcast_limit):
+    requests, root = [request(1, send_method="P"), request(2, send_method="P")], str(tmp_path / "out")
+    days = [{1: ["A"]}, {1: ["A", "added later"], 2: ["B"]}]
+    for n, manifests in enumerate(days):
+        files = [
+            inbox_file(f"in/r{number}", "manifest", csv_file([["Batch Name"], *zip(names)]), number)
+            for number, names in manifests.items()
+        ]
+        data_dir = write_tables(tmp_path / f"day {n}", intake_requests=requests, inbox_files=files, **SMALL_LEDGER)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            numbered = intake.intake_physical_manifests(spark, data_dir, root)
+    assert_same_rows(numbered.select("batch_name", "batch_id"), [("A", 70_000_005), ("B", 70_000_006)])
+
+
+def test_new_orders_and_parts_adopt_no_rows_whose_references_dangled(spark, tmp_path):
+    # Intake will open order 5 and part 21.
+    ledger = SMALL_LEDGER | {
+        "legacy_parts": [*SMALL_LEDGER["legacy_parts"], {"idpieces": 20, "orders_idorders": 5, "types_idtypes": 1}],
+        "legacy_batches": [
+            *SMALL_LEDGER["legacy_batches"],
+            {"idbatches": 990_000_001, "parts_idparts": 21, "final_item_count": 1_000},
+            {"idbatches": 980_000_001, "parts_idparts": 20, "final_item_count": 500},
+        ],
+    }
+    scans, root = [inbox_file("in/r1/a.pdf", "scan", pdf(1), 1)], str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "data", intake_requests=[request(1)], inbox_files=scans, **ledger)
+    assert_same_rows(daily.daily_close(spark, data_dir, root).select("client_id", "total"), [(7, 2.5)])
+    assert sum(line.total or 0 for line in billing.billing_report(spark, data_dir, root).collect()) == 2.5
+    batches = projects.client_batches(spark, data_dir, root).select("batch_id")
+    assert_same_rows(batches, [(70_000_001,), (70_000_004,), (70_000_005,)])
+    assert projects.next_batch_id(spark, data_dir, root).where("client_id = 7").first().next_id == 70_000_006
+    assert [stored(spark, data_dir, root, table).count() for table in ("parts", "batches")] == [3, 5]
+    detached = stored(spark, data_dir, root, intake.DETACHED_ROWS)
+    assert_same_rows(detached, [("parts", 20, 5), ("batches", 990_000_001, 21)])
