@@ -20,6 +20,7 @@ from formtally.layouts import (
 from formtally.operators.geography import Geography
 from formtally.operators.quality import with_full_fields, with_quality_flags
 from formtally.operators.returns import named_once
+from formtally.sources.outbox import confined_path
 from formtally.sources.sheets import one_per_file
 
 DELIVERY_FOLDER = "deliveries"
@@ -121,11 +122,20 @@ def keyed_registrations(records: DataFrame, batches: DataFrame, geography: Geogr
     return checked.selectExpr(*layout_columns(RETURNS_LAYOUT, checked.columns))
 
 
-def delivery_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """What to write for ``files`` with their ``headers`` and for ``rows`` with their ``cells``, in row order.
+def delivery_path() -> Column:
+    """Where the delivery of a ``file_path`` lies: under the whole name of the received file, so no two share a place.
 
-    A delivery keeps the whole name of the received file, so no two files share one.
+    A name that file systems would change or refuse, or with a folder that could be another's delivery, is replaced by
+    its digest.
     """
-    target = F.concat(F.lit(f"{DELIVERY_FOLDER}/"), "file_path", F.lit(".csv")).alias("target_path")
+    plain = F.concat(F.lit(f"{DELIVERY_FOLDER}/"), "file_path", F.lit(".csv"))
+    is_safe = (confined_path(plain) == plain) & ~F.col("file_path").contains(".csv/")
+    renamed = F.concat(F.lit(f"{DELIVERY_FOLDER}-renamed/"), F.sha2("file_path", 256), F.lit(".csv"))
+    return F.when(is_safe, plain).otherwise(renamed).alias("target_path")
+
+
+def delivery_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """What to write for ``files`` with their ``headers`` and for ``rows`` with their ``cells``, in row order."""
+    target = delivery_path()
     header_lines = files.select(target, F.lit(0).alias("position"), F.col("headers").alias("cells"))
     return header_lines.union(rows.select(target, "row_no", "cells"))

@@ -118,14 +118,6 @@ def with_previous_count(bookings: DataFrame, batches: DataFrame, earlier_booking
     return known.where(same_day | ~stands).select(*bookings.columns, previous_count.alias("previous_count"))
 
 
-def apply_bookings(batches: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The batch table with the counts and return dates of dated ``bookings``, and ``updated`` where there is one."""
-    changes = bookings.select(F.col("batch_id").alias("idbatches"), F.struct(*RETURN_COLUMNS).alias("booked"))
-    updated = F.isnotnull("booked")
-    merged = {name: F.when(updated, F.col("booked")[name]).otherwise(F.col(name)) for name in RETURN_COLUMNS}
-    return batches.join(changes, "idbatches", "left").withColumns(merged | {"updated": updated}).drop("booked")
-
-
 def booked_batches(batches: DataFrame, bookings: DataFrame) -> DataFrame:
     """Only the rows of the batch table that dated ``bookings`` change, as they are afterwards."""
     changes = bookings.selectExpr("batch_id AS idbatches", *RETURN_COLUMNS)

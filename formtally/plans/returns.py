@@ -1,7 +1,8 @@
 """Returns jobs: the vendor's keyed records and workbooks are named, counted, booked and delivered.
 
 Booking overwrites a batch's count, so every job here can simply be run again. The inputs may keep what earlier days
-have booked: those batches keep their return dates.
+have booked: those batches keep their return dates. Of the workbooks that name a batch, the last by path counts,
+whichever job booked them and on whichever day.
 """
 
 from datetime import date
@@ -9,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.functions.values import is_yes
+from formtally.functions.values import first_that_holds, is_yes
 from formtally.layouts import FULL_FIELDS, QUALITY_FLAGS, RETURNS_LAYOUT, column_of
 from formtally.operators import deliveries, quality, returns
 from formtally.operators.geography import Geography
+from formtally.operators.joins import lookup
 from formtally.runtime import materialize
 from formtally.sources.inbox import Inbox, open_inbox
 from formtally.sources.sheets import filled_cells, one_per_file, read_workbooks
@@ -24,6 +26,8 @@ BOOKINGS = "returns/bookings"
 BOOKINGS_SCHEMA = """
     batch_id bigint, source_file string, final_item_count bigint, return_date date, previous_count bigint"""
 BOOKED_WORKBOOKS = "returns/workbooks"
+WORKBOOK_COUNTS = "returns/workbook_counts"
+WORKBOOK_OUTCOMES = "returns/outcomes"
 WORKBOOK_KEY = ["file_path", "modified_at"]
 REGISTRATIONS_EXPORT = "exports/registrations"
 UNMATCHED_RECORDS = "quarantine/records"
@@ -118,10 +122,7 @@ def returns_general_export(
     workspace = Workspace(spark, data_dir, output_root)
     general = workspace.inbox(folder).files("workbook").where(~is_yes("vr_answer"))
     accepted = _book_for_delivery(workspace, general, run_date, REFUSED_GENERAL_WORKBOOKS)
-    rows = deliveries.general_rows(returns.named_rows(accepted, workspace.ledger().batches))
-    files = one_per_file(accepted).select("file_path", deliveries.general_headers())
-    workspace.outbox.write_csv_files(deliveries.delivery_lines(files, rows))
-    return rows
+    return _deliver_general(workspace, accepted)
 
 
 def returns_registration_export(
@@ -134,31 +135,59 @@ def returns_registration_export(
     """Book the registration workbooks, check their records and deliver each as a CSV file in the returns layout.
 
     Columns that the layout does not know follow its 69. A workbook that lacks a column needed for the checks is still
-    booked, but is quarantined in place of being delivered. All workbooks of a ``folder`` count as registrations.
+    booked, but is quarantined in place of being delivered.
     """
     workspace = Workspace(spark, data_dir, output_root)
-    files = workspace.inbox(folder).files("workbook")
-    registrations = files if folder else files.where(is_yes("vr_answer"))
+    registrations = workspace.inbox(folder).files("workbook").where(is_yes("vr_answer"))
     accepted = _book_for_delivery(workspace, registrations, run_date, REFUSED_REGISTRATION_WORKBOOKS)
-    checkable = deliveries.checkable_blocks(accepted)
-    rows = returns.named_rows(checkable, workspace.ledger().batches).withColumnRenamed("batch_id", "batch_number")
-    checked = materialize(deliveries.check_rows(rows, Geography(workspace.input("geo_lines"))))
-
-    headers = F.concat(deliveries.header_list(RETURNS_LAYOUT), "extra_headers")
-    cells = F.concat(deliveries.layout_cells(RETURNS_LAYOUT, checked.columns), "extra_cells")
     with workspace.tables.transaction() as change:
-        change.replace(UNCHECKED_WORKBOOKS, deliveries.uncheckable_files(accepted))
-        change.replace(WORKBOOK_QUALITY_REPORT, quality.report_lines(checked, "file_path"))
-        workspace.outbox.write_csv_files(deliveries.delivery_lines(
-            one_per_file(checkable).withColumn("headers", headers), checked.withColumn("cells", cells)
-        ))
+        checked = _deliver_registrations(workspace, change, accepted)
     return checked.select("file_path", "row_no", "batch_number", "batch_name", *FULL_FIELDS.values(), *QUALITY_FLAGS)
 
 
+def returns_all_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    folder: str | None = None,
+) -> DataFrame:
+    """Book registration and general workbooks on one ledger, deliver each by its kind, and say what became of each.
+
+    The status is 'delivered', 'unchecked' for booked registrations that lack a column needed for the checks, or the
+    reason for refusal. Deliveries are measured as read back. A workbook that was settled on another day is not opened
+    again unless it has changed.
+    """
+    workspace = Workspace(spark, data_dir, output_root)
+    store, done = workspace.tables, None
+    if WORKBOOK_OUTCOMES in store:
+        done = store.read(WORKBOOK_OUTCOMES).where(F.col("settled_on") != run_date).select(*WORKBOOK_KEY)
+    files = workspace.inbox(folder).files("workbook", done=done).withColumn("is_registration", is_yes("vr_answer"))
+    workbooks = materialize(read_workbooks(files.select(*WORKBOOK_KEY, "is_registration", "file_bytes")))
+    with store.transaction() as change:
+        lists = materialize(returns.batch_lists(workbooks))
+        checks, _ = _check_and_book(workspace, change, lists, run_date, REFUSED_WORKBOOKS)
+
+    accepted = returns.only_accepted(workbooks, checks)
+    with store.transaction() as change:
+        _deliver_general(workspace, accepted.where("NOT is_registration"))
+        _deliver_registrations(workspace, change, accepted.where("is_registration"))
+        outcomes = _outcomes(workspace, change, one_per_file(lists).join(checks, "file_path"), run_date)
+        change.upsert(WORKBOOK_OUTCOMES, outcomes, "file_path")
+
+    standing = store.read(BOOKINGS).groupBy(F.col("source_file").alias("file_path")).agg(
+        F.count("*").alias("booked_batches"), F.sum("final_item_count").alias("booked_records")
+    )
+    return store.read(WORKBOOK_OUTCOMES).join(standing, "file_path", "left").fillna(0, standing.columns).select(
+        "file_path", "kind", "status", "booked_batches", "booked_records", "delivered_rows", "delivered_columns",
+        "included", "valid",
+    )
+
+
 def read_batch_lists(inbox: Inbox, done: DataFrame | None = None) -> DataFrame:
     """Decode all workbooks but those that are ``done``, keeping only their batch ids."""
-    lists = returns.batch_lists(read_workbooks(inbox.files("workbook", done=done).select(*WORKBOOK_KEY, "file_bytes")))
-    return materialize(lists if done is None else lists.join(done, WORKBOOK_KEY, "left_anti"))
+    files = inbox.files("workbook", done=done).select(*WORKBOOK_KEY, "file_bytes")
+    return materialize(returns.batch_lists(read_workbooks(files)))
 
 
 def booked_on_other_days(store: TableStore, run_date: date) -> DataFrame | None:
@@ -174,24 +203,24 @@ def book_keyed_records(workspace: Workspace, run_date: date) -> DataFrame:
     bookings = returns.record_bookings(records).withColumn("return_date", F.lit(run_date))
     with store.transaction() as change:
         change.replace(UNMATCHED_RECORDS, returns.records_without_batch(records, store.read("batches")))
-        return book(store, change, bookings)
+        return book(workspace, change, bookings)
 
 
 def book_workbooks(workspace: Workspace, lists: DataFrame, run_date: date) -> DataFrame:
     """Book the acceptable workbooks by their batch ``lists``, quarantine the others, and return the bookings."""
     with workspace.tables.transaction() as change:
-        checks, bookings = _check_and_book(workspace.tables, change, lists, run_date, REFUSED_WORKBOOKS)
+        checks, bookings = _check_and_book(workspace, change, lists, run_date, REFUSED_WORKBOOKS)
         booked = returns.only_accepted(one_per_file(lists).select(*WORKBOOK_KEY), checks)
         change.append_new(BOOKED_WORKBOOKS, booked.withColumn("booked_on", F.lit(run_date)), WORKBOOK_KEY)
     return bookings
 
 
-def book(store: TableStore, change: Transaction, bookings: DataFrame) -> DataFrame:
+def book(workspace: Workspace, change: Transaction, bookings: DataFrame) -> DataFrame:
     """Write the dated ``bookings`` of known batches to ledger and journal; return them with their previous counts."""
-    batches = store.read("batches")
-    booked = materialize(returns.with_previous_count(bookings, batches, store.read(BOOKINGS, BOOKINGS_SCHEMA)))
-    change.upsert("batches", returns.booked_batches(batches, booked), ["idbatches"])
-    change.upsert(BOOKINGS, booked, ["batch_id"])
+    batches, journal = workspace.ledger().batches, workspace.tables.read(BOOKINGS, BOOKINGS_SCHEMA)
+    booked = materialize(returns.with_previous_count(bookings, batches, journal))
+    change.exchange(BOOKINGS, booked.select("batch_id"), booked)
+    workspace.update_ledger(change, "batches", returns.booked_batches(batches, booked))
     return booked
 
 
@@ -204,15 +233,69 @@ def _book_for_delivery(workspace: Workspace, files: DataFrame, run_date: date, q
     workbooks = _decode_workbooks(files)
     lists = materialize(returns.batch_lists(workbooks))
     with workspace.tables.transaction() as change:
-        checks, _ = _check_and_book(workspace.tables, change, lists, run_date, quarantine)
+        checks, _ = _check_and_book(workspace, change, lists, run_date, quarantine)
     return returns.only_accepted(workbooks, checks)
 
 
 def _check_and_book(
-    store: TableStore, change: Transaction, lists: DataFrame, run_date: date, quarantine: str
+    workspace: Workspace, change: Transaction, lists: DataFrame, run_date: date, quarantine: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Book the accepted workbooks and quarantine the others; return the checks of all, and the bookings."""
-    checks = materialize(returns.check_workbooks(lists, store.read("batches")))
-    bookings = returns.last_deliveries(returns.accepted_counts(lists, checks))
+    """Book the accepted workbooks and quarantine the others; return the checks of all, and the bookings.
+
+    The counts of workbooks that earlier runs accepted compete for each batch that these name, or used to name.
+    """
+    store = workspace.tables
+    checks = materialize(returns.check_workbooks(lists, workspace.ledger().batches))
+    opened, counts = checks.selectExpr("file_path AS source_file"), returns.accepted_counts(lists, checks)
     change.replace(quarantine, returns.refused_workbooks(checks))
-    return checks, book(store, change, bookings.withColumn("return_date", F.lit(run_date)))
+    change.exchange(WORKBOOK_COUNTS, opened, counts)
+    if WORKBOOK_COUNTS in store:
+        named = counts.unionByName(store.matching(WORKBOOK_COUNTS, opened)).select("batch_id").distinct()
+        counts = lookup(change.read(WORKBOOK_COUNTS), materialize(named), ["batch_id"], "left_semi")
+    bookings = returns.last_deliveries(counts).withColumn("return_date", F.lit(run_date))
+    return checks, book(workspace, change, bookings)
+
+
+def _deliver_general(workspace: Workspace, accepted: DataFrame) -> DataFrame:
+    """Write the deliveries of general workbooks, and return their rows."""
+    rows = deliveries.general_rows(returns.named_rows(accepted, workspace.ledger().batches))
+    files = one_per_file(accepted).select("file_path", deliveries.general_headers())
+    workspace.outbox.write_csv_files(deliveries.delivery_lines(files, rows))
+    return rows
+
+
+def _deliver_registrations(workspace: Workspace, change: Transaction, accepted: DataFrame) -> DataFrame:
+    """Write the deliveries and report lines of the workbooks that can be checked, and return their checked rows."""
+    checkable, paths = deliveries.checkable_blocks(accepted), one_per_file(accepted).select("file_path")
+    rows = returns.named_rows(checkable, workspace.ledger().batches).withColumnRenamed("batch_id", "batch_number")
+    checked = materialize(deliveries.check_rows(rows, Geography(workspace.input("geo_lines"))))
+    unchecked = deliveries.uncheckable_files(accepted).select("file_path", "reason", "missing_headers")
+    change.exchange(UNCHECKED_WORKBOOKS, paths, unchecked)
+    change.exchange(WORKBOOK_QUALITY_REPORT, paths, quality.file_report_lines(one_per_file(checkable), checked))
+
+    headers = F.concat(deliveries.header_list(RETURNS_LAYOUT), "extra_headers")
+    cells = F.concat(deliveries.layout_cells(RETURNS_LAYOUT, checked.columns), "extra_cells")
+    workspace.outbox.write_csv_files(deliveries.delivery_lines(
+        one_per_file(checkable).withColumn("headers", headers), checked.withColumn("cells", cells)
+    ))
+    return checked
+
+
+def _outcomes(workspace: Workspace, change: Transaction, files: DataFrame, run_date: date) -> DataFrame:
+    """What became of checked workbook ``files``, once their deliveries are written."""
+    unchecked = change.read(UNCHECKED_WORKBOOKS).selectExpr("file_path", "true AS is_unchecked")
+    is_booked, is_registration = F.col("status") == returns.ACCEPTED, F.col("is_registration")
+    settled = first_that_holds({"unchecked": is_registration & F.col("is_unchecked"), "delivered": F.lit(True)})
+    outcomes = materialize(files.join(unchecked, "file_path", "left").select(
+        *WORKBOOK_KEY,
+        F.when(is_registration, "registration").otherwise("general").alias("kind"),
+        F.when(is_booked, settled).otherwise(F.col("status")).alias("status"),
+        F.when(is_booked, F.lit(run_date)).alias("settled_on"),
+    ))
+    delivered = outcomes.where("status = 'delivered'").select("file_path", "kind", deliveries.delivery_path())
+    sizes = workspace.outbox.measure_csv_files(delivered).withColumnsRenamed(
+        {"data_rows": "delivered_rows", "columns": "delivered_columns"}
+    )
+    reports = quality.report_lists(change.read(WORKBOOK_QUALITY_REPORT), "file_path")
+    details = sizes.join(reports.withColumn("kind", F.lit("registration")), ["file_path", "kind"], "left")
+    return outcomes.join(details.drop("kind"), "file_path", "left")

@@ -4,28 +4,29 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formtally.operators import returns
-from formtally.runtime import ActionPool
+from formtally.plans.returns import book_keyed_records
 from formtally.sources.store import TableStore
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace
 
+WORKING_SERIES = "working"
+
 
 def ledger_snapshots(
     spark: SparkSession, data_dir: str, output_root: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Snapshot the batch table before and after booking the keyed records, and list the batches that changed."""
-    workspace = Workspace(spark, data_dir, output_root)
-    batches = workspace.input("legacy_batches")
-    bookings = returns.record_bookings(workspace.input("keyed_records")).withColumn("return_date", F.lit(run_date))
-    states = {
-        run_date - timedelta(days=1): batches,
-        run_date: returns.apply_bookings(batches, bookings).drop("updated"),
-    }
-    with ActionPool(spark) as pool:
-        writes = [pool.submit(write_snapshot, workspace, "working", day, {"batches": states[day]}) for day in states]
-    return returns.changed_returns(*(write.result().read("with_schema/batches") for write in writes))
+    """Snapshot the stored batch table before and after booking the keyed records, and list the batches that changed.
+
+    The state before goes under the previous day's stamp, unless that day has left a snapshot of its own.
+    """
+    workspace, eve = Workspace(spark, data_dir, output_root), run_date - timedelta(days=1)
+    before = open_snapshot(workspace, WORKING_SERIES, eve)
+    if "with_schema/batches" not in before:
+        before = write_snapshot(workspace, WORKING_SERIES, eve, {"batches": workspace.ledger().batches})
+    book_keyed_records(workspace, run_date)
+    after = write_snapshot(workspace, WORKING_SERIES, run_date, {"batches": workspace.ledger().batches})
+    return returns.changed_returns(before.read("with_schema/batches"), after.read("with_schema/batches"))
 
 
 def open_snapshot(workspace: Workspace, series: str, day: date) -> TableStore:
