@@ -38,10 +38,10 @@ def _date_part(part: str) -> Column:
     return F.when(F.col(part).rlike(r"\A[0-9]{1,4}\z"), F.col(part)).cast("int")
 
 
-def calendar_date(month: str, day: str, year: str, this_year: int) -> Column:
-    """The day that the keyed parts name; null if there is none. A year under 100 is the latest up to ``this_year``."""
+def calendar_date(month: str, day: str, year: str, last_year: int) -> Column:
+    """The day that the keyed parts name; null if there is none. A year under 100 is the latest up to ``last_year``."""
     month_no, day_no, year_no = map(_date_part, (month, day, year))
-    full_year = F.when(year_no < 100, this_year - F.pmod(this_year - year_no, F.lit(100))).otherwise(year_no)
+    full_year = F.when(year_no < 100, last_year - F.pmod(last_year - year_no, F.lit(100))).otherwise(year_no)
     first = F.make_date(full_year, F.when(month_no.between(1, 12), month_no), F.lit(1))
     return F.when(day_no.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day_no - 1))
 

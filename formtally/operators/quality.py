@@ -86,6 +86,20 @@ def report_lines(flagged: DataFrame, *by: str) -> DataFrame:
     return count_flags(flagged, *by).select(*by, F.inline(F.array(*lines)))
 
 
+def file_report_lines(files: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The seven lines of each of the ``files``, with zeros for one that has no rows."""
+    flags = flagged.select("file_path", *QUALITY_FLAGS)
+    return report_lines(flags.unionByName(files.select("file_path"), allowMissingColumns=True), "file_path")
+
+
+def report_lists(lines: DataFrame, *by: str) -> DataFrame:
+    """The seven lines of each group as one row, with ``included`` and ``valid`` as lists in the order of the report."""
+    return lines.groupBy(*by).agg(*(
+        F.array(*(F.max(F.when(F.col("field") == field, F.col(count))) for field in REPORT_LINES)).alias(count)
+        for count in ("included", "valid")
+    ))
+
+
 def with_state_checks(records: DataFrame, geography: Geography) -> DataFrame:
     """Add ``has_state``, ``state_exists`` and ``zip_in_state`` for the current address alone. None is null."""
     zips = geography.zip_lookup().selectExpr("zip AS currentzip", "states AS _states")
@@ -179,7 +193,8 @@ def frequent_misses(records: DataFrame, geography: Geography, one_in: int = 200)
 def date_faults(records: DataFrame, this_year: int) -> DataFrame:
     """One row for each distinct record and ``fault`` of its dates, with both dates as keyed.
 
-    A date with a blank part is incomplete and not wrong, so it has no fault.
+    A date with a blank part is incomplete and not wrong, so it has no fault. A two-digit year of birth is the latest
+    that has begun, and one of signing is the nearest.
     """
     dated = records.select(
         "record_id",
@@ -187,11 +202,12 @@ def date_faults(records: DataFrame, this_year: int) -> DataFrame:
         is_yes("age").alias("claims_age"),
         *(full_date(*pieces).alias(name) for name, pieces in DATE_COLUMNS.items()),
         calendar_date(*DATE_COLUMNS["birth_date"], this_year).alias("born_on"),
-        calendar_date(*DATE_COLUMNS["signed_date"], this_year).alias("signed_on"),
+        calendar_date(*DATE_COLUMNS["signed_date"], this_year + 50).alias("signed_on"),
     )
     faults = {
         "no_such_birth_date": F.isnotnull("birth_date") & F.isnull("born_on"),
         "no_such_signed_date": F.isnotnull("signed_date") & F.isnull("signed_on"),
+        "born_after_sent": F.col("born_on") > F.col("sent_on"),
         "signed_after_sent": F.col("signed_on") > F.col("sent_on"),
         "not_of_age": F.col("claims_age") & (F.col("signed_on") < F.add_months("born_on", 12 * VOTING_AGE)),
     }

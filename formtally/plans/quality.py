@@ -8,12 +8,12 @@ from formtally.layouts import CHECKED_LAYOUT, FULL_FIELDS, QUALITY_FLAGS
 from formtally.operators import deliveries, quality
 from formtally.plans.geography import read_geography
 from formtally.runtime import materialize
-from formtally.sources.inbox import open_inbox
 from formtally.sources.sheets import data_rows, filled_cells, one_per_file, read_csv_files
 from formtally.sources.tables import read_table
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 
 UNCHECKED_FILES = "quarantine/records_files"
+UNREADABLE_FILES = "quarantine/unreadable_records_files"
 FILE_QUALITY_REPORT = "reports/records_file_quality"
 
 
@@ -25,6 +25,10 @@ def _flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.with_quality_flags(_records(spark, data_dir), read_geography(spark, data_dir))
 
 
+def _decode_record_files(workspace: Workspace, folder: str | None) -> DataFrame:
+    return materialize(read_csv_files(workspace.inbox(folder).files("records").select("file_path", "file_bytes")))
+
+
 def qc_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag for every registration whether its states, ZIPs and county are present, exist and agree."""
     return _flagged_records(spark, data_dir).select("record_id", *QUALITY_FLAGS)
@@ -45,10 +49,14 @@ def qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.report_lines(_flagged_records(spark, data_dir))
 
 
-def record_file_cells(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Read every CSV file of registrations, whatever its headers, into one table of text cells."""
-    files = open_inbox(spark, data_dir, folder).files("records")
-    return filled_cells(read_csv_files(files.select("file_path", "file_bytes")))
+def record_file_cells(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Read every CSV file of registrations, whatever its headers, into one table of cells; list unreadable ones."""
+    workspace = Workspace(spark, data_dir, output_root)
+    blocks = _decode_record_files(workspace, folder)
+    workspace.tables.replace(UNREADABLE_FILES, one_per_file(blocks).where("headers IS NULL").drop("headers"))
+    return filled_cells(blocks)
 
 
 def qc_record_files(
@@ -59,13 +67,13 @@ def qc_record_files(
     Each file also gets its seven report lines. Files that are unreadable or lack a needed column are quarantined.
     """
     workspace = Workspace(spark, data_dir, output_root)
-    blocks = materialize(read_csv_files(workspace.inbox(folder).files("records").select("file_path", "file_bytes")))
+    blocks = _decode_record_files(workspace, folder)
     checkable = deliveries.checkable_blocks(blocks)
     rows = deliveries.with_own_batch_name(data_rows(checkable))
     checked = materialize(deliveries.check_rows(rows, read_geography(spark, data_dir)))
     with workspace.tables.transaction() as change:
         change.replace(UNCHECKED_FILES, deliveries.uncheckable_files(blocks))
-        change.replace(FILE_QUALITY_REPORT, quality.report_lines(checked, "file_path"))
+        change.replace(FILE_QUALITY_REPORT, quality.file_report_lines(one_per_file(checkable), checked))
         workspace.outbox.write_csv_files(deliveries.delivery_lines(
             one_per_file(checkable).withColumn("headers", deliveries.header_list(CHECKED_LAYOUT)),
             checked.withColumn("cells", deliveries.layout_cells(CHECKED_LAYOUT, checked.columns)),

@@ -129,7 +129,8 @@ keyed(record_id, kind, m, d, y) AS (
 dates AS (
     SELECT record_id, kind, nullif(m, '') || '/' || nullif(d, '') || '/' || nullif(y, '') AS text,
         try_cast(y AS INT) AS yy,
-        CASE WHEN yy >= 100 THEN yy WHEN 2000 + yy <= year({RUN_DATE}) THEN 2000 + yy ELSE 1900 + yy END AS full_year,
+        CASE WHEN yy >= 100 THEN yy WHEN 2000 + yy <= year({RUN_DATE}) + if(kind = 'signed', 50, 0) THEN 2000 + yy
+            ELSE 1900 + yy END AS full_year,
         CASE WHEN regexp_full_match(text, '[0-9]{{1,4}}/[0-9]{{1,4}}/[0-9]{{1,4}}')
             THEN try(make_date(full_year, try_cast(m AS INT), try_cast(d AS INT))) END AS day
     FROM keyed),
@@ -137,6 +138,7 @@ faults AS (
     SELECT f.record_id, unnest([
         CASE WHEN b.text IS NOT NULL AND b.day IS NULL THEN 'no_such_birth_date' END,
         CASE WHEN s.text IS NOT NULL AND s.day IS NULL THEN 'no_such_signed_date' END,
+        CASE WHEN b.day > {SENT_DATE} THEN 'born_after_sent' END,
         CASE WHEN s.day > {SENT_DATE} THEN 'signed_after_sent' END,
         CASE WHEN f.age IN ('Y', 'y') AND s.day < b.day + INTERVAL 18 YEAR THEN 'not_of_age' END]) AS fault,
         b.text AS birth_date, s.text AS signed_date

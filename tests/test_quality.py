@@ -63,6 +63,8 @@ def test_date_faults_of_hand_made_cases(spark, tmp_path):
         ("10/02/06", "10/1/24", ["not_of_age"]),
         ("10/01/06", "10/1/24", []),
         ("1/1/25", "x/1/24", ["no_such_signed_date"]),
+        ("1/1/2090", "//", ["born_after_sent"]),
+        ("1/1/1970", "1/2/25", ["signed_after_sent"]),
     ]
     columns = [*DATE_COLUMNS["birth_date"], *DATE_COLUMNS["signed_date"]]
     records = [
