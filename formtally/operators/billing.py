@@ -173,9 +173,9 @@ def open_balances(ledger: Ledger, as_of: date) -> DataFrame:
     )
 
 
-def part_activity(batches: DataFrame, *by: str) -> DataFrame:
+def part_activity(batches: DataFrame) -> DataFrame:
     """Returned ``records`` and batch counts by part. ``batches`` tells which of them ``is_new`` and ``is_booked``."""
-    return batches_by_part(batches).groupBy("part_id", *by).agg(
+    return batches_by_part(batches).groupBy("part_id").agg(
         F.count("*").alias("batches"),
         F.count_if("is_new").alias("new_batches"),
         F.count_if("is_booked").alias("booked_batches"),
@@ -188,3 +188,38 @@ def client_positions(activity: DataFrame, parts: DataFrame) -> DataFrame:
     """The ``activity`` of the billable ``parts`` summed by client, with the charges as ``total``."""
     sums = (or_zero(F.sum(name)).alias(name) for name in activity.drop("part_id").columns)
     return activity.join(parts, "part_id").groupBy("client_id").agg(*sums, amount().alias("total"))
+
+
+def due_orders(ledger: Ledger) -> DataFrame:
+    """The orders that are neither billed nor paid and whose batches are all back, with their payer and ``amount``.
+
+    The ``status`` is 'no_payer' or 'no_rate' if the order cannot be invoiced, and else 'billed'.
+    """
+    by_part = batches_by_part(ledger.batches).groupBy("part_id").agg(
+        F.count("*").alias("batches"),
+        F.count("final_item_count").alias("back"),
+        F.sum("final_item_count").alias("records"),
+    )
+    rates = ledger.types.selectExpr("idtypes AS type_id", "cost_rate AS rate")
+    parts = ledger.parts.selectExpr("idpieces AS part_id", "orders_idorders AS order_id", "types_idtypes AS type_id")
+    by_order = parts.join(by_part, "part_id").join(rates, "type_id", "left").groupBy("order_id").agg(
+        *(F.sum(name).alias(name) for name in ("batches", "back", "records")),
+        F.when(F.every(F.isnotnull("rate")), amount()).alias("amount"),
+    )
+    payers = ledger.projects.selectExpr("idprojects AS project_id", "billable_idtable1 AS billable_id").join(
+        ledger.billables.selectExpr("idtable1 AS billable_id"), "billable_id"
+    )
+    unbilled = ledger.orders.where("bill_date IS NULL AND paid_date IS NULL").selectExpr(
+        "idorders AS order_id", "projects_idprojects AS project_id"
+    )
+    status = F.when(F.isnull("billable_id"), "no_payer").when(F.isnull("amount"), "no_rate").otherwise("billed")
+    return unbilled.join(by_order.where("back = batches"), "order_id").join(payers, "project_id", "left").select(
+        "order_id", "billable_id", "batches", "records", "amount", status.alias("status")
+    )
+
+
+def invoices(lines: DataFrame) -> DataFrame:
+    """One invoice for each payer and ``bill_date`` of the billed orders."""
+    return lines.groupBy("billable_id", "bill_date").agg(
+        F.count("*").alias("orders"), money(F.sum("amount")).alias("invoice_total")
+    )

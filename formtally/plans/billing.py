@@ -3,15 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formtally.ledger import read_ledger
 from formtally.operators import billing, migration, returns
+from formtally.operators.joins import lookup
 from formtally.plans.migration import LEDGER_AREA
 from formtally.plans.returns import book_keyed_records
+from formtally.runtime import materialize
 from formtally.sources.tables import read_table
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace, current_ledger
 
 BILLING_REPORT = "reports/billing"
+INVOICES = "billing/invoices"
+INVOICED_ORDERS = "billing/invoice_lines"
+UNBILLABLE_ORDERS = "quarantine/orders"
 
 
 def billing_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -54,6 +60,29 @@ def billing_after_returns(
     return billing.order_adjustments(workspace.ledger(), bookings)
 
 
+def invoice_orders(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Invoice the orders whose batches are all back, one invoice for each payer, and mark them billed.
+
+    Invoices and bill dates are committed together, so no order is ever charged twice. Returns the orders billed on the
+    day, and the due ones that are quarantined for want of a payer or a rate.
+    """
+    workspace = Workspace(spark, data_dir, output_root)
+    store, ledger, is_todays = workspace.tables, workspace.ledger(), F.col("bill_date") == run_date
+    due = materialize(billing.due_orders(ledger))
+    billed = due.where("status = 'billed'").withColumn("bill_date", F.lit(run_date))
+    with store.transaction() as change:
+        change.append(INVOICED_ORDERS, billed)
+        change.replace(UNBILLABLE_ORDERS, due.where("status != 'billed'"))
+        dates = billed.selectExpr("order_id AS idorders", "bill_date")
+        workspace.update_ledger(change, "orders", ledger.orders.drop("bill_date").join(dates, "idorders"))
+        change.upsert(INVOICES, billing.invoices(change.read(INVOICED_ORDERS).where(is_todays)), "bill_date")
+    totals = store.read(INVOICES).where(is_todays).select("billable_id", "invoice_total")
+    lines = lookup(store.read(INVOICED_ORDERS).where(is_todays), totals, ["billable_id"])
+    return store.read(UNBILLABLE_ORDERS).unionByName(lines, allowMissingColumns=True)
+
+
 def repeat_credits(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Show what each client is billed for forms that repeat a person within one batch, and could be credited."""
     repeats = returns.booked_repeats(read_table(spark, data_dir, "keyed_records"))

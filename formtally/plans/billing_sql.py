@@ -84,3 +84,22 @@ SELECT client_id, count(*) AS batches, sum(surplus)::BIGINT AS records,
     coalesce(sum(surplus * rate), 0)::DECIMAL(38, 2) AS credit
 FROM repeats JOIN priced_batches USING (batch_id)
 GROUP BY client_id"""
+
+INVOICED_ORDERS = f"""WITH due AS (
+    SELECT idorders AS order_id, idtable1 AS billable_id, count(*) AS batches, sum(final_item_count)::BIGINT AS records,
+        CASE WHEN count(cost_rate) = count(*) THEN sum(final_item_count * cost_rate) END::DECIMAL(38, 2) AS amount
+    FROM legacy_orders o
+    JOIN legacy_parts ON orders_idorders = idorders
+    JOIN legacy_batches ON parts_idparts = idpieces
+    LEFT JOIN legacy_types ON idtypes = types_idtypes
+    LEFT JOIN legacy_projects ON idprojects = o.projects_idprojects
+    LEFT JOIN legacy_billables ON idtable1 = billable_idtable1
+    WHERE bill_date IS NULL AND paid_date IS NULL
+    GROUP BY idorders, idtable1 HAVING count(final_item_count) = count(*)),
+judged AS (
+    SELECT *,
+        CASE WHEN billable_id IS NULL THEN 'no_payer' WHEN amount IS NULL THEN 'no_rate' ELSE 'billed' END AS status
+    FROM due)
+SELECT *, CASE WHEN status = 'billed' THEN {RUN_DATE} END AS bill_date,
+    CASE WHEN status = 'billed' THEN sum(amount) OVER (PARTITION BY billable_id) END AS invoice_total
+FROM judged"""

@@ -57,6 +57,7 @@ STATEMENTS = {
     billing.billing_migration_gap: billing_sql.REVENUE_OUTSIDE_CURRENT_PROJECT,
     billing.margin_by_month: billing_sql.MONTHLY_MARGINS,
     billing.unpaid_orders_by_payer: billing_sql.OPEN_BALANCES,
+    billing.invoice_orders: billing_sql.INVOICED_ORDERS,
     projects.client_intake_choices: projects_sql.INTAKE_CHOICES,
     projects.client_batches: projects_sql.CURRENT_BATCHES,
     projects.next_batch_id: projects_sql.NEXT_BATCH_IDS,

@@ -1,12 +1,22 @@
 from collections import defaultdict
 from datetime import date
 
-from formtally.plans import billing, daily
+from formtally.plans import billing, daily, returns
 from formtally.plans.billing_sql import INVOICE_LINES
 from tests.support import model
 from tests.support.files import pdf, workbook
 from tests.support.scenes import SMALL_LEDGER, stopped_at, stored, whole_output
-from tests.support.tables import assert_same_rows, bag, inbox_file, input_rows, record, request, run_sql, write_tables
+from tests.support.tables import (
+    add_rows,
+    assert_same_rows,
+    bag,
+    inbox_file,
+    input_rows,
+    record,
+    request,
+    run_sql,
+    write_tables,
+)
 
 
 def test_same_day_orders_share_a_line(spark, tmp_path):
@@ -77,3 +87,18 @@ def test_a_batch_can_come_back_on_the_day_of_its_intake_and_a_restart_changes_no
             daily.daily_close(spark, data_dir, broken)
     assert bag(daily.daily_close(spark, data_dir, broken)) == position
     assert whole_output(spark, data_dir, broken) == whole_output(spark, data_dir, unbroken)
+
+
+def test_an_order_is_invoiced_once_all_its_batches_are_back_and_never_again(spark, tmp_path):
+    ledger = SMALL_LEDGER | {
+        "legacy_billables": [{"idtable1": 3}], "legacy_projects": [{"idprojects": 2, "billable_idtable1": 3}],
+    }
+    data_dir, root, day = write_tables(tmp_path / "data", **ledger), str(tmp_path / "out"), date(2024, 11, 2)
+    assert billing.invoice_orders(spark, data_dir, root).isEmpty()
+    add_rows(data_dir, "keyed_records", [record(n, batch_id="70000004") for n in (1, 2)])
+    returns.record_returns(spark, data_dir, root, day)
+    for _ in range(2):
+        assert_same_rows(billing.invoice_orders(spark, data_dir, root, day), [(4, 3, 2, 12, 3, "billed", day, 3)])
+    assert billing.invoice_orders(spark, data_dir, root, date(2024, 11, 3)).isEmpty()
+    assert_same_rows(stored(spark, data_dir, root, billing.INVOICES), [(3, day, 1, 3)])
+    assert_same_rows(stored(spark, data_dir, root, "orders").select("idorders", "bill_date"), [(4, day)])
