@@ -17,6 +17,7 @@ from formtally.plans import (
     imports,
     intake,
     migration,
+    normalised,
     projects,
     quality,
     registrants,
@@ -30,8 +31,8 @@ from formtally.streaming.runner import Pace
 from formtally.workspace import Workspace
 
 _JOB_MODULES = (
-    intake, returns, geography, quality, billing, daily, projects, migration, snapshots, registrants, forecasts,
-    records, files,
+    intake, returns, geography, quality, billing, daily, projects, migration, normalised, snapshots, registrants,
+    forecasts, records, files,
 )
 
 
@@ -54,7 +55,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="folder that holds the input tables")
     command.add_argument("--result", help="new folder for the result as Parquet; without it the first rows are printed")
     if "output_root" in takes:
-        command.add_argument("--output-root", help="folder for stored tables and sent files; reuse it to carry on")
+        required = takes["output_root"].default is inspect.Parameter.empty
+        purpose = "folder for stored tables and sent files; reuse it to carry on"
+        command.add_argument("--output-root", required=required, help=purpose)
     if "run_date" in takes:
         today = datetime.now(UTC).date()
         command.add_argument("--run-date", type=date.fromisoformat, default=today, help="YYYY-MM-DD; default: today")
@@ -85,9 +88,9 @@ def _import_ledger(spark: SparkSession, url: str, data_dir: str, column: list[li
 
 
 def _sync_database(spark: SparkSession, url: str, data_dir: str, output_root: str) -> None:
-    """Write the stored ledger's new batches and changed returns to the live database."""
-    batches = Workspace(spark, data_dir, output_root).ledger().batches
-    database.sync_batches(Database(spark, url), batches).groupBy("action").count().show()
+    """Write the stored ledger's new orders, parts and batches, its bill dates and its returns to the live database."""
+    ledger = Workspace(spark, data_dir, output_root).ledger()
+    database.sync_ledger(Database(spark, url), ledger).groupBy("table_name", "action").count().show()
 
 
 def _parser() -> argparse.ArgumentParser:
