@@ -7,16 +7,19 @@ be capped, and the work is linear in the number of forms.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 from itertools import combinations, product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.functions.forms import birth_key, email_key
+from formtally.functions.forms import birth_key, email_key, full_phone
 from formtally.functions.values import folded, is_yes, or_empty
-from formtally.layouts import VENDOR_COLUMNS
+from formtally.layouts import PHONE_COLUMNS, VENDOR_COLUMNS
 from formtally.operators.graphs import group_by_shared_keys
 from formtally.operators.joins import lookup
+from formtally.runtime import materialize
 
 MIN_PRECISION = 0.95
 
@@ -38,14 +41,21 @@ RULES = (
 _MERIT = "struct<legible: boolean, filled_cells: int, record_id: bigint>"
 
 
-def _only(kept: str, column: str) -> Column:
+def _only(kept: str, column: Column | str) -> Column:
     return F.regexp_replace(F.lower(column), f"[^{kept}]", "")
 
 
+def _whole_phone(area_code: str, number: str) -> Column:
+    """Either half of a phone number alone is shared by strangers."""
+    has_both = F.col(area_code).rlike("[0-9]") & F.col(number).rlike("[0-9]")
+    return F.when(has_both, _only("0-9", full_phone(area_code, number)))
+
+
 def match_fields(records: DataFrame) -> DataFrame:
     """Each distinct form's ``merit``, its hashed ``licence``, and its hashed field values as ``<field>_<n>``.
 
-    A form can hold two values of a field, such as a name and a previous name, and a match may use either.
+    A form can hold two values of a field, such as a name and a previous name, and a match may use either. A licence
+    without a digit, such as 'none', is no licence.
     """
     letters, digits = r"\p{L}", "0-9"
     first = _only(letters, "firstname")
@@ -56,11 +66,11 @@ def match_fields(records: DataFrame) -> DataFrame:
         "birth": [birth_key()],
         "street": [_only(letters + digits, column) for column in ("currentstreetaddress1", "previousstreetaddress1")],
         "zip": [F.left(F.trim(column), F.lit(5)) for column in ("currentzip", "previouszip")],
-        "phone": [_only(digits, column) for column in ("homephone", "mobilephone")],
+        "phone": [_whole_phone(*columns) for columns in PHONE_COLUMNS.values()],
         "email": [email_key()],
     }
     values = {f"{field}_{n}": value for field in options for n, value in enumerate(options[field])}
-    values["licence"] = folded("license")
+    values["licence"] = F.when(F.col("license").rlike("[0-9]"), folded("license"))
     filled_cells = F.expr(" + ".join(f"if({column} != '', 1, 0)" for column in VENDOR_COLUMNS))
     hashed = records.select(
         F.col("record_id").alias("id"),
@@ -70,6 +80,14 @@ def match_fields(records: DataFrame) -> DataFrame:
     return hashed.distinct().withColumns({name: F.nullif(name, F.xxhash64(F.lit(""))) for name in values})
 
 
+def without_placeholder_licences(fields: DataFrame) -> DataFrame:
+    """Blank the licences that unrelated people share: their forms differ in initial, last name and birth date alike."""
+    differs = [F.min(name) < F.max(name) for name in ("initial_0", "last_0", "birth_0")]
+    shared = fields.where("licence IS NOT NULL").groupBy("licence").agg(reduce(and_, differs).alias("is_placeholder"))
+    marked = lookup(fields, materialize(shared.where("is_placeholder")), ["licence"])
+    return marked.withColumn("licence", F.when(F.isnull("is_placeholder"), F.col("licence"))).drop("is_placeholder")
+
+
 def rule_keys(fields: DataFrame, rules: Iterable[int]) -> DataFrame:
     """One row for each form, ``rule`` (a position in RULES) and ``key``: a combination of values that the form has."""
     keys, rule_of_key = [], []

@@ -26,7 +26,7 @@ def load_registrants(spark: SparkSession, data_dir: str, output_root: str | None
     workspace = Workspace(spark, data_dir, output_root)
     loaded, refused = registrants.registrant_rows(_records(spark, data_dir), workspace.ledger().batches)
     with workspace.tables.transaction() as change:
-        change.upsert(REGISTRANTS, loaded, ["id"])
+        change.upsert(REGISTRANTS, loaded, "id")
         change.replace(REFUSED_REGISTRANTS, refused)
     return workspace.tables.read(REGISTRANTS)
 
@@ -80,7 +80,7 @@ def match_registrants(spark: SparkSession, data_dir: str, output_root: str | Non
     Returns every form with its registrant. The learned rules and each registrant's best record are stored.
     """
     records = _records(spark, data_dir)
-    fields = materialize(matching.match_fields(records))
+    fields = matching.without_placeholder_licences(materialize(matching.match_fields(records)))
     evidence = materialize(matching.key_evidence(fields))
     with Workspace(spark, data_dir, output_root).tables.transaction() as change:
         change.replace(MATCH_RULES, matching.score_rules(evidence))

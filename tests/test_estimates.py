@@ -148,3 +148,19 @@ def test_the_best_record_is_legible_and_full(spark, tmp_path):
     ]
     matches = registrants.match_registrants(spark, write_tables(tmp_path, keyed_records=forms))
     assert_same_rows(matches, [(1, 1, 3, 1, True), (2, 1, 3, 1, False), (3, 1, 3, 1, False)])
+
+
+def test_strangers_stay_apart_despite_half_a_phone_number_or_a_placeholder_licence(spark, tmp_path):
+    # Made-up people. The first sixty teach that a phone number identifies a person.
+    forms = [record(n, license=f"L{n // 2}", homeareacode="312", homephone=f"555{n // 2:04d}") for n in range(60)]
+    ana = {"firstname": "Ana", "lastname": "Li", "dobmm": "1", "dobdd": "2", "dobyy": "1990"}
+    bo = {"firstname": "Bo", "lastname": "Ek", "dobmm": "3", "dobdd": "4", "dobyy": "1950"}
+    forms += [
+        record(101, homeareacode="212", homephone="5550199", **ana),
+        record(102, homeareacode="415", homephone="5550199", **bo),
+        record(103, license="none", **ana), record(104, license="none", **bo),
+        record(105, license="000000", **ana), record(106, license="000000", **bo),
+        record(107, mobilephoneareacode="(212)", mobilephone="555-0199"),
+    ]
+    matches = registrants.match_registrants(spark, write_tables(tmp_path, keyed_records=forms)).where("record_id > 100")
+    assert_same_rows(matches.select("record_id", "registrant_id"), [(n, n) for n in range(101, 107)] + [(107, 101)])
