@@ -22,9 +22,6 @@ from formtally.runtime import materialize
 # A segment with fewer returned batches than this borrows the yield of a wider one.
 MIN_EXAMPLES = 3
 
-# Page counts beyond this are taken for entry errors, and must not tilt the turnaround model.
-MAX_PLAUSIBLE_PAGES = 1_000
-
 
 def forecast_final_counts(ledger: Ledger, cutoff: date) -> DataFrame:
     """Predict a scanned batch's records as its pages times the median records per page of batches like it.
@@ -69,7 +66,8 @@ def forecast_turnaround(ledger: Ledger, cutoff: date) -> DataFrame:
         "is_standard": or_false(F.col("rush") == 0),
         "has_no_pages": F.isnull("initial_item_count"),
         "is_paper_order": or_false(F.col("digital") == 0),
-        "pages": F.least(F.greatest(or_zero("initial_item_count"), F.lit(0)), F.lit(MAX_PLAUSIBLE_PAGES)),
+        # On a log scale, a mistyped page count cannot tilt the line.
+        "log_pages": F.log1p(F.greatest(or_zero("initial_item_count"), F.lit(0))),
     }
     days = F.datediff("return_date", "submission_date").cast("bigint")
     batches = batches_by_part(ledger.batches).join(parts.join(orders, "order_id", "left"), "part_id", "left").select(
