@@ -43,21 +43,22 @@ def column_violations(table: Table) -> Column:
     })
 
 
-def find_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def find_violations(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], fresh_ids: bool = False
+) -> DataFrame:
     """The ``id`` of each row that must stay out of the ledger, with all its ``violations``.
 
     Of the rows that share a unique key, the one with the lowest id passes; rows that share an id all fail.
     References are checked against the ids of ``parents``, and a null reference passes. Each check reads only its own
-    columns, so whole rows are never shuffled.
+    columns, so whole rows are never shuffled. ``fresh_ids`` were just given out, and need no check.
     """
 
     def failing(ids: DataFrame, label: str) -> DataFrame:
         return ids.select("id", F.lit(label))
 
-    found = [
-        rows.select("id", F.explode(F.split(column_violations(table), " ")).alias("violation")),
-        failing(rows.groupBy("id").count().where("count > 1"), "id:unique"),
-    ]
+    found = [rows.select("id", F.explode(F.split(column_violations(table), " ")).alias("violation"))]
+    if not fresh_ids:
+        found.append(failing(rows.groupBy("id").count().where("count > 1"), "id:unique"))
     for key in table.unique:
         keyed = rows.select("id", *key).dropna(subset=key)
         firsts = keyed.groupBy(*key).agg(F.min("id").alias("id"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formtally.functions.forms import birth_key, compound_key
 from formtally.functions.values import folded, is_present
-from formtally.operators.joins import lookup, without_uniform_groups
+from formtally.operators.joins import fan_out, lookup, without_uniform_groups
 from formtally.runtime import materialize
 
 MAX_EDITS = 2
@@ -41,11 +41,12 @@ def miskeyed_pairs(records: DataFrame, crowded_names: int = CROWDED_NAMES) -> Da
         F.concat(folded("firstname"), F.lit(" "), folded("lastname")).alias("name"),
     )
     forms = materialize(without_uniform_groups(named, ["group"], "name").distinct())
-    pairs = near_names(materialize(forms.select("group", "name").distinct()), crowded_names)
-    return (
-        pairs.join(forms, ["group", "name"])
-        .join(forms.selectExpr("record_id AS other_id", "group", "name AS other"), ["group", "other"])
-        .selectExpr("least(record_id, other_id) AS record_a", "greatest(record_id, other_id) AS record_b", "edits")
+    pairs = materialize(near_names(materialize(forms.select("group", "name").distinct()), crowded_names))
+    # Two common names make very many pairs, so each step deals out its rows before they multiply.
+    halves = materialize(fan_out(forms, pairs, ["group", "name"]))
+    others = forms.selectExpr("record_id AS other_id", "group", "name AS other")
+    return fan_out(halves, others, ["group", "other"]).selectExpr(
+        "least(record_id, other_id) AS record_a", "greatest(record_id, other_id) AS record_b", "edits"
     )
 
 

@@ -4,12 +4,12 @@
 write it, unaudited, to the ``converted`` area for inspection; the ``audit_*`` jobs show beforehand what would fail.
 """
 
-from collections.abc import Iterator
 from concurrent.futures import Future
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formtally.ledger import WORKING_TABLES, Ledger, read_ledger
 from formtally.ledger_schema import LEDGER_TABLES
@@ -18,7 +18,7 @@ from formtally.operators.migration import ADDRESS, IDENTITY
 from formtally.operators.ordered import number_rows
 from formtally.plans.snapshots import open_snapshot, write_snapshot
 from formtally.runtime import ActionPool, materialize
-from formtally.sources.store import TableStore
+from formtally.sources.store import TableStore, Transaction
 from formtally.sources.tables import check_table, empty_table
 from formtally.workspace import DEFAULT_RUN_DATE, Workspace
 
@@ -29,6 +29,7 @@ VIOLATING_ROWS = "quarantine/violations"
 LOAD_REPORT = "reports/load"
 
 _CHANGE_DATES = ("added_date", "modified_date")
+_FRESHLY_NUMBERED = ("user", "address", "clientcontact")
 
 
 def stage_legacy_tables(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -44,7 +45,8 @@ def ledger_migration(
     """Stage, convert, audit, publish and snapshot the 15 ledger tables; return how many rows each had before the audit.
 
     A row that breaks a constraint is quarantined with its violations, and so is any row that refers to it. The
-    published ledger thus meets all its constraints, and it appears in a single commit.
+    published ledger thus meets all its constraints, and it appears in a single commit. The stored load report also says
+    how many rows of each table were published and how many quarantined.
     """
     workspace = Workspace(spark, data_dir, output_root)
     legacy = Ledger(_stage(workspace).read)
@@ -52,15 +54,10 @@ def ledger_migration(
     with published.transaction() as change:
         change.replace(DROPPED_ROWS, migration.dropped_rows(legacy))
         loaded = _load(spark, legacy)
-        census = audit.table_census(loaded).selectExpr("table_name", "row_count AS rows_loaded", "distinct_ids")
-        change.replace(LOAD_REPORT, census)
-        refused = []
-        for name, violations in _audit(spark, loaded):
-            change.replace(name, LEDGER_TABLES[name].conform(loaded[name].join(violations, "id", "left_anti")))
-            refused.append(audit.quarantine_entries(name, loaded[name], violations))
-        change.replace(VIOLATING_ROWS, reduce(DataFrame.union, refused))
+        change.replace(VIOLATING_ROWS, _audit_and_publish(spark, change, loaded))
+        change.replace(LOAD_REPORT, _load_report(change, loaded))
     write_snapshot(workspace, LEDGER_AREA, run_date, {name: published.read(name) for name in LEDGER_TABLES})
-    return published.read(LOAD_REPORT)
+    return published.read(LOAD_REPORT).select("table_name", "rows_loaded", "distinct_ids")
 
 
 def restore_ledger(spark: SparkSession, output_root: str, day: date) -> None:
@@ -85,7 +82,7 @@ def _stage(workspace: Workspace) -> TableStore:
 
 
 def _load(spark: SparkSession, legacy: Ledger) -> dict[str, DataFrame]:
-    """The rows of all 15 tables. Those that take joins to make are computed once; the others are read from staging."""
+    """The tables that get rows. Those that take joins to make are computed once; the others are read from staging."""
     with ActionPool(spark) as pool:
         users, addresses = pool.submit(migration.users, legacy), pool.submit(migration.addresses, legacy)
         tables = migration.convert(legacy)
@@ -98,32 +95,48 @@ def _load(spark: SparkSession, legacy: Ledger) -> dict[str, DataFrame]:
             "billable": pool.submit(materialize, migration.with_address_id(tables["billable"], addresses.result())),
             "client": pool.submit(materialize, migration.with_address_id(tables["client"], addresses.result())),
         }
-    tables |= {name: rows.result() for name, rows in computed.items()}
-    return tables | {name: empty_table(spark, table.ddl) for name, table in LEDGER_TABLES.items() if name not in tables}
+    return tables | {name: rows.result() for name, rows in computed.items()}
 
 
 def _number_links(links: DataFrame) -> DataFrame:
     return number_rows(links, links.columns)
 
 
-def _audit(spark: SparkSession, loaded: dict[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
-    """Each table's violations, parents first. References are checked against the parents' rows that passed."""
+def _audit_and_publish(spark: SparkSession, change: Transaction, loaded: dict[str, DataFrame]) -> DataFrame:
+    """Write the rows of each table that pass, parents first, and return the quarantine entries of the others.
+
+    References are checked against the parents as written. That is a join of two plain tables, which adaptive execution
+    splits where one parent has very many children.
+    """
     audits: dict[str, Future] = {}
 
-    def audit_table(name: str) -> DataFrame:
-        table = LEDGER_TABLES[name]
-        parents = {
-            parent: loaded[parent].join(audits[parent].result(), "id", "left_anti")
-            for parent in table.foreign_keys.values()
-        }
-        return materialize(audit.find_violations(loaded[name], table, parents))
+    def publish(name: str) -> DataFrame:
+        table, parents = LEDGER_TABLES[name], {}
+        for parent in table.foreign_keys.values():
+            if parent in loaded:
+                audits[parent].result()
+            parents[parent] = change.read(parent)
+        violations = materialize(audit.find_violations(loaded[name], table, parents, name in _FRESHLY_NUMBERED))
+        change.replace(name, table.conform(loaded[name].join(violations, "id", "left_anti")))
+        return audit.quarantine_entries(name, loaded[name], violations)
 
     with ActionPool(spark) as pool:
         # Parents are submitted before their children, so no audit waits for one that has yet to start.
-        for name in LEDGER_TABLES:
-            audits[name] = pool.submit(audit_table, name)
-        for name, violations in audits.items():
-            yield name, violations.result()
+        for name, table in LEDGER_TABLES.items():
+            if name in loaded:
+                audits[name] = pool.submit(publish, name)
+            else:
+                change.replace(name, empty_table(spark, table.ddl))
+    return reduce(DataFrame.union, (entries.result() for entries in audits.values()))
+
+
+def _load_report(change: Transaction, loaded: dict[str, DataFrame]) -> DataFrame:
+    census = audit.table_census({name: loaded[name] if name in loaded else change.read(name) for name in LEDGER_TABLES})
+    refused = change.read(VIOLATING_ROWS).groupBy("table_name").agg(F.sum("copies").alias("rows_quarantined"))
+    return census.join(refused, "table_name", "left").fillna(0, ["rows_quarantined"]).selectExpr(
+        "table_name", "row_count AS rows_loaded", "distinct_ids",
+        "row_count - rows_quarantined AS rows_published", "rows_quarantined",
+    )
 
 
 def _write_converted(

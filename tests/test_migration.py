@@ -57,6 +57,8 @@ def test_every_loaded_row_is_either_published_or_quarantined(migrated):
         assert entry.violations and entry.content
         accounted[entry.table_name] += entry.copies
     assert_same_rows(published.read(migration.LOAD_REPORT).select("table_name", "rows_loaded"), list(accounted.items()))
+    counts = [(name, published.read(name).count()) for name in LEDGER_TABLES]
+    assert_same_rows(published.read(migration.LOAD_REPORT).select("table_name", "rows_published"), counts)
     dropped = migration.migration_dropped_rows(migrated.spark, migrated.data_dir)
     assert_same_rows(published.read(migration.DROPPED_ROWS), dropped)
 

@@ -4,13 +4,20 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from formtally.ledger import read_ledger
+from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators import billing as billing_operators
+from formtally.operators.audit import find_violations
 from formtally.operators.joins import one_copy
-from formtally.operators.spelling import near_names
+from formtally.operators.spelling import miskeyed_pairs, near_names
 from formtally.plans import billing, intake, migration, projects, quality
+from formtally.runtime import materialize
+from formtally.sources.inbox import open_inbox
 from tests.support.scenes import settings
 
 NATIVE_JOBS = [
@@ -31,6 +38,17 @@ def steps_above(plan: str, marker: str) -> str:
     return plan[:plan.index(marker)]
 
 
+def assert_split(rows) -> None:
+    with settings(rows.sparkSession, {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }):
+        rows.toArrow()
+    assert "SortMergeJoin(skew=true)" in plan_of(rows)
+
+
 @pytest.mark.parametrize("job", NATIVE_JOBS, ids=lambda job: job.__name__)
 def test_reports_need_no_python_and_no_cross_join(spark, sample_dir, as_if_large, job):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(job(spark, sample_dir)))
@@ -72,11 +90,33 @@ def test_adaptive_execution_can_split_a_part_with_a_third_of_the_batches(spark,
         "id AS idbatches", "if(id % 3 = 0, 5, id % 599) AS parts_idparts", "id AS final_item_count"
     )
     lines = billing_operators.invoice_lines(batches, billing_operators.billable_parts(ledger))
-    with settings(spark, {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }):
-        lines.toArrow()
-    assert "SortMergeJoin(skew=true)" in plan_of(lines)
+    assert_split(lines)
+
+
+def test_adaptive_execution_can_split_the_reference_check_of_a_large_project(spark, as_if_large):
+    orders = spark.range(90_000).selectExpr(
+        "id", "if(id % 3 = 0, 5, id % 599) AS project_id", "current_date AS order_date", "true AS digital"
+    )
+    assert_split(find_violations(orders, LEDGER_TABLES["order"], {"project": materialize(spark.range(500))}))
+
+
+def test_the_pairs_of_two_common_names_are_spread_over_the_tasks(spark, as_if_large):
+    # Made-up people.
+    forms = spark.range(4_000).selectExpr(
+        "id AS record_id", "if(id % 2 = 0, 'john', 'jon') AS firstname", "'doe' AS lastname", "'60601' AS currentzip",
+        "'1' AS dobmm", "'2' AS dobdd", "'1990' AS dobyy",
+    )
+    for limit in ("-1", "10m"):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            sizes = [row[1] for row in miskeyed_pairs(forms).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4_000_000 and max(sizes) < 1_500_000
+
+
+def test_chosen_files_are_read_without_shuffling_any_bytes(spark, tmp_path, as_if_large):
+    contents = {f"f{n}": b"%d" % n for n in range(500)}
+    table = pa.table({"file_path": list(contents), "file_kind": ["scan"] * 500, "file_bytes": list(contents.values())})
+    pq.write_table(table, tmp_path / "inbox_files.parquet", row_group_size=70)
+    only = spark.createDataFrame([(f"f{n}",) for n in (0, 69, 70, 499, *range(270, 360))], "file_path string")
+    files = open_inbox(spark, str(tmp_path)).files("scan", only=only).select("file_path", "file_bytes")
+    assert dict(files.collect()) == {path: contents[path] for path, in only.collect()}
+    assert "file_bytes" not in plan_of(files, "simple").split("Initial Plan")[0].split("Exchange", 1)[1]
