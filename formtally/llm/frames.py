@@ -18,6 +18,9 @@ BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "2m"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# With the very type that Parquet gives back, a join with a stored key needs no cast and so no second shuffle.
+DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with '' for null."""
@@ -26,8 +29,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 def doc_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Only wholly repeated rows share it."""
-    # With the very type that Parquet gives back, a join with a stored key needs no cast and so no second shuffle.
-    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>").alias("doc")
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOC_KEY_TYPE).alias("doc")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -4,13 +4,13 @@ The suffix index yields the suffixes that share a head. A stretch that has an id
 Only the others, at the edges of matches, need their text: it is fetched once and compared within each head.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtally.llm.frames import attach, doc_key, splittable, stored, text_or_empty, with_computed
+from formtally.llm.frames import DOC_KEY_TYPE, attach, doc_key, splittable, stored, text_or_empty, with_computed
 from formtally.llm.suffix_index import SuffixIndex
 from formtally.llm.suffixes import cut_out, repeated_parts
 from formtally.operators.joins import whole_rows
@@ -31,12 +31,14 @@ def remove_repeats(docs: DataFrame, window: int = 400, batches: int = 4) -> Data
     null or repeated. Long texts are searched whole. Columns with the names of the results are replaced.
     """
     index = SuffixIndex(docs.sparkSession, window)
-    matches = [index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == n)) for n in range(batches)]
-    return remove_matches(docs, reduce(DataFrame.union, matches), window)
+    for batch in range(batches):
+        index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+    return remove_matches(docs, index)
 
 
-def remove_matches(docs: DataFrame, matches: DataFrame, window: int, at_once: int = STRETCHES_AT_ONCE) -> DataFrame:
-    """As ``remove_repeats``, given all that ``SuffixIndex.add`` returned for the batches that make up ``docs``."""
+def remove_matches(docs: DataFrame, index: SuffixIndex, at_once: int = STRETCHES_AT_ONCE) -> DataFrame:
+    """As ``remove_repeats``, for documents that were all added to ``index``, each once, in any batches."""
+    matches, window = index.matches(), index.window
     place = F.first(F.struct("doc", "start", "length", "lead"))
     variants = stored(matches.groupBy("head", "digest").agg(F.count("*").alias("copies"), place.alias("place")))
     twins = matches.join(variants.where("copies > 1"), ["head", "digest"], "left_semi")
@@ -73,8 +75,7 @@ def _compare_by_sorting(stretches: DataFrame, window: int, at_once: int) -> Data
 
     shards = max(task_count(stretches.sparkSession), stretches.count() // at_once)
     sharded = stretches.withColumn("shard", F.pmod("head_hash", F.lit(shards)))
-    columns = f"doc {dict(stretches.dtypes)['doc']}, start bigint, end bigint"
-    return sharded.groupBy("shard").applyInArrow(parts, columns)
+    return sharded.groupBy("shard").applyInArrow(parts, f"doc {DOC_KEY_TYPE}, start bigint, end bigint")
 
 
 def _compare_by_window(stretches: DataFrame, window: int) -> DataFrame:

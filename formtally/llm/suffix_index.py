@@ -6,6 +6,7 @@ bucket by bucket without a shuffle. Levels of about equal size are merged, which
 and rewrites each suffix a logarithmic number of times.
 """
 
+import json
 import uuid
 from functools import partial, reduce
 from typing import NamedTuple
@@ -13,30 +14,43 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm.frames import doc_key, freeing_shuffles, map_batches, splittable, stored, text_or_empty
+from formtally.llm.frames import DOC_KEY_TYPE, doc_key, freeing_shuffles, map_batches, splittable, stored, text_or_empty
 from formtally.llm.suffixes import sample_suffixes
 from formtally.runtime import hadoop_path, new_folder, scratch_scope, task_count
 
 # The two newest levels are merged unless the older is at least this many times as large.
 GROWTH = 1.5
 
+_PLACE = f"doc {DOC_KEY_TYPE}, start bigint, length int, lead int, digest bigint"
+_SUFFIXES = f"head binary, {_PLACE}"
+_LEVEL = f"head binary, count bigint, place struct<{_PLACE}>"
+_STATE = "window int, buckets int, levels array<struct<table: string, size: bigint>>, matches array<string>"
+
 
 class Level(NamedTuple):
-    """Rows of a ``head``, the ``count`` of suffixes that have it, and their ``place`` if there is only one."""
+    """A table of each ``head``, the ``count`` of suffixes that have it, and their ``place`` if there is only one."""
 
-    rows: DataFrame
+    table: str
     size: int
-    folder: str
 
 
 class SuffixIndex:
-    """Indexes strings of ``window`` bytes. Its tables lie in the shared folder until the application ends."""
-
-    def __init__(self, spark: SparkSession, window: int):
-        self.window = window
-        self.levels: list[Level] = []
-        self._spark = spark
-        self._buckets = task_count(spark)
+    """Indexes strings of ``window`` bytes.
+
+    With a ``folder``, the index lasts, and a later job carries on after the last batch that was added completely.
+    Without one, it lies in the shared folder until the application ends. It has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, window: int, folder: str | None = None):
+        self._spark, self._folder = spark, folder or new_folder(spark, "suffix-index")
+        self._file_system, location = hadoop_path(spark, self._folder)
+        self._own_tables: set[str] = set()
+        self.window, self._buckets, self.levels, self._matches = window, task_count(spark), [], []
+        if folder is None:
+            self._file_system.mkdirs(location)
+            self._file_system.deleteOnExit(location)
+        elif self._file_system.exists(location.suffix("/states")):
+            self._resume()
 
     def add(self, batch: DataFrame) -> DataFrame:
         """Index a batch of documents, and return the suffixes that now share their head for the first time.
@@ -44,55 +58,75 @@ class SuffixIndex:
         They are those of the batch and those of earlier batches that it is the first to match. Each has its ``head``
         and ``doc``, and its stretch's ``start``, ``length``, ``digest`` and the ``lead`` of bytes before the suffix.
         """
-        texts = batch.select(doc_key(), text_or_empty().cast("binary"))
-        columns = f"head binary, doc {texts.dtypes[0][1]}, start bigint, length int, lead int, digest bigint"
-        with scratch_scope():
-            suffixes = stored(map_batches(texts, partial(sample_suffixes, self.window), columns))
+        texts, matches = batch.select(doc_key(), text_or_empty().cast("binary")), f"matches_{uuid.uuid4().hex}"
+        with scratch_scope(), freeing_shuffles(self._spark):
+            suffixes = stored(map_batches(texts, partial(sample_suffixes, self.window), _SUFFIXES))
             places = suffixes.select("head", F.lit(1).alias("count"), F.struct(suffixes.columns[1:]).alias("place"))
-            fresh = self._write_level(_fold(places))
-            matches = self._write(self._merge_scan(fresh, suffixes))
-        self.levels.append(fresh)
-        while len(self.levels) > 1 and self.levels[-2].size <= GROWTH * self.levels[-1].size:
-            self.levels[-2:] = [self._merge(*self.levels[-2:])]
-        return matches
-
-    def _merge_scan(self, fresh: Level, suffixes: DataFrame) -> DataFrame:
-        scans = (level.rows.join(fresh.rows.hint("merge"), "head", "left_semi") for level in self.levels)
-        known = stored(_fold(reduce(DataFrame.union, scans))) if self.levels else fresh.rows.limit(0)
-        matched = fresh.rows.where("count > 1").union(known).select("head").distinct()
+            levels = [*self.levels, self._write_level(_fold(places))]
+            self._merge_scan(self.read_level(levels[-1]), suffixes).write.parquet(f"{self._folder}/{matches}")
+        while len(levels) > 1 and levels[-2].size <= GROWTH * levels[-1].size:
+            levels[-2:] = [self._merge(*map(self.read_level, levels[-2:]))]
+        self._commit(levels, [*self._matches, matches])
+        return self._read_matches([matches])
+
+    def matches(self) -> DataFrame:
+        """All that ``add`` has returned so far, in this job and in earlier ones."""
+        return self._read_matches(self._matches)
+
+    def read_level(self, level: Level) -> DataFrame:
+        """The rows of a level. Only a named table can be bucketed, so it has a name while it is being opened."""
+        self._spark.sql(
+            f"""CREATE TABLE {level.table} ({_LEVEL}) USING parquet
+                CLUSTERED BY (head) SORTED BY (head) INTO {self._buckets} BUCKETS LOCATION :folder""",
+            {"folder": f"{self._folder}/{level.table}"},
+        )
+        rows = self._spark.table(level.table)
+        self._spark.sql(f"DROP TABLE {level.table}")
+        return rows
+
+    def _merge_scan(self, fresh: DataFrame, suffixes: DataFrame) -> DataFrame:
+        scans = (self.read_level(level).join(fresh.hint("merge"), "head", "left_semi") for level in self.levels)
+        known = stored(_fold(reduce(DataFrame.union, scans))) if self.levels else fresh.limit(0)
+        matched = fresh.where("count > 1").union(known).select("head").distinct()
         woken = known.where("count = 1").select("head", "place.*")
         return suffixes.join(splittable(matched), "head", "left_semi").unionByName(woken)
 
-    def _merge(self, older: Level, newer: Level) -> Level:
-        both = older.rows.join(newer.rows.toDF("head", "new_count", "new_place").hint("merge"), "head", "full")
+    def _merge(self, older: DataFrame, newer: DataFrame) -> Level:
+        both = older.join(newer.toDF("head", "new_count", "new_place").hint("merge"), "head", "full")
         count = F.zeroifnull("count") + F.zeroifnull("new_count")
         place = F.when(count == 1, F.coalesce("place", "new_place"))
-        merged = self._write_level(both.select("head", count.alias("count"), place.alias("place")))
-        for level in (older, newer):
-            file_system, own_table = hadoop_path(self._spark, level.folder)
-            file_system.delete(own_table, True)
-        return merged
+        return self._write_level(both.select("head", count.alias("count"), place.alias("place")))
 
     def _write_level(self, rows: DataFrame) -> Level:
-        # Only a named table can be bucketed. The name is dropped at once; the files and their layout stay.
-        folder, name = new_folder(self._spark, "suffix-index"), f"suffix_level_{uuid.uuid4().hex}"
-        with freeing_shuffles(self._spark):
-            rows.write.bucketBy(self._buckets, "head").sortBy("head").saveAsTable(name, "parquet", path=folder)
-        self._remove_at_exit(folder)
-        level = self._spark.table(name)
-        self._spark.sql(f"DROP TABLE {name}")
-        return Level(level, level.count(), folder)
-
-    def _write(self, rows: DataFrame) -> DataFrame:
-        folder = new_folder(self._spark, "suffix-index")
-        with freeing_shuffles(self._spark):
-            rows.write.parquet(folder)
-        self._remove_at_exit(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
-
-    def _remove_at_exit(self, folder: str) -> None:
-        file_system, just_written = hadoop_path(self._spark, folder)
-        file_system.deleteOnExit(just_written)
+        table = f"level_{uuid.uuid4().hex}"
+        path = f"{self._folder}/{table}"
+        self._own_tables.add(table)
+        rows.write.bucketBy(self._buckets, "head").sortBy("head").saveAsTable(table, "parquet", path=path)
+        self._spark.sql(f"DROP TABLE {table}")
+        return Level(table, self._spark.read.schema(_LEVEL).parquet(path).count())
+
+    def _read_matches(self, tables: list[str]) -> DataFrame:
+        return self._spark.read.schema(_SUFFIXES).parquet(*(f"{self._folder}/{table}" for table in tables))
+
+    def _commit(self, levels: list[Level], matches: list[str]) -> None:
+        """Record the new state, and then remove the levels that this very object wrote and has merged away."""
+        state = json.dumps({
+            "window": self.window, "buckets": self._buckets, "matches": matches,
+            "levels": [level._asdict() for level in levels],
+        })
+        self._spark.range(1, numPartitions=1).select(F.lit(state)).write.mode("append").text(f"{self._folder}/states")
+        self.levels, self._matches = levels, matches
+        for table in self._own_tables - {level.table for level in levels}:
+            self._file_system.delete(hadoop_path(self._spark, f"{self._folder}/{table}")[1], True)
+            self._own_tables.remove(table)
+
+    def _resume(self) -> None:
+        states = self._spark.read.schema(_STATE).json(f"{self._folder}/states")
+        for state in states.orderBy(F.size("matches").desc()).take(1):
+            if state.window != self.window:
+                raise ValueError(f"The index in {self._folder} is for strings of {state.window} bytes.")
+            self._buckets, self._matches = state.buckets, state.matches
+            self.levels = [Level(*level) for level in state.levels]
 
 
 def _fold(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,8 @@
 import random
 import re
 from collections import Counter
-from functools import reduce
 
 import pytest
-from pyspark.sql import DataFrame
 
 from formtally.llm.repeats import remove_matches, remove_repeats
 from formtally.llm.suffix_index import SuffixIndex
@@ -27,7 +25,7 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return in_any_order(results)
 
 
-def results(cleaned: DataFrame) -> list[tuple]:
+def results(cleaned) -> list[tuple]:
     return in_any_order((row.doc_id, list(map(tuple, row.removed)), bytes(row.remaining)) for row in cleaned.collect())
 
 
@@ -44,27 +42,31 @@ def test_odd_rows_and_the_exact_length(spark):
 def test_levels_merge_geometrically_and_lose_no_match(spark):
     draw = random.Random(5)
     rows = list(enumerate("".join(draw.choices("a\0", k=draw.randrange(300))) for _ in range(60)))
-    index, matches, levels = SuffixIndex(spark, 16), [], []
+    index, levels = SuffixIndex(spark, 16), []
     for n in range(5):
-        matches.append(index.add(documents(spark, rows[n::5])))
+        index.add(documents(spark, rows[n::5]))
         levels.append([level.size for level in index.levels])
     assert all(older > 1.5 * newer for sizes in levels for older, newer in zip(sizes, sizes[1:]))
     expected = brute_force(rows, 16)
     assert any(len(spans) > 1 for _, spans, _ in expected)
     for at_once in (10_000, 12):
-        cleaned = remove_matches(documents(spark, rows), reduce(DataFrame.union, matches), 16, at_once)
-        assert results(cleaned) == expected
+        assert results(remove_matches(documents(spark, rows), index, at_once)) == expected
 
 
-def test_a_batch_meets_the_levels_without_a_shuffle_of_them(spark):
-    index, counts = SuffixIndex(spark, 400), []
+def test_a_later_job_carries_on_and_shuffles_no_level(spark, tmp_path):
+    folder = str(tmp_path / "Bo's index")
+    index, counts = SuffixIndex(spark, 400, folder), []
     for n in range(3):
         assert index.add(documents(spark, [(n, prose(n, 3000))])).isEmpty()
-        counts.append(len(index.levels))
+        counts.append(len(list(tmp_path.glob("*/level_*"))))
     assert counts == [1, 1, 2]
-    older, newer = index.levels
-    assert "Exchange" not in plan(older.rows.join(newer.rows.hint("merge"), "head", "left_semi"))
+
+    index = SuffixIndex(spark, 400, folder)
+    older, newer = map(index.read_level, index.levels)
+    assert "Exchange" not in plan(older.join(newer.hint("merge"), "head", "left_semi"))
     assert {row.doc.doc_id for row in index.add(documents(spark, [(9, prose(1, 100))])).collect()} == {1, 9}
+    with pytest.raises(ValueError, match="400 bytes"):
+        SuffixIndex(spark, 100, folder)
 
 
 def test_an_empty_table(spark):
