@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side: batched Python steps, row keys and joins that can be split."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -74,6 +75,8 @@ def once_per_worker[Built](spark: SparkSession, build: Callable[..., Built], *ar
     def built() -> Built:
         state = shared.value
         if "built" not in state:
+            # What an earlier query built in this worker may be large, and refer to itself.
+            gc.collect()
             state["built"] = build(*state["arguments"])
         return state["built"]
 

@@ -5,7 +5,7 @@ with the last token before it. One pass therefore fills the whole table. Counts
 whole word often takes fewer tokens than its beginning.
 """
 
-from itertools import accumulate
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,11 @@ _SPACE_RUNS = regex.compile(r"\s\s+")
 # The pieces of the split pattern that are two pieces when their last letter is cut off.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
+_STARTS_A_CHARACTER = bytes(byte >> 6 != 0b10 for byte in range(256))
+
+# Very many pieces have the same steps, which they share, so an entry takes little more room than its piece.
+PIECES_REMEMBERED = 1_000_000
+
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int) -> DataFrame:
     """Add ``n_tokens``, ``over_limit``, and the size of the longest prefix that encodes to at most ``limit`` tokens.
@@ -78,7 +83,8 @@ class PrefixCounter:
     def __init__(self, ids: dict[str, int], merges: dict[tuple[str, str], int], specials: list[str]):
         self._vocabulary = Vocabulary(ids, merges)
         self._specials = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
-        self._steps = Memo(self._piece_steps)
+        self._steps = Memo(self._piece_steps, PIECES_REMEMBERED)
+        self._packed = Memo(_pack_steps)
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """The token count of ``text[:i]`` for every i from 0 to its length."""
@@ -106,13 +112,18 @@ class PrefixCounter:
 
     def _piece_steps(self, piece: str) -> bytes:
         data, compatible = as_latin1(piece), self._vocabulary.compatible
-        last_tokens, counts = [START], [0]
+        last_tokens, counts, filled = [START], [0], 0
         for last_byte, token in self._vocabulary.automaton.iter(data):
-            before = last_byte + 1 - len(token)
-            if len(counts) == last_byte + 1 and compatible[last_tokens[before], token]:
+            if last_byte == filled and compatible[last_tokens[-len(token)], token]:
                 last_tokens.append(token)
-                counts.append(counts[before] + 1)
-        counts = [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
+                counts.append(counts[-len(token)] + 1)
+                filled += 1
+        if len(data) > len(piece):
+            counts = [*compress(counts, piece.encode().translate(_STARTS_A_CHARACTER)), counts[-1]]
         if piece in _LONG_CONTRACTIONS:
             counts[2] = 2
-        return np.subtract(counts[1:], counts[:-1]).astype(np.int16).tobytes()
+        return self._packed[tuple(counts)]
+
+
+def _pack_steps(counts: tuple[int, ...]) -> bytes:
+    return np.diff(counts).astype(np.int16).tobytes()

@@ -41,13 +41,13 @@ LONGEST_MEMO_KEY = 64
 class Memo(dict):
     """A function's results by argument, in bounded memory. A hit costs no Python call, unlike ``lru_cache``."""
 
-    def __init__(self, function: Callable):
+    def __init__(self, function: Callable, entries: int = MEMO_ENTRIES):
         super().__init__()
-        self._function = function
+        self._function, self._entries = function, entries
 
     def __missing__(self, key: Hashable):
         result = self._function(key)
-        if len(self) >= MEMO_ENTRIES:
+        if len(self) >= self._entries:
             self.clear()
         if len(key) <= LONGEST_MEMO_KEY:
             self[key] = result
