@@ -65,7 +65,7 @@ def scan_secrets(
 
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("doc", "kind").orderBy("number"))
     placed = matches.drop("holder").distinct().withColumn("end", end).where("long_enough")
-    judged = splittable(placed).join(splittable(spread), "hash").withColumn("verdict", verdict)
+    judged = placed.join(splittable(spread), "hash").withColumn("verdict", verdict)
     finding = F.struct(
         (F.col("end") - F.col("length")).alias("start"),
         F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind")).alias("precedence"),
