@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formtally.ledger import Ledger
 from formtally.ledger_schema import LEDGER_TABLES, Field, Table
+from formtally.operators.joins import lookup
 from formtally.operators.migration import RENAMES
 
 
@@ -34,54 +35,49 @@ def _stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-def column_violations(table: Table) -> Column:
-    """The column rules that a row breaks, as 'column:rule' with spaces between; null if it breaks none."""
-    return _those_that_hold({
+def _column_rules(table: Table) -> dict[str, str]:
+    return {
         f"{field.name}:{rule}": condition
         for field in table.fields
         for rule, condition in _broken_rules(field, field.name).items()
-    })
+    }
+
+
+def column_violations(table: Table) -> Column:
+    """The column rules that a row breaks, as 'column:rule' with spaces between; null if it breaks none."""
+    return _those_that_hold(_column_rules(table))
 
 
-def find_violations(
-    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], fresh_ids: bool = False
+def with_violations(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], ids_may_repeat: bool = True
 ) -> DataFrame:
-    """The ``id`` of each row that must stay out of the ledger, with all its ``violations``.
+    """Add all ``violations`` that keep a row out of the ledger, as 'column:rule' with spaces between; else null.
 
     Of the rows that share a unique key, the one with the lowest id passes; rows that share an id all fail.
-    References are checked against the ids of ``parents``, and a null reference passes. Each check reads only its own
-    columns, so whole rows are never shuffled. ``fresh_ids`` were just given out, and need no check.
+    References are checked against the distinct ids of ``parents``, and a null reference passes.
     """
-
-    def failing(ids: DataFrame, label: str) -> DataFrame:
-        return ids.select("id", F.lit(label))
-
-    found = [rows.select("id", F.explode(F.split(column_violations(table), " ")).alias("violation"))]
-    if not fresh_ids:
-        found.append(failing(rows.groupBy("id").count().where("count > 1"), "id:unique"))
-    for key in table.unique:
-        keyed = rows.select("id", *key).dropna(subset=key)
-        firsts = keyed.groupBy(*key).agg(F.min("id").alias("id"))
-        found.append(failing(keyed.join(firsts, "id", "left_anti"), f"{'+'.join(key)}:unique"))
+    marked, conditions = rows, _column_rules(table)
+    if ids_may_repeat:
+        marked = lookup(marked, rows.groupBy("id").agg(F.count("*").alias("_rows")).where("_rows > 1"), ["id"])
+        conditions["id:unique"] = "_rows > 1"
+    for number, key in enumerate(table.unique):
+        marked = lookup(marked, rows.groupBy(*key).agg(F.min("id").alias(f"_first_{number}")), list(key))
+        conditions[f"{'+'.join(key)}:unique"] = f"id > _first_{number}"
     for column, parent in table.foreign_keys.items():
-        referring = rows.select("id", column).dropna(subset=column)
-        orphans = referring.join(parents[parent].select(F.col("id").alias(column)), column, "left_anti")
-        found.append(failing(orphans, f"{column}:reference"))
-    labels = F.array_join(F.sort_array(F.collect_set("violation")), " ")
-    return _stack(found).groupBy("id").agg(labels.alias("violations"))
+        marked = marked.join(parents[parent].selectExpr(f"id AS {column}", f"true AS _has_{column}"), column, "left")
+        conditions[f"{column}:reference"] = f"{column} IS NOT NULL AND _has_{column} IS NULL"
+    return marked.select(*rows.columns, _those_that_hold(dict(sorted(conditions.items()))).alias("violations"))
 
 
-def quarantine_entries(name: str, rows: DataFrame, violations: DataFrame) -> DataFrame:
-    """The refused rows of a table, as JSON with their violations.
+def quarantine_entries(name: str, audited: DataFrame) -> DataFrame:
+    """The rows of a table that have violations, as JSON.
 
     A row that passes but stands for several ``copies`` gets one entry for all of them but the one that is published.
     """
-    refused = rows.withColumn("copies", copies_of(rows)).join(violations, "id")
-    if "copies" in rows.columns:
-        surplus = rows.where("copies > 1").join(violations, "id", "left_anti")
-        refused = refused.unionByName(
-            surplus.withColumns({"copies": F.col("copies") - 1, "violations": F.lit("id:unique")})
-        )
+    passes = F.isnull("violations")
+    refused = audited.withColumns({
+        "copies": copies_of(audited) - passes.cast("int"), "violations": F.coalesce("violations", F.lit("id:unique")),
+    }).where("copies > 0")
     content = f"to_json(struct({', '.join(LEDGER_TABLES[name].columns)})) AS content"
     return refused.selectExpr(f"'{name}' AS table_name", "id AS row_id", "violations", "copies", content)
 

@@ -29,7 +29,6 @@ VIOLATING_ROWS = "quarantine/violations"
 LOAD_REPORT = "reports/load"
 
 _CHANGE_DATES = ("added_date", "modified_date")
-_FRESHLY_NUMBERED = ("user", "address", "clientcontact")
 
 
 def stage_legacy_tables(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -54,8 +53,12 @@ def ledger_migration(
     with published.transaction() as change:
         change.replace(DROPPED_ROWS, migration.dropped_rows(legacy))
         loaded = _load(spark, legacy)
-        change.replace(VIOLATING_ROWS, _audit_and_publish(spark, change, loaded))
-        change.replace(LOAD_REPORT, _load_report(change, loaded))
+        empty = {name: empty_table(spark, table.ddl) for name, table in LEDGER_TABLES.items() if name not in loaded}
+        for name, rows in empty.items():
+            change.replace(name, rows)
+        census = materialize(audit.table_census(loaded | empty))
+        change.replace(VIOLATING_ROWS, _audit_and_publish(change, loaded, empty, census))
+        change.replace(LOAD_REPORT, _load_report(census, change.read(VIOLATING_ROWS)))
     write_snapshot(workspace, LEDGER_AREA, run_date, {name: published.read(name) for name in LEDGER_TABLES})
     return published.read(LOAD_REPORT).select("table_name", "rows_loaded", "distinct_ids")
 
@@ -102,37 +105,36 @@ def _number_links(links: DataFrame) -> DataFrame:
     return number_rows(links, links.columns)
 
 
-def _audit_and_publish(spark: SparkSession, change: Transaction, loaded: dict[str, DataFrame]) -> DataFrame:
-    """Write the rows of each table that pass, parents first, and return the quarantine entries of the others.
+def _audit_and_publish(
+    change: Transaction, loaded: dict[str, DataFrame], empty: dict[str, DataFrame], census: DataFrame
+) -> DataFrame:
+    """Write the rows of each loaded table that pass, parents first, and return the quarantine entries of the others.
 
-    References are checked against the parents as written. That is a join of two plain tables, which adaptive execution
-    splits where one parent has very many children.
+    References are checked against the stored audit of each parent. That is a join of two plain tables, which adaptive
+    execution splits where one parent has very many children.
     """
+    repeating = {row.table_name for row in census.where("distinct_ids < row_count").collect()}
     audits: dict[str, Future] = {}
 
-    def publish(name: str) -> DataFrame:
-        table, parents = LEDGER_TABLES[name], {}
-        for parent in table.foreign_keys.values():
-            if parent in loaded:
-                audits[parent].result()
-            parents[parent] = change.read(parent)
-        violations = materialize(audit.find_violations(loaded[name], table, parents, name in _FRESHLY_NUMBERED))
-        change.replace(name, table.conform(loaded[name].join(violations, "id", "left_anti")))
-        return audit.quarantine_entries(name, loaded[name], violations)
+    def passed(name: str) -> DataFrame:
+        return empty[name] if name in empty else audits[name].result().where("violations IS NULL")
 
-    with ActionPool(spark) as pool:
+    def audit_table(name: str) -> DataFrame:
+        parents = {parent: passed(parent) for parent in LEDGER_TABLES[name].foreign_keys.values()}
+        return materialize(audit.with_violations(loaded[name], LEDGER_TABLES[name], parents, name in repeating))
+
+    with ActionPool(census.sparkSession) as pool:
         # Parents are submitted before their children, so no audit waits for one that has yet to start.
-        for name, table in LEDGER_TABLES.items():
+        for name in LEDGER_TABLES:
             if name in loaded:
-                audits[name] = pool.submit(publish, name)
-            else:
-                change.replace(name, empty_table(spark, table.ddl))
-    return reduce(DataFrame.union, (entries.result() for entries in audits.values()))
+                audits[name] = pool.submit(audit_table, name)
+        for name in audits:
+            change.replace(name, LEDGER_TABLES[name].conform(passed(name)))
+    return reduce(DataFrame.union, (audit.quarantine_entries(name, rows.result()) for name, rows in audits.items()))
 
 
-def _load_report(change: Transaction, loaded: dict[str, DataFrame]) -> DataFrame:
-    census = audit.table_census({name: loaded[name] if name in loaded else change.read(name) for name in LEDGER_TABLES})
-    refused = change.read(VIOLATING_ROWS).groupBy("table_name").agg(F.sum("copies").alias("rows_quarantined"))
+def _load_report(census: DataFrame, quarantined: DataFrame) -> DataFrame:
+    refused = quarantined.groupBy("table_name").agg(F.sum("copies").alias("rows_quarantined"))
     return census.join(refused, "table_name", "left").fillna(0, ["rows_quarantined"]).selectExpr(
         "table_name", "row_count AS rows_loaded", "distinct_ids",
         "row_count - rows_quarantined AS rows_published", "rows_quarantined",

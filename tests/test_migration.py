@@ -7,7 +7,7 @@ import pytest
 
 from formtally import cli
 from formtally.ledger_schema import LEDGER_TABLES
-from formtally.operators.audit import find_violations
+from formtally.operators.audit import with_violations
 from formtally.plans import billing, migration, projects
 from formtally.plans.snapshots import open_snapshot
 from formtally.sources.store import TableStore
@@ -99,9 +99,11 @@ def test_the_audit_names_every_planted_violation(spark):
         [(1, 1, 1), (2, 1, 1), (3, 1, 2), (3, 2, 2), (4, 9, None)], "id bigint, committee_id bigint, project_id bigint"
     )
     parents = dict.fromkeys(("committee", "project"), spark.range(3))
-    assert_same_rows(find_violations(rows, LEDGER_TABLES["committee_projects"], parents), [
+    assert_same_rows(with_violations(rows, LEDGER_TABLES["committee_projects"], parents).select("id", "violations"), [
+        (1, None),
         (2, "committee_id+project_id:unique"),
         (3, "id:unique"),
+        (3, "id:unique"),
         (4, "committee_id:reference project_id:required"),
     ])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from formtally.ledger import read_ledger
 from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators import billing as billing_operators
-from formtally.operators.audit import find_violations
+from formtally.operators.audit import with_violations
 from formtally.operators.joins import one_copy
 from formtally.operators.spelling import miskeyed_pairs, near_names
 from formtally.plans import billing, intake, migration, projects, quality
@@ -97,7 +97,7 @@ def test_adaptive_execution_can_split_the_reference_check_of_a_large_project(spa
     orders = spark.range(90_000).selectExpr(
         "id", "if(id % 3 = 0, 5, id % 599) AS project_id", "current_date AS order_date", "true AS digital"
     )
-    assert_split(find_violations(orders, LEDGER_TABLES["order"], {"project": materialize(spark.range(500))}))
+    assert_split(with_violations(orders, LEDGER_TABLES["order"], {"project": materialize(spark.range(500))}))
 
 
 def test_the_pairs_of_two_common_names_are_spread_over_the_tasks(spark, as_if_large):
