@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formtally.runtime import fits_broadcast, materialize, task_count
+from formtally.runtime import fits_broadcast, is_costly, materialize, task_count
 
 # Keys with at least this share of the rows are split. Smaller excesses are left to adaptive execution.
 HOT_SHARE = 0.005
@@ -70,8 +70,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
 
     One pass over the key columns finds the frequent keys, null included; a sketch keeps their number under
     1 / HOT_SHARE. A salt is a hash of its row plus the number of the row's partition, so even identical rows are
-    spread, and a task that is run again deals the same way.
+    spread, and a task that is run again deals the same way. Costly rows are stored first, and so computed once.
     """
+    rows = materialize(rows) if is_costly(rows) else rows
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(column).cast(types[column]) for column in on))
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]

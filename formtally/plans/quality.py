@@ -70,15 +70,16 @@ def qc_record_files(
     blocks = _decode_record_files(workspace, folder)
     checkable = deliveries.checkable_blocks(blocks)
     rows = deliveries.with_own_batch_name(data_rows(checkable))
-    checked = materialize(deliveries.check_rows(rows, read_geography(spark, data_dir)))
+    checked = deliveries.check_rows(rows, read_geography(spark, data_dir))
+    results = materialize(checked.select("file_path", "row_no", *FULL_FIELDS.values(), *QUALITY_FLAGS))
     with workspace.tables.transaction() as change:
         change.replace(UNCHECKED_FILES, deliveries.uncheckable_files(blocks))
-        change.replace(FILE_QUALITY_REPORT, quality.file_report_lines(one_per_file(checkable), checked))
+        change.replace(FILE_QUALITY_REPORT, quality.file_report_lines(one_per_file(checkable), results))
         workspace.outbox.write_csv_files(deliveries.delivery_lines(
             one_per_file(checkable).withColumn("headers", deliveries.header_list(CHECKED_LAYOUT)),
             checked.withColumn("cells", deliveries.layout_cells(CHECKED_LAYOUT, checked.columns)),
         ))
-    return checked.select("file_path", "row_no", *FULL_FIELDS.values(), *QUALITY_FLAGS)
+    return results
 
 
 def qc_by_client(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

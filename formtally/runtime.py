@@ -1,5 +1,6 @@
 """What the jobs need from the Spark session: shared scratch space, size checks and concurrent actions."""
 
+import re
 import sys
 import tempfile
 import uuid
@@ -102,6 +103,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_costly(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes more than a scan: a join, an aggregate, a window or a Python step."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return bool(re.search(r"^[ :+-]*(Join|Aggregate|Window|MapInArrow)\b", plan, re.MULTILINE))
+
+
 def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     """Whether ``rows`` fit that many ``times`` into the size up to which Spark broadcasts of its own accord."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
