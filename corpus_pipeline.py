@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all secrets but the examples that many sources share. Every row stays; ``n_chars`` follows a changed text."""
+    """Mask all secrets but the examples that many sources share. Every row stays; ``n_chars`` follows its text."""
     masked = scan_secrets(_packed(docs), owner=F.col("row.source")).select("row", redacted().alias("text"))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
