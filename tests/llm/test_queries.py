@@ -10,10 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from formtally.llm import queries, queries_sql
-from tests.llm import test_repeats
+from tests.llm.oracles import base_spans, library_count, library_ids, without_repeats
 from tests.llm.support import in_any_order
-from tests.llm.test_secret_scan import base_spans
-from tests.llm.test_tokens import library_count, library_ids
 
 
 def rows_of(folder: str, name: str, *columns: str) -> list[tuple]:
@@ -84,7 +82,7 @@ def test_page_articles(spark, sample_dir):
 
 def test_repeated_spans(spark, sample_dir, docs):
     sizes = {n: len(text.encode()) for n, text in docs}
-    cleaned = test_repeats.brute_force(docs, 400)
+    cleaned = without_repeats(docs, 400)
     expected = [(n, sizes[n], sizes[n] - len(rest), len(spans), sha256(rest)) for n, spans, rest in cleaned]
     assert_leading_columns(queries.repeated_spans(spark, sample_dir), expected)
 

@@ -1,30 +1,15 @@
 """Repeated strings against a count of all windows."""
 
 import random
-import re
-from collections import Counter
 
 import pytest
 
 from formtally.llm.repeats import remove_matches, remove_repeats
 from formtally.llm.suffix_index import SuffixIndex
+from tests.llm.oracles import without_repeats
 from tests.llm.support import documents, in_any_order, odd_rows, plan, prose, with_clashing_columns
 
 
-def brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    texts = [(row[1] or "").encode() for row in rows]
-    seen = Counter(hash(text[n : n + window]) for text in texts for n in range(len(text) - window + 1))
-    results = []
-    for row, text in zip(rows, texts, strict=True):
-        marks = bytearray(len(text))
-        for n in range(len(text) - window + 1):
-            if seen[hash(text[n : n + window])] > 1:
-                marks[n : n + window] = b"x" * window
-        remaining = bytes(byte for byte, mark in zip(text, marks, strict=True) if not mark)
-        results.append((row[0], [run.span() for run in re.finditer(b"x+", marks)], remaining))
-    return in_any_order(results)
-
-
 def results(cleaned) -> list[tuple]:
     return in_any_order((row.doc_id, list(map(tuple, row.removed)), bytes(row.remaining)) for row in cleaned.collect())
 
@@ -35,7 +20,7 @@ def test_odd_rows_and_the_exact_length(spark):
         f"A{shared}B", f"CC{shared}D", f"A{one_short}B", f"C{one_short}D", "x" * 400, "y" * 401, "ab" * 900, "é" * 201,
         shared[:200], shared[200:], f"{prose(13, 80)}#{prose(13, 80)}", prose(5, 40_000)[100_000:170_000],
     ], 100))
-    assert results(remove_repeats(with_clashing_columns(documents(spark, rows)))) == brute_force(rows, 400)
+    assert results(remove_repeats(with_clashing_columns(documents(spark, rows)))) == without_repeats(rows, 400)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -47,7 +32,7 @@ def test_levels_merge_geometrically_and_lose_no_match(spark):
         index.add(documents(spark, rows[n::5]))
         levels.append([level.size for level in index.levels])
     assert all(older > 1.5 * newer for sizes in levels for older, newer in zip(sizes, sizes[1:]))
-    expected = brute_force(rows, 16)
+    expected = without_repeats(rows, 16)
     assert any(len(spans) > 1 for _, spans, _ in expected)
     for at_once in (10_000, 12):
         assert results(remove_matches(documents(spark, rows), index, at_once)) == expected

@@ -1,29 +1,19 @@
 """Encoding, decoding and prefix counts against the tokenizer libraries."""
 
-import base64
 import sys
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from formtally.llm import bpe
 from formtally.llm.token_counts import PrefixCounter, count_tokens, truncated, with_prefix_counts
-from formtally.llm.vocabulary import SPLIT_PATTERN, read_ranks, read_tokenizer_json, tokenizer_file
+from formtally.llm.vocabulary import read_ranks, read_tokenizer_json, tokenizer_file
+from tests.llm.oracles import library_count, library_encoder, library_ids
 from tests.llm.support import RANKS, TOKENIZER_JSON, documents, odd_rows, plan, with_clashing_columns
 
-
-def library_encoder(path: str):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, Path(path).read_text().splitlines())}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-
-library_ids, LIBRARY = library_encoder(RANKS), Tokenizer.from_file(TOKENIZER_JSON)
 ENCODER, COUNTER = bpe.Encoder(read_ranks(RANKS)), PrefixCounter(*read_tokenizer_json(TOKENIZER_JSON))
 
 FRAGMENTS = [
@@ -33,10 +23,6 @@ FRAGMENTS = [
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
-def library_count(text: str) -> int:
-    return len(LIBRARY.encode(text, add_special_tokens=False))
-
-
 @settings(max_examples=1500, deadline=None)
 @given(TEXTS)
 def test_ids_are_those_of_the_library(text):
