@@ -1,3 +1,3 @@
 """Spark jobs for a paper-form data-entry service: intake, returns, quality checks, billing and ledger migration."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
