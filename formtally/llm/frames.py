@@ -112,8 +112,9 @@ def splittable(totals: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row for each ``doc`` key; null where it has none."""
     key = _unused_name(docs)
-    others = docs.drop(*results.drop("doc").columns)
-    return others.join(results.withColumnRenamed("doc", key), doc_key() == F.col(key), "left").drop(key)
+    # The key is a column before the join, so that texts are shuffled only if a later step reads them.
+    keyed = docs.withColumn(key, doc_key()).drop(*results.drop("doc").columns)
+    return keyed.join(results.withColumnRenamed("doc", key), key, "left").drop(key)
 
 
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
