@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtally.llm.frames import map_batches, splittable, stored, text_or_empty, with_computed
+from formtally.llm.frames import map_batches, stored, text_or_empty, with_computed
 from formtally.llm.markup import CONTAINERS, Node, parse
 from formtally.llm.urls import host_of
 from formtally.runtime import ship_with_tasks
@@ -65,7 +65,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         (F.sum("prose") / F.sum("count")).alias("prose"),
     )
     shared = stored(tokens.where(F.col("support") >= LEAST_PAGES_FOR_STRUCTURE))
-    hosts = splittable(shared.groupBy("host").agg(F.max("support").alias("pages")))
+    hosts = stored(shared.groupBy("host").agg(F.max("support").alias("pages")))
     frequent = shared.join(hosts, "host").where(F.col("support") >= LEAST_SUPPORT * F.col("pages"))
     missing, vector = (F.col("pages") - F.col("support")).alias("missing"), F.xxhash64("vector").alias("vector")
     entry = F.struct("per_page", missing, vector, "position", "token", "support", "prose")
