@@ -1,15 +1,16 @@
 """Finds benchmark items in documents, also where their numbers, names or units were exchanged.
 
 A text is read in two views: its words in lower case, and its *template*, in which a typed placeholder stands for each
-number, unit and name. Windows of both views are hashed and joined with those of the benchmark. A Bloom filter of
-bounded size keeps nearly all other windows of the corpus from leaving the task that reads them.
+number, unit and name, of however many words. Windows of both views are hashed and joined with those of the benchmark.
+A Bloom filter of bounded size keeps nearly all other windows of the corpus from leaving the task that reads them.
 
-Windows that match at the same shift between document and item are one *alignment*. It counts only if its slots are
-consistent: names and units of the item must have been replaced one for one throughout, or the text tells another story.
-Numbers are free, since two numbers of a question may well be equal by chance.
+Windows of one view that match at the same shift between document and item are one *alignment*. It counts only if its
+slots are consistent: names and units of the item must have been replaced one for one throughout, or the text tells
+another story. Numbers are free, since two numbers of a question may well be equal by chance. So is a slot at either end
+of a text, which runs together with whatever stands beside a quotation. Words that are copied as they are always count.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.llm.frames import attach, doc_key, map_batches, stored, text_or_empty
-from formtally.llm.words import fold_hashes, hash_strings, split_words, without_punctuation
+from formtally.llm.words import Words, fold_hashes, hash_strings, split_words, without_punctuation
 from formtally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,7 +49,7 @@ FILTER_BITS_PER_WINDOW = 256
 LARGEST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 18, 36)
 
-_WINDOWS = "n_words int, width int, key bigint, start int, slots array<bigint>, verbatim boolean"
+_WINDOWS = "n_words int, width int, key bigint, place int, start int, end int, slots array<bigint>, verbatim boolean"
 
 
 def find_leaks(
@@ -72,18 +73,18 @@ def find_leaks(
         docs.select(doc_key(), text_or_empty()),
         lambda keys, texts: _document_windows(widths or [window], bloom.value, keys, texts),
     )
-    in_docs = passed.select("doc", "key", F.col("start").alias("doc_start"), F.col("slots").alias("doc_slots"))
+    in_docs = passed.select("doc", "key", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
 
-    covered = F.sequence("start", F.col("start") + F.col("width") - 1)
-    alignments = in_docs.join(items, "key").groupBy("doc", "item", "n_words", F.col("doc_start") - F.col("start")).agg(
-        _union(F.arrays_zip("slots", "doc_slots")).alias("swaps"),
-        _union(covered).alias("covered"),
-        _union(F.when(F.col("verbatim"), covered)).alias("verbatim"),
+    swaps = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"].isNotNull() & s["doc_slots"].isNotNull())
+    shift = F.col("doc_place") - F.col("place")
+    alignments = in_docs.join(items, "key").groupBy("doc", "item", "n_words", "verbatim", shift).agg(
+        _union(swaps).alias("swaps"), _union(F.sequence("start", F.col("end") - 1)).alias("covered")
     )
     old_values, new_values = (F.size(F.array_distinct(F.col("swaps")[side])) for side in ("slots", "doc_slots"))
     consistent = alignments.where((old_values == F.size("swaps")) & (new_values == F.size("swaps")))
     matched = consistent.groupBy("doc", "item", "n_words").agg(
-        F.size(_union(F.col("covered"))).alias("n_covered"), F.size(_union(F.col("verbatim"))).alias("n_verbatim")
+        F.size(_union(F.col("covered"))).alias("n_covered"),
+        F.size(_union(F.when(F.col("verbatim"), F.col("covered")))).alias("n_verbatim"),
     )
 
     coverage = F.col("n_covered") / F.col("n_words")
@@ -114,68 +115,91 @@ def _bloom_filter(items: DataFrame, n_windows: int) -> np.ndarray:
 
 
 def _item_windows(window: int, keys: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    views = _Views(texts)
+    def of_own_width(view: _View, width: int, starts: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return starts[np.minimum(view.lengths[starts], window) == width]
 
-    def of_own_width(width: int, starts: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return starts[np.minimum(views.words.counts[views.words.rows[starts]], window) == width]
-
-    return views.windows(keys, range(min(LEAST_WORDS, window), window + 1), of_own_width)
+    return _chosen_windows(keys, texts, range(min(LEAST_WORDS, window), window + 1), of_own_width)
 
 
 def _document_windows(widths: Sequence[int], bloom: np.ndarray, keys: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    def in_filter(_: int, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def in_filter(_view: _View, _width: int, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         for shift in _PROBE_SHIFTS:
             bits = (hashes[starts] >> shift) & (len(bloom) * 64 - 1)
             starts = starts[(bloom[bits >> 6] >> (bits & 63)) & 1 == 1]
         return starts
 
-    return _Views(texts).windows(keys, widths, in_filter)
-
-
-class _Views:
-    """A batch of texts word by word: the hash of each word, and the type of slot that it fills."""
-
-    def __init__(self, texts: pa.Array):
-        # The marks inside a number go, and a unit that is written onto a number becomes a word of its own.
-        texts = pc.replace_substring_regex(texts, r"(\d)[.,](\d)", r"\1\2")
-        self.words = split_words(without_punctuation(pc.replace_substring_regex(texts, r"(\d)(\pL)", r"\1 \2")))
-        lower = pc.utf8_lower(self.words.distinct)
-
-        def among(listed: list[str]) -> pa.Array:
-            return pc.is_in(lower, pa.array(listed))
-
-        tests = {
-            NUMBER: pc.or_(pc.utf8_is_numeric(lower), among(NUMBER_WORDS)),
-            UNIT: among([unit + ending for unit in UNITS for ending in ("", "s")]),
-            NAME: pc.and_not(pc.utf8_is_title(self.words.distinct), among(OPENERS)),
-        }
-        self._types = np.select([np.array(test) for test in tests.values()], list(tests), LITERAL)[self.words.ids]
-        self._hashes = hash_strings(lower)[self.words.ids]
-
-    def windows(self, keys: pa.Array, widths: Sequence[int], choose) -> list[pa.Array]:
-        """The windows of both views that ``choose`` picks, given their width, their starts and all hashes."""
-        parts = [part for width in widths for part in self._windows_of_width(keys, width, choose)]
-        return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
-
-    def _windows_of_width(self, keys: pa.Array, width: int, choose) -> Iterator[list[pa.Array]]:
-        starts = np.flatnonzero(self.words.remaining() >= width)
-        literals_before = np.append(0, np.cumsum(self._types == LITERAL))
-        literals = literals_before[starts + width] - literals_before[starts]
-        template = np.where(self._types == LITERAL, self._hashes, self._types.astype(np.uint64))
-        with_slots = starts[(literals >= LEAST_WORDS) & (literals < width)]
-        count = max(len(template) - width + 1, 0)
-        for verbatim, view, offered in ((True, self._hashes, starts), (False, template, with_slots)):
-            hashes = fold_hashes(view[offset : offset + count] for offset in range(width))
-            chosen = choose(width, offered, hashes)
-            rows, places = self.words.rows[chosen], chosen[:, None] + np.arange(width)
-            bound = np.isin(self._types[places], () if verbatim else (UNIT, NAME))
-            slot_ends = np.append(0, np.cumsum(bound.sum(axis=1)))
-            yield [
-                keys.take(rows),
-                pa.array(self.words.counts[rows]),
-                pa.array(np.full(len(rows), width)),
-                pa.array(hashes[chosen].view(np.int64)),
-                pa.array(chosen - (np.cumsum(self.words.counts) - self.words.counts)[rows]),
-                pa.ListArray.from_arrays(slot_ends, self._hashes[places][bound].view(np.int64)),
-                pa.array(np.full(len(rows), verbatim)),
-            ]
+    return _chosen_windows(keys, texts, widths, in_filter)
+
+
+def _chosen_windows(keys: pa.Array, texts: pa.Array, widths: Sequence[int], choose: Callable) -> list[pa.Array]:
+    """The windows of both views that ``choose`` picks, given the view, their width, their starts and all hashes."""
+    # The marks inside a number go, and a unit that is written onto a number becomes a word of its own.
+    texts = pc.replace_substring_regex(texts, r"(\d)[.,](\d)", r"\1\2")
+    words = split_words(without_punctuation(pc.replace_substring_regex(texts, r"(\d)(\pL)", r"\1 \2")))
+    hashes = hash_strings(pc.utf8_lower(words.distinct))[words.ids]
+    views = _View(words, hashes), _View(words, hashes, _slot_types(words.distinct)[words.ids])
+    parts = [view.windows(keys, width, choose) for view in views for width in widths]
+    return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
+
+
+def _slot_types(words: pa.Array) -> np.ndarray:
+    lower = pc.utf8_lower(words)
+
+    def among(listed: list[str]) -> pa.Array:
+        return pc.is_in(lower, pa.array(listed))
+
+    tests = {
+        NUMBER: pc.or_(pc.utf8_is_numeric(lower), among(NUMBER_WORDS)),
+        UNIT: among([unit + ending for unit in UNITS for ending in ("", "s")]),
+        NAME: pc.and_not(pc.utf8_is_title(words), among(OPENERS)),
+    }
+    return np.select([np.array(test) for test in tests.values()], list(tests), LITERAL).astype(np.int8)
+
+
+class _View:
+    """A batch of texts as symbols: a run of words of one of the slot ``types`` is one, and so is any other word.
+
+    Windows have their ``width`` and ``place`` in symbols, and their ``start`` and ``end`` in words.
+    """
+
+    def __init__(self, words: Words, hashes: np.ndarray, types: np.ndarray | None = None):
+        self._words, self._verbatim = words, types is None
+        types = np.full(len(hashes), LITERAL, np.int8) if self._verbatim else types
+        opens = np.ones(len(types), bool)
+        opens[1:] = (types[1:] == LITERAL) | (types[1:] != types[:-1]) | (words.rows[1:] != words.rows[:-1])
+        firsts = np.flatnonzero(opens)
+        self._bounds, self._types, self._rows = np.append(firsts, len(types)), types[firsts], words.rows[firsts]
+        self._values = np.add.reduceat(hashes, firsts)
+        self._symbols = np.where(self._types == LITERAL, self._values, self._types.astype(np.uint64))
+        counts = np.bincount(self._rows, minlength=len(words.counts))
+        self._places = np.arange(len(firsts)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.lengths = np.repeat(counts, counts)
+
+    def windows(self, keys: pa.Array, width: int, choose: Callable) -> list[pa.Array]:
+        count = max(len(self._symbols) - width + 1, 0)
+        hashes = fold_hashes(self._symbols[offset : offset + count] for offset in range(width))
+        chosen = choose(self, width, np.flatnonzero(self._places + width <= self.lengths), hashes)
+        if not self._verbatim:
+            literals = np.count_nonzero(self._types[chosen[:, None] + np.arange(width)] == LITERAL, axis=1)
+            chosen = chosen[(literals >= LEAST_WORDS) & (literals < width)]
+        rows = self._rows[chosen]
+        words_before = (np.cumsum(self._words.counts) - self._words.counts)[rows]
+        return [
+            keys.take(rows),
+            pa.array(self._words.counts[rows]),
+            pa.array(np.full(len(rows), width)),
+            pa.array(hashes[chosen].view(np.int64)),
+            pa.array(self._places[chosen]),
+            pa.array(self._bounds[chosen] - words_before),
+            pa.array(self._bounds[chosen + width] - words_before),
+            self._slots(chosen[:, None] + np.arange(width)),
+            pa.array(np.full(len(rows), self._verbatim)),
+        ]
+
+    def _slots(self, windows: np.ndarray) -> pa.Array:
+        """What fills the name and unit slots of each window; null at either end of a text."""
+        bound = np.isin(self._types[windows], (UNIT, NAME))
+        slots = windows[bound]
+        at_an_end = (self._places[slots] == 0) | (self._places[slots] == self.lengths[slots] - 1)
+        values = pa.array(self._values[slots].view(np.int64), mask=at_an_end)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(bound.sum(axis=1))), values)

@@ -28,7 +28,8 @@ def test_what_counts_as_a_leak_does_not_depend_on_the_filter(spark, monkeypatch,
         (f"{prose(2, 30)} {ORIGINAL} {prose(3, 30)}", [(1, False)]),
         ("!! ".join(ORIGINAL.upper().split()), [(1, False)]),
         (QUESTION.format("Émile", "Kim", "Émile", "1,250.5km", "twelve grams"), [(1, True)]),
-        (QUESTION.format("Lee", "Kim", "Kim", "3 miles", "2 pounds"), []),
+        # The names tell another story, but the last 15 words are still a plain copy.
+        (QUESTION.format("Lee", "Kim", "Kim", "3 miles", "2 pounds"), [(1, False)]),
         (" ".join(passage[20:33]), [(2, False)]),
         (" ".join(passage[20:32]), []),
         (" ".join(passage[:10] + ["inserted"] + passage[10:20]), [(2, False)]),
@@ -40,6 +41,27 @@ def test_what_counts_as_a_leak_does_not_depend_on_the_filter(spark, monkeypatch,
     assert leaks(spark, [text for text, _ in cases], items) == [expected for _, expected in cases]
 
 
+def test_slots_may_have_several_words_and_must_be_consistent(spark):
+    # No eight words in a row are free of slots, so only the template can match.
+    question = "{0} sells {3} of rope to {1} and buys {4} of wire from {2} before paying what is owed to {1}"
+    cases = [
+        (question.format("Kim", "Lee", "Max", "4 feet", "9 feet"), True),
+        (question.format("Mary Jane", "Li Wei", "Max", "twenty five feet", "two hundred feet"), True),
+        ("Question: " + question.format("Kim", "Lee", "Max", "4 feet", "9 feet") + ". Answer: nothing", True),
+        (question.format("Kim", "Lee", "Lee", "4 feet", "9 feet"), False),
+        (question.format("Kim", "Li Wei", "Li Wei", "4 feet", "9 feet"), False),
+        (question.format("Kim", "Lee", "Max", "4 feet", "9 hours"), False),
+    ]
+    items = [(1, question.format("Ada", "Bo", "Cy", "3 yards", "5 yards"))]
+    assert leaks(spark, [text for text, _ in cases], items) == [[(1, True)] * leaked for _, leaked in cases]
+
+
+def test_a_name_beside_a_copied_passage_does_not_hide_it(spark):
+    passage = f"{prose(1, 7)} Ada {prose(2, 7)}"
+    items = [(1, f"{prose(3, 20)} {passage} Ada {prose(4, 20)}")]
+    assert leaks(spark, [f"{passage} Kim {prose(5, 20)}"], items) == [[(1, False)]]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(prose(5, 40_000).split()[-15:])
@@ -56,3 +78,4 @@ def test_odd_rows_on_both_sides(spark):
 def test_empty_tables(spark):
     assert leaks(spark, [ORIGINAL], []) == [[]]
     assert leaks(spark, [], [(1, ORIGINAL)]) == []
+    assert leaks(spark, ["", None], [(1, "")]) == [[], []]
