@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formtally.llm.frames import let, stored, text_or_empty
 from formtally.llm.urls import host_of
+from formtally.operators.joins import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -36,7 +37,7 @@ def judge_documents(docs: DataFrame, origin: Column | str = "source", most_failu
     """
     signals = stored(text_signals(docs.select("doc_id", host_of(origin).alias("host"), "text")).drop("text"))
     verdicts = stored(host_verdicts(signals, most_failures).select("host", "host_failure_rate", "host_rejected"))
-    judged = signals.join(verdicts, "host", "left").fillna({"host_rejected": False})
+    judged = lookup(signals, verdicts, ["host"]).fillna({"host_rejected": False})
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
 
 

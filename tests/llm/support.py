@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,12 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage returns."""
+    tasks = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    return max(tasks.values())
+
+
 def in_any_order(rows) -> list[tuple]:
     """Rows in a form that can be compared, nulls and all."""
     return sorted(map(tuple, rows), key=repr)

@@ -9,7 +9,7 @@ import pytest
 from formtally.llm import frames
 from formtally.llm.quality_rules import judge_documents
 from formtally.llm.queries_sql import QUALITY_SIGNALS
-from tests.llm.support import documents, in_any_order, odd_rows, plan, prose, with_clashing_columns
+from tests.llm.support import documents, in_any_order, largest_task, odd_rows, plan, prose, with_clashing_columns
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -38,6 +38,13 @@ def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark):
     assert judged[None].host_failure_rate is None
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("host", ["busy.example", None])
+def test_the_documents_of_one_host_are_spread_over_the_tasks(spark, host):
+    rows = [(n, prose(n, 12), host) for n in range(400)] + [(400, prose(400, 12), "quiet.example")]
+    assert largest_task(judge_documents(documents(spark, rows))) < 160
+
+
 def test_an_empty_table_and_no_python(spark, monkeypatch):
     plans, materialize = [], frames.materialize
     monkeypatch.setattr(frames, "materialize", lambda rows: plans.append(plan(rows)) or materialize(rows))
