@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from formtally.llm.frames import map_batches, stored, text_or_empty, with_computed
 from formtally.llm.markup import CONTAINERS, Node, parse
 from formtally.llm.urls import host_of
+from formtally.operators.joins import lookup
 from formtally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,6 +35,9 @@ LEAST_PAGES_FOR_TEXT = 5
 # The search for the article goes down into a slot that has this share of the prose around it.
 MAIN_SHARE = 0.6
 
+# An ``article`` element whose slot holds less than this share of its host's prose is only a teaser.
+TEASER_SHARE = 0.1
+
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article's ``text``.
@@ -45,7 +49,7 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     and null ids are returned as they come. Long pages are read whole, and other columns are ignored.
     """
     templates = stored(deduce_templates(pages)) if templates is None else templates
-    hosted = pages.select("page_id", "url", "html", host_of("url").alias("host")).join(templates, "host", "left")
+    hosted = lookup(pages.select("page_id", "url", "html", host_of("url").alias("host")), templates, ["host"])
     texts = with_computed(hosted, _articles, "text string", text_or_empty("html"), F.col("host"), F.col("template"))
     return texts.select("page_id", "url", "text")
 
@@ -151,9 +155,11 @@ def _main_slot(nodes: list[Node], template: dict[Node, dict], fixed: set[Node])
     def heaviest(candidates: list[Node], tags) -> Node | None:
         return max((node for node in candidates if node.tag in tags and not node.furniture), key=weight, default=None)
 
-    if declared := heaviest(nodes, ("article",)):
+    page, declared = nodes[0], heaviest(nodes, ("article",))
+    is_teaser = declared in template and page in template and weight(declared)[0] < TEASER_SHARE * weight(page)[0]
+    if declared and not is_teaser:
         return declared
-    slot = heaviest(nodes, ("main",)) or nodes[0]
+    slot = heaviest(nodes, ("main",)) or page
     while (inner := heaviest(slot.children, CONTAINERS)) and weight(inner)[0] >= MAIN_SHARE * weight(slot)[0]:
         if any(other is not inner and other.token == inner.token for other in slot.children):
             break

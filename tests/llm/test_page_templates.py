@@ -4,7 +4,7 @@ import pytest
 
 from formtally.llm.markup import parse
 from formtally.llm.page_templates import extract_articles
-from tests.llm.support import in_any_order, prose, table, with_clashing_columns
+from tests.llm.support import in_any_order, largest_task, prose, table, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -43,6 +43,18 @@ def test_the_template_finds_the_article_where_one_page_cannot(spark):
     assert alone != found[-1]
 
 
+def test_the_template_overrules_an_article_element_that_is_a_teaser(spark):
+    pages = {n: f"{unmarked_page(n)}<article><p>{prose(7000 + n, 6)}</article>" for n in range(1, 12)}
+    rows = [(n, f"https://daily.example/{n}", page) for n, page in pages.items()]
+    assert texts(spark, rows) == ["\n".join(article(n)) for n in pages]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_pages_of_one_host_are_spread_over_the_tasks(spark):
+    rows = [(n, f"https://daily.example/{n}", unmarked_page(n)) for n in range(400)]
+    assert largest_task(extract_articles(table(spark, rows, PAGES))) < 160
+
+
 def test_marked_furniture_goes_on_hosts_of_any_size(spark):
     numbers = [1, 2, 3, *range(4, 12), *[12] * 6]
     hosts = ["one", "two", "two", *["many"] * 8, *["copies"] * 6]
