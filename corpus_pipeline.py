@@ -6,7 +6,8 @@ whatever their names. Null and empty texts pass every stage and encode to no tok
 along. Long texts are processed whole, and an empty table gives an empty result.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from formtally.llm.queries import TOKEN_RANKS, TOXIC_FROM, read_corpus_table, to
 from formtally.llm.secret_scan import redacted, scan_secrets
 from formtally.llm.toxicity import score_toxicity
 from formtally.llm.vocabulary import tokenizer_file
+from formtally.runtime import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +71,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and keep its result, which ``run`` leaves in the shared folder only until the job ends."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds the documents, labels and benchmark tables")
+    parser.add_argument("result", help="new folder for the token ids as Parquet")
+    options = parser.parse_args(arguments)
+    run(build_session("formtally corpus pipeline"), options.data_dir).write.parquet(options.result)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """What operators read, with the whole ``row`` set aside where their results cannot replace any column of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

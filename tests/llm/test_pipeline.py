@@ -45,6 +45,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder, monkeypatc
     assert in_any_order(decoded) == in_any_order((row.doc_id, row.text or "") for row in results[-2].collect())
 
 
+def test_the_command_line_keeps_the_result(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([folder, str(tmp_path / "tokens")])
+    written = spark.read.parquet(str(tmp_path / "tokens"))
+    assert written.where("n_tokens = size(token_ids)").count() == len(odd_rows() + PLANTED + LABELLED)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).collect() == []
