@@ -37,9 +37,10 @@ WITH split AS (
     FROM documents
 ),
 windows AS (
-    SELECT row, unnest(range(1, len(words) - 3)) AS start,
-           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS five
-    FROM split
+    SELECT row, start,
+           list(word) OVER (PARTITION BY row ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
+    QUALIFY len(five) = 5
 ),
 twins AS (SELECT row, start FROM windows QUALIFY count(*) OVER (PARTITION BY row, five) > 1),
 repeated AS (
