@@ -41,7 +41,9 @@ def remove_matches(docs: DataFrame, index: SuffixIndex, at_once: int = STRETCHES
     matches, window = index.matches(), index.window
     place = F.first(F.struct("doc", "start", "length", "lead"))
     variants = stored(matches.groupBy("head", "digest").agg(F.count("*").alias("copies"), place.alias("place")))
-    twins = matches.join(variants.where("copies > 1"), ["head", "digest"], "left_semi")
+    # Joining on the place, and not on the stretch, spreads the copies of a common passage over all tasks.
+    singles = variants.where("copies = 1").select("place.doc", "place.start")
+    twins = matches.join(singles, ["doc", "start"], "left_anti")
     whole = twins.select("doc", "start", (F.col("start") + F.col("length")).alias("end"))
 
     stretches = stored(_stretches_to_compare(docs, variants))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm.frames import DOC_KEY_TYPE, doc_key, freeing_shuffles, map_batches, splittable, stored, text_or_empty
+from formtally.llm.frames import DOC_KEY_TYPE, doc_key, freeing_shuffles, map_batches, stored, text_or_empty
 from formtally.llm.suffixes import sample_suffixes
 from formtally.runtime import hadoop_path, new_folder, scratch_scope, task_count
 
@@ -85,11 +85,12 @@ class SuffixIndex:
         return rows
 
     def _merge_scan(self, fresh: DataFrame, suffixes: DataFrame) -> DataFrame:
+        """Suffixes that stay alone are taken out by their place, which unlike a head is never a frequent key."""
         scans = (self.read_level(level).join(fresh.hint("merge"), "head", "left_semi") for level in self.levels)
         known = stored(_fold(reduce(DataFrame.union, scans))) if self.levels else fresh.limit(0)
-        matched = fresh.where("count > 1").union(known).select("head").distinct()
+        alone = fresh.where("count = 1").join(known, "head", "left_anti").select("place.doc", "place.start")
         woken = known.where("count = 1").select("head", "place.*")
-        return suffixes.join(splittable(matched), "head", "left_semi").unionByName(woken)
+        return suffixes.join(alone, ["doc", "start"], "left_anti").unionByName(woken)
 
     def _merge(self, older: DataFrame, newer: DataFrame) -> Level:
         both = older.join(newer.toDF("head", "new_count", "new_place").hint("merge"), "head", "full")

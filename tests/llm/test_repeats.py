@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from formtally.llm.repeats import remove_matches, remove_repeats
 from formtally.llm.suffix_index import SuffixIndex
@@ -54,5 +55,12 @@ def test_a_later_job_carries_on_and_shuffles_no_level(spark, tmp_path):
         SuffixIndex(spark, 100, folder)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_copies_of_one_passage_are_spread_over_the_tasks(spark):
+    matches = SuffixIndex(spark, 400).add(documents(spark, [prose(1, 100)[:400]] * 400))
+    written = [row["count"] for row in matches.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 400 and max(written) < 100
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), batches=2).collect() == []
