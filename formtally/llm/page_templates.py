@@ -5,6 +5,9 @@ a host were most likely written by the same part of its template, and form an *e
 on a page if its tokens keep their order there and nest within the classes around it. What the valid classes leave
 open are the *slots*, and the article is the slot that holds most of the host's prose.
 
+The copies of an article form a class too. Text is therefore the template's own only if it stands beside several
+different articles: copies count once, and a class stays in the article if its pages agree in most of that slot.
+
 Occurrence vectors are compared by an order-free fingerprint, which is a plain aggregate. No task ever holds a host.
 """
 
@@ -28,7 +31,7 @@ ship_with_tasks(__name__)
 # A class must be on this share of its host's pages, which also bounds a template by the size of an average page.
 LEAST_SUPPORT = 0.2
 
-# On fewer pages than these, equal structure may be chance, and so may equal text.
+# On fewer pages than these, equal structure may be chance, and so may equal text. For text, copies count as one page.
 LEAST_PAGES_FOR_STRUCTURE = 2
 LEAST_PAGES_FOR_TEXT = 5
 
@@ -38,6 +41,8 @@ MAIN_SHARE = 0.6
 # An ``article`` element whose slot holds less than this share of its host's prose is only a teaser.
 TEASER_SHARE = 0.1
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article's ``text``.
@@ -55,47 +60,76 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its ``template``: the tokens of its frequent classes, outer classes first.
+    """Each ``host`` with its ``template``: the tokens of its ``frequent`` classes, outer classes first.
 
-    A token has its class's ``vector``, the ``support`` of pages that have it, and its average ``prose``.
+    A token has its class's ``vector``, the ``support`` of pages that have it, and its average ``prose``. Those pages
+    hold so many different ``articles``, of an average ``article_prose``. Tokens with half the least support are listed
+    too, since they may be on most pages of a frequent class.
     """
     hosted = pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url", "html"), "html").dropna()
-    columns = "host string, page bigint, token bigint, count int, position int, prose bigint"
+    columns = """host string, page bigint, token bigint, count int, position int, prose bigint,
+        article bigint, article_prose bigint"""
     tokens = map_batches(hosted, _occurrences, columns).groupBy("host", "token").agg(
         F.count("*").alias("support"),
         F.sum(F.xxhash64("page", "count").cast("decimal(28)")).alias("vector"),
         F.avg("count").alias("per_page"),
         F.avg("position").alias("position"),
         (F.sum("prose") / F.sum("count")).alias("prose"),
+        F.count_distinct("article").alias("articles"),
+        F.avg("article_prose").alias("article_prose"),
     )
     shared = stored(tokens.where(F.col("support") >= LEAST_PAGES_FOR_STRUCTURE))
     hosts = stored(shared.groupBy("host").agg(F.max("support").alias("pages")))
-    frequent = shared.join(hosts, "host").where(F.col("support") >= LEAST_SUPPORT * F.col("pages"))
+    least = LEAST_SUPPORT * F.col("pages")
+    listed = shared.join(hosts, "host").where(2 * F.col("support") >= least)
+    frequent = (F.col("support") >= least).alias("frequent")
     missing, vector = (F.col("pages") - F.col("support")).alias("missing"), F.xxhash64("vector").alias("vector")
-    entry = F.struct("per_page", missing, vector, "position", "token", "support", "prose")
+    facts = "token", "support", "prose", "articles", "article_prose", frequent
+    entry = F.struct("per_page", missing, vector, "position", *facts)
     in_order = F.sort_array(F.collect_list(entry))
     template = F.transform(in_order, lambda token: token.dropFields("per_page", "missing", "position"))
-    return frequent.groupBy("host").agg(template.alias("template"))
+    return listed.groupBy("host").agg(template.alias("template"))
 
 
 def _occurrences(hosts: pa.Array, pages: pa.Array, markups: pa.Array) -> list:
     """One row for each distinct token of each page."""
     rows = []
     for row, nodes in enumerate(map(parse, markups.to_pylist())):
+        slot = _main_slot(nodes, {}, set())
+        article = _article_key(nodes, slot), slot.prose
         for token, places in _places(nodes).items():
-            rows.append((row, token, len(places), places[0], sum(nodes[place].prose for place in places)))
+            rows.append((row, token, len(places), places[0], sum(nodes[place].prose for place in places), *article))
     owners, *columns = map(list, zip(*rows, strict=True))
     return [hosts.take(owners), pages.take(owners), *columns]
 
 
+def _article_key(nodes: list[Node], slot: Node) -> int:
+    """What copies share: their headings, and the longest blocks of ``slot`` that together make most of its prose.
+
+    A slot that no headline opens may be the template's own, and then only pages with all the same text share a key.
+    """
+    blocks, inside = _blocks(nodes), _within(slot, nodes)
+    own = [block for block in blocks if block in inside]
+    first = blocks.index(own[0]) if own else 0
+    telling = set(blocks)
+    if own and any(block.parent.tag == "h1" for block in blocks[max(first - 1, 0) : first + 1]):
+        telling, covered = {block for block in blocks if block.parent.tag in _HEADINGS}, 0
+        for block in sorted(own, key=lambda block: -block.prose):
+            telling.add(block)
+            if 2 * (covered := covered + block.prose) > slot.prose:
+                break
+    return sum(block.token for block in telling) % (1 << 63)
+
+
 def _articles(markups: pa.Array, hosts: pa.Array, templates: pa.Array) -> list[list[str]]:
-    classes_by_host, texts = {}, []
+    by_host, texts = {}, []
     for markup, host, template in zip(markups.to_pylist(), hosts.to_pylist(), templates, strict=True):
-        if host not in classes_by_host:
-            classes = groupby(template.as_py() or (), lambda token: token["vector"])
-            classes_by_host[host] = [list(tokens) for _, tokens in classes]
-        nodes = parse(markup)
-        texts.append("\n".join(block.text for block in _article(nodes, dict(_nest(nodes, classes_by_host[host])))))
+        if host not in by_host:
+            listed = template.as_py() or ()
+            classes = groupby((token for token in listed if token["frequent"]), lambda token: token["vector"])
+            by_host[host] = [list(tokens) for _, tokens in classes], {token["token"]: token for token in listed}
+        nodes, (classes, known) = parse(markup), by_host[host]
+        texts.append("\n".join(block.text for block in _article(nodes, dict(_nest(nodes, classes)), known)))
     return [texts]
 
 
@@ -106,6 +140,18 @@ def _places(nodes: list[Node]) -> dict[int, list[int]]:
     return places
 
 
+def _blocks(nodes: list[Node]) -> list[Node]:
+    return [node for node in nodes if node.text and not node.furniture]
+
+
+def _within(slot: Node, nodes: list[Node]) -> set[Node]:
+    inside = {slot}
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+    return inside
+
+
 def _nest(nodes: list[Node], classes: list[list[dict]]) -> Iterator[tuple[Node, dict]]:
     """The nodes that belong to the classes that are valid on this page, each with what the template knows of it.
 
@@ -124,17 +170,17 @@ def _nest(nodes: list[Node], classes: list[list[dict]]) -> Iterator[tuple[Node,
             yield from zip((nodes[place] for place in own), expected, strict=True)
 
 
-def _article(nodes: list[Node], template: dict[Node, dict]) -> list[Node]:
+def _article(nodes: list[Node], template: dict[Node, dict], known: dict[int, dict]) -> list[Node]:
     """The blocks in the main slot that are neither the template's own nor furniture, with their headline."""
-    blocks = [node for node in nodes if node.text and not node.furniture]
-    fixed = {block for block in blocks if block in template and template[block]["support"] >= LEAST_PAGES_FOR_TEXT}
+    blocks = _blocks(nodes)
+    fixed = {block for block in blocks if block in template and template[block]["articles"] >= LEAST_PAGES_FOR_TEXT}
     if len(fixed) == len(blocks):
-        # All pages of the host are copies of one article.
+        # The page has nothing else that could be its article.
         fixed = set()
-    inside = {_main_slot(nodes, template, fixed)}
-    for node in nodes:
-        if node.parent in inside:
-            inside.add(node)
+    slot = _main_slot(nodes, template, fixed)
+    inside = _within(slot, nodes)
+    fixed -= _under_one_headline(blocks, fixed, known)
+    fixed -= _nearly_copied(nodes, slot, [block for block in blocks if block in inside], fixed, known)
     varying = [block for block in blocks if block not in fixed]
     article = [block for block in varying if block in inside]
     if not article or any(block.parent.tag == "h1" for block in article):
@@ -142,15 +188,54 @@ def _article(nodes: list[Node], template: dict[Node, dict]) -> list[Node]:
     return [block for block in varying[: varying.index(article[0])] if block.parent.tag == "h1"][-1:] + article
 
 
+def _under_one_headline(blocks: list[Node], fixed: set[Node], known: dict[int, dict]) -> set[Node]:
+    """The ``fixed`` blocks that stand beside too few articles once all pages with this page's headings count as one.
+
+    An ``h1`` is a headline, and not the site's name, if other pages have another text in its place.
+    """
+    headings = [block for block in blocks if block.parent.tag in _HEADINGS]
+    if not all(block.token in known for block in headings):
+        return set()
+    titles = (block for block in headings if block.parent.tag == "h1")
+    if all(known[title.token]["support"] == known[title.parent.token]["support"] for title in titles):
+        return set()
+    surplus = min(known[block.token]["articles"] for block in headings) - 1
+    return {block for block in fixed if known[block.token]["articles"] - surplus < LEAST_PAGES_FOR_TEXT}
+
+
+def _nearly_copied(
+    nodes: list[Node], slot: Node, in_slot: list[Node], fixed: set[Node], known: dict[int, dict]
+) -> set[Node]:
+    """The ``fixed`` blocks whose pages agree in most of the prose of ``slot``: most of them have those blocks too."""
+    classes = {known[block.token]["vector"]: known[block.token] for block in in_slot if block in fixed}
+    if not classes:
+        return set()
+    repeated = [(known[block.token], block.prose) for block in in_slot if block.token in known]
+    evident, copied = slot is _main_slot(nodes, {}, set()), set()
+    for vector, token in classes.items():
+        # What the slot holds on the pages that have the class, or on this page where that is not known.
+        usual, counts = token["article_prose"] if evident else slot.prose, ("articles", "support")
+        if known[slot.token]["support"] == token["support"]:
+            # Text that is always in the slot does not become an article's own by the mere number of its copies.
+            usual, counts = known[slot.token]["prose"], ("articles",)
+        common = sum(prose for other, prose in repeated if any(2 * other[count] > token[count] for count in counts))
+        if 2 * common >= usual:
+            copied.add(vector)
+    return {block for block in fixed if known[block.token]["vector"] in copied}
+
+
 def _main_slot(nodes: list[Node], template: dict[Node, dict], fixed: set[Node]) -> Node:
     """The element that holds the article. Slots weigh what they hold across the host, and not just on this page."""
-    boilerplate = defaultdict(int, {block: block.prose for block in fixed})
-    for node in reversed(nodes[1:]):
-        boilerplate[node.parent] += boilerplate[node]
+    on_page = defaultdict(int, {block: block.prose for block in fixed})
+    on_host = defaultdict(int, {block: block.prose * template[block]["support"] for block in fixed})
+    for node in reversed(nodes[1:] if fixed else ()):
+        on_page[node.parent] += on_page[node]
+        on_host[node.parent] += on_host[node]
 
     def weight(node: Node) -> tuple[float, int]:
-        usual = template[node]["prose"] if node in template else node.prose
-        return usual - boilerplate[node], node.prose
+        if node in template:
+            return template[node]["prose"] - on_host[node] / template[node]["support"], node.prose
+        return node.prose - on_page[node], node.prose
 
     def heaviest(candidates: list[Node], tags) -> Node | None:
         return max((node for node in candidates if node.tag in tags and not node.furniture), key=weight, default=None)

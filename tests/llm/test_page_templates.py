@@ -69,6 +69,59 @@ def test_lines_that_many_articles_share_are_not_the_template(spark):
     assert texts(spark, rows) == ["\n".join(own) for own in blocks]
 
 
+LAYOUTS = {
+    "marked": "<nav>Home</nav><article><h1>{0}</h1>{1}<p>Thank you for reading.</article>",
+    "unmarked": """<div id=a1><div>Home</div><div>The Daily Site</div></div><div class=b><h1>{0}</h1>
+        <div class=c>{1}<p>Thank you for reading.</div><div class=d>{2}</div></div>""",
+}
+STORY = [prose(5000, 5), *(prose(5000 + k, 30) for k in range(1, 15))]
+COPIES = {
+    "exact": lambda n: STORY,
+    "repeated line": lambda n: [*STORY, STORY[2]],
+    "changed line": lambda n: [*STORY[:3], prose(6000 + n, 40), *STORY[4:]],
+    "changed headline": lambda n: [prose(6000 + n, 5), *STORY[1:]],
+    "another line changed in each": lambda n: [*STORY[:n], prose(6000 + n, 40), *STORY[n + 1 :]],
+    "long changed line": lambda n: [*STORY[:3], prose(6000 + n, 200)],
+    "headline or long line": lambda n: [prose(6000 + n // 9, 5), *STORY[1:3], prose(7000 + min(n, 4), 200)],
+}
+
+
+def assert_whole_articles(spark, layout: str, hosts: list[list[list[str]]]) -> None:
+    articles = [(host, blocks) for host, own in enumerate(hosts) for blocks in own]
+    rows = [
+        (n, f"http://h{host}.example/{n}", layout.format(headline, f"<p>{'<p>'.join(lines)}", prose(9000 + n, 8)))
+        for n, (host, (headline, *lines)) in enumerate(articles)
+    ]
+    assert texts(spark, rows) == ["\n".join(blocks) for _, blocks in articles]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("copy", COPIES)
+def test_copies_on_a_third_or_a_fifth_of_a_host_keep_their_article(spark, layout, copy):
+    copies = [COPIES[copy](n) for n in range(10)]
+    hosts = [[article(n + 1) for n in range(others)] + copies for others in (20, 40)]
+    assert_whole_articles(spark, LAYOUTS[layout], hosts)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_lines_of_a_much_copied_article_stay_on_a_page_that_quotes_them(spark, layout):
+    others = [article(n + 1) for n in range(19)]
+    hosts = [[*others, article(23) + STORY[1:end], *[STORY] * copies] for end in (2, 3) for copies in (10, 200)]
+    assert_whole_articles(spark, LAYOUTS[layout], hosts)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_host_of_nothing_but_near_copies_keeps_its_article(spark, layout):
+    plain = LAYOUTS[layout].replace("<p>Thank you for reading.", "")
+    assert_whole_articles(spark, plain, [[[*STORY, f"Updated on day {n}."] for n in range(8)]])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_template_text_goes_even_where_it_outweighs_the_article(spark, layout):
+    wordy = LAYOUTS[layout].replace("Thank you for reading.", prose(8000, 50)) + f"<div class=e>{prose(8001, 900)}"
+    assert_whole_articles(spark, wordy, [[article(n + 1) for n in range(12)]])
+
+
 @pytest.mark.parametrize("markup, blocks", [
     ("<P>a&amp;lt; &#233;&nbsp;<B>b</B>c\n d<br/>e", ["a&lt; é bc d", "e"]),
     ('<script>"</p>"</script><!-- <p>x --><p title="a>b">1 < 2<style>p{}', ["1 < 2"]),
