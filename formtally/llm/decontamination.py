@@ -8,6 +8,8 @@ Windows of one view that match at the same shift between document and item are o
 slots are consistent: names and units of the item must have been replaced one for one throughout, or the text tells
 another story. Numbers are free, since two numbers of a question may well be equal by chance. So is a slot at either end
 of a text, which runs together with whatever stands beside a quotation. Words that are copied as they are always count.
+
+A window may be mostly or wholly slots. Chance matches are kept out by asking for literal words of the whole alignment.
 """
 
 from collections.abc import Callable, Sequence
@@ -42,14 +44,15 @@ OPENERS = """a after all an and as at before but by each every for from he her h
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
-# An item of fewer words, or a template window with fewer than this many that are not slots, would match by chance.
+# An item of fewer words, or a template alignment with fewer than this many that are not slots, would match by chance.
 LEAST_WORDS = 4
 
 FILTER_BITS_PER_WINDOW = 256
 LARGEST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 18, 36)
 
-_WINDOWS = "n_words int, width int, key bigint, place int, start int, end int, slots array<bigint>, verbatim boolean"
+_WINDOWS = """n_words int, width int, key bigint, place int, start int, end int, slots array<bigint>,
+    literals array<int>, verbatim boolean"""
 
 
 def find_leaks(
@@ -60,6 +63,7 @@ def find_leaks(
     An item is leaked when matching windows cover ``leak_words`` of its words or a ``leak_share`` of them. An item
     shorter than ``window`` must match whole, and one under four words never does. Each leak has the ``item_id``,
     ``n_covered``, ``coverage``, and whether it is ``reparameterised``, that is, partly found by template only.
+    A match by template needs four words, however far apart, that are not numbers, names or units.
 
     Case and punctuation hide no verbatim copy. A null or empty text is clean, as is every text if the benchmark is
     empty. Repeated documents get the same result and repeated items count once; ids of either may be null. Long texts
@@ -78,10 +82,13 @@ def find_leaks(
     swaps = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"].isNotNull() & s["doc_slots"].isNotNull())
     shift = F.col("doc_place") - F.col("place")
     alignments = in_docs.join(items, "key").groupBy("doc", "item", "n_words", "verbatim", shift).agg(
-        _union(swaps).alias("swaps"), _union(F.sequence("start", F.col("end") - 1)).alias("covered")
+        _union(swaps).alias("swaps"),
+        _union(F.sequence("start", F.col("end") - 1)).alias("covered"),
+        F.size(_union(F.col("literals"))).alias("n_literals"),
     )
+    telling = alignments.where(F.col("verbatim") | (F.col("n_literals") >= LEAST_WORDS))
     old_values, new_values = (F.size(F.array_distinct(F.col("swaps")[side])) for side in ("slots", "doc_slots"))
-    consistent = alignments.where((old_values == F.size("swaps")) & (new_values == F.size("swaps")))
+    consistent = telling.where((old_values == F.size("swaps")) & (new_values == F.size("swaps")))
     matched = consistent.groupBy("doc", "item", "n_words").agg(
         F.size(_union(F.col("covered"))).alias("n_covered"),
         F.size(_union(F.when(F.col("verbatim"), F.col("covered")))).alias("n_verbatim"),
@@ -180,9 +187,9 @@ class _View:
         hashes = fold_hashes(self._symbols[offset : offset + count] for offset in range(width))
         chosen = choose(self, width, np.flatnonzero(self._places + width <= self.lengths), hashes)
         if not self._verbatim:
-            literals = np.count_nonzero(self._types[chosen[:, None] + np.arange(width)] == LITERAL, axis=1)
-            chosen = chosen[(literals >= LEAST_WORDS) & (literals < width)]
-        rows = self._rows[chosen]
+            # A window without slots is in the other view already.
+            chosen = chosen[(self._types[chosen[:, None] + np.arange(width)] != LITERAL).any(axis=1)]
+        rows, windows = self._rows[chosen], chosen[:, None] + np.arange(width)
         words_before = (np.cumsum(self._words.counts) - self._words.counts)[rows]
         return [
             keys.take(rows),
@@ -192,7 +199,8 @@ class _View:
             pa.array(self._places[chosen]),
             pa.array(self._bounds[chosen] - words_before),
             pa.array(self._bounds[chosen + width] - words_before),
-            self._slots(chosen[:, None] + np.arange(width)),
+            self._slots(windows),
+            self._literals(windows),
             pa.array(np.full(len(rows), self._verbatim)),
         ]
 
@@ -203,3 +211,8 @@ class _View:
         at_an_end = (self._places[slots] == 0) | (self._places[slots] == self.lengths[slots] - 1)
         values = pa.array(self._values[slots].view(np.int64), mask=at_an_end)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(bound.sum(axis=1))), values)
+
+    def _literals(self, windows: np.ndarray) -> pa.Array:
+        """The places of the words that are not slots, for each window of a template."""
+        literal = (self._types[windows] == LITERAL) & (not self._verbatim)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(literal.sum(axis=1))), self._places[windows[literal]])

@@ -56,6 +56,24 @@ def test_slots_may_have_several_words_and_must_be_consistent(spark):
     assert leaks(spark, [text for text, _ in cases], items) == [[(1, True)] * leaked for _, leaked in cases]
 
 
+def test_a_question_that_is_mostly_slots_is_covered_whole(spark):
+    question = "{0} has {3} {6}, {1} has {4} {6} and {2} has {5} {7}. How many {6} in total?"
+    changed = question.format("Kim", "Lee", "Max", 7, 12, 9, "pounds", "pounds")
+    mixed_units = question.format("Kim", "Lee", "Max", 7, 12, 9, "pounds", "hours")
+    docs = documents(spark, [changed, f"{prose(1, 30)} {changed} {prose(2, 30)}", mixed_units])
+    items = table(spark, [(1, question.format("Tom", "Ann", "Bob", 5, 3, 2, "kg", "kg"))], ITEMS)
+    found = find_leaks(docs, items).orderBy("doc_id").collect()
+    assert [row.leaks for row in found] == [[(1, 18, 1.0, True)], [(1, 18, 1.0, True)], []]
+
+
+def test_literal_words_are_counted_once_over_the_whole_alignment(spark):
+    four = "{0} has 5 kg, {1} {3} kg and {2} 2 kg, 4 feet, 6 hours, which wins?"
+    three = "{0} ran 5 km, {1} {3} km or {2} 2 km, 4 feet, 6 hours, 8 days later"
+    items = [(n, text.format("Tom", "Ann", "Bob", 3)) for n, text in enumerate([four, three])]
+    texts = [text.format("Kim", "Lee", "Max", 9) for text in (four, three)] + [items[1][1]]
+    assert leaks(spark, texts, items) == [[(0, True)], [], [(1, False)]]
+
+
 def test_a_name_beside_a_copied_passage_does_not_hide_it(spark):
     passage = f"{prose(1, 7)} Ada {prose(2, 7)}"
     items = [(1, f"{prose(3, 20)} {passage} Ada {prose(4, 20)}")]
