@@ -1,6 +1,6 @@
 """Chains of links of any length, followed in a number of passes that grows with the logarithm of that length."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.functions.values import or_zero
-from formtally.operators.joins import lookup
+from formtally.operators.joins import gathered, lookup
 from formtally.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -18,17 +18,25 @@ ship_with_tasks(__name__)
 LINKS_IN_MEMORY = 2_000_000
 
 
-def group_by_shared_keys(members: DataFrame, keys: DataFrame, ignored: DataFrame | None = None) -> DataFrame:
+def group_by_shared_keys(
+    members: DataFrame,
+    keys: DataFrame,
+    ignored: DataFrame | None = None,
+    fallback: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Group ``members`` (distinct ``id``) that any chain of shared ``keys`` (``id``, ``key``) connects.
 
     Adds ``group_id``, the group's lowest id, and ``group_size``. Each holder of a key is linked to the key's lowest
-    holder only, so a key with n holders costs n links and not n squared. An ``ignored`` key links nothing.
+    holder only, so a key with n holders costs n links and not n squared. An ``ignored`` key links nothing. The ids that
+    share one are handed to ``fallback``, which gives further keys.
     """
-    keys = materialize(keys.where(F.col("key").isNotNull()))
-    shared = keys.groupBy("key").agg(F.min("id").alias("parent"), F.max("id").alias("last")).where("parent < last")
+    links = _links_to_lowest_holders(keys)
     if ignored is not None:
-        shared = shared.join(ignored, "key", "left_anti")
-    roots = connected_components(lookup(keys, materialize(shared.drop("last")), ["key"], "inner").where("parent < id"))
+        if fallback is not None:
+            holders = lookup(links, ignored, ["key"], "left_semi").selectExpr("explode(array(id, parent)) AS id")
+            links = links.union(_links_to_lowest_holders(fallback(holders)))
+        links = lookup(links, ignored, ["key"], "left_anti")
+    roots = connected_components(links)
     sizes = roots.groupBy("parent").agg((F.count("*") + 1).alias("size"))
     grouped = lookup(roots, sizes, ["parent"], "inner").unionByName(sizes.withColumn("id", F.col("parent")))
     return members.join(grouped, "id", "left").select(
@@ -86,6 +94,17 @@ def trace_to_origins(links: DataFrame, tree_key: str) -> DataFrame:
     return finished.drop("arrived")
 
 
+def _links_to_lowest_holders(keys: DataFrame) -> DataFrame:
+    """Link each holder of a ``key`` to its lowest one. Keys are shuffled once, and unshared ones are never stored."""
+    holders = gathered(keys.select("key", "id").where("key IS NOT NULL"), "key")
+    linked = holders.withColumn("parent", F.min("id").over(Window.partitionBy("key", "salt")))
+    linked = materialize(linked.where("parent < id OR salt IS NOT NULL"))
+    frequent = linked.where("salt IS NOT NULL").select("key", "id")
+    lowest = frequent.groupBy("key").agg(F.min("id").alias("parent"))
+    links = linked.where("salt IS NULL").drop("salt").unionByName(frequent.join(F.broadcast(lowest), "key"))
+    return links.where("parent < id")
+
+
 def _follow_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow each link as far as the links of its own batch lead."""
     for batch in batches:

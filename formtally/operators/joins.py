@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.runtime import fits_broadcast, is_costly, materialize, task_count
@@ -13,6 +13,13 @@ MAX_SALTS = 4096
 # Rows that fit this many times under the broadcast threshold are joined sooner than their keys could be counted.
 FEW_ROWS_FACTOR = 32
 
+# A key that is frequent enough to hold up a task shows in this share of the rows.
+PROBED_SHARE = 0.02
+
+# Spark spends 8 to 15 bytes on each text besides its content, so this many text columns are shuffled as one.
+PACKED_FROM_TEXTS = 8
+_NEXT_CELL, _NULL_CELL = "\x1f", "\x1e"
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row for each key: 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -25,6 +32,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
     return _salted_join(rows, table, on, how)
 
 
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle ``rows`` by ``column`` and a new ``salt``, so that grouping by both takes no further shuffle.
+
+    This suits values that are mostly unique, for which Spark's aggregation before the shuffle saves nothing and spills.
+    The salt is null except for frequent values. Those come in several groups, whose results the caller must combine.
+    """
+    key = F.xxhash64(column)
+    hot_keys = _hot_keys(rows.sample(PROBED_SHARE, seed=0), key)
+    salt = F.when(key.isin(hot_keys), _salt(rows, F.lit(_salt_count(rows))))
+    return rows.withColumn("salt", salt).repartition(task_count(rows.sparkSession), column, "salt")
+
+
 def one_copy(rows: DataFrame, id_column: str) -> DataFrame:
     """One row for each id, where rows with the same id are copies.
 
@@ -39,9 +58,20 @@ def whole_rows(wide: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
     """One copy of each ``wide`` row whose id is ``chosen``, with the columns that ``chosen`` adds.
 
     This lets a job do its work on a few columns and fetch the rest last. Dropping copies and joining share one shuffle
-    and one sort, so the wide rows move only once.
+    and one sort, so the wide rows move only once. Many text columns travel packed into one.
     """
-    return one_copy(wide, id_column).join(chosen.hint("merge"), id_column)
+    texts = [column for column, kind in wide.dtypes if kind == "string" and column not in chosen.columns]
+    if len(texts) < PACKED_FROM_TEXTS:
+        return one_copy(wide, id_column).join(chosen.hint("merge"), id_column)
+    listed = wide.withColumn("_cells", F.array(*texts)).drop(*texts)
+    packed = listed.withColumn("_packed", F.array_join("_cells", _NEXT_CELL, _NULL_CELL))
+    # Cells that would not come back as they were, because they hold one of the two marks, also travel as a list.
+    packed = packed.withColumn("_cells", F.when(_unpacked("_packed") != F.col("_cells"), F.col("_cells")))
+    fetched = one_copy(packed, id_column).join(chosen.hint("merge"), id_column)
+    cells = {column: F.get("_cells", at).alias(column) for at, column in enumerate(texts)}
+    return fetched.withColumn("_cells", F.coalesce("_cells", _unpacked("_packed"))).select(
+        *(cells.get(column, column) for column in dict.fromkeys([id_column, *wide.columns, *chosen.columns]))
+    )
 
 
 def without_uniform_groups(rows: DataFrame, group: list[str], column: str) -> DataFrame:
@@ -75,8 +105,23 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     rows = materialize(rows) if is_costly(rows) else rows
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(column).cast(types[column]) for column in on))
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(key.isin(hot_keys), min(MAX_SALTS, SALTS_PER_TASK * task_count(rows.sparkSession))).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts))
+    salts = F.when(key.isin(_hot_keys(rows, key)), _salt_count(rows)).otherwise(1)
+    dealt = rows.withColumn("_salt", _salt(rows, salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> list[int]:
+    return rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(MAX_SALTS, SALTS_PER_TASK * task_count(rows.sparkSession))
+
+
+def _salt(rows: DataFrame, salts: Column) -> Column:
+    return F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts)
+
+
+def _unpacked(column: str) -> Column:
+    return F.transform(F.split(column, _NEXT_CELL), lambda cell: F.when(cell != _NULL_CELL, cell))

@@ -18,11 +18,14 @@ from formtally.functions.forms import birth_key, email_key, full_phone
 from formtally.functions.values import folded, is_yes, or_empty
 from formtally.layouts import PHONE_COLUMNS, VENDOR_COLUMNS
 from formtally.operators.graphs import group_by_shared_keys
-from formtally.operators.joins import lookup
+from formtally.operators.joins import gathered, lookup
 from formtally.runtime import materialize
 
 MIN_PRECISION = 0.95
 
+# The size of the bit set that marks the forms with a disputed key, in words of 64 bits.
+MARK_WORDS = 1 << 18
+
 # Fields that can be shared by accident or by a household, and that rules therefore combine.
 _FIELDS = ("first", "last", "birth", "street", "phone", "email")
 RULES = (
@@ -37,6 +40,9 @@ RULES = (
     ("initial", "last", "birth"),
 )
 
+# Every rule has one of these fields.
+_ANCHORS = ("phone", "email", "street", "birth", "last")
+
 # The best of a person's forms is a legible one, then the fullest, then the latest.
 _MERIT = "struct<legible: boolean, filled_cells: int, record_id: bigint>"
 
@@ -52,10 +58,10 @@ def _whole_phone(area_code: str, number: str) -> Column:
 
 
 def match_fields(records: DataFrame) -> DataFrame:
-    """Each distinct form's ``merit``, its hashed ``licence``, and its hashed field values as ``<field>_<n>``.
+    """Each form's ``merit``, its hashed ``licence``, and its hashed field values as ``<field>_<n>``.
 
     A form can hold two values of a field, such as a name and a previous name, and a match may use either. A licence
-    without a digit, such as 'none', is no licence.
+    without a digit, such as 'none', is no licence. Copies of a form stay, and have the same ``fingerprint``.
     """
     letters, digits = r"\p{L}", "0-9"
     first = _only(letters, "firstname")
@@ -77,7 +83,8 @@ def match_fields(records: DataFrame) -> DataFrame:
         F.struct(~is_yes("badimage"), filled_cells, "record_id").cast(_MERIT).alias("merit"),
         *(F.xxhash64(or_empty(value)).alias(name) for name, value in values.items()),
     )
-    return hashed.distinct().withColumns({name: F.nullif(name, F.xxhash64(F.lit(""))) for name in values})
+    blanked = {name: F.nullif(name, F.xxhash64(F.lit(""))) for name in values}
+    return hashed.withColumn("fingerprint", F.hash(*values)).withColumns(blanked)
 
 
 def without_placeholder_licences(fields: DataFrame) -> DataFrame:
@@ -88,29 +95,32 @@ def without_placeholder_licences(fields: DataFrame) -> DataFrame:
     return marked.withColumn("licence", F.when(F.isnull("is_placeholder"), F.col("licence"))).drop("is_placeholder")
 
 
-def rule_keys(fields: DataFrame, rules: Iterable[int]) -> DataFrame:
+def rule_keys(fields: DataFrame, rules: Iterable[int], *kept: str) -> DataFrame:
     """One row for each form, ``rule`` (a position in RULES) and ``key``: a combination of values that the form has."""
     keys, rule_of_key = [], []
     for rule in rules:
-        options = [[column for column in fields.columns if column.startswith(f"{field}_")] for field in RULES[rule]]
-        for columns in product(*options):
+        for columns in product(*(_columns_of(fields, field) for field in RULES[rule])):
             complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
             keys.append(f"if({complete}, xxhash64({rule}, {', '.join(columns)}), NULL)")
             rule_of_key.append(rule)
     listed = F.expr(f"array({', '.join(keys)})").cast("array<bigint>")
-    exploded = fields.select("id", "licence", F.posexplode(listed).alias("at", "key")).where("key IS NOT NULL")
-    return exploded.select("id", "licence", F.lit(rule_of_key).cast("array<int>")[F.col("at")].alias("rule"), "key")
+    exploded = fields.select("id", "licence", *kept, F.posexplode(listed).alias("at", "key")).where("key IS NOT NULL")
+    ruled = exploded.withColumn("rule", F.lit(rule_of_key).cast("array<int>")[F.col("at")])
+    return ruled.select("id", "licence", "rule", "key", *kept)
 
 
 def key_evidence(fields: DataFrame) -> DataFrame:
-    """The keys that several licensed forms share, and whether those forms all ``agree`` on the licence."""
-    return (
-        rule_keys(fields.where("licence IS NOT NULL"), range(len(RULES)))
-        .groupBy("rule", "key")
-        .agg((F.min("id") < F.max("id")).alias("shared"), (F.min("licence") == F.max("licence")).alias("agree"))
-        .where("shared")
-        .drop("shared")
+    """The keys that several licensed forms share, and whether those forms all ``agree`` on the licence.
+
+    Forms that share a key share each of its fields. So a form is shuffled once for each value of a few anchor fields,
+    and its far more numerous keys are made and grouped where it arrives.
+    """
+    licensed = fields.where("licence IS NOT NULL")
+    parts = materialize(reduce(DataFrame.union, (_evidence_by(licensed, anchor) for anchor in _ANCHORS)))
+    combined = parts.where("ends IS NOT NULL").select("rule", "key", "ends.*").groupBy("rule", "key").agg(
+        F.expr("min(min_id) < max(max_id) AS shared"), F.expr("min(min_licence) = max(max_licence) AS agree")
     )
+    return parts.where("ends IS NULL").drop("ends").unionByName(combined.where("shared").drop("shared"))
 
 
 def score_rules(evidence: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
@@ -126,9 +136,22 @@ def score_rules(evidence: DataFrame, min_precision: float = MIN_PRECISION) -> Da
 
 
 def link_forms(fields: DataFrame, accepted_rules: Iterable[int], evidence: DataFrame) -> DataFrame:
-    """Group forms by licence and by the keys of the accepted rules, less the keys seen with differing licences."""
-    keys = rule_keys(fields, accepted_rules).select("id", "key").union(fields.select("id", "licence"))
-    groups = group_by_shared_keys(fields.select("id", "merit"), keys, ignored=evidence.where("NOT agree"))
+    """Group forms by licence and by the keys of the accepted rules, less the keys seen with differing licences.
+
+    A rule that only adds fields to another accepted rule links nothing new, unless the key of that broader rule is
+    disputed. Its keys are therefore made only for the forms that hold a disputed key.
+    """
+    accepted = list(accepted_rules)
+    narrow = [rule for rule in accepted if any(set(RULES[other]) < set(RULES[rule]) for other in accepted)]
+    broad = [rule for rule in accepted if rule not in narrow]
+
+    def narrow_keys(holders: DataFrame) -> DataFrame:
+        return rule_keys(_possibly_among(fields, holders), narrow)
+
+    keys = rule_keys(fields, broad).select("id", "key").union(fields.select("id", "licence"))
+    disputed = materialize(evidence.where(~F.col("agree") & F.col("rule").isin(accepted)).select("key"))
+    forms = fields.select("id", "merit", "fingerprint").distinct().drop("fingerprint")
+    groups = group_by_shared_keys(forms, keys, disputed, narrow_keys if narrow else None)
     return groups.toDF("record_id", "merit", "registrant_id", "forms")
 
 
@@ -138,3 +161,32 @@ def with_best_record(links: DataFrame) -> DataFrame:
     return lookup(links.drop("merit"), best, ["registrant_id"], "inner").selectExpr(
         "record_id", "registrant_id", "forms", "best_record_id", "record_id = best_record_id AS is_best"
     )
+
+
+def _columns_of(fields: DataFrame, *names: str) -> list[str]:
+    return [column for column in fields.columns if column.rpartition("_")[0] in names]
+
+
+def _evidence_by(licensed: DataFrame, anchor: str) -> DataFrame:
+    """The evidence on the rules whose first anchor this is. Keys of a frequent value come in parts, with ``ends``."""
+    rules = [rule for rule, names in enumerate(RULES) if next(name for name in _ANCHORS if name in names) == anchor]
+    others = _columns_of(licensed, *(name for rule in rules for name in RULES[rule] if name != anchor))
+    value = f"{anchor}_0"
+    forms = licensed.select("id", "licence", F.explode(F.array(*_columns_of(licensed, anchor))).alias(value), *others)
+    keys = rule_keys(gathered(forms.where(F.isnotnull(value)), value), rules, value, "salt")
+    ends = {f"{end}_{column}": f"{end}({column})" for column in ("id", "licence") for end in ("min", "max")}
+    parts = keys.groupBy(value, "salt", "rule", "key").agg(*(F.expr(sql).alias(name) for name, sql in ends.items()))
+    return parts.where("min_id < max_id OR salt IS NOT NULL").select(
+        "rule",
+        "key",
+        F.expr("min_licence = max_licence AS agree"),
+        F.when(F.isnotnull("salt"), F.struct(*ends)).alias("ends"),
+    )
+
+
+def _possibly_among(fields: DataFrame, ids: DataFrame) -> DataFrame:
+    """All forms with one of the ``ids``, and a few others. A bit set of fixed size spares the forms a shuffle."""
+    word, bit = F.pmod(F.xxhash64("id"), F.lit(MARK_WORDS)), "pmod(hash(id), 64)"
+    marks = ids.groupBy(word.alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+    marked = fields.withColumn("word", word).join(F.broadcast(materialize(marks)), "word")
+    return marked.where(f"bit_get(bits, {bit}) = 1").select(*fields.columns)
