@@ -19,6 +19,7 @@ from formtally.operators.joins import lookup
 from formtally.operators.ordered import accumulate, highest_id, lowest, number_rows, total
 from formtally.operators.projects import current_projects, with_taken
 from formtally.sources.outbox import confined_path
+from formtally.sources.filesystem import ByteReader
 from formtally.sources.pdf import with_page_counts
 from formtally.sources.sheets import data_rows, one_per_file
 
@@ -123,9 +124,9 @@ def scan_inventory(scans: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def scan_items(scans: DataFrame) -> DataFrame:
-    """One item for each scan, hidden and empty ones included."""
-    return with_page_counts(scans.select("request_id", "file_path", "file_bytes")).selectExpr(
+def scan_items(scans: DataFrame, read: ByteReader | None = None) -> DataFrame:
+    """One item for each scan, hidden and empty ones included. ``read`` fetches the bytes if the rows lack them."""
+    return with_page_counts(scans if read else scans.select("request_id", "file_path", "file_bytes"), read).selectExpr(
         "request_id", "file_path", f"{WHOLE_FILE}L AS row_no", "string(NULL) AS batch_name", "pages", "size_bytes"
     )
 

@@ -152,7 +152,7 @@ def publish_scan_files(
     copies = materialize(outbox.read_back(_scan_targets(workspace).drop("size_bytes").join(sources, "file_path")))
     damaged = copies.where("sha256 != expected").drop("size_bytes", "sha256")
     if not damaged.isEmpty():
-        outbox.write_files(inbox.files("scan", only=damaged))
+        outbox.write_files(*inbox.locate("scan", only=damaged))
         copies = copies.where("sha256 = expected").unionByName(outbox.read_back(damaged))
     mismatch = F.raise_error(F.concat("target_path", F.lit(" differs from its source")))
     verified = F.when(F.col("sha256") == F.col("expected"), F.col("sha256")).otherwise(mismatch)
@@ -273,7 +273,7 @@ def _extend_ledger(workspace: Workspace, change: Transaction, new_rows: NewRows)
 def _read_received(inbox: Inbox, method: str, done: DataFrame | None) -> DataFrame:
     """Reduce a method's files where they are read: scans to items with a page count, manifests to blocks of rows."""
     if method == DIGITAL:
-        return materialize(intake.scan_items(inbox.files("scan", done=done)))
+        return materialize(intake.scan_items(*inbox.locate("scan", done=done)))
     manifests = inbox.files("manifest", done=done)
     return materialize(read_csv_files(manifests.select("request_id", "file_path", "file_bytes")))
 
@@ -285,7 +285,7 @@ def _scan_targets(workspace: Workspace) -> DataFrame:
 def _send_scans(workspace: Workspace, change: Transaction, inbox: Inbox) -> None:
     targets = _scan_targets(workspace)
     change.replace(REDIRECTED_SCANS, redirected(targets.drop("size_bytes")))
-    workspace.outbox.write_files(inbox.files("scan", only=workspace.outbox.unwritten(targets)))
+    workspace.outbox.write_files(*inbox.locate("scan", only=workspace.outbox.unwritten(targets)))
 
 
 def _send_manifests(workspace: Workspace, change: Transaction) -> None:

@@ -1,13 +1,18 @@
 """File access from inside tasks, where Hadoop's Java classes are out of reach."""
 
 import re
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 
 from formtally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Adds ``file_bytes`` to the batches of a task that name files.
+ByteReader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a fully qualified Hadoop path, and the path on it."""

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from formtally.functions.batches import file_extension
 from formtally.functions.values import or_false
 from formtally.operators.joins import lookup
 from formtally.runtime import estimated_bytes, fits_broadcast, hadoop_path, materialize, ship_with_tasks, task_count
-from formtally.sources.filesystem import open_folder
+from formtally.sources.filesystem import ByteReader, open_folder
 from formtally.sources.tables import read_table
 
 ship_with_tasks(__name__)
@@ -44,6 +44,19 @@ def open_inbox(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     return FolderInbox(spark, folder, partial(read_table, spark, data_dir, "intake_requests"))
 
 
+class Located(NamedTuple):
+    """Chosen files. Unless the ``rows`` hold their ``file_bytes`` already, ``read`` adds them inside a task."""
+
+    rows: DataFrame
+    read: ByteReader | None = None
+
+    def with_bytes(self) -> DataFrame:
+        """The rows with their ``file_bytes``."""
+        if self.read is None:
+            return self.rows
+        return self.rows.mapInArrow(self.read, f"{self.rows.drop('place').schema.toDDL()}, file_bytes binary")
+
+
 class Inbox(Protocol):
     """Where received files come from."""
 
@@ -53,9 +66,13 @@ class Inbox(Protocol):
         ``only`` narrows them to those with its ``file_path`` values, and adds its other columns. Files that agree
         with a row of ``done`` in all its columns are left out.
         """
+        return self.locate(kind, only, done).with_bytes()
+
+    def locate(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> Located:
+        """The same files, for a Python step that reads them itself and so spares each task a second process."""
 
 
-class TableInbox:
+class TableInbox(Inbox):
     """Files held as the rows of a Parquet table. The bytes of a large table are never shuffled.
 
     Files are chosen by their other columns. A short list of them is broadcast to the scan; a long one is sent, part
@@ -65,20 +82,20 @@ class TableInbox:
     def __init__(self, table: DataFrame):
         self._table = table
 
-    def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
+    def locate(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> Located:
         files = self._table.where(F.col("file_kind") == kind)
         if only is not None or done is not None:
             place = F.struct(*(F.col("_metadata")[item].alias(item) for item in _PLACE)).alias("place")
             chosen = materialize(_choose(files.select("*", place).drop("file_bytes"), only, done))
             if not fits_broadcast(chosen):
-                return _with_row_bytes(chosen)
+                return _in_table(chosen)
             files = files.select("file_path", "file_bytes").join(F.broadcast(chosen.drop("place")), "file_path")
         cores = files.sparkSession.sparkContext.defaultParallelism
         is_small = estimated_bytes(self._table) < cores * SMALLEST_SPLIT_BYTES
-        return files.repartition(cores, "file_path") if is_small else files
+        return Located(files.repartition(cores, "file_path") if is_small else files)
 
 
-class FolderInbox:
+class FolderInbox(Inbox):
     """The files below a folder, with paths relative to it. Bytes are read last, and so are never shuffled.
 
     Workbooks and records are known by their extension. For intake, a file belongs to the request whose ``input_path``
@@ -91,7 +108,7 @@ class FolderInbox:
         self._listing = list_tree(spark, self._root)
         self._read_requests = read_requests
 
-    def files(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> DataFrame:
+    def locate(self, kind: str, only: DataFrame | None = None, done: DataFrame | None = None) -> Located:
         if kind in EXTENSION_OF_KIND:
             chosen = self._listing.where(file_extension("file_path") == EXTENSION_OF_KIND[kind])
             chosen = chosen.withColumn("request_id", F.lit(None).cast("bigint"))
@@ -103,7 +120,7 @@ class FolderInbox:
             "file_path", F.lit(kind).alias("file_kind"), "request_id",
             F.when(is_registration, "y").alias("vr_answer"), "modified_at",
         )
-        return with_file_bytes(_choose(files, only, done), self._root)
+        return _in_folder(_choose(files, only, done), self._root)
 
 
 def _choose(listing: DataFrame, only: DataFrame | None, done: DataFrame | None) -> DataFrame:
@@ -111,18 +128,21 @@ def _choose(listing: DataFrame, only: DataFrame | None, done: DataFrame | None)
     return listing if only is None else listing.join(only, "file_path")
 
 
-def _with_row_bytes(listing: DataFrame) -> DataFrame:
-    """Replace the ``place`` of each row of the file table by the bytes that lie there."""
+def _in_table(listing: DataFrame) -> Located:
+    """Rows of the file table. Reading replaces the ``place`` of each by the bytes that lie there."""
     splits = listing.repartition(task_count(listing.sparkSession), "place.file_path", "place.file_block_start")
-    schema = f"{listing.drop('place').schema.toDDL()}, file_bytes binary"
-    return splits.sortWithinPartitions("place").mapInArrow(_read_places, schema)
+    return Located(splits.sortWithinPartitions("place"), _read_places)
 
 
 def with_file_bytes(listing: DataFrame, root: str) -> DataFrame:
     """Add the contents of the files that ``listing`` names below ``root``."""
+    return _in_folder(listing, root).with_bytes()
+
+
+def _in_folder(listing: DataFrame, root: str) -> Located:
     # A listing is tiny next to the bytes that it stands for, so the number of tasks is not left to its size.
     spread = listing.repartition(task_count(listing.sparkSession), "file_path")
-    return spread.mapInArrow(partial(_with_bytes, root), f"{listing.schema.toDDL()}, file_bytes binary")
+    return Located(spread, partial(_with_bytes, root))
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from functools import cache, partial
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formtally.functions.cells import csv_line
 from formtally.runtime import ship_with_tasks, task_count
-from formtally.sources.filesystem import open_folder
+from formtally.sources.filesystem import ByteReader, open_folder
 
 ship_with_tasks(__name__)
 
@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 WAREHOUSE = "formtally-warehouse"
 MAX_NAME_BYTES = 255
 READ_BYTES = 1 << 20
+FOLDERS_REMEMBERED = 4096
 
 
 def confined_path(target_path: Column | str) -> Column:
@@ -58,9 +59,12 @@ class Outbox:
     def __init__(self, root: str):
         self.root = root
 
-    def write_files(self, files: DataFrame) -> None:
-        """Write the ``file_bytes`` of each row as one file, from the task that holds the row."""
-        self._write(files.select(confined_path("target_path").alias("location"), "file_bytes"))
+    def write_files(self, files: DataFrame, read: ByteReader | None = None) -> None:
+        """Write the ``file_bytes`` of each row as one file, from the task that holds the row.
+
+        With ``read``, the rows only say where the bytes lie, and the writing process fetches a few files at a time.
+        """
+        self._write(files.select(confined_path("target_path").alias("location"), "*" if read else "file_bytes"), read)
 
     def write_csv_files(self, rows: DataFrame) -> None:
         """Write one CSV file for each target, from its rows' ``cells`` in ``position`` order.
@@ -86,8 +90,8 @@ class Outbox:
         """Add the number of ``data_rows`` and of ``columns`` of each target as it is stored."""
         return self._inspect(files, _with_csv_sizes, "data_rows bigint, columns bigint")
 
-    def _write(self, pieces: DataFrame) -> None:
-        pieces.mapInArrow(partial(_write_pieces, self.root), "files bigint").count()
+    def _write(self, pieces: DataFrame, read: ByteReader | None = None) -> None:
+        pieces.mapInArrow(partial(_write_pieces, self.root, read or iter), "files bigint").count()
 
     def _inspect(self, files: DataFrame, task, added_columns: str) -> DataFrame:
         # Each row costs a round trip to storage, so the number of tasks is not left to the size of the list.
@@ -97,11 +101,15 @@ class Outbox:
         return located.mapInArrow(partial(task, self.root), schema).drop("location")
 
 
-def _write_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each run of rows with the same location as one file."""
+def _write_pieces(root: str, read: ByteReader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each run of rows with the same location as one file. The location comes first in a row, the bytes last."""
     file_system, folder = open_folder(root)
-    pieces = (piece for batch in batches for piece in zip(batch[0].to_pylist(), batch[1].to_pylist()))
-    create_once, written = cache(file_system.create_dir), 0
+    pieces = (
+        (location, content.as_py())
+        for batch in read(batches)
+        for location, content in zip(batch[0].to_pylist(), batch.columns[-1])
+    )
+    create_once, written = lru_cache(FOLDERS_REMEMBERED)(file_system.create_dir), 0
     for location, run in groupby(pieces, key=itemgetter(0)):
         draft, target = f"{folder}/{WAREHOUSE}/unfinished/{uuid.uuid4().hex}", f"{folder}/{location}"
         for path in (draft, target):

@@ -66,6 +66,21 @@ def stopped_at(owner, method: str, call: int = 1, afterwards: bool = False):
         yield
 
 
+@contextmanager
+def python_processes_per_task(spark):
+    """Note, for each Arrow step that the block plans, how many such steps run in its task. Each takes a process."""
+    frame, counts = type(spark.range(0)), []
+    original = frame.mapInArrow
+
+    def noted(*args, **kwargs):
+        rows = original(*args, **kwargs)
+        counts.append(rows._jdf.queryExecution().executedPlan().toString().split("Exchange")[0].count("MapInArrow"))
+        return rows
+
+    with patch.object(frame, "mapInArrow", noted):
+        yield counts
+
+
 def stored(spark, data_dir: str, root, name: str):
     return Workspace(spark, data_dir, str(root)).tables.read(name)
 
