@@ -6,7 +6,7 @@ from formtally.plans.intake import DETACHED_ROWS
 from formtally.plans.normalised import NormalisedWorkspace, normalised_day
 from formtally.workspace import DEFAULT_RUN_DATE
 from tests.support.files import csv_file, pdf, workbook
-from tests.support.scenes import sent_files, stopped_at
+from tests.support.scenes import python_processes_per_task, sent_files, stopped_at
 from tests.support.tables import assert_same_rows, inbox_file, request, write_tables
 
 # Clients 7 and 8 share project 2, which has no batches. Batch 500 points at the part that intake will open next.
@@ -47,3 +47,19 @@ def test_clients_of_one_project_share_its_numbering(spark, tmp_path):
     ])
     assert_same_rows(tables.read(DETACHED_ROWS), [("parts", 9, 5), ("batches", 500, 10)])
     assert set(sent_files(root)) == {"out/r2/0080000001.pdf", "out/r3"}
+
+
+def test_a_large_day_takes_one_python_process_for_each_task(spark, tmp_path, as_if_large):
+    data_dir = write_tables(tmp_path / "data", intake_requests=[request(1)], inbox_files=[
+        inbox_file("in/r1/a.pdf", "scan", pdf(3), 1),
+        inbox_file("back.xlsx", "workbook", workbook([["Batch_ID"], [70_000_001]])),
+    ])
+    root = str(tmp_path / "out")
+    with NormalisedWorkspace(spark, data_dir, root).tables.transaction() as change:
+        for name, rows in LEDGER.items():
+            change.replace(name, spark.createDataFrame(rows, LEDGER_TABLES[name].ddl))
+    with python_processes_per_task(spark) as processes:
+        day = normalised_day(spark, data_dir, root)
+    assert_same_rows(day.select("id", "item_count", "final_item_count"), [(70_000_001, 3, 1)])
+    assert sent_files(root) == {"out/r1/0070000001.pdf": pdf(3)}
+    assert max(processes) == 1
