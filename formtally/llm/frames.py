@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formtally.runtime import materialize, ship_with_tasks, task_count
+from formtally.runtime import limit_batches, materialize, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-# A Python step needs some 30 times the size of its batch in memory, and Spark's own limit suits short rows only.
-BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "2m"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # With the very type that Parquet gives back, a join with a stored key needs no cast and so no second shuffle.
@@ -40,7 +37,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns in that order for Arrow arrays of the ``inputs``."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
@@ -56,7 +53,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str
 
 def map_batches(rows: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
     """Replace each batch by the columns of ``schema`` that ``compute`` returns for its columns, of any length."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +118,5 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, schema.types, strict=True)], schema)
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    if spark.conf.get(BATCH_LIMIT, None) is None:
-        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
-
-
 def _unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))

@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
 
+# A Python step needs some 30 times the size of its batch in memory, and Spark's own limit suits short rows only.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
+
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -123,6 +127,12 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless the user has chosen their size."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
-from formtally.runtime import ship_with_tasks
+from formtally.runtime import limit_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -14,6 +15,12 @@ ship_with_tasks(__name__)
 ByteReader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def map_files(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold or name files, which Spark would hand over by the ten thousand."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a fully qualified Hadoop path, and the path on it."""
     if location.startswith("file:"):

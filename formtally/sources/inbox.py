@@ -17,7 +17,7 @@ from formtally.functions.batches import file_extension
 from formtally.functions.values import or_false
 from formtally.operators.joins import lookup
 from formtally.runtime import estimated_bytes, fits_broadcast, hadoop_path, materialize, ship_with_tasks, task_count
-from formtally.sources.filesystem import ByteReader, open_folder
+from formtally.sources.filesystem import ByteReader, map_files, open_folder
 from formtally.sources.tables import read_table
 
 ship_with_tasks(__name__)
@@ -54,7 +54,7 @@ class Located(NamedTuple):
         """The rows with their ``file_bytes``."""
         if self.read is None:
             return self.rows
-        return self.rows.mapInArrow(self.read, f"{self.rows.drop('place').schema.toDDL()}, file_bytes binary")
+        return map_files(self.rows, self.read, f"{self.rows.drop('place').schema.toDDL()}, file_bytes binary")
 
 
 class Inbox(Protocol):
@@ -217,8 +217,14 @@ def _pick_rows(table: pq.ParquetFile, wanted: Iterable[tuple]) -> Iterator[pa.Re
     for _, number, row in wanted:
         while number >= group_end:
             group += 1
-            pieces = table.iter_batches(FILES_READ_AT_ONCE, [group], ["file_bytes"], use_threads=False)
-            contents = enumerate((content for piece in pieces for content in piece[0]), group_end)
+            contents = enumerate(_group_contents(table, group), group_end)
             group_end += table.metadata.row_group(group).num_rows
         content = next(content for found, content in contents if found == number)
         yield row.append_column("file_bytes", pa.array([content.as_py()], pa.binary()))
+
+
+def _group_contents(table: pq.ParquetFile, group: int) -> Iterator[pa.Scalar]:
+    for piece in table.iter_batches(FILES_READ_AT_ONCE, [group], ["file_bytes"], use_threads=False):
+        yield from piece[0]
+        # Arrow's allocator would keep the pages that were read before, which come to several times those in use.
+        pa.default_memory_pool().release_unused()

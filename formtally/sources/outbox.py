@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formtally.functions.cells import csv_line
 from formtally.runtime import ship_with_tasks, task_count
-from formtally.sources.filesystem import ByteReader, open_folder
+from formtally.sources.filesystem import ByteReader, map_files, open_folder
 
 ship_with_tasks(__name__)
 
@@ -91,14 +91,14 @@ class Outbox:
         return self._inspect(files, _with_csv_sizes, "data_rows bigint, columns bigint")
 
     def _write(self, pieces: DataFrame, read: ByteReader | None = None) -> None:
-        pieces.mapInArrow(partial(_write_pieces, self.root, read or iter), "files bigint").count()
+        map_files(pieces, partial(_write_pieces, self.root, read or iter), "files bigint").count()
 
     def _inspect(self, files: DataFrame, task, added_columns: str) -> DataFrame:
         # Each row costs a round trip to storage, so the number of tasks is not left to the size of the list.
         spread = files.repartition(task_count(files.sparkSession), "target_path")
         located = spread.withColumn("location", confined_path("target_path"))
         schema = f"{located.schema.toDDL()}, {added_columns}"
-        return located.mapInArrow(partial(task, self.root), schema).drop("location")
+        return map_files(located, partial(task, self.root), schema).drop("location")
 
 
 def _write_pieces(root: str, read: ByteReader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

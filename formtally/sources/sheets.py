@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.runtime import ship_with_tasks
+from formtally.sources.filesystem import map_files
 from formtally.sources.xlsx import first_sheet_rows
 
 ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 256
 BLOCKS_PER_BATCH = 64
+CELLS_PER_BATCH = 20_000
 MAX_ROW_NO = 2**31
 
 # A sheet with more rows than this is read twice, first to check it, and is never in memory as a whole.
@@ -65,7 +67,7 @@ def filled_cells(blocks: DataFrame) -> DataFrame:
 
 def _read_blocks(files: DataFrame, decode: Callable[[bytes], Sheet]) -> DataFrame:
     schema = f"{files.drop('file_bytes').schema.toDDL()}, {_BLOCK_COLUMNS}"
-    return files.mapInArrow(partial(_decode_batches, decode), schema)
+    return map_files(files, partial(_decode_batches, decode), schema)
 
 
 def _decode_workbook(content: bytes) -> Sheet:
@@ -89,8 +91,9 @@ def _decode_csv(content: bytes) -> Sheet:
 
 
 def _decode_batches(decode: Callable[[bytes], Sheet], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks leave as soon as they hold enough cells, since a cell takes many times its stored size once decoded."""
     for batch in batches:
-        files, blocks = batch.drop_columns("file_bytes"), []
+        files, blocks, held = batch.drop_columns("file_bytes"), [], 0
         for index, content in enumerate(batch["file_bytes"]):
             try:
                 headers, rows = decode(content.as_py())
@@ -102,9 +105,10 @@ def _decode_batches(decode: Callable[[bytes], Sheet], batches: Iterator[pa.Recor
             runs = batched(rows, ROWS_PER_BLOCK)
             for number, run in enumerate(chain([next(runs, ())], runs)):
                 blocks.append((index, number == 0, headers, run))
-                if len(blocks) == BLOCKS_PER_BATCH:
+                held += len(headers or ()) + sum(len(cells) for _, cells in run)
+                if len(blocks) == BLOCKS_PER_BATCH or held >= CELLS_PER_BATCH:
                     yield _to_arrow(files, blocks)
-                    blocks = []
+                    blocks, held = [], 0
         if blocks:
             yield _to_arrow(files, blocks)
 

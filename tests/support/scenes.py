@@ -81,6 +81,25 @@ def python_processes_per_task(spark):
         yield counts
 
 
+@contextmanager
+def batches_within(spark, most_bytes: int):
+    """Start from Spark's own batch size, and fail an Arrow step of the block that takes or gives a larger batch."""
+    frame = type(spark.range(0))
+    original = frame.mapInArrow
+
+    def checked(batch):
+        if batch.nbytes > most_bytes:
+            raise AssertionError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, task, schema):
+        return original(rows, lambda batches: map(checked, task(map(checked, batches))), schema)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    with patch.object(frame, "mapInArrow", watched):
+        yield
+
+
 def stored(spark, data_dir: str, root, name: str):
     return Workspace(spark, data_dir, str(root)).tables.read(name)
 

@@ -4,9 +4,10 @@ from formtally.ledger_schema import LEDGER_TABLES
 from formtally.plans import normalised
 from formtally.plans.intake import DETACHED_ROWS
 from formtally.plans.normalised import NormalisedWorkspace, normalised_day
+from formtally.sources import inbox
 from formtally.workspace import DEFAULT_RUN_DATE
 from tests.support.files import csv_file, pdf, workbook
-from tests.support.scenes import python_processes_per_task, sent_files, stopped_at
+from tests.support.scenes import batches_within, python_processes_per_task, sent_files, stopped_at
 from tests.support.tables import assert_same_rows, inbox_file, request, write_tables
 
 # Clients 7 and 8 share project 2, which has no batches. Batch 500 points at the part that intake will open next.
@@ -63,3 +64,22 @@ def test_a_large_day_takes_one_python_process_for_each_task(spark, tmp_path, as_
     assert_same_rows(day.select("id", "item_count", "final_item_count"), [(70_000_001, 3, 1)])
     assert sent_files(root) == {"out/r1/0070000001.pdf": pdf(3)}
     assert max(processes) == 1
+
+
+def test_a_task_with_many_files_holds_only_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    # Files made up for the test; both formats allow leading bytes, which give them their size.
+    scan, book = bytes(100_000) + pdf(3), bytes(100_000) + workbook([["Batch_ID"], [70_000_001]])
+    data_dir = write_tables(tmp_path / "data", intake_requests=[request(1)], inbox_files=[
+        *(inbox_file(f"in/r1/{n}.pdf", "scan", scan, 1) for n in range(60)),
+        *(inbox_file(f"{n}.xlsx", "workbook", book) for n in range(60)),
+    ])
+    root = str(tmp_path / "out")
+    with NormalisedWorkspace(spark, data_dir, root).tables.transaction() as change:
+        for name, rows in LEDGER.items():
+            change.replace(name, spark.createDataFrame(rows, LEDGER_TABLES[name].ddl))
+    monkeypatch.setattr(inbox, "SMALLEST_SPLIT_BYTES", 0)
+    with batches_within(spark, 3 << 20):
+        day = normalised_day(spark, data_dir, root)
+    expected = [(70_000_001, 3, 1), *((70_000_001 + n, 3, None) for n in range(1, 60))]
+    assert_same_rows(day.select("id", "item_count", "final_item_count"), expected)
+    assert sent_files(root) == {f"out/r1/{row[0]:010d}.pdf": scan for row in expected}
