@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from formtally.llm import bpe
 from formtally.llm.decontamination import find_leaks
-from formtally.llm.frames import text_or_empty
+from formtally.llm.frames import doc_key, text_or_empty
 from formtally.llm.licenses import scan_licenses
 from formtally.llm.minhash import Similarity
 from formtally.llm.near_duplicates import near_duplicates
 from formtally.llm.page_templates import extract_articles
+from formtally.llm.passages import documents_sharing_passages
 from formtally.llm.quality_rules import judge_documents
 from formtally.llm.repeats import remove_repeats
 from formtally.llm.secret_scan import BASE_KINDS, scan_secrets
@@ -133,14 +134,22 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur again, with a digest of what remains."""
-    return remove_repeats(_documents(spark, data_dir)).select(
+    """How much of each document lies in 400-byte strings that occur again, with a digest of what remains.
+
+    ``shares_passage`` tells whether over 50 of its words in a row stand in another document too. Such a passage may
+    have too few bytes to be removed.
+    """
+    docs = _documents(spark, data_dir)
+    sharing = documents_sharing_passages(docs).withColumn("shares_passage", F.lit(True))
+    report = remove_repeats(docs).select(
+        doc_key(),
         "doc_id",
         _n_bytes(),
         (_n_bytes() - F.length("remaining")).alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
     )
+    return report.join(sharing, "doc", "left").drop("doc").fillna({"shares_passage": False})
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def sample_suffixes(window: int, docs: pa.Array, texts: pa.Array) -> list:
     data, offsets = b"".join(blobs), np.cumsum([0, *map(len, blobs)])
     runs = [np.zeros((3, 0), np.int64)]
     for base in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
-        chosen = _chosen_suffixes(np.frombuffer(data[base : base + WINDOWS_AT_ONCE + window - 1], np.uint8), window)
+        chosen = chosen_suffixes(np.frombuffer(data[base : base + WINDOWS_AT_ONCE + window - 1], np.uint8), window)
         firsts = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
         runs.append(base + np.stack([chosen[firsts], firsts, np.append(firsts[1:], len(chosen)) + window - 1]))
     suffixes, starts, ends = np.concatenate(runs, axis=1)
@@ -95,7 +95,7 @@ def cut_out(texts: pa.Array, part_lists: pa.Array) -> list[list]:
     return [span_lists, remainders]
 
 
-def _chosen_suffixes(data: np.ndarray, window: int) -> np.ndarray:
+def chosen_suffixes(data: np.ndarray, window: int) -> np.ndarray:
     """For each window, where its head of lowest hash starts; of equal ones, the first."""
     head, hashes = head_length(window), data.astype(np.uint32)
     for doubling, multiplier in enumerate(_MULTIPLIERS[: head.bit_length() - 1]):

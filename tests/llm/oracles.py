@@ -49,3 +49,10 @@ def without_repeats(rows: list[tuple], window: int) -> list[tuple]:
         remaining = bytes(byte for byte, mark in zip(text, marks, strict=True) if not mark)
         results.append((row[0], [run.span() for run in re.finditer(b"x+", marks)], remaining))
     return in_any_order(results)
+
+
+def shares_passage(texts: list[str | None], window: int) -> list[bool]:
+    word_lists = [(text or "").encode().split() for text in texts]
+    passages = [{tuple(words[n : n + window]) for n in range(len(words) - window + 1)} for words in word_lists]
+    holders = Counter(passage for own in passages for passage in own)
+    return [any(holders[passage] > 1 for passage in own) for own in passages]

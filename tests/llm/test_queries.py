@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from formtally.llm import queries, queries_sql
-from tests.llm.oracles import base_spans, library_count, library_ids, without_repeats
-from tests.llm.support import in_any_order
+from tests.llm.oracles import base_spans, library_count, library_ids, shares_passage, without_repeats
+from tests.llm.support import documents, in_any_order
 
 
 def rows_of(folder: str, name: str, *columns: str) -> list[tuple]:
@@ -87,6 +87,21 @@ def test_repeated_spans(spark, sample_dir, docs):
     assert_leading_columns(queries.repeated_spans(spark, sample_dir), expected)
 
 
+def test_repeated_spans_tell_which_documents_share_a_passage(spark, sample_dir, docs):
+    ids, texts = zip(*docs, strict=True)
+    report = queries.repeated_spans(spark, sample_dir).select("doc_id", "shares_passage")
+    assert_leading_columns(report, list(zip(ids, shares_passage(texts, 51), strict=True)))
+
+
+def test_a_shared_passage_too_short_to_cut_is_reported(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    rows = [(1, f"a {passage}", True), (1, "other", False), (None, passage, True), (2, None, False)]
+    rows += [(3, passage.upper(), True)] * 2
+    documents(spark, [row[:2] for row in rows]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, len(text or ""), 0, 0, sha256(text or ""), shares) for n, text, shares in rows]
+    assert_leading_columns(queries.repeated_spans(spark, str(tmp_path)), expected)
+
+
 def test_toxicity_on_held_out_labels(spark, sample_dir):
     folder = str(Path(sample_dir).with_name("sf0.1"))
     predicted = dict(queries.toxicity_scores(spark, folder).where("held_out").select("doc_id", "predicted").collect())
