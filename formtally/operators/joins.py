load_registrants: drop copies in the shuffle that stores the rows

Symptom: Loading 1.2 million records (0.064 GB) wrote and read 379 MB of shuffle, six times the input.
Evidence: Whole rows were shuffled twice, 184 MB by id to drop copies and 190 MB by key range to store them.
Fix: An upsert can now drop copies in its own shuffle and sort, and the load uses that. Much-repeated records still lose their copies before any shuffle, along with the refused ones, so they cannot crowd a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 735 -> 578 s, shuffle 3.82 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.17 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 437 -> 454 MB; at 6 GB of input CPU 3196 -> 3086 s, shuffle 23.21 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 6.74 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 747 -> 780 MB; with hot keys, at 1 GB of input CPU 646 -> 673 s, shuffle 3.82 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.18 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 437 -> 454 MB.

@@ -44,13 +44,19 @@ def gathered(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("salt", salt).repartition(task_count(rows.sparkSession), column, "salt")
 
 
-def one_copy(rows: DataFrame, id_column: str) -> DataFrame:
+def frequent_values(rows: DataFrame, column: str) -> list:
+    """At most 1 / HOT_SHARE values of ``column``, among them all that are frequent enough to hold up a task."""
+    return _hot_keys(rows, F.col(column))
+
+
+def one_copy(rows: DataFrame, *id_columns: Column | str) -> DataFrame:
     """One row for each id, where rows with the same id are copies.
 
     Spark applies the rank limit before the shuffle too, so a task sends one copy of a row however many it reads. Unlike
-    ``distinct`` and ``dropDuplicates``, this looks only at the id, which makes it much cheaper for wide rows.
+    ``distinct`` and ``dropDuplicates``, this looks only at the id, which makes it much cheaper for wide rows. Rows that
+    are already dealt out by one of the ``id_columns`` are not shuffled again.
     """
-    rank = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
+    rank = F.row_number().over(Window.partitionBy(*id_columns).orderBy(*id_columns))
     return rows.withColumn("_copy", rank).where("_copy = 1").drop("_copy")
 
 

@@ -14,7 +14,7 @@ from formtally.layouts import ADDRESS_COLUMNS
 from formtally.ledger_schema import LEDGER_TABLES
 from formtally.operators.audit import column_violations
 from formtally.operators.graphs import group_by_shared_keys, trace_to_origins
-from formtally.operators.joins import lookup, one_copy, without_uniform_groups
+from formtally.operators.joins import frequent_values, lookup, one_copy, without_uniform_groups
 from formtally.operators.ordered import accumulate, highest, highest_id, lowest, number_rows, total
 from formtally.operators.returns import with_batch_fault
 from formtally.runtime import materialize
@@ -29,7 +29,11 @@ SKETCH_BITS = 14
 
 
 def registrant_rows(records: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct records as rows of the registrant table: those that fit it, and the others with a ``reason``."""
+    """The records as rows of the registrant table: those that fit it, and the others, once each, with a ``reason``.
+
+    Rows that fit keep their copies, for the shuffle that stores them to drop. Only a record with so many copies that
+    they would crowd one task loses them here, in the same pass as the refused records.
+    """
     table = LEDGER_TABLES["registrant"]
     texts = (
         f"{_VENDOR_SPELLINGS.get(field.name, field.name.replace('_', ''))} AS {field.name}"
@@ -41,8 +45,10 @@ def registrant_rows(records: DataFrame, batches: DataFrame) -> tuple[DataFrame,
     })
     reason = F.coalesce(F.concat(F.lit("batch_id:"), "reason"), column_violations(table))
     checked = rows.select(*table.columns, reason.alias("reason"))
-    fitting, refused = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
-    return one_copy(fitting, "id"), one_copy(refused, "id")
+    fits, is_frequent = F.isnull("reason"), or_false(F.col("id").isin(frequent_values(records, "record_id")))
+    set_aside = materialize(one_copy(checked.where(~fits | is_frequent), "id", fits))
+    fitting = checked.where(fits & ~is_frequent).unionByName(set_aside.where(fits))
+    return fitting.drop("reason"), set_aside.where(~fits)
 
 
 def form_addresses(records: DataFrame) -> DataFrame:

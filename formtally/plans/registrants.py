@@ -26,7 +26,7 @@ def load_registrants(spark: SparkSession, data_dir: str, output_root: str | None
     workspace = Workspace(spark, data_dir, output_root)
     loaded, refused = registrants.registrant_rows(_records(spark, data_dir), workspace.ledger().batches)
     with workspace.tables.transaction() as change:
-        change.upsert(REGISTRANTS, loaded, "id")
+        change.upsert(REGISTRANTS, loaded, "id", drop_copies=True)
         change.replace(REFUSED_REGISTRANTS, refused)
     return workspace.tables.read(REGISTRANTS)
 

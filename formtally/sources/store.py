@@ -9,6 +9,7 @@ partitions that it touches.
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formtally.operators.joins import one_copy
 from formtally.runtime import ActionPool, hadoop_path, materialize, task_count
 from formtally.sources.tables import empty_table
 
@@ -26,6 +28,9 @@ from formtally.sources.tables import empty_table
 KEYS_PER_RANGE = 1024
 _PARTITION = "key_ranges"
 
+# Ranges fill tasks less evenly than single keys do, so they are dealt out over this many times the usual tasks.
+RANGE_TASKS_FACTOR = 2
+
 FOLDERS_PER_VERSION = 64
 
 _CSV = {"escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -220,14 +225,18 @@ class Transaction:
         """Add those of the rows whose ``key`` the table does not hold yet."""
         self.append(name, self._store.not_yet_in(name, rows, key))
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
-        """Replace the rows that have the same ``key`` and add the others."""
+    def upsert(self, name: str, rows: DataFrame, key: str, drop_copies: bool = False) -> None:
+        """Replace the rows that have the same ``key`` and add the others.
+
+        With ``drop_copies``, only one of the ``rows`` with the same key is stored. That takes no shuffle of its own,
+        but all copies of a row meet in one task.
+        """
         rows = materialize(rows) if name in self._store else rows
-        self.exchange(name, rows.select(key), rows)
+        self.exchange(name, rows.select(key), rows, drop_copies)
 
-    def exchange(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+    def exchange(self, name: str, keys: DataFrame, rows: DataFrame, drop_copies: bool = False) -> None:
         """Take out the rows that have a value of the single column of ``keys``, and add ``rows``."""
-        self._start(name, self._exchange, keys, rows)
+        self._start(name, self._exchange, keys, rows, drop_copies)
 
     def read(self, name: str) -> DataFrame:
         """A table that this transaction writes, as it will be once committed. Waits for the write."""
@@ -240,7 +249,7 @@ class Transaction:
             raise ValueError(f"Table {name} is written twice in one transaction.")
         self.writes[name] = self._pool.submit(write, name, *arguments)
 
-    def _exchange(self, name: str, keys: DataFrame, rows: DataFrame) -> dict:
+    def _exchange(self, name: str, keys: DataFrame, rows: DataFrame, drop_copies: bool) -> dict:
         store, [key], entry, untouched = self._store, keys.columns, self._tables.get(name, {}), []
         if entry.get("key") == key:
             folders = store._folders_of(name, entry)
@@ -250,10 +259,16 @@ class Transaction:
             before = store.read(name) if name in store else rows.limit(0)
             layout = {"key": key, "partitions": task_count(store.spark)}
             entry = {"schema": before.schema.jsonValue(), "format": "parquet", **layout}
-        written = self._save(name, before.join(keys, key, "left_anti").unionByName(rows), entry)
-        return written | {"folders": untouched + written["folders"]}
-
-    def _save(self, name: str, rows: DataFrame, entry: dict) -> dict:
+        kept = before.join(keys, key, "left_anti")
+        if not drop_copies:
+            written = self._save(name, kept.unionByName(rows), entry)
+            return written | {"folders": untouched + written["folders"]}
+        # Earlier rows are written apart, so that Spark can still split a partition that has grown large.
+        rewritten = self._save(name, kept, entry)["folders"] if name in store else []
+        written = self._save(name, rows, entry, drop_copies)
+        return written | {"folders": untouched + rewritten + written["folders"]}
+
+    def _save(self, name: str, rows: DataFrame, entry: dict, drop_copies: bool = False) -> dict:
         """Write ``rows`` the way that ``entry`` describes, and return an entry with just the folders written."""
         columns = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
         if dict(rows.dtypes) != columns:
@@ -264,8 +279,11 @@ class Transaction:
             rows.select(*columns).write.save(path, **FILE_FORMATS[entry["format"]])
             return written | {"folders": [folder]}
         placed = rows.select(*columns, _partition(rows, entry["key"], entry["partitions"]))
-        in_order = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, entry["key"])
-        in_order.write.partitionBy(_PARTITION).parquet(path)
+        if drop_copies:
+            dealt = _dealt_without_copies(placed, entry["key"], entry["partitions"])
+        else:
+            dealt = placed.hint("rebalance", _PARTITION)
+        dealt.sortWithinPartitions(_PARTITION, entry["key"]).write.partitionBy(_PARTITION).parquet(path)
         file_system, location = hadoop_path(self._store.spark, path)
         found = (status.getPath().getName() for status in file_system.listStatus(location))
         return written | {"folders": [f"{folder}/{part}" for part in found if part.startswith(_PARTITION)]}
@@ -276,6 +294,14 @@ def _partition(rows: DataFrame, key: str, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key_range), F.lit(partitions)).alias(_PARTITION)
 
 
+def _dealt_without_copies(placed: DataFrame, key: str, partitions: int) -> DataFrame:
+    """One row for each key. The tasks are a multiple of the partitions, so each holds rows of only one partition."""
+    tasks = partitions * math.ceil(RANGE_TASKS_FACTOR * task_count(placed.sparkSession) / partitions)
+    dealt = placed.withColumn("_task", _partition(placed, key, tasks).cast("int")).repartitionById(tasks, "_task")
+    # In this order of columns, one sort serves both to find the copies and to write.
+    return one_copy(dealt, _PARTITION, key, "_task").drop("_task")
+
+
 def _extent(keys: DataFrame, partitions: int) -> tuple:
     """The partitions in which the keys lie, and the lowest and the highest key."""
     [key] = keys.columns

@@ -1,5 +1,6 @@
 """A ledger small enough to follow by hand, and ways to look at and interrupt a job's output."""
 
+import uuid
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -45,6 +46,20 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def rows_shuffled_by(spark, job) -> int:
+    """Run ``job`` and count the rows that its stages write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

@@ -1,9 +1,36 @@
 """Loading the people on the forms. All names and addresses are made up for the tests."""
 
 from formtally.plans import registrants
-from tests.support.scenes import stored
+from tests.support.scenes import rows_shuffled_by, stored
 from tests.support.tables import add_rows, assert_same_rows, record, write_tables
 
+BATCHES = [{"idbatches": 7}]
+
+
+def test_a_load_shuffles_each_record_once_however_often_one_is_repeated(spark, tmp_path):
+    forms = [record(n, batch_id="7") for n in range(5_000)] + [record(3, batch_id="7")] * 2_500
+    data_dir, root = write_tables(tmp_path / "data", 3, keyed_records=forms, legacy_batches=BATCHES), str(tmp_path)
+    assert rows_shuffled_by(spark, lambda: registrants.load_registrants(spark, data_dir, root)) < 5_500
+    assert_same_rows(stored(spark, data_dir, root, registrants.REGISTRANTS).select("id"), spark.range(5_000))
+
+
+def test_copies_and_odd_records_are_loaded_or_refused_once_in_every_run(spark, tmp_path, as_if_large):
+    plain = [record(n, batch_id="7", firstname="Ann") for n in range(100, 30_000, 30)]
+    odd = [
+        record(-1, batch_id=" 07.0", firstname=""), record(2, batch_id="7"), record(3), record(4, batch_id="8"),
+        record(5, batch_id="7", firstname="Bo"), record(5, batch_id="7", dobmm="123"),
+        *[record(None, batch_id="x")] * 50,
+    ]
+    first = plain * 2 + odd * 20
+    data_dir, root = write_tables(tmp_path / "data", 3, keyed_records=first, legacy_batches=BATCHES), str(tmp_path)
+    expected = [(-1, 7, ""), (2, 7, None), (5, 7, "Bo"), *((form["record_id"], 7, "Ann") for form in plain)]
+    for _ in range(2):
+        loaded = registrants.load_registrants(spark, data_dir, root)
+        assert_same_rows(loaded.select("id", "batch_id", "first_name"), expected)
+        assert_same_rows(stored(spark, data_dir, root, registrants.REFUSED_REGISTRANTS).select("id", "reason"), [
+            (3, "batch_id:malformed"), (4, "batch_id:unknown"), (5, "dob_mm:length"), (None, "batch_id:malformed"),
+        ])
+
 
 def test_address_ids_stay_as_later_forms_are_loaded(spark, tmp_path, as_if_large):
     first = [record(5, currentstreetaddress1="9 Oak St", previousstreetaddress1="7 Elm St")] * 2

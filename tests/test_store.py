@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from formtally.runtime import ActionPool, materialize, scratch_scope, shared_folder
 from formtally.sources.store import KEYS_PER_RANGE, ConcurrentWrite, TableStore
+from tests.support.scenes import settings
 from tests.support.tables import assert_same_rows
 
 
@@ -46,6 +47,19 @@ def test_one_key_reads_and_rewrites_one_partition(spark, store):
     assert store.read("a").count() == 64 * KEYS_PER_RANGE - 1
 
 
+def test_rows_stored_without_their_copies_lie_in_the_partition_of_their_key(spark, store):
+    expected = dict.fromkeys(range(3), -1)
+    for turn, tasks in enumerate((8, 11)):
+        ids = range(1 + 20_000 * turn, 30_000 * (turn + 1), 100)
+        rows = spark.range(ids.start, ids.stop, ids.step).withColumn("turn", F.lit(turn))
+        with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}), store.transaction() as change:
+            change.upsert("seeded", rows.union(rows), "id", drop_copies=True)
+        expected |= dict.fromkeys(ids, turn)
+        assert_same_rows(store.read("seeded"), list(expected.items()))
+    for key in (0, 101, 25_001, 40_001, 59_901):
+        assert store.matching("seeded", spark.range(key, key + 1)).collect() == [(key, expected[key])]
+
+
 def test_version_files_do_not_grow_with_the_appends(spark, store, monkeypatch):
     monkeypatch.setattr("formtally.sources.store.FOLDERS_PER_VERSION", 2)
     for n in range(7):
