miskeyed_name_pairs: cut names into pieces only in large groups

Symptom: Finding pairs among 1.2 million records (0.06 GB) wrote and read 201 MB of shuffle.
Evidence: 91 MB went to cutting 122,233 names into pieces, 15 joined rows for each, however few names shared a ZIP and birth date.
Fix: A group with no more names than a bucket may hold is compared as one bucket. Larger groups are cut as before, so the comparisons for a name stay bounded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 527 -> 535 s, shuffle 4.52 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.24 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 210 -> 202 MB; at 6 GB of input CPU 2739 -> 2123 s, shuffle 47.64 -> 17.60 GB, spill 2.07 -> 0.00 GB, read 12.11 -> 17.55 GB, longest task 68 -> 15 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 385 -> 493 s, shuffle 4.52 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.24 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 210 -> 202 MB.

@@ -1,8 +1,8 @@
-"""Every pair of names within two edits of each other, found without comparing all names of a group.
+"""Every pair of names within two edits of each other, found without comparing all names of a large group.
 
 Cut a name into three pieces anywhere, and two edits leave one piece intact and almost in its place (the partition
 filter of Li et al., Pass-Join, 2011). Names therefore meet in *buckets*, one for each piece that they may share, and
-only names of one bucket are compared.
+only names of one bucket are compared. A group of few names, as nearly all are, is a single bucket and is not cut.
 
 A bucket can be crowded, as when thousands of names start alike. Two near names are still near once the piece that they
 share is taken out, so the *rest* of each name in such a bucket is cut again, until every bucket is small. No pair is
@@ -56,16 +56,19 @@ def near_names(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> DataFram
 
 
 def small_buckets(names: DataFrame, crowded_names: int = CROWDED_NAMES) -> list[DataFrame]:
-    """The buckets in which names are to be compared, in one table for each time that they were cut.
+    """The buckets in which names are to be compared: a table of the small groups, then one for each cut of the others.
 
     A name ``is_own`` in the buckets of its own pieces. In the others it is a guest, looking for a name no longer than
     itself.
     """
-    waiting = names.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS)))).selectExpr(
+    whole = names.selectExpr("group", "name", "xxhash64(group) AS bucket")
+    counted = materialize(lookup(whole, _full_buckets(whole, crowded_names), ["bucket"]))
+    small, large = counted.where("count IS NULL"), counted.where("count IS NOT NULL").select("group", "name")
+    finished = [small.selectExpr("group", "name", "bucket", "true AS is_own", "name AS rest")]
+    waiting = large.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS)))).selectExpr(
         "*", "xxhash64(group, length(name) - surplus) AS bucket", "surplus = 0 AS is_own", "name AS rest",
         "0 AS lead", "0 AS trail",
     )
-    finished = []
     while True:
         entries = _cut(waiting)
         crowded = _crowded_buckets(entries.where("is_own"), crowded_names)
@@ -97,12 +100,17 @@ def _cut(entries: DataFrame) -> DataFrame:
     )
 
 
+def _full_buckets(own: DataFrame, crowded_names: int) -> DataFrame:
+    """The buckets whose ``count`` of names is too high to compare them all."""
+    return materialize(own.groupBy("bucket").count().where(F.col("count") > crowded_names))
+
+
 def _crowded_buckets(own: DataFrame, crowded_names: int) -> DataFrame:
     """The buckets to cut again, with the number of characters that all their rests ``lead`` and ``trail`` with.
 
     Names that differ only in two adjacent characters cannot be cut apart, and need not be: any two of them are a pair.
     """
-    full = materialize(own.groupBy("bucket").count().where(F.col("count") > crowded_names))
+    full = _full_buckets(own, crowded_names)
     if full.isEmpty():
         return full
     spans = lookup(own, full, ["bucket"], "left_semi").groupBy("bucket").agg(
@@ -121,8 +129,9 @@ def _common_start(text: Column) -> Column:
 
 def _verified_pairs(entries: DataFrame) -> DataFrame:
     """Compare each bucket's own names with all its names: first by their short rests, and only then in full."""
-    others = entries.selectExpr("bucket", "surplus", "group AS other_group", "name AS other", "rest AS other_rest")
-    in_order = (F.col("surplus") > 0) | (F.col("name") < F.col("other"))
+    others = entries.selectExpr("bucket", "group AS other_group", "name AS other", "rest AS other_rest")
+    surplus = F.length("other") - F.length("name")
+    in_order = (surplus > 0) | ((surplus == 0) & (F.col("name") < F.col("other")))
     is_close = in_order & (F.levenshtein("rest", "other_rest", MAX_EDITS) >= 0)
     edits = F.when(is_close & (F.col("group") == F.col("other_group")), F.levenshtein("name", "other", MAX_EDITS))
     # Spark's size estimate does not see that a name has many entries, so it must not choose to broadcast.

@@ -13,7 +13,7 @@ from formtally.operators.graphs import connected_components, trace_to_origins
 from formtally.operators.joins import lookup, one_copy
 from formtally.operators.ordered import accumulate, highest, lowest, number_rows, total
 from formtally.operators.spelling import CROWDED_NAMES, near_names, small_buckets
-from tests.support.scenes import settings
+from tests.support.scenes import rows_shuffled_by, settings
 from tests.support.tables import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -132,7 +132,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("crowded_names", [2, 1_000], ids=["cut_again_and_again", "cut_once"])
+@pytest.mark.parametrize("crowded_names", [2, 100, 1_000], ids=["cut_again_and_again", "cut_once", "never_cut"])
 def test_no_pair_of_near_names_is_missed(spark, crowded_names):
     dice, names = random.Random(5), defaultdict(set)
     names["all short"] = {"".join(letters) for length in range(1, 7) for letters in product("a😀", repeat=length)}
@@ -152,6 +152,13 @@ def test_no_pair_of_near_names_is_missed(spark, crowded_names):
     ])
 
 
+def test_names_of_small_groups_are_not_shuffled_piece_by_piece(spark):
+    names = spark.range(3_000).selectExpr("string(id DIV 3) AS group", "'some name ' || id % 3 AS name")
+    pairs = []
+    assert rows_shuffled_by(spark, lambda: pairs.extend(near_names(names).collect())) < 5 * 3_000
+    assert len(pairs) == 3_000
+
+
 def test_long_names_that_are_alike_at_both_ends_meet_only_in_small_buckets(spark):
     dice, start, end = random.Random(8), "é" * 700, "xy" * 200
     drawn = {"".join(dice.choices("abc😀", k=dice.randrange(6, 9))) for _ in range(400)}

@@ -48,3 +48,19 @@ def test_address_ids_stay_as_later_forms_are_loaded(spark, tmp_path, as_if_large
     assert stored(spark, data_dir, root, registrants.ADDRESSES).count() == 3
     links = stored(spark, data_dir, root, registrants.ADDRESS_LINKS)
     assert_same_rows(links.select("id", "registrant_id"), [(1, 5), (2, 5), (3, 1), (4, 1)])
+
+
+def test_miskeyed_pairs_leave_out_copies_and_incomplete_forms(spark, tmp_path, as_if_large):
+    def form(record_id, firstname, **cells):
+        usual = {"lastname": "Doe", "currentzip": "60601", "dobmm": "1", "dobdd": "2", "dobyy": "1990"}
+        return record(record_id, firstname=firstname, **usual | cells)
+
+    forms = [
+        form(1, "John"), form(2, " JON ", dobmm="01"), form(3, "john"), form(4, "Jöan"), form(5, "Margaret"),
+        form(6, None), form(7, " "), form(8, "Jon", lastname=None), form(9, "Jon", currentzip="60602"),
+        form(10, "Jon", currentzip=None), form(11, "John", currentzip=None),
+        form(12, "Jon", currentzip=""), form(13, "John", currentzip=""),
+        form(14, "Jon", dobyy=None), form(15, "John", dobyy=None),
+    ]
+    pairs = registrants.miskeyed_name_pairs(spark, write_tables(tmp_path, 2, keyed_records=forms * 3))
+    assert_same_rows(pairs, [(1, 2, 1), (2, 3, 1), (1, 4, 2), (2, 4, 2), (3, 4, 2)])
