@@ -85,10 +85,18 @@ def without_uniform_groups(rows: DataFrame, group: list[str], column: str) -> Da
 
     Most people have a single form, so this spares later sorts most of their input. Only a hash of each group is
     shuffled to decide it. Should two hashes collide, a uniform group stays; a mixed one is never lost.
+
+    A group's lowest and highest text are about as wide as its rows, so for a text ``column`` the rows themselves are
+    shuffled, once, and judged where they meet. Frequent groups would crowd a task, and are still decided beforehand.
     """
     hashed = materialize(rows).dropna(subset=[*group, column]).withColumn("_group", F.xxhash64(*group))
-    mixed = hashed.groupBy("_group").agg((F.min(column) < F.max(column)).alias("mixed")).where("mixed")
-    return lookup(hashed, materialize(mixed.select("_group")), ["_group"], "left_semi").select(*rows.columns)
+    if dict(rows.dtypes)[column] != "string":
+        return _in_mixed_groups(hashed, column).select(*rows.columns)
+    is_frequent = F.col("_group").isin(frequent_values(hashed, "_group"))
+    peers = Window.partitionBy(*group)
+    judged = hashed.where(~is_frequent).withColumn("_mixed", F.min(column).over(peers) < F.max(column).over(peers))
+    frequent = _in_mixed_groups(hashed.where(is_frequent), column)
+    return judged.where("_mixed").select(*rows.columns).union(frequent.select(*rows.columns))
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
@@ -101,6 +109,11 @@ def fan_out(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
     return _salted_join(rows, partners.hint("merge"), on, "inner")
 
 
+def _in_mixed_groups(hashed: DataFrame, column: str) -> DataFrame:
+    mixed = hashed.groupBy("_group").agg((F.min(column) < F.max(column)).alias("mixed")).where("mixed")
+    return lookup(hashed, materialize(mixed.select("_group")), ["_group"], "left_semi")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     """Deal out the rows of frequent keys over many salts, and copy only those keys' rows of ``table`` to each salt.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formtally.operators.counting import count_once
 from formtally.operators.graphs import connected_components, trace_to_origins
-from formtally.operators.joins import lookup, one_copy
+from formtally.operators.joins import lookup, one_copy, without_uniform_groups
 from formtally.operators.ordered import accumulate, highest, lowest, number_rows, total
 from formtally.operators.spelling import CROWDED_NAMES, near_names, small_buckets
 from tests.support.scenes import rows_shuffled_by, settings
@@ -48,6 +48,26 @@ def test_lookup_spreads_identical_rows_too(skewed):
     assert largest_task_share(lookup(skewed.select("key"), skewed.groupBy("key").count(), ["key"], "inner")) < 0.25
 
 
+def test_only_groups_with_different_texts_stay_whether_frequent_or_rare(spark):
+    rare = [(f"g{n}", text) for n in range(900) for text in (("a", "a", None), ("", "b", "b"), ("c",))[n % 3]]
+    frequent = [("uniform", "a"), ("uniform", None), ("mixed", "a"), (None, "a"), (None, "b")] * 500
+    rows = spark.createDataFrame([*rare, *frequent, ("mixed", "b")], ["key", "text"])
+    expected = [(f"g{n}", text) for n in range(1, 900, 3) for text in ("", "b", "b")] + [("mixed", "a")] * 500
+    assert_same_rows(without_uniform_groups(rows, ["key"], "text"), [*expected, ("mixed", "b")])
+
+
+def test_groups_of_texts_are_judged_in_one_shuffle_that_spares_frequent_groups(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id DIV 3) AS key", "md5(string(id)) AS text")
+    shares = []
+
+    def job():
+        shares.append(largest_task_share(without_uniform_groups(rows, ["key"], "text")))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        assert rows_shuffled_by(spark, job) < 21_000
+    assert shares[0] < 0.2
+
+
 def test_one_copy_is_distinct(skewed):
     copies = skewed.selectExpr("key", "nullif(string(key % 7), '3') AS text")
     assert_same_rows(one_copy(copies, "key"), copies.distinct())
